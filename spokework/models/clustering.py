@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions.clock import HOURS_PER_DAY
 from spokework.operators.matching import only_known, station_events
+from spokework.session import run_together
 from spokework.storage.scratch import checkpoint, fresh_folder, save_and_measure, save_table
 
 Centres = list[tuple[float, ...]]
@@ -56,8 +58,9 @@ def fit_centres(
         .sortWithinPartitions("position")
         .select(array_to_vector("position").alias("features"), "weight")
     )
-    trainer = KMeans(k=clusters, weightCol="weight", tol=tolerance / 2, maxIter=_MAX_ITERATIONS)
-    models = [trainer.setSeed(seed + attempt).fit(examples) for attempt in range(restarts)]
+    settings = {"weightCol": "weight", "tol": tolerance / 2, "maxIter": _MAX_ITERATIONS}
+    trainers = [KMeans(k=clusters, seed=seed + attempt, **settings) for attempt in range(restarts)]
+    models = run_together(points.sparkSession, *[partial(one.fit, examples) for one in trainers])
     best = min(models, key=lambda model: model.summary.trainingCost)
     start = [tuple(centre.tolist()) for centre in best.clusterCenters()]
     return _settle(distinct, start, clusters, tolerance)

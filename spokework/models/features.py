@@ -11,6 +11,8 @@ from spokework.functions.geo import great_circle_metres, is_valid_point, point
 
 # A ride that ends this close to its start is a loop, whose length the distance does not show.
 LOOP_METRES = 75
+# Nobody rides a shared bike further than this, so one of the two points must be a wrong fix.
+_FURTHEST_METRES = 100_000
 
 _BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
 # First and last hour of the morning rush, midday, the evening rush and the evening.
@@ -42,8 +44,9 @@ def with_features(rides: DataFrame, *expressions: str) -> DataFrame:
 
 def _metres() -> Column:
     start, end = ("start_lng", "start_lat"), ("end_lng", "end_lat")
-    located = is_valid_point(*start) & is_valid_point(*end)
-    return F.when(located, great_circle_metres(point(*start), point(*end)))
+    metres = great_circle_metres(point(*start), point(*end))
+    believable = is_valid_point(*start) & is_valid_point(*end) & (metres <= _FURTHEST_METRES)
+    return F.when(believable, metres)
 
 
 def _vector(expressions: tuple[str, ...]) -> Column:

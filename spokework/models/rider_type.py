@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +35,24 @@ def _featured(rides: DataFrame) -> DataFrame:
 
 
 def train(rides: DataFrame, path: str) -> None:
-    """Fit a logistic regression to rides with a filled `is_casual` and save it."""
+    """Fit a logistic regression to rides with a filled `is_casual` and save it.
+
+    With so few features, Newton steps converge in a handful of passes over the rides, where a
+    gradient method would need dozens.
+    """
     examples = _featured(rides).select("features", F.col("is_casual").cast("double").alias("label"))
-    LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples).save(path)
+    trainer = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+    examples.persist()
+    try:
+        trainer.fit(examples).save(path)
+    finally:
+        examples.unpersist()
 
 
 def predict(rides: DataFrame, path: str) -> DataFrame:
     """Add `casual_probability` from the saved model, which never looks at the rider type."""
-    scored = LogisticRegressionModel.load(path).transform(_featured(rides))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*rides.columns, probability.alias("casual_probability"))
+    scored = GeneralizedLinearRegressionModel.load(path).transform(_featured(rides))
+    return scored.select(*rides.columns, F.col("prediction").alias("casual_probability"))
 
 
 def evaluate(predicted: DataFrame) -> dict[str, float]:

@@ -14,7 +14,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.operators.graph import follow, relabel, with_stays
+from spokework.operators.graph import Network, relabel
 from spokework.operators.ranking import zone_members
 from spokework.storage.scratch import fresh_folder, materialize, save_and_measure
 
@@ -34,14 +34,14 @@ class Communities:
 def find_communities(edges: DataFrame, seed: int = 0) -> Communities:
     """Divide a network of (`source`, `target`, integer `weight`); direction is ignored."""
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    network = _summed(edges.selectExpr(both_ways, "weight"))
-    total = network.agg(F.sum("weight")).first()[0] or 1
+    ties = _summed(edges.selectExpr(both_ways, "weight"))
+    total = ties.agg(F.sum("weight")).first()[0] or 1
     draws = (f"xxhash64({seed}L, {step}, node)" for step in count())
 
-    best = level = _move_nodes(network, total, draws)
+    best = level = _move_nodes(ties, total, draws)
     while True:
-        network = _summed(relabel(network, level.members, "community"))
-        level = _move_nodes(network, total, draws)
+        ties = _summed(relabel(ties, level.members, "community"))
+        level = _move_nodes(ties, total, draws)
         if level.modularity < best.modularity + _MIN_GAIN:
             return best
         merged = best.members.join(level.members.toDF("community", "merged"), "community")
@@ -53,16 +53,16 @@ def _summed(edges: DataFrame) -> DataFrame:
     return materialize(summed, "network")
 
 
-def _move_nodes(network: DataFrame, total: int, draws: Iterator[str]) -> Communities:
+def _move_nodes(ties: DataFrame, total: int, draws: Iterator[str]) -> Communities:
     """Start with every node alone and let nodes move until modularity stops rising."""
-    links = with_stays(network, "weight")
-    degrees = network.groupBy("source").agg(F.sum("weight").alias("degree"))
+    network = Network.of(ties, "weight")
+    degrees = ties.groupBy("source").agg(F.sum("weight").alias("degree"))
     state = degrees.selectExpr("source AS node", "degree", "source AS choice")
     best = None
     while True:
         for draw in islice(draws, _MOVES_PER_PASS):
-            state = _choose(state, links, total, draw)
-        folder = fresh_folder(network.sparkSession, "communities")
+            state = _choose(state, network, total, draw)
+        folder = fresh_folder(ties.sparkSession, "communities")
         state, measured = save_and_measure(state, folder, surplus=F.sum("surplus"))
         found = Communities(state.select("node", "community"), (measured["surplus"] or 0) / total)
         if best is not None and found.modularity < best.modularity + _MIN_GAIN:
@@ -70,7 +70,7 @@ def _move_nodes(network: DataFrame, total: int, draws: Iterator[str]) -> Communi
         best = found
 
 
-def _choose(state: DataFrame, links: DataFrame, total: int, draw: str) -> DataFrame:
+def _choose(state: DataFrame, network: Network, total: int, draw: str) -> DataFrame:
     """Put each node in the `community` of its last `choice` and let it choose again.
 
     `surplus` is the node's weight into its community beyond what chance would give; summed and
@@ -81,8 +81,7 @@ def _choose(state: DataFrame, links: DataFrame, total: int, draw: str) -> DataFr
         "node", "degree", "choice AS community", "sum(degree) OVER (PARTITION BY choice) AS volume"
     )
     offers = (
-        follow(placed, links)
-        .repartition("target")
+        network.follow(placed)
         .groupBy(F.col("target").alias("node"), "community", "volume")
         .agg(
             F.sum("weight").alias("pull"),

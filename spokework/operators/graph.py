@@ -8,22 +8,50 @@ lineage and keeps a lost executor from costing more than that pass.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.storage.scratch import checkpoint, fresh_folder, materialize, save_and_measure
+from spokework.operators.lookup import Lookup
+from spokework.storage.scratch import checkpoint, fresh_folder, save_and_measure
 
 STEPS_PER_PASS = 8
 
 _ENDS = ("source", "target")
+_LINKS_PER_TASK = 100_000
 
 
-def nodes_of(edges: DataFrame) -> DataFrame:
-    """Every `node` that an edge starts or ends at."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+@dataclass(frozen=True)
+class Network:
+    """Stored `links`: the edges, and one marked `stay` from each node to itself."""
+
+    links: Lookup
+
+    @classmethod
+    def of(cls, edges: DataFrame, value: str) -> Network:
+        """Prepare edges that carry the column `value`, which is 0 on the added links."""
+        nodes = edges.select(F.explode(F.array(*_ENDS)).alias("node")).distinct()
+        moves = edges.select(*_ENDS, value, F.lit(False).alias("stay"))
+        return cls(Lookup.of(moves.union(nodes.selectExpr("node", "node", "0", "true"))))
+
+    def nodes(self) -> DataFrame:
+        """Every `node` that an edge starts or ends at."""
+        return self.links.rows.where("stay").select(F.col("source").alias("node"))
+
+    def follow(self, state: DataFrame) -> DataFrame:
+        """Each node's state on each of the links that leave it.
+
+        A network measured small enough to broadcast gets no more tasks than its links can keep
+        busy. A larger one is joined by shuffle.
+        """
+        leaves = F.col("node") == F.col("source")
+        if not self.links.is_small:
+            return state.join(self.links.rows, leaves)
+        tasks = self.links.row_count // _LINKS_PER_TASK + 1
+        return state.coalesce(tasks).join(F.broadcast(self.links.rows), leaves)
 
 
 def weighted_degrees(edges: DataFrame) -> DataFrame:
@@ -34,18 +62,6 @@ def weighted_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out"))
 
 
-def with_stays(edges: DataFrame, value: str) -> DataFrame:
-    """The stored edges, plus one marked `stay` with a `value` of 0 from each node to itself."""
-    stays = nodes_of(edges).selectExpr("node AS source", "node AS target", "0", "true")
-    moves = edges.select("source", "target", value, F.lit(False).alias("stay"))
-    return materialize(moves.union(stays), "edges")
-
-
-def follow(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's state on each of the links that leave it."""
-    return state.join(links, F.col("node") == F.col("source"))
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The `score` of each `node` by weighted PageRank, with a summed error below `tolerance`.
 
@@ -57,13 +73,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     if not 0 <= damping < 1:
         raise ValueError("damping is at least 0 and below 1")
     share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    links = with_stays(edges.withColumn("share", share), "share")
-    state = links.where("stay").selectExpr("source AS node", "0D AS visits", "1D AS pending_0")
+    network = Network.of(edges.withColumn("share", share), "share")
+    state = network.nodes().selectExpr("node", "0D AS visits", "1D AS pending_0")
     while True:
         for step in range(STEPS_PER_PASS):
             kept = [F.expr(f"sum(if(stay, {name}, 0)) AS {name}") for name in state.columns[1:]]
             moved = F.expr(f"sum(share * pending_{step}) AS pending_{step + 1}")
-            state = follow(state, links).groupBy(F.col("target").alias("node")).agg(*kept, moved)
+            state = network.follow(state).groupBy(F.col("target").alias("node")).agg(*kept, moved)
         state, visits, pending = _extrapolate(checkpoint(state))
         if 2 * pending / (1 - damping) <= tolerance * visits:
             return state.select("node", (F.col("visits") / (visits or 1.0)).alias("score"))
@@ -112,15 +128,14 @@ def shortest_paths(edges: DataFrame, origin: str) -> DataFrame:
 
     Costs must not be negative. Only nodes that improved in the last step pass their cost on.
     """
-    links = with_stays(edges, "cost")
-    state = links.where(F.col("stay") & (F.col("source") == origin)).selectExpr(
-        "source AS node", "cost AS total", "0 AS hops", "true AS improved"
-    )
+    network = Network.of(edges, "cost")
+    start = network.nodes().where(F.col("node") == origin)
+    state = start.selectExpr("node", "0L AS total", "0 AS hops", "true AS improved")
     offer = "struct(total + cost AS total, hops + int(NOT stay) AS hops, NOT stay AS improved)"
     while True:
         for _ in range(STEPS_PER_PASS):
             state = (
-                follow(state, links)
+                network.follow(state)
                 .where("stay OR improved")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.expr(f"min({offer}) AS best"))

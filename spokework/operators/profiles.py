@@ -206,6 +206,14 @@ def zone_profile(rides: DataFrame, station_zones: DataFrame) -> DataFrame:
     )
 
 
+def look_up_station(profile: DataFrame, short_name: str | None) -> DataFrame:
+    """One row whose `data` lists a station's hours and counts; the list is empty if it has none."""
+    if short_name is None:
+        raise ValueError("name the station to look up")
+    hours = F.sort_array(F.collect_list(F.struct("start_hour", "counts")))
+    return profile.where(F.col("short_name") == short_name).agg(hours.alias("data"))
+
+
 def answer_lookups(requests: DataFrame, profile: DataFrame) -> DataFrame:
     """Answer each distinct request with the `status` and `data` of the station it names."""
     answers = Lookup.of(nest_by_station(profile, "short_name", ["start_hour", "counts"]))

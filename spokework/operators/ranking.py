@@ -25,25 +25,34 @@ def rides_per_station(rides: DataFrame, id_column: str = "start_station_id") ->
     return named.groupBy("short_name").agg(F.count("*").alias("rides"))
 
 
-def zone_members(station_zones: DataFrame, zone: Sequence[str] = ZONE) -> DataFrame:
-    """Each zone with each distinct `short_name` in it."""
+def zone_members(station_zones: DataFrame) -> DataFrame:
+    """Each `ntacode` with each distinct `short_name` in it."""
     placed = station_zones.where("ntacode IS NOT NULL AND short_name IS NOT NULL")
-    return placed.select(*zone, "short_name").distinct()
+    return placed.select("ntacode", "short_name").distinct()
 
 
-def zone_sizes(station_zones: DataFrame, zone: Sequence[str] = ZONE) -> DataFrame:
-    """`stations_count` per zone: all its stations, with or without rides or a name."""
-    placed = station_zones.where("ntacode IS NOT NULL")
-    return placed.groupBy(*zone).agg(F.count_distinct("station_id").alias("stations_count"))
+def rides_per_zone_station(
+    counts: DataFrame, station_zones: DataFrame, zone: Sequence[str] = ZONE
+) -> DataFrame:
+    """Each name in each zone, with its `rides` (null if none) and how many `stations` bear it.
+
+    The result is partitioned by zone, so ranking and totalling it needs no further shuffle.
+    """
+    return (
+        station_zones.where("ntacode IS NOT NULL")
+        .join(counts, "short_name", "left")
+        .repartition(*zone)
+        .groupBy(*zone, "short_name", "rides")
+        .agg(F.count("station_id").alias("stations"))
+    )
 
 
 def zone_activity(counts: DataFrame, station_zones: DataFrame) -> DataFrame:
     """Per zone, `stations_count` and the `active_stations`: its distinct names that have rides."""
-    placed = station_zones.where("ntacode IS NOT NULL").join(counts, "short_name", "left")
-    active_name = F.when(F.isnotnull("rides"), F.col("short_name"))
-    return placed.groupBy("ntacode").agg(
-        F.count_distinct("station_id").alias("stations_count"),
-        F.count_distinct(active_name).alias("active_stations"),
+    return (
+        rides_per_zone_station(counts, station_zones)
+        .groupBy("ntacode")
+        .agg(F.sum("stations").alias("stations_count"), F.count("rides").alias("active_stations"))
     )
 
 
@@ -56,12 +65,14 @@ def rank_in_zones(
     counts: DataFrame, station_zones: DataFrame, zone: Sequence[str] = ZONE
 ) -> DataFrame:
     """Rank `rides_per_station` as "rank r of n". A border station competes in each of its zones."""
-    ranked = (
-        counts.join(zone_members(station_zones, zone), "short_name")
-        .withColumn("station_rank", busiest_first(*zone))
-        .join(zone_sizes(station_zones, zone), list(zone))
+    ranked = rides_per_zone_station(counts, station_zones, zone).select(
+        *zone,
+        "short_name",
+        "rides",
+        busiest_first(*zone).alias("station_rank"),
+        F.sum("stations").over(Window.partitionBy(*zone)).alias("stations_count"),
     )
-    return ranked.select(*zone, "short_name", "rides", "station_rank", "stations_count")
+    return ranked.where("rides IS NOT NULL")
 
 
 def published_order() -> list[Column]:

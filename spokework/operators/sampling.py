@@ -62,7 +62,8 @@ def draw(rows: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED) ->
         .groupBy(*_FINGERPRINT)
         .agg(F.count("*").alias("_drawn"))
     )
-    drawn = Lookup.of(winners).attach_to(marked, _FINGERPRINT, "inner").distinct()
+    fetched = Lookup.of(winners).attach_to(marked, _FINGERPRINT, "inner")
+    drawn = fetched.dropDuplicates(list(_FINGERPRINT))
     repeated = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
     return Sample(repeated.select(*rows.columns), size, population)
 

@@ -29,6 +29,8 @@ STATION_ZONE_COLUMNS = (
 
 _SMALLEST_TILE_DEGREES = 1e-9
 _TILE = ("_band", "_column")
+# Ring ids leave this much room per polygon: an outline's id is a multiple, and its holes follow.
+_RINGS_PER_POLYGON = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ class ZoneIndex:
     def of(cls, zones: DataFrame) -> ZoneIndex:
         """Index `zones.geometry`. The other columns identify a zone and label its points."""
         labels = [name for name in zones.columns if name != "geometry"]
-        edges = _edges(zones, labels)
-        band_height, column_width = _tile_size(edges, labels)
-        tiles = _tiles(edges, labels, band_height, column_width)
+        outlined = zones.select(*labels, _edges().alias("_edges"))
+        band_height, column_width = _tile_size(outlined)
+        tiles = _tiles(outlined, labels, band_height, column_width)
         return cls(Lookup.of(tiles), band_height, column_width)
 
     def locate(
@@ -61,53 +63,45 @@ class ZoneIndex:
         Borders count as covered and the inside of a hole does not. With `how="left"`, a point that
         no zone covers, or that fails the condition `usable`, gives one row with null labels.
         """
-        x, y = F.col(lon), F.col(lat)
-        band = F.floor(y / self.band_height)
+        band = F.floor(F.col(lat) / self.band_height)
         tiled = points.withColumns(
             {
                 "_band": band if usable is None else F.when(usable, band),
-                "_column": F.floor(x / self.column_width),
+                "_column": F.floor(F.col(lon) / self.column_width),
             }
         )
-        covered = x.between(F.col("_west"), F.col("_east")) & _covers(lon, lat)
+        x, y = f"`{lon}`", f"`{lat}`"
+        covered = F.expr(
+            f"_west <= {x} AND {x} <= _east"
+            f" AND ((_solid_west < {x} AND {x} < _solid_east) OR {_covers(x, y)})"
+        )
         located = self.tiles.attach_to(tiled, _TILE, how, covered)
-        return located.drop(*_TILE, "_west", "_east", "_polygons")
-
-
-def _edges(zones: DataFrame, labels: list[str]) -> DataFrame:
-    """One row per edge, directed upwards from (x1, y1) to (x2, y2). Ring 0 is the outline."""
-    polygons = zones.select(*labels, F.posexplode("geometry").alias("polygon", "rings"))
-    rings = polygons.select(*labels, "polygon", F.posexplode("rings").alias("ring", "vertices"))
-    ends = F.expr(
-        """inline(transform(vertices, (vertex, i) -> named_struct(
-            'one', named_struct('y', vertex[1], 'x', vertex[0]),
-            'other', named_struct('y', vertices[(i + 1) % size(vertices)][1],
-                                  'x', vertices[(i + 1) % size(vertices)][0]))))"""
-    )
-    lower, upper = F.least("one", "other"), F.greatest("one", "other")
-    return rings.select(*labels, "polygon", "ring", ends).select(
-        *labels,
-        "polygon",
-        "ring",
-        lower["x"].alias("x1"),
-        lower["y"].alias("y1"),
-        upper["x"].alias("x2"),
-        upper["y"].alias("y2"),
+        return located.drop(*_TILE, "_west", "_east", "_solid_west", "_solid_east", "_edges")
+
+
+def _edges() -> Column:
+    """All edges of `geometry`, each from (x1, y1) to (x2, y2) and with the id of its `ring`."""
+    return F.expr(
+        f"""flatten(flatten(transform(geometry, (rings, p) -> transform(rings, (vertices, r) ->
+            zip_with(slice(vertices, 1, greatest(size(vertices) - 1, 0)),
+                     slice(vertices, 2, size(vertices)),
+                     (a, b) -> named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1],
+                                            'ring', p * {_RINGS_PER_POLYGON}L + r))))))"""
     )
 
 
-def _tile_size(edges: DataFrame, labels: list[str]) -> tuple[float, float]:
-    """Bands as high as the mean edge and tiles as wide as the mean polygon.
+def _tile_size(outlined: DataFrame) -> tuple[float, float]:
+    """Bands as high as the mean edge and tiles as wide as the mean zone.
 
-    With widths weighted by each polygon's share of the bands, the index stays within a small
-    multiple of the number of edges, at any map scale and any mix of zone sizes.
+    With widths weighted by each zone's share of the edges, the index stays within a small multiple
+    of the number of edges, at any map scale and any mix of zone sizes.
     """
-    polygons = edges.groupBy(*labels, "polygon").agg(
-        F.count("*").alias("edges"),
-        F.expr("sum(y2 - y1)").alias("rise"),
-        F.expr("max(greatest(x1, x2)) - min(least(x1, x2))").alias("width"),
+    zones = outlined.selectExpr(
+        "array_size(_edges) AS edges",
+        "aggregate(_edges, 0D, (total, e) -> total + abs(e.y2 - e.y1)) AS rise",
+        "array_max(_edges.x1) - array_min(_edges.x1) AS width",
     )
-    sizes = polygons.selectExpr(
+    sizes = zones.selectExpr(
         "try_divide(sum(rise), sum(edges))",
         """greatest(try_divide(sum(width * rise), sum(rise)),
                     try_divide(sum(width * edges), sum(edges)))""",
@@ -116,55 +110,58 @@ def _tile_size(edges: DataFrame, labels: list[str]) -> tuple[float, float]:
     return band_height, column_width
 
 
-def _spanned(low: str, high: str, step: float) -> Column:
-    return F.explode(F.sequence(F.floor(F.col(low) / step), F.floor(F.col(high) / step)))
+def _spanned(one: str, other: str, step: float) -> Column:
+    return F.explode(F.sequence(F.floor(F.col(one) / step), F.floor(F.col(other) / step)))
 
 
 def _tiles(
-    edges: DataFrame, labels: list[str], band_height: float, column_width: float
+    outlined: DataFrame, labels: list[str], band_height: float, column_width: float
 ) -> DataFrame:
-    """One row per zone and tile, with the band's edges nested by polygon and ring."""
-    zone_band = [*labels, "_band"]
-    banded = edges.withColumn("_band", _spanned("y1", "y2", band_height)).repartition(*zone_band)
-    rings = banded.groupBy(*zone_band, "polygon", "ring").agg(
-        F.expr("collect_list(struct(x1, y1, x2, y2))").alias("edges"),
-        F.expr("min(least(x1, x2))").alias("_west"),
-        F.expr("max(greatest(x1, x2))").alias("_east"),
-    )
-    extent = (F.min("_west").alias("_west"), F.max("_east").alias("_east"))
-    polygons = rings.groupBy(*zone_band, "polygon").agg(
-        F.expr("flatten(collect_list(edges) FILTER (WHERE ring = 0))").alias("outline"),
-        F.expr("collect_list(edges) FILTER (WHERE ring > 0)").alias("holes"),
-        *extent,
-    )
-    return (
-        polygons.withColumn("_column", _spanned("_west", "_east", column_width))
-        .groupBy(*zone_band, "_column")
-        .agg(F.collect_list(F.struct("outline", "holes")).alias("_polygons"), *extent)
-    )
+    """One row per zone and tile, with the zone's edges in that band.
 
-
-def _covers(lon: str, lat: str) -> Column:
-    """Whether a tile's polygons cover a point: on an edge, or in an outline and in no hole."""
-    x, y = f"`{lon}`", f"`{lat}`"
-    # Positive when the point lies west of the upward edge `e`, and zero when on its line.
-    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
-
-    def encloses(ring: str) -> str:
-        return f"size(filter({ring}, e -> e.y1 <= {y} AND {y} < e.y2 AND {side} > 0)) % 2 = 1"
-
-    def touches(ring: str) -> str:
-        return (
-            f"exists({ring}, e -> e.y1 <= {y} AND {y} <= e.y2 AND {side} = 0"
-            f" AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2))"
+    Around the middle of a band there is usually a wide stretch that no edge enters. One probe
+    shows whether all of it is covered, and most points then need no ray at all.
+    """
+    bands = (
+        outlined.select(*labels, F.explode_outer("_edges").alias("e"))
+        .withColumn("_band", _spanned("e.y1", "e.y2", band_height))
+        .groupBy(*labels, "_band")
+        .agg(
+            F.collect_list("e").alias("_edges"),
+            F.expr("min(least(e.x1, e.x2)) AS _west"),
+            F.expr("max(greatest(e.x1, e.x2)) AS _east"),
         )
-
-    return F.expr(
-        f"""exists(_polygons, p ->
-            ({encloses("p.outline")} AND NOT exists(p.holes, hole -> {encloses("hole")}))
-            OR {touches("p.outline")}
-            OR exists(p.holes, hole -> {touches("hole")}))"""
     )
+    x, y = "((_west + _east) / 2)", f"((_band + 0.5D) * {band_height!r}D)"
+    low, high = "least(e.x1, e.x2)", "greatest(e.x1, e.x2)"
+    clear_from = f"array_max(transform(_edges, e -> if({low} <= {x}, {high}, NULL)))"
+    clear_until = f"array_min(transform(_edges, e -> if({high} >= {x}, {low}, NULL)))"
+    return bands.selectExpr(
+        "*",
+        f"if({_covers(x, y)}, {clear_from}, NULL) AS _solid_west",
+        f"{clear_until} AS _solid_east",
+    ).withColumn("_column", _spanned("_west", "_east", column_width))
+
+
+def _covers(x: str, y: str) -> str:
+    """Whether a point is on one of `_edges`, or inside an outline and in none of its holes.
+
+    A ray goes east from the point, and a ring encloses the point if it is crossed an odd number of
+    times. Lying on an edge is recorded as being inside an extra outline that has no holes.
+    """
+    # Zero when the point is on the edge's line; else its sign is that of the point's side.
+    side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    return f"""aggregate(_edges, CAST(array() AS ARRAY<BIGINT>),
+        (enclosing, e) -> CASE
+            WHEN {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) THEN enclosing
+            WHEN {side} = 0 AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2)
+                THEN array_append(enclosing, -{_RINGS_PER_POLYGON}L)
+            WHEN (e.y1 > {y}) = (e.y2 > {y}) OR ({side} > 0) != (e.y2 > e.y1) THEN enclosing
+            WHEN array_contains(enclosing, e.ring) THEN array_remove(enclosing, e.ring)
+            ELSE array_append(enclosing, e.ring) END,
+        enclosing -> exists(enclosing, outline ->
+            outline % {_RINGS_PER_POLYGON}L = 0 AND NOT exists(enclosing, hole ->
+                outline < hole AND hole < outline + {_RINGS_PER_POLYGON}L)))"""
 
 
 def locate_stations(stations: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from spokework.operators.spatial import locate_stations
 from spokework.plans.ingest import RideWarehouse
 from spokework.plans.publish import Publication
 from spokework.schemas import RIDE_COLUMNS
+from spokework.session import run_together
 from spokework.sinks.database import Database, replace_summary
 from spokework.sources.monthly import MonthRange
 from spokework.sources.station_feed import newest_stations
@@ -87,16 +89,20 @@ class ReportJob:
         in_range = downloads.ride_archives.where(months.selects_name("file_name"))
         if in_range.isEmpty():
             raise FileNotFoundError(f"no trip archive falls in {months}")
-        self.warehouse.load(in_range)
-        rides = self.warehouse.rides().where(months.selects_partition()).select(*RIDE_COLUMNS)
         with self._stages.transaction(_FETCHED) as change:
-            zones = change.write("zones", newest_zones(downloads.zone_files))
-            located = locate_stations(newest_stations(downloads.station_feeds), zones)
-            return Fetched(
-                rides=change.write("rides", prepare_rides(rides, batch_id)),
-                zones=zones,
-                station_zones=change.write("station_zones", located),
-            )
+
+            def save_rides() -> DataFrame:
+                self.warehouse.load(in_range)
+                rides = self.warehouse.rides().where(months.selects_partition())
+                return change.write("rides", prepare_rides(rides.select(*RIDE_COLUMNS), batch_id))
+
+            def save_geography() -> tuple[DataFrame, DataFrame]:
+                zones = change.write("zones", newest_zones(downloads.zone_files))
+                located = locate_stations(newest_stations(downloads.station_feeds), zones)
+                return zones, change.write("station_zones", located)
+
+            rides, geography = run_together(in_range.sparkSession, save_rides, save_geography)
+        return Fetched(rides, *geography)
 
     def summarize(self, rides: DataFrame, station_zones: DataFrame) -> Summary:
         """Save the hourly profile and the ranking, both from a single scan of the rides."""
@@ -129,10 +135,13 @@ def export(
     database: Database | None = None,
 ) -> None:
     """Publish all five outputs, and replace the serving table if a database is given."""
-    publication.write_station_map(attach_ranks(station_zones, summary.ranking))
-    publication.write_profile_json(summary.profile)
-    publication.write_profile_msgpack(summary.profile)
-    publication.write_ranking_json(summary.ranking)
-    publication.write_ranking_msgpack(summary.ranking)
+    run_together(
+        publication.spark,
+        partial(publication.write_station_map, attach_ranks(station_zones, summary.ranking)),
+        partial(publication.write_profile_json, summary.profile),
+        partial(publication.write_profile_msgpack, summary.profile),
+        partial(publication.write_ranking_json, summary.ranking),
+        partial(publication.write_ranking_msgpack, summary.ranking),
+    )
     if database:
         replace_summary(summary.profile, database)

@@ -51,7 +51,7 @@ def valid_point(lon: str, lat: str) -> str:
     """The condition that two columns hold a usable point."""
     return (
         f"coalesce({lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90"
-        f" AND ({lon} <> 0 OR {lat} <> 0), false)"
+        f" AND NOT isnan({lon} + {lat}) AND ({lon} <> 0 OR {lat} <> 0), false)"
     )
 
 

@@ -1,17 +1,29 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""Starting a Spark session, and running work in it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations, months and micro-batches run the same plans again and again. These three let them
+    # share their compiled code instead of generating it anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation zeroes a whole page, and most of them here hold a few stations.
+    "spark.buffer.pageSize": "4m",
 }
 
 
@@ -36,3 +48,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions at once, so that small ones do not leave cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.functions.values import computed_once
 from spokework.operators.ordering import GlobalOrder
 from spokework.operators.profiles import PROFILE
 
@@ -112,6 +113,7 @@ def read_summary(
     table = spark.read.jdbc(database.url, TABLE, properties=dict(database.properties))
     name = F.col("short_name")
     if short_name is not None:
-        # Databases may ignore case or trailing spaces, so Spark compares the bytes once more.
-        table = table.where((name == short_name) & (name.cast("binary") == short_name.encode()))
+        # Databases may ignore case or trailing spaces, so Spark compares what they return again.
+        returned = table.where(name == short_name).withColumn("short_name", computed_once(name))
+        table = returned.where(name == short_name)
     return table.select("index", name.alias("short_name", metadata={}), "start_hour", "counts")

@@ -32,7 +32,7 @@ def write_document(entries: DataFrame, path: str, framing: Framing) -> None:
     spark = entries.sparkSession
     if files.is_folder(spark, path):
         raise IsADirectoryError(f"{path} holds part files; write the document somewhere else")
-    ready = checkpoint(entries.select(entries[0].cast("binary").alias("entry")))
+    ready = checkpoint(entries.toDF("entry").select(F.col("entry").cast("binary")))
     count, size = ready.agg(F.count("*"), F.sum(F.octet_length("entry"))).first()
     if (size or 0) > MAX_DOCUMENT_BYTES:
         raise ValueError(f"{path} would take {size} bytes; publish it as part files")

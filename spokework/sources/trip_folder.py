@@ -85,7 +85,8 @@ def stream_folder(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The lines of matching files as they arrive, to be handed to `parse_text_lines`."""
-    reader = spark.readStream
+    # By default Spark skips a file modified a week before the newest, and moving one keeps its time.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _text_lines(spark, reader, root, pattern)

@@ -1,0 +1,5 @@
+"""Tests of the library. All stations, rides and files built here are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

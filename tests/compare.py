@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,13 +50,37 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(found) == len(wanted)
 
 
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the tables of a data folder as views."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(source)).create_view(name)
+    return connection
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables of a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A result has the column names, types and rows that DuckDB computes from the same tables."""
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(source)).create_view(name)
-        actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-        assert_rows(actual.fetchall(), expected.fetchall())
+    with connect(data_dir) as connection:
+        connection.from_arrow(result.toArrow()).create("actual")
+        connection.sql(sql).create("expected")
+        actual, expected = connection.table("actual"), connection.table("expected")
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
+        assert_rows(
+            connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall(),
+            connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall(),
+        )
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
