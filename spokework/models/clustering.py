@@ -32,7 +32,7 @@ def nearest_centre(centres: Centres) -> Column:
         gaps = (f"pow(position[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
         return f"sqrt({' + '.join(gaps)})"
 
-    options = [f"struct({distance(at)} AS distance, {n} AS cluster)" for n, at in enumerate(centres)]
+    options = [f"struct({distance(centre)}, {number})" for number, centre in enumerate(centres)]
     kind = "array<struct<distance: double, cluster: int>>"
     return F.array_min(F.expr(f"array({', '.join(options)})").cast(kind))
 
@@ -115,7 +115,8 @@ def cluster_stations(
     points = shapes.withColumn("weight", F.lit(1))
     centres = fit_centres(points, clusters, seed, tolerance=1e-12, restarts=3)
     numbered = F.posexplode(F.lit([list(at) for at in centres]).cast("array<array<double>>"))
-    save_table(shapes.sparkSession.range(1).select(numbered.alias("cluster", "shares")), centres_path)
+    table = shapes.sparkSession.range(1).select(numbered.alias("cluster", "shares"))
+    save_table(table, centres_path)
     assigned = shapes.withColumn("nearest", nearest_centre(centres))
     return assigned.select("short_name", "rides", "nearest.cluster", "nearest.distance")
 

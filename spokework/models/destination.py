@@ -7,7 +7,7 @@ takes over as it gathers evidence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import every_hour, moment
@@ -56,9 +56,9 @@ def train(training: DataFrame, commonest: list[str]) -> DataFrame:
     """
     everywhere = training.select(F.sum("rides")).scalar()
     popularity = training.groupBy(_STOP).agg((F.sum("rides") / everywhere).alias("popularity"))
-    fallbacks = training.select(_START).distinct().select(
-        _START, F.explode(F.lit(commonest).cast("array<string>")).alias(_STOP), F.lit(0).alias("rides")
-    )
+    each_commonest = F.explode(F.lit(commonest).cast("array<string>")).alias(_STOP)
+    starts = training.select(_START).distinct()
+    fallbacks = starts.select(_START, each_commonest, F.lit(0).alias("rides"))
     departures = F.sum("rides").over(Window.partitionBy(_START))
     blended = F.col("rides") + _STATION_PRIOR_RIDES * F.col("popularity")
     chances = materialize(
@@ -86,14 +86,14 @@ def evaluate(
     suggestions: DataFrame, later: DataFrame, commonest: list[str]
 ) -> dict[str, float | None]:
     """How often later rides went to a suggested destination, and to one of the `commonest`."""
-    judged = later.join(suggestions.select(_START).distinct(), _START).join(
+    scored_rides = later.join(suggestions.select(_START).distinct(), _START).join(
         suggestions, [*ROUTE, "start_hour"], "left"
     )
 
-    def rate(is_hit):
+    def rate(is_hit: Column) -> Column:
         return F.sum(F.when(is_hit, F.col("rides")).otherwise(0)) / F.sum("rides")
 
-    rates = judged.agg(
+    rates = scored_rides.agg(
         rate(F.isnotnull("place")).alias("hit_rate"),
         rate(F.col(_STOP).isin(commonest)).alias("baseline_hit_rate"),
     )

@@ -1,27 +1,22 @@
 """Predicting how long a ride takes.
 
 Distance, bike and rider scale the time rather than add to it, so the model is linear in the
-logarithm of the duration. It is solved from sums gathered in a single pass over the rides.
+logarithm of the duration.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import seconds_between
-from spokework.models.features import HOW_FAR, WHEN_AND_WHAT, with_features
 from spokework.functions.geo import is_valid_point
+from spokework.models import features
+from spokework.models.features import LONGEST_SECONDS, SHORTEST_SECONDS
 
-SHORTEST_SECONDS, LONGEST_SECONDS = 60.0, 10_800.0
-
-_FEATURES = (
-    *HOW_FAR,
-    *WHEN_AND_WHAT,
-    "lower(member_casual) = 'member'",
-    "lower(member_casual) = 'casual'",
-)
+_TRAITS = (*features.TRAITS, "is_casual")
+_FEATURES = (*features.FEATURES, "is_casual", "NOT is_casual")
 
 
 def plausible_rides(rides: DataFrame) -> DataFrame:
@@ -33,27 +28,32 @@ def plausible_rides(rides: DataFrame) -> DataFrame:
     )
 
 
+def _described(rides: DataFrame) -> DataFrame:
+    return features.with_traits(rides).withColumn("is_casual", features.is_casual())
+
+
 def train(rides: DataFrame, path: str) -> None:
     """Fit the model to `plausible_rides` and save it."""
-    examples = with_features(rides, *_FEATURES).select(
-        "features", F.log("actual_seconds").alias("label")
-    )
-    LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(path)
+    label = F.log("actual_seconds")
+    examples = features.training_groups(_described(rides), _TRAITS, _FEATURES, label)
+    GeneralizedLinearRegression(weightCol="weight", regParam=1e-4).fit(examples).save(path)
 
 
 def predict(rides: DataFrame, path: str) -> DataFrame:
     """Add `predicted_seconds` from the saved model, which never looks at `ended_at`."""
-    scored = LinearRegressionModel.load(path).transform(with_features(rides, *_FEATURES))
-    seconds = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+    model = GeneralizedLinearRegressionModel.load(path)
+    scored = model.transform(features.with_features(_described(rides), _FEATURES))
+    seconds = F.expr(f"least(greatest(exp(prediction), {SHORTEST_SECONDS}), {LONGEST_SECONDS})")
     return scored.select(*rides.columns, seconds.alias("predicted_seconds"))
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:
     """The mean absolute error of the model, and of always predicting the median training ride."""
-    median = training.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
+    by_second = training.groupBy(F.rint("actual_seconds").alias("seconds")).count()
+    median = by_second.agg(F.percentile("seconds", 0.5, F.col("count"))).scalar()
     actual = F.col("actual_seconds")
-    errors = predicted.agg(
-        F.avg(F.abs(actual - F.col("predicted_seconds"))).alias("mean_absolute_error"),
-        F.avg(F.abs(actual - median)).alias("baseline_mean_absolute_error"),
+    errors = predicted.select(
+        F.abs(actual - F.col("predicted_seconds")).alias("mean_absolute_error"),
+        F.abs(actual - median).alias("baseline_mean_absolute_error"),
     )
-    return errors.first().asDict()
+    return errors.agg(*[F.avg(name).alias(name) for name in errors.columns]).first().asDict()

@@ -1,54 +1,97 @@
-"""Numeric features of a ride. Every one is defined for null and unseen values too."""
+"""What the models know about a ride.
+
+A ride is first reduced to a few traits with a limited number of values each. However many rides
+there are, they then fall into a bounded number of groups, and a model is fitted to those groups
+with their sizes as weights. Training thus costs one scan, whatever the solver does afterwards.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import is_weekend
 from spokework.functions.geo import great_circle_metres, is_valid_point, point
+from spokework.storage.scratch import fresh_folder, save_and_measure
+
+SHORTEST_SECONDS, LONGEST_SECONDS = 60.0, 10_800.0
 
 # A ride that ends this close to its start is a loop, whose length the distance does not show.
-LOOP_METRES = 75
+_LOOP_METRES = 75
 # Nobody rides a shared bike further than this, so one of the two points must be a wrong fix.
 _FURTHEST_METRES = 100_000
-
+_LOG_STEP = 0.05
 _BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
-# First and last hour of the morning rush, midday, the evening rush and the evening.
-_DAY_PARTS = ((6, 9), (10, 15), (16, 19), (20, 23))
+# The hours at which the morning rush, midday, the evening rush and the evening begin.
+_DAY_PARTS = (6, 10, 16, 20)
 
-WHEN_AND_WHAT = (
-    *[f"rideable_type = '{kind}'" for kind in _BIKE_TYPES],
+TRAITS = ("bike", "weekend", "day_part", "is_loop", "log_km")
+FEATURES = (
+    *[f"bike = '{kind}'" for kind in _BIKE_TYPES],
     "weekend",
-    *[
-        f"{days} AND hour(started_at) BETWEEN {first} AND {last}"
-        for days in ("weekend", "NOT weekend")
-        for first, last in _DAY_PARTS
-    ],
-)
-HOW_FAR = (
-    "metres IS NULL",
-    f"metres < {LOOP_METRES}",
-    f"if(metres < {LOOP_METRES}, 0, ln(metres / 1000))",
-    f"if(metres < {LOOP_METRES}, 0, pow(ln(least(metres, 20000) / 1000), 2))",
+    *[f"day_part = {hour}" for hour in _DAY_PARTS],
+    *[f"weekend AND day_part = {hour}" for hour in _DAY_PARTS],
+    "is_loop",
+    "is_loop IS NULL",
+    "log_km",
+    "log_km * log_km",
 )
 
 
-def with_features(rides: DataFrame, *expressions: str) -> DataFrame:
-    """Add the vector `features`. The SQL `expressions` may use `metres` and `weekend`."""
-    return rides.withColumns({"metres": _metres(), "weekend": is_weekend("started_at")}).withColumn(
-        "features", _vector(expressions)
-    )
+def coarse_log(value: Column) -> Column:
+    """The logarithm of `value` in steps of about 5%."""
+    return F.rint(F.log(value) / _LOG_STEP) * _LOG_STEP
 
 
-def _metres() -> Column:
+def with_traits(rides: DataFrame) -> DataFrame:
+    """Add the columns of `TRAITS`. Each is null where the ride has a missing or unseen value."""
     start, end = ("start_lng", "start_lat"), ("end_lng", "end_lat")
-    metres = great_circle_metres(point(*start), point(*end))
-    believable = is_valid_point(*start) & is_valid_point(*end) & (metres <= _FURTHEST_METRES)
-    return F.when(believable, metres)
+    located = is_valid_point(*start) & is_valid_point(*end)
+    measured = rides.withColumns(
+        {
+            "metres": F.when(located, great_circle_metres(point(*start), point(*end))),
+            "hour": F.hour("started_at"),
+        }
+    )
+    metres, bike = F.col("metres"), F.col("rideable_type")
+    begun = ", ".join(f"if(hour >= {hour}, {hour}, 0)" for hour in _DAY_PARTS)
+    return measured.withColumns(
+        {
+            "bike": F.when(bike.isin(*_BIKE_TYPES), bike),
+            "weekend": is_weekend("started_at"),
+            "day_part": F.expr(f"greatest({begun})"),
+            "is_loop": F.when(metres <= _FURTHEST_METRES, metres < _LOOP_METRES),
+            "log_km": F.when(
+                metres.between(_LOOP_METRES, _FURTHEST_METRES), coarse_log(metres / 1000)
+            ),
+        }
+    )
+
+
+def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector `features` from SQL expressions over the traits, with 0 for null."""
+    numbers = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
+
+
+def training_groups(
+    rides: DataFrame, traits: Sequence[str], features: Sequence[str], label: Column
+) -> DataFrame:
+    """One example per combination of `traits`, with its mean `label` and its size as `weight`."""
+    groups, measured = save_and_measure(
+        rides.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight")),
+        fresh_folder(rides.sparkSession, "examples"),
+        groups=F.count(F.lit(1)),
+    )
+    if not measured["groups"]:
+        raise ValueError("there are no rides to train on")
+    return with_features(groups, features)
 
 
-def _vector(expressions: tuple[str, ...]) -> Column:
-    numbers = ", ".join(f"coalesce(double({expression}), 0)" for expression in expressions)
-    return array_to_vector(F.expr(f"array({numbers})"))
+def is_casual() -> Column:
+    """Whether the rider is casual; null unless the type is 'casual' or 'member' in some case."""
+    rider = F.lower("member_casual")
+    return F.when(rider == "casual", True).when(rider == "member", False)

@@ -7,51 +7,42 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokework.functions.clock import seconds_between
-from spokework.models.duration import LONGEST_SECONDS, SHORTEST_SECONDS
-from spokework.models.features import HOW_FAR, LOOP_METRES, WHEN_AND_WHAT, with_features
+from spokework.functions.clock import MINUTE, seconds_between
+from spokework.models import features
+from spokework.models.features import LONGEST_SECONDS, SHORTEST_SECONDS
 
-_FEATURES = (
-    *HOW_FAR,
-    *WHEN_AND_WHAT,
-    "minutes IS NULL",
-    "ln(minutes / 15)",
-    f"if(metres < {LOOP_METRES}, 0, ln(least(metres / minutes, 1000) / 150))",
-)
+_TRAITS = (*features.TRAITS, "log_minutes")
+# Speed is the difference of the two logarithms, except on a loop, where only the time is known.
+_FEATURES = (*features.FEATURES, "log_minutes", "log_minutes IS NULL", "log_minutes * int(is_loop)")
 
 
 def with_label(rides: DataFrame) -> DataFrame:
-    """Add `is_casual`; null unless the rider type is 'casual' or 'member' in some letter case."""
-    rider = F.lower("member_casual")
-    return rides.withColumn(
-        "is_casual", F.when(rider == "casual", True).when(rider == "member", False)
-    )
+    """Add `is_casual`, which is null where the rider type is missing or unknown."""
+    return rides.withColumn("is_casual", features.is_casual())
 
 
-def _featured(rides: DataFrame) -> DataFrame:
-    seconds = seconds_between("started_at", "ended_at")
-    minutes = F.when(seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS), seconds / 60)
-    return with_features(rides.withColumn("minutes", minutes), *_FEATURES)
+def _described(rides: DataFrame) -> DataFrame:
+    timed = rides.withColumn("took", seconds_between("started_at", "ended_at"))
+    plausible = F.col("took").between(SHORTEST_SECONDS, LONGEST_SECONDS)
+    return features.with_traits(timed).withColumn(
+        "log_minutes", F.when(plausible, features.coarse_log(F.col("took") / MINUTE))
+    )
 
 
 def train(rides: DataFrame, path: str) -> None:
-    """Fit a logistic regression to rides with a filled `is_casual` and save it.
-
-    With so few features, Newton steps converge in a handful of passes over the rides, where a
-    gradient method would need dozens.
-    """
-    examples = _featured(rides).select("features", F.col("is_casual").cast("double").alias("label"))
-    trainer = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
-    examples.persist()
-    try:
-        trainer.fit(examples).save(path)
-    finally:
-        examples.unpersist()
+    """Fit a logistic regression to rides with a filled `is_casual` and save it."""
+    label = F.col("is_casual").cast("double")
+    examples = features.training_groups(_described(rides), _TRAITS, _FEATURES, label)
+    trainer = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
+    )
+    trainer.fit(examples).save(path)
 
 
 def predict(rides: DataFrame, path: str) -> DataFrame:
     """Add `casual_probability` from the saved model, which never looks at the rider type."""
-    scored = GeneralizedLinearRegressionModel.load(path).transform(_featured(rides))
+    model = GeneralizedLinearRegressionModel.load(path)
+    scored = model.transform(features.with_features(_described(rides), _FEATURES))
     return scored.select(*rides.columns, F.col("prediction").alias("casual_probability"))
 
 
@@ -60,4 +51,5 @@ def evaluate(predicted: DataFrame) -> dict[str, float]:
     known = predicted.where("is_casual IS NOT NULL").selectExpr(
         "casual_probability AS rawPrediction", "double(is_casual) AS label"
     )
-    return {"area_under_roc": BinaryClassificationEvaluator().evaluate(known)}
+    evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
+    return {"area_under_roc": evaluator.evaluate(known.groupBy(*known.columns).count())}

@@ -62,7 +62,7 @@ def weighted_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The `score` of each `node` by weighted PageRank, with a summed error below `tolerance`.
 
     The scores are proportional to the `visits` of walkers who start once at every node and stop

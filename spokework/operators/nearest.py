@@ -141,7 +141,8 @@ def quieter_alternatives(
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("load"))
     )
     in_use = stations.where(is_valid_point("lon", "lat")).join(loads, "short_name")
-    pairs = neighbours_within(checkpoint(in_use.select("station_id", "lon", "lat", "load")), radius_m)
+    places = checkpoint(in_use.select("station_id", "lon", "lat", "load"))
+    pairs = neighbours_within(places, radius_m)
 
     def load_at(side: str) -> Column:
         return F.coalesce(F.try_element_at(f"{side}.load", F.col("start_hour")), F.lit(0))

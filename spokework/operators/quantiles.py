@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spokework.storage.scratch import checkpoint
+
 
 def values_at(
     rows: DataFrame,
@@ -23,13 +25,13 @@ def values_at(
     of `bin_width`; a running sum over a group's bins shows which bins hold the wanted positions,
     and only those are then ordered value by value.
     """
-    binned = rows.withColumn("bin", F.floor(F.col(value) / bin_width)).dropna(subset=[*keys, "bin"])
-    tallies = binned.groupBy(*keys, "bin", value).agg(F.count("*").alias("copies"))
+    tallies = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    tallies = tallies.withColumn("bin", F.floor(F.col(value) / bin_width)).where("bin IS NOT NULL")
 
     def holds(position: Column) -> Column:
         return (F.col("before") <= position) & (position < F.col("before") + F.col("copies"))
 
-    def copies_before(window: Window) -> Column:
+    def copies_before(window: WindowSpec) -> Column:
         return F.sum("copies").over(window) - F.col("copies")
 
     group = Window.partitionBy(*keys)

@@ -31,6 +31,7 @@ _SMALLEST_TILE_DEGREES = 1e-9
 _TILE = ("_band", "_column")
 # Ring ids leave this much room per polygon: an outline's id is a multiple, and its holes follow.
 _RINGS_PER_POLYGON = 1 << 31
+_ON_AN_EDGE = -1
 
 
 @dataclass(frozen=True)
@@ -146,22 +147,27 @@ def _tiles(
 def _covers(x: str, y: str) -> str:
     """Whether a point is on one of `_edges`, or inside an outline and in none of its holes.
 
-    A ray goes east from the point, and a ring encloses the point if it is crossed an odd number of
-    times. Lying on an edge is recorded as being inside an extra outline that has no holes.
+    A ray goes east from the point and notes the ring of each edge it crosses. A ring encloses the
+    point if it is crossed an odd number of times.
     """
-    # Zero when the point is on the edge's line; else its sign is that of the point's side.
+    # Zero when the point is on the edge's line; else its sign tells on which side it lies.
     side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+
+    def encloses(ring: str) -> str:
+        return f"(size(crossed) - size(array_remove(crossed, {ring}))) % 2 = 1"
+
     return f"""aggregate(_edges, CAST(array() AS ARRAY<BIGINT>),
-        (enclosing, e) -> CASE
-            WHEN {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) THEN enclosing
-            WHEN {side} = 0 AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2)
-                THEN array_append(enclosing, -{_RINGS_PER_POLYGON}L)
-            WHEN (e.y1 > {y}) = (e.y2 > {y}) OR ({side} > 0) != (e.y2 > e.y1) THEN enclosing
-            WHEN array_contains(enclosing, e.ring) THEN array_remove(enclosing, e.ring)
-            ELSE array_append(enclosing, e.ring) END,
-        enclosing -> exists(enclosing, outline ->
-            outline % {_RINGS_PER_POLYGON}L = 0 AND NOT exists(enclosing, hole ->
-                outline < hole AND hole < outline + {_RINGS_PER_POLYGON}L)))"""
+        (crossed, e) -> CASE
+            WHEN if({y} < e.y1, {y} < e.y2, {y} > e.y1 AND {y} > e.y2) THEN crossed
+            WHEN {x} > e.x1 AND {x} > e.x2 THEN crossed
+            WHEN ({x} >= e.x1 OR {x} >= e.x2) AND {side} = 0
+                THEN array_append(crossed, {_ON_AN_EDGE}L)
+            WHEN (e.y1 > {y}) != (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1)
+                THEN array_append(crossed, e.ring)
+            ELSE crossed END,
+        crossed -> exists(crossed, ring -> ring = {_ON_AN_EDGE} OR (
+            ring % {_RINGS_PER_POLYGON} = 0 AND {encloses("ring")} AND NOT exists(crossed, hole ->
+                ring < hole AND hole < ring + {_RINGS_PER_POLYGON} AND {encloses("hole")}))))"""
 
 
 def locate_stations(stations: DataFrame, zones: DataFrame) -> DataFrame:

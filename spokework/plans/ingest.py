@@ -131,7 +131,11 @@ class RideWarehouse:
             return None
         change = self._store.begin(label)
         examined = archives.check_deliveries(pending.attach_to(deliveries, ["delivery_id"], "semi"))
-        checked = change.write("checked", examined.select(*archives.CHECKED.names))
+        verdicts = Observation()
+        examined = examined.select(*archives.CHECKED.names).observe(
+            verdicts, F.count(F.lit(1)).alias("deliveries"), F.count("damage").alias("damaged")
+        )
+        checked = change.write("checked", examined)
         entries = (
             archives.one_per_name(checked, newest)
             .join(pending.rows, "delivery_id")
@@ -145,7 +149,7 @@ class RideWarehouse:
         )
         routed = with_partitions(with_verdict(records, "reason"), "file_name")
         change.write("records", routed, [VERDICT, *PARTITIONS.names])
-        log.info("%s: examined %d deliveries, read %s", label, pending.row_count, tally.get)
+        log.info("%s into %s: %s", label, self._store.root, verdicts.get | tally.get)
         return change
 
     def _ledger(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokework.functions.naming import file_month
 from spokework.operators import history
 from spokework.operators.matching import only_known, station_events
+from spokework.operators.prepare import union_by_name
 from spokework.operators.profiles import fill_profile, tally_hours
 from spokework.schemas import INT, LONG, TABLES, TEXT, WALL_CLOCK, record
 from spokework.sources.station_feed import fetch_order, readable_fetches
@@ -67,28 +68,36 @@ class MonthlyProfile:
 class CurrentRides:
     """One row per `ride_id`, kept current as monthly files reissue rides.
 
-    An upsert writes that month's rides and a short list of the stored rows they supersede, so its
-    cost in writes does not grow with the table.
+    The latest file month wins, then the latest end, then the other columns in order. An upsert
+    writes that month's rides and a short list of the stored rows they supersede. Of earlier months
+    it reads only ids and counts, and it rewrites none of them.
     """
 
     _RIDES = record(TABLES["rides"], times_seen=LONG)
-    _SUPERSEDED = record(ride_id=TEXT, written_by=TEXT)
+    _SUPERSEDED = record(ride_id=TEXT, written_by=TEXT, times_seen=LONG)
+    _ROW_KEY = ["ride_id", "written_by"]
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = Store(spark, root)
 
     def upsert(self, month: str, rides: DataFrame) -> None:
         """Apply all rides of one file month (YYYYMM). Months may come in any order, or twice."""
-        if self._store.find(month):
+        applied = [commit.label for commit in self._store.commits()]
+        if month in applied:
             return
-        arriving = rides.withColumn("times_seen", F.lit(1)).select(*self._RIDES.names)
+        stored = self._every_version()
+        reissued = self._live(stored.select(*self._SUPERSEDED.names)).join(
+            rides.select("ride_id").distinct(), "ride_id", "semi"
+        )
         with self._store.transaction(month) as change:
-            stored, row = self._every_version(), self._SUPERSEDED.names
-            reissued = self._live(stored.select(*row)).join(
-                arriving.select("ride_id").distinct(), "ride_id", "semi"
-            )
-            earlier = stored.join(change.write("superseded", reissued), row, "semi")
-            change.write("rides", self._winners(arriving.unionByName(earlier.drop("written_by"))))
+            rivals = change.write("superseded", reissued)
+            # Only a month that comes out of order can lose, and then the stored rows are needed.
+            if any(other > month for other in applied):
+                rivals = stored.join(rivals, self._ROW_KEY, "semi").withColumn(
+                    "month", file_month("source_file")
+                )
+            arriving = rides.withColumns({"month": F.lit(month), "times_seen": F.lit(1)})
+            change.write("rides", self._winners(union_by_name(arriving, rivals)))
 
     def read(self) -> DataFrame:
         """The current row of every ride, with how many rows have carried its id."""
@@ -99,15 +108,16 @@ class CurrentRides:
 
     def _live(self, versions: DataFrame) -> DataFrame:
         superseded = self._store.read("superseded", self._SUPERSEDED)
-        return versions.join(superseded, self._SUPERSEDED.names, "anti")
+        return versions.join(superseded, self._ROW_KEY, "anti")
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        """The latest file month wins, then the latest end, then the other columns in order."""
         others = [name for name in TABLES["rides"].names if name not in ("ride_id", "ended_at")]
-        precedence = F.struct(file_month("source_file"), "ended_at", *others)
         return (
             versions.groupBy("ride_id")
-            .agg(F.max(precedence).alias("winner"), F.sum("times_seen").alias("times_seen"))
+            .agg(
+                F.max(F.struct("month", "ended_at", *others)).alias("winner"),
+                F.sum("times_seen").alias("times_seen"),
+            )
             .select("ride_id", "winner.*", "times_seen")
             .select(*self._RIDES.names)
         )

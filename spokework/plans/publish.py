@@ -40,7 +40,7 @@ _MAPPED_STATION = record(
 
 @dataclass(frozen=True)
 class Publication:
-    """An output folder. Each output is a folder of part files, or with `single_documents` a file."""
+    """An output folder. Each output is a folder of parts, or with `single_documents` one file."""
 
     spark: SparkSession
     folder: str

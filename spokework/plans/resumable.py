@@ -12,6 +12,8 @@ from spokework.operators.ranking import rank_in_zones, rides_per_station
 from spokework.operators.spatial import locate_stations
 from spokework.storage.store import Change, Store
 
+_MATCHED_COLUMNS = ("ride_id", "start_time", "start_station_id", "stop_station_id")
+
 
 class StagedRanking:
     """The stages `prepared_rides`, `station_zones`, `matched_rides` and `ranking`.
@@ -46,7 +48,8 @@ class StagedRanking:
             case "station_zones":
                 return locate_stations(self._inputs["stations"], self._inputs["zones"])
             case "matched_rides":
-                return match_stations(self.stage("prepared_rides"), self.stage("station_zones"))
+                rides = self.stage("prepared_rides").select(*_MATCHED_COLUMNS)
+                return match_stations(rides, self.stage("station_zones"))
             case "ranking":
                 counts = rides_per_station(self.stage("matched_rides"), "start_short_name")
                 return rank_in_zones(counts, self.stage("station_zones"))

@@ -54,7 +54,7 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEMAND_ANOMALIES_SQL = f"""
 WITH {terms.DEPARTURES}, {terms.HOURLY_SERIES},
-judged AS (
+compared AS (
     SELECT *, count(*) OVER earlier AS days, sum(rides) OVER earlier AS total,
            sum(rides * rides) OVER earlier AS squares, stddev_pop(rides) OVER earlier AS baseline_sd
     FROM (SELECT short_name, hour_start::DATE AS ride_date, sum(counts)::BIGINT AS rides
@@ -63,7 +63,7 @@ judged AS (
                        ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
 SELECT short_name, ride_date, rides, total / 28 AS baseline_mean, baseline_sd,
        (rides - total / 28) / baseline_sd AS z_score
-FROM judged
+FROM compared
 WHERE days = 28 AND 28 * squares > total * total
   AND (28 * rides - total) * (28 * rides - total) > 9 * (28 * squares - total * total)"""
 

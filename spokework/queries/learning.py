@@ -1,4 +1,4 @@
-"""Models trained on earlier rides and judged on later ones.
+"""Models trained on earlier rides and scored on later ones.
 
 Each saves its model in `model_dir`, a fresh shared folder unless given, and predicts with the saved
 copy. Its scores are logged and kept there as `metrics.json`.

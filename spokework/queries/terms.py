@@ -109,7 +109,7 @@ FEED_ENTRIES = """
 readable AS (
     SELECT *, row_number() OVER (ORDER BY fetched_at, fetch_id) AS position
     FROM (SELECT fetch_id, fetched_at,
-                 from_json(json_extract(CASE WHEN json_valid(body) THEN body END, '$.data.stations'),
+                 from_json(json_extract(if(json_valid(body), body, NULL), '$.data.stations'),
                            '[{"station_id": "VARCHAR", "short_name": "VARCHAR", "name": "VARCHAR",
                               "legacy_id": "VARCHAR", "lon": "DOUBLE", "lat": "DOUBLE",
                               "capacity": "INTEGER"}]') AS listed

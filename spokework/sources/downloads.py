@@ -8,19 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.sources.patterns import load_matching
+
 
 def _downloads(spark: SparkSession, pattern: str) -> DataFrame:
     utc = F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ))")
-    return (
-        spark.read.format("binaryFile")
-        .load(str(pattern))
-        .select(
-            F.xxhash64("path", "modificationTime", "length").alias("download_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.unix_millis("modificationTime").alias("modified_millis"),
-            utc.alias("modified_at"),
-            "content",
-        )
+    return load_matching(spark.read.format("binaryFile"), pattern).select(
+        F.xxhash64("path", "modificationTime", "length").alias("download_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.unix_millis("modificationTime").alias("modified_millis"),
+        utc.alias("modified_at"),
+        "content",
     )
 
 

@@ -21,7 +21,7 @@ def fetch_order() -> Column:
     return F.struct("fetched_at", "fetch_id")
 
 
-def _parse(fetches: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_fetches(fetches: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace `body` by `stations`, null unless the whole body is JSON with a non-empty list."""
     entry = StructType([STATION[name] for name in fields])
     document = record(data=record(stations=ArrayType(entry)))
@@ -43,21 +43,21 @@ def _parse(fetches: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def readable_fetches(fetches: DataFrame, fields: Sequence[str] = tuple(STATION.names)) -> DataFrame:
     """One row per readable fetch, with its `stations` as an array of the wanted `fields`."""
-    return _parse(fetches, fields).where("stations IS NOT NULL")
+    return parse_fetches(fetches, fields).where("stations IS NOT NULL")
 
 
 def unreadable_fetches(fetches: DataFrame) -> DataFrame:
     """The fetches that brought nothing, a cut document, an error page or an empty list."""
-    return _parse(fetches, ["station_id"]).where("stations IS NULL").drop("stations")
+    return parse_fetches(fetches, ["station_id"]).where("stations IS NULL").drop("stations")
 
 
 def feed_entries(fetches: DataFrame, fields: Sequence[str] = tuple(STATION.names)) -> DataFrame:
     """One row per station of each readable fetch. Works on streams as well."""
-    return _parse(fetches, fields).select("fetch_id", "fetched_at", F.inline("stations"))
+    return parse_fetches(fetches, fields).select("fetch_id", "fetched_at", F.inline("stations"))
 
 
 def newest_stations(fetches: DataFrame) -> DataFrame:
-    """The station list of the newest readable fetch; empty if there is none.
+    """The station list of the newest readable fetch.
 
     It is nearly always among the last few, so older bodies are only parsed if those all fail.
     """
@@ -67,5 +67,5 @@ def newest_stations(fetches: DataFrame) -> DataFrame:
         readable = readable_fetches(candidates, ["station_id"])
         newest = readable.agg(F.max_by("fetch_id", fetch_order())).first()[0]
         if newest is not None:
-            break
-    return feed_entries(fetches.where(F.col("fetch_id") == F.lit(newest))).select(*STATION.names)
+            return feed_entries(fetches.where(F.col("fetch_id") == newest)).select(*STATION.names)
+    raise ValueError("no fetch of the station feed is readable")

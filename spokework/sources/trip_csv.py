@@ -93,14 +93,14 @@ def parse_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{name}_text": F.expr(f"nullif({_unquoted(f'get(fields, layout.positions[{i}])')}, '')")
         for i, name in enumerate(RIDE_COLUMNS)
     }
-    judged = (
+    checked = (
         lines.where("line_number > 1 AND raw_line != ''")
         .withColumn("fields", _fields(F.col("raw_line")))
         .withColumns(texts)
         .withColumns({field.name: F.expr(_typed(field.name, field.dataType)) for field in RIDE})
         .withColumn("reason", computed_once(_reason()))
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         *keys,
         "line_number",
         "reason",

@@ -5,14 +5,13 @@ Files are read in splits like any text, so no task or row ever holds a whole fil
 
 from __future__ import annotations
 
-import posixpath
 from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spokework.sources.patterns import load_matching
 from spokework.sources.trip_csv import parse_lines, with_layout
 from spokework.storage import files
 
@@ -24,12 +23,11 @@ _SPLIT = ["file_path", "split_start", "split_length"]
 def _text_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, pattern: str
 ) -> DataFrame:
-    folders, names = posixpath.split(pattern)
-    text = reader.format("text").schema("value string").options(lineSep="\n", pathGlobFilter=names)
+    text = reader.format("text").schema("value string").option("lineSep", "\n")
     # `_metadata.file_path` is a URI, in which a plus sign stands for itself.
     path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
     root_length = len(unquote(urlsplit(files.qualified(spark, root)).path).rstrip("/") + "/")
-    return text.load(files.join(root, folders)).select(
+    return load_matching(text, files.join(root, pattern)).select(
         F.substr(path, F.lit(root_length + 1)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_block_length").alias("split_length"),
@@ -66,16 +64,7 @@ def parse_text_lines(text: DataFrame) -> DataFrame:
 
 def scan_folder(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """The records of the files below `root` that match `pattern`, by `file_path` relative to it."""
-    nothing = FileNotFoundError(f"no file matches {files.join(root, pattern)}")
-    try:
-        text = _text_lines(spark, spark.read, root, pattern)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise nothing from error
-        raise
-    if not text.inputFiles():
-        raise nothing
-    return parse_text_lines(text)
+    return parse_text_lines(_text_lines(spark, spark.read, root, pattern))
 
 
 def stream_folder(
@@ -85,7 +74,7 @@ def stream_folder(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The lines of matching files as they arrive, to be handed to `parse_text_lines`."""
-    # By default Spark skips a file modified a week before the newest, and moving one keeps its time.
+    # By default Spark skips files a week older than the newest, and a moved file keeps its age.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -33,7 +33,9 @@ def _multi_polygon() -> Column:
     text = F.when(kind == "MultiPolygon", coordinates).when(
         kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
     )
-    return F.from_json(text, MULTI_POLYGON)
+    # GeoJSON allows an altitude after each longitude and latitude.
+    flat = F.regexp_replace(text, r"(\[[^\[\],]++,[^\[\],]++),[^\[\]]++", "$1")
+    return F.from_json(flat, MULTI_POLYGON, {"mode": "FAILFAST"})
 
 
 def read_zones(zone_files: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def read_zones(zone_files: DataFrame) -> DataFrame:
 
     Properties are found by cleaned name; the job fails if two of one feature clean to the same.
     """
-    features = zone_files.select("edition", F.inline(F.from_json("body", _COLLECTION)["features"]))
+    collection = F.from_json("body", _COLLECTION, {"mode": "FAILFAST"})
+    features = zone_files.select("edition", F.inline(collection["features"]))
     return features.withColumn("cleaned", computed_once(_cleaned_properties())).select(
         "edition",
         *[F.try_element_at("cleaned", F.lit(name)).alias(name) for name in ZONE_PROPERTIES],

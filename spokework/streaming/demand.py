@@ -41,7 +41,8 @@ class HourlyCounts(_StationAggregate):
 
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         hour = slot_start(slot_number("time", HOUR), HOUR).alias("hour_start")
-        return station_events(arrivals).groupBy("short_name", hour).agg(F.count("*").alias("counts"))
+        hours = station_events(arrivals).groupBy("short_name", hour)
+        return hours.agg(F.count("*").alias("counts"))
 
 
 class LiveProfile(_StationAggregate):

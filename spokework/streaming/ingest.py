@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +20,9 @@ from spokework.storage.quarantine import VERDICT, Screened, by_verdict, with_ver
 from spokework.storage.store import COMMIT, Store
 from spokework.streaming.live import LiveTable
 
+# The Arrow step travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class LandedTrips(LiveTable):
     """The records of the trip files of a `stream_folder`, by feed and file month."""
@@ -63,22 +72,30 @@ class DistinctRides(LiveTable):
     and lives on disk in RocksDB.
     """
 
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    def settings(self) -> Mapping[str, str]:
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        return {
+            "spark.sql.streaming.stateStore.providerClass": provider,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(RIDE).parquet(self.table_path)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        unseen = arrivals.withColumn("digest", _digest()).dropDuplicates(["digest"])
-        writer = unseen.select(*RIDE_COLUMNS).writeStream
+        marked = arrivals.select(*RIDE_COLUMNS, _digest().alias("digest"))
+        thinned = marked.mapInArrow(_drop_nearby_copies, marked.schema)
+        writer = thinned.dropDuplicates(["digest"]).drop("digest").writeStream
         return writer.format("parquet").option("path", self.table_path)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row, so a flood of copies is thinned out before it."""
+    for batch in batches:
+        digests = batch.column("digest")
+        yield batch.take(pc.index_in(digests.unique(), digests))
+
+
 def _digest() -> Column:
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = [

@@ -14,12 +14,12 @@ from spokework.session import default_settings
 from spokework.storage import files
 from spokework.storage.keyed import KeyedTable
 
+_MIN_STATE_PARTITIONS = 8
+
 
 class LiveTable(ABC):
     """A result kept under `root`, beside the checkpoint of the stream that feeds it."""
 
-    settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table_path = files.join(root, "table")
@@ -29,7 +29,7 @@ class LiveTable(ABC):
         """Start or resume: `every` interval such as '1 minute', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(arrivals).option("checkpointLocation", self.checkpoint_path)
-        with default_settings(self.spark, self.settings):
+        with default_settings(self.spark, self.settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -37,6 +37,15 @@ class LiveTable(ABC):
         self.start(arrivals).awaitTermination()
         return self.read()
 
+    def settings(self) -> Mapping[str, str]:
+        """Settings for the stream, where the session has none of its own.
+
+        Every partition of the state writes files in every batch, and Spark cannot merge them as
+        it does in a batch job. State the size of the station list needs no more than the cores.
+        """
+        partitions = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -53,8 +53,8 @@ def ride(start: str | None, time: str | None, stop: str | None = None, **columns
 
 def station(station_id: str, short_name: str | None, lon: float, lat: float, **columns) -> dict:
     """A station named after its id."""
-    place = {"lon": float(lon), "lat": float(lat)}
-    return {"station_id": station_id, "short_name": short_name, "name": station_id, **place, **columns}
+    names = {"station_id": station_id, "short_name": short_name, "name": station_id}
+    return {**names, "lon": float(lon), "lat": float(lat), **columns}
 
 
 def ring(*corners: tuple[float, float]) -> list[list[float]]:

@@ -112,8 +112,9 @@ def pack(value) -> bytes:
         text = value.encode()
         if len(text) < 32:
             return bytes([0xA0 + len(text)]) + text
-        header = b"\xd9" + bytes([len(text)]) if len(text) < 256 else b"\xda" + len(text).to_bytes(2)
-        return header + text
+        if len(text) < 256:
+            return b"\xd9" + bytes([len(text)]) + text
+        return b"\xda" + len(text).to_bytes(2) + text
     if isinstance(value, list):
         header = bytes([0x90 + len(value)]) if len(value) < 16 else b"\xdc" + len(value).to_bytes(2)
         return header + b"".join(map(pack, value))

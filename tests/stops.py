@@ -23,6 +23,6 @@ def stopped_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
         if stopping:
             raise InterruptedError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Change, "commit", interrupted)
         yield

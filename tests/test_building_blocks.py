@@ -68,8 +68,8 @@ def test_hot_key_is_salted_in_a_shuffle_join(spark):
 @pytest.mark.parametrize("bin_width", [0.5, 40])
 def test_quantiles_equal_numpy(spark, bin_width):
     chance = random.Random(7)
-    groups = {size: [chance.randint(-200, 200) / 4 for _ in range(size)] for size in (1, 2, 11, 3000)}
-    rows = frame(spark, "key int, x double", [(k, x) for k, values in groups.items() for x in values])
+    groups = {n: [chance.randint(-200, 200) / 4 for _ in range(n)] for n in (1, 2, 11, 3000)}
+    rows = frame(spark, "key int, x double", [(k, x) for k, xs in groups.items() for x in xs])
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
     assert_rows(
         exact_quantiles(rows, ["key"], "x", fractions, bin_width),

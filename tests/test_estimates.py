@@ -88,7 +88,8 @@ def test_distinct_bikes_at_every_grain(spark, awkward_dir):
            GROUP BY CUBE (start_station_id, ride_month)""",
         awkward_dir,
     )
-    found = {row[:3]: row[3] for row in estimates.approx_distinct_bikes(spark, awkward_dir).collect()}
+    rows = estimates.approx_distinct_bikes(spark, awkward_dir).collect()
+    found = {row[:3]: row[3] for row in rows}
     assert found == {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in truth}
 
 

@@ -18,7 +18,8 @@ from tests.compare import assert_rows
 
 @pytest.fixture(scope="module")
 def station_zones(spark):
-    return locate_stations(table(spark, "stations", town.STATIONS), table(spark, "zones", town.ZONES))
+    stations, zones = table(spark, "stations", town.STATIONS), table(spark, "zones", town.ZONES)
+    return locate_stations(stations, zones)
 
 
 def test_holes_islands_borders_and_corners(station_zones):
@@ -62,7 +63,8 @@ def test_index_agrees_with_exact_arithmetic_on_tangled_shapes(spark):
     chance = random.Random(3)
 
     def tangle():
-        return ring(*[(chance.randint(-5, 5), chance.randint(-5, 5)) for _ in range(chance.randint(3, 8))])
+        corners = range(chance.randint(3, 8))
+        return ring(*[(chance.randint(-5, 5), chance.randint(-5, 5)) for _ in corners])
 
     zones = {
         code: [[tangle() for _ in range(chance.randint(1, 3))] for _ in range(chance.randint(1, 2))]
@@ -124,7 +126,8 @@ def test_nearest_station_anywhere_on_the_globe(spark):
 
 def test_no_usable_station_leaves_nulls(spark):
     depot = table(spark, "stations", [station("depot", "D", 0, 0)])
-    found = nearest.attach_nearest_station(frame(spark, "x double, y double", [(1, 1)]), depot, "x", "y")
+    points = frame(spark, "x double, y double", [(1, 1)])
+    found = nearest.attach_nearest_station(points, depot, "x", "y")
     assert_rows(found, [(1.0, 1.0, None, None, None)])
 
 

@@ -134,7 +134,12 @@ def test_station_history_is_the_same_in_any_batches(spark, tmp_path, monkeypatch
     )
     assert_rows(
         versions,
-        [("a", 1, 1.0, 1, 5, 3), ("a", 2, 1.0, 6, 7, 1), ("a", 3, 2.0, 7, None, 1), ("b", 1, 3.0, 5, 6, 1)],
+        [
+            ("a", 1, 1.0, 1, 5, 3),
+            ("a", 2, 1.0, 6, 7, 1),
+            ("a", 3, 2.0, 7, None, 1),
+            ("b", 1, 3.0, 5, 6, 1),
+        ],
     )
     with pytest.raises(ValueError, match="older than the stored history"):
         stored.merge(table(spark, "station_feeds", [fetch(8, "2022-01-02", [here])]))

@@ -25,7 +25,9 @@ def _metrics(folder: Path) -> dict:
     return json.loads((folder / "metrics.json").read_text())
 
 
-def _with_later_rides_changed(data_dir: str, folder: Path, cutoff: str, column: str, to: str) -> str:
+def _with_later_rides_changed(
+    data_dir: str, folder: Path, cutoff: str, column: str, to: str
+) -> str:
     folder.mkdir()
     shutil.copy(Path(data_dir, "stations.parquet"), folder)
     changed = f"if(started_at >= '{cutoff}', {to}, {column}) AS {column}"
@@ -47,7 +49,8 @@ def test_forecast(spark, awkward_dir, tmp_path):
     known = starts.short_name.isin(week.short_name)
     assert week.actual_rides.sum() == (known & days.between(0, 6)).sum()
     assert (week.predicted_rides >= 0).all()
-    errors = [((week.actual_rides - guess) ** 2).mean() for guess in (week.predicted_rides, baseline)]
+    guesses = (week.predicted_rides, baseline)
+    errors = [((week.actual_rides - guess) ** 2).mean() for guess in guesses]
     assert errors[0] < errors[1]
     assert list(_metrics(tmp_path).values()) == pytest.approx(errors)
 
@@ -85,21 +88,24 @@ def test_rider_type(spark, awkward_dir, tmp_path):
     assert scored[scored.started_at < learning.TRAINING_ENDS].is_casual.isna().all()
     known = scored.dropna(subset="is_casual")
     casual = known.is_casual.astype(bool)
-    area = (known.casual_probability.rank()[casual].mean() - (casual.sum() + 1) / 2) / (~casual).sum()
+    mean_rank = known.casual_probability.rank()[casual].mean()
+    area = (mean_rank - (casual.sum() + 1) / 2) / (~casual).sum()
     assert area >= 0.7
     assert _metrics(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.005)
 
     altered = _with_later_rides_changed(
         awkward_dir, tmp_path / "altered", learning.TRAINING_ENDS, "member_casual", "'casual'"
     )
-    assert_rows(learning.rider_type_model(spark, altered).drop("is_casual"), result.drop("is_casual"))
+    again = learning.rider_type_model(spark, altered)
+    assert_rows(again.drop("is_casual"), result.drop("is_casual"))
 
 
 def test_destinations(spark, awkward_dir, tmp_path):
     suggested = learning.destination_model(spark, awkward_dir, model_dir=str(tmp_path)).toPandas()
     rides = _table(
         f"""SELECT start_station_id AS start_short_name, end_station_id AS stop_short_name,
-                   hour(started_at) AS start_hour, started_at < '{learning.TRAINING_ENDS}' AS earlier
+                   hour(started_at) AS start_hour,
+                   started_at < '{learning.TRAINING_ENDS}' AS earlier
             FROM rides WHERE started_at IS NOT NULL
               AND start_station_id IN (SELECT short_name FROM stations)
               AND end_station_id IN (SELECT short_name FROM stations)""",
@@ -118,7 +124,8 @@ def test_destinations(spark, awkward_dir, tmp_path):
 
 
 def test_station_kinds(spark, awkward_dir, tmp_path):
-    found = learning.station_profile_clusters(spark, awkward_dir, model_dir=str(tmp_path)).toPandas()
+    result = learning.station_profile_clusters(spark, awkward_dir, model_dir=str(tmp_path))
+    found = result.toPandas()
     starts = _table(f"WITH {terms.DEPARTURES} FROM departures", awkward_dir)
     counts = pd.crosstab(starts.short_name, starts.time.dt.hour)
     assert set(found.short_name) == set(counts.index[counts.sum(axis=1) >= 20])

@@ -46,8 +46,8 @@ def test_union_aligns_by_name_and_keeps_repeats(spark):
 
 def test_both_ends_are_matched_on_their_own_and_only_once(spark):
     stations = [station("a", "1.10", 0, 1), station("b", "1.10", 0, 2), station("c", None, 0, 3)]
-    rides = [ride("1.10", None, "1.1"), ride(None, None, "1.10")]
-    enriched = matching.enrich_rides(table(spark, "rides", rides), table(spark, "stations", stations))
+    rides = table(spark, "rides", [ride("1.10", None, "1.1"), ride(None, None, "1.10")])
+    enriched = matching.enrich_rides(rides, table(spark, "stations", stations))
     assert_rows(
         enriched.select("start_short_name", "stop_short_name"), [("1.10", None), (None, "1.10")]
     )

@@ -55,7 +55,7 @@ def test_means_take_halves_to_the_even_digit(spark):
     weekly = frame(
         spark,
         "short_name string, start_weekday int, start_hour int, counts long",
-        [("a", day, hour, total if day == 0 else 0) for hour, total in [(8, 1), (9, 3)] for day in range(4)],
+        [("a", 0, 8, 1), ("a", 0, 9, 3), *[("a", day, h, 0) for day in (1, 2, 3) for h in (8, 9)]],
     )
     assert_rows(profiles.mean_by_hour(weekly), [("a", 8, 1.5, 0.2), ("a", 9, 1.5, 0.8)])
 
@@ -70,8 +70,8 @@ def test_lookup_lists_hours_in_order_and_nothing_for_unknown_names(rides, statio
 
 def test_exactly_three_deviations_is_not_unusual(spark, stations):
     def month(name: str, last_day: int) -> list[dict]:
-        counts = [1, 3] * 14 + [last_day]
-        return [ride(name, f"2022-01-{day:02} 12:00") for day, n in enumerate(counts, 1) for _ in range(n)]
+        counts = enumerate([1, 3] * 14 + [last_day], 1)
+        return [ride(name, f"2022-01-{day:02} 12:00") for day, n in counts for _ in range(n)]
 
     rides = table(spark, "rides", month("100.10", 5) + month("100.20", 6))
     flagged = ("100.20", at("2022-01-29").date(), 6, 2.0, 1.0, 4.0)

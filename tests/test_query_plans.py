@@ -55,4 +55,5 @@ def test_rides_are_annotated_without_a_shuffle(spark, data_dir, query):
     ],
 )
 def test_no_step_needs_a_single_task_all_pairs_or_python(spark, data_dir, query):
-    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan_of(query(spark, data_dir)))
+    plan = plan_of(query(spark, data_dir))
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)

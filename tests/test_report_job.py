@@ -31,9 +31,10 @@ def test_fetch_stage_saves_the_prepared_rides_of_its_range(spark, awkward_dir):
     def calendar(time):
         return (time.hour, time.day, time.weekday()) if time else (None, None, None)
 
+    rides = _rides_in_default_range(awkward_dir)
     assert_rows(
         publishing.fetch_stage_job(spark, awkward_dir, batch_id="tag"),
-        [(*r, "tag", *calendar(r[2]), *calendar(r[3])) for r in _rides_in_default_range(awkward_dir)],
+        [(*ride, "tag", *calendar(ride[2]), *calendar(ride[3])) for ride in rides],
     )
 
 
@@ -108,7 +109,8 @@ def test_command_line_runs_by_stages_and_then_extends_the_range(
 
 
 def test_command_line_runs_a_query_and_explains_mistakes(spark, data_dir, tmp_path, capsys):
-    cli.main(["query", "profiles.filter_station_profile", "--data", data_dir, f"--out={tmp_path}/a"])
+    name = "profiles.filter_station_profile"
+    cli.main(["query", name, "--data", data_dir, f"--out={tmp_path}/a"])
     assert spark.read.parquet(f"{tmp_path}/a").count() == 24
     for mistake, hint in [
         (["query", "profiles.nothing", "--data", data_dir], "no query"),

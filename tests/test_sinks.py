@@ -49,7 +49,8 @@ def _lines(folder: Path) -> list:
 
 @pytest.fixture(scope="module")
 def exported(spark):
-    summary = report.Summary(frame(spark, PROFILE, town.PROFILE), frame(spark, RANKING, town.RANKING[::-1]))
+    unsorted_ranking = frame(spark, RANKING, town.RANKING[::-1])
+    summary = report.Summary(frame(spark, PROFILE, town.PROFILE), unsorted_ranking)
     stations, zones = table(spark, "stations", town.STATIONS), table(spark, "zones", town.ZONES)
     return summary, locate_stations(stations, zones)
 
@@ -70,7 +71,7 @@ def test_single_documents(spark, exported, tmp_path):
     assert collection["type"] == "FeatureCollection"
     assert {
         "type": "Feature",
-        "properties": {"station_id": "in-hole", "short_name": "300.10", "name": "in-hole", **unplaced},
+        "properties": dict(unplaced, station_id="in-hole", short_name="300.10", name="in-hole"),
         "geometry": {"type": "Point", "coordinates": [1.5, 1.5]},
     } in collection["features"]
     assert_rows(
@@ -126,7 +127,13 @@ def test_msgpack_uses_the_shortest_form_at_every_boundary(spark):
         2**32: "cf0000000100000000",
         2**63 - 1: "cf7fffffffffffffff",
     }
-    headers = {"": "a0", "a" * 31: "bf", "é" * 16: "d920", "a" * 256: "da0100", "a" * 2**16: "db00010000"}
+    headers = {
+        "": "a0",
+        "a" * 31: "bf",
+        "é" * 16: "d920",
+        "a" * 256: "da0100",
+        "a" * 65_536: "db00010000",
+    }
     rows = frame(
         spark,
         "v struct<n: array<long>, t: array<string>, b: boolean>",
@@ -153,7 +160,8 @@ def test_serving_table_is_replaced_and_answers_for_exactly_one_name(spark, caplo
     caplog.set_level(logging.DEBUG, "spokework")
     target = Database.in_process(spark)
     replace_summary(frame(spark, PROFILE, [("old", 1, 1)]), target)
-    replace_summary(frame(spark, PROFILE, [("o'x ", 0, 3), ("o'x", 9, 2), ("o'x", 8, 2**40)]), target)
+    rows = [("o'x ", 0, 3), ("o'x", 9, 2), ("o'x", 8, 2**40)]
+    replace_summary(frame(spark, PROFILE, rows), target)
     one = read_summary(spark, target, "o'x")
     assert_rows(one, [(0, "o'x", 8, 2**40), (1, "o'x", 9, 2)])
     assert "EqualTo(short_name,o'x)" in plan_of(one)

@@ -39,7 +39,8 @@ def test_every_delivery_gets_its_status(spark, awkward_dir):
             expected.append((*identity, damage, None, None, None))
             continue
         first = firsts.setdefault(each.file_name, each)
-        status = "new" if first is each else "repeat" if first.content == each.content else "revised"
+        again = "repeat" if first.content == each.content else "revised"
+        status = "new" if first is each else again
         bad = sum(records.count(None) for records in each.members.values())
         expected.append((*identity, status, len(each.members), len(each.rides), bad))
     assert_rows(loading.archive_validation(spark, awkward_dir), expected)
@@ -102,7 +103,11 @@ def test_folder_scan_numbers_lines_across_splits(spark, landing, configure):
 
 def test_folder_load_separates_good_from_bad(spark, landing, tmp_path):
     loaded = load_trip_folder(spark, str(landing), str(tmp_path / "table"))
-    records = [(r["file_path"], each) for r in _matching_files() for each in plain.parse_trips(r["body"])]
+    records = [
+        (row["file_path"], record)
+        for row in _matching_files()
+        for record in plain.parse_trips(row["body"])
+    ]
     assert loaded.accepted.columns == ["file_path", *RIDE_COLUMNS]
     assert_rows(loaded.accepted, [(path, *record) for path, record in records if record])
     assert loaded.quarantined.count() == sum(record is None for _, record in records)
@@ -156,6 +161,11 @@ def test_newest_station_list_skips_any_number_of_failed_fetches(spark, failures)
     assert_rows(newest.select("short_name"), [("100.20",)])
 
 
+def test_feed_without_a_readable_fetch_is_an_error_not_an_empty_list(spark):
+    with pytest.raises(ValueError, match="readable"):
+        station_feed.newest_stations(table(spark, "station_feeds", [fetch(1, "2022-01-01", [])]))
+
+
 def test_clashing_zone_properties_fail_the_scan(spark):
     body = feature_collection(({"ntacode": "A", "Shape Area": 1, "shape-area": 2}, None, None))
     zones = zone_geojson.read_zones(table(spark, "zone_files", [{"edition": 1, "body": body}]))
@@ -163,8 +173,21 @@ def test_clashing_zone_properties_fail_the_scan(spark):
         zones.select("edition").collect()
 
 
+def test_altitudes_are_dropped_and_a_cut_map_fails_the_scan(spark):
+    def geometry(body: str):
+        editions = table(spark, "zone_files", [{"edition": 1, "body": body}])
+        return zone_geojson.read_zones(editions).first().geometry
+
+    outline = [[0, 0, 5], [1, 0.5], [1e-7, 1, -2.5], [0, 0, 5]]
+    body = feature_collection(({"ntacode": "A"}, "Polygon", [outline]))
+    assert geometry(body) == [[[vertex[:2] for vertex in outline]]]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        geometry(body[:-10])
+
+
 def test_most_recently_modified_download_is_the_newest(spark, tmp_path):
     for name, stations, modified in [("a", town.STATIONS[:1], 2000), ("b", town.STATIONS, 1000)]:
         (tmp_path / name).write_text(json.dumps({"data": {"stations": stations}}))
         os.utime(tmp_path / name, (modified, modified))
-    assert station_feed.newest_stations(downloads.read_feed_files(spark, tmp_path)).count() == 1
+    fetches = downloads.read_feed_files(spark, f"{tmp_path}/*")
+    assert station_feed.newest_stations(fetches).count() == 1

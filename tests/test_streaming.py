@@ -100,7 +100,8 @@ def test_repeats_are_dropped_across_a_replayed_batch(spark, tmp_path):
         record.unlink()
     result = DistinctRides(spark, tmp_path).catch_up(inbox.deliver([repeat, *variants]).stream)
     assert_rows(result, table(spark, "rides", [original, *variants]).drop("source_file"))
-    assert all(spark.conf.get(key, None) is None for key in DistinctRides.settings)
+    own_settings = DistinctRides(spark, tmp_path).settings()
+    assert all(spark.conf.get(key, None) is None for key in own_settings)
 
 
 def test_older_fetch_never_overwrites_newer_details(spark, tmp_path):
