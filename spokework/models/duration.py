@@ -6,7 +6,6 @@ logarithm of the duration.
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,13 @@ from spokework.functions.clock import seconds_between
 from spokework.functions.geo import is_valid_point
 from spokework.models import features
 from spokework.models.features import LONGEST_SECONDS, SHORTEST_SECONDS
+from spokework.models.linear import LinearModel
 
-_TRAITS = (*features.TRAITS, "is_casual")
-_FEATURES = (*features.FEATURES, "is_casual", "NOT is_casual")
+_MODEL = LinearModel(
+    family="gaussian",
+    traits=(*features.TRAITS, "is_casual"),
+    features=(*features.FEATURES, "is_casual", "NOT is_casual"),
+)
 
 
 def plausible_rides(rides: DataFrame) -> DataFrame:
@@ -34,17 +37,14 @@ def _described(rides: DataFrame) -> DataFrame:
 
 def train(rides: DataFrame, path: str) -> None:
     """Fit the model to `plausible_rides` and save it."""
-    label = F.log("actual_seconds")
-    examples = features.training_groups(_described(rides), _TRAITS, _FEATURES, label)
-    GeneralizedLinearRegression(weightCol="weight", regParam=1e-4).fit(examples).save(path)
+    _MODEL.train(_described(rides), F.log("actual_seconds"), path)
 
 
 def predict(rides: DataFrame, path: str) -> DataFrame:
     """Add `predicted_seconds` from the saved model, which never looks at `ended_at`."""
-    model = GeneralizedLinearRegressionModel.load(path)
-    scored = model.transform(features.with_features(_described(rides), _FEATURES))
-    seconds = F.expr(f"least(greatest(exp(prediction), {SHORTEST_SECONDS}), {LONGEST_SECONDS})")
-    return scored.select(*rides.columns, seconds.alias("predicted_seconds"))
+    seconds = F.exp(_MODEL.score(rides.sparkSession, path))
+    plausible = F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+    return _described(rides).select(*rides.columns, plausible.alias("predicted_seconds"))
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:

@@ -1,21 +1,12 @@
-"""What the models know about a ride.
-
-A ride is first reduced to a few traits with a limited number of values each. However many rides
-there are, they then fall into a bounded number of groups, and a model is fitted to those groups
-with their sizes as weights. Training thus costs one scan, whatever the solver does afterwards.
-"""
+"""What the models know about a ride: a few traits, each with a limited number of values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import is_weekend
 from spokework.functions.geo import great_circle_metres, is_valid_point, point
-from spokework.storage.scratch import fresh_folder, save_and_measure
 
 SHORTEST_SECONDS, LONGEST_SECONDS = 60.0, 10_800.0
 
@@ -71,26 +62,6 @@ def with_traits(rides: DataFrame) -> DataFrame:
     )
 
 
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector `features` from SQL expressions over the traits, with 0 for null."""
-    numbers = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
-
-
-def training_groups(
-    rides: DataFrame, traits: Sequence[str], features: Sequence[str], label: Column
-) -> DataFrame:
-    """One example per combination of `traits`, with its mean `label` and its size as `weight`."""
-    groups, measured = save_and_measure(
-        rides.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight")),
-        fresh_folder(rides.sparkSession, "examples"),
-        groups=F.count(F.lit(1)),
-    )
-    if not measured["groups"]:
-        raise ValueError("there are no rides to train on")
-    return with_features(groups, features)
-
-
 def is_casual() -> Column:
     """Whether the rider is casual; null unless the type is 'casual' or 'member' in some case."""
     rider = F.lower("member_casual")

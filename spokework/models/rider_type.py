@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import MINUTE, seconds_between
 from spokework.models import features
 from spokework.models.features import LONGEST_SECONDS, SHORTEST_SECONDS
+from spokework.models.linear import LinearModel
+from spokework.operators.ordering import GlobalOrder
 
-_TRAITS = (*features.TRAITS, "log_minutes")
-# Speed is the difference of the two logarithms, except on a loop, where only the time is known.
-_FEATURES = (*features.FEATURES, "log_minutes", "log_minutes IS NULL", "log_minutes * int(is_loop)")
+# Speed is the difference of two logarithms, except on a loop, where only the time is known.
+_MODEL = LinearModel(
+    family="binomial",
+    traits=(*features.TRAITS, "log_minutes"),
+    features=(
+        *features.FEATURES,
+        "log_minutes",
+        "log_minutes IS NULL",
+        "if(is_loop, log_minutes, 0)",
+    ),
+)
 
 
 def with_label(rides: DataFrame) -> DataFrame:
@@ -31,25 +39,29 @@ def _described(rides: DataFrame) -> DataFrame:
 
 def train(rides: DataFrame, path: str) -> None:
     """Fit a logistic regression to rides with a filled `is_casual` and save it."""
-    label = F.col("is_casual").cast("double")
-    examples = features.training_groups(_described(rides), _TRAITS, _FEATURES, label)
-    trainer = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
-    )
-    trainer.fit(examples).save(path)
+    _MODEL.train(_described(rides), F.col("is_casual").cast("double"), path)
 
 
 def predict(rides: DataFrame, path: str) -> DataFrame:
     """Add `casual_probability` from the saved model, which never looks at the rider type."""
-    model = GeneralizedLinearRegressionModel.load(path)
-    scored = model.transform(features.with_features(_described(rides), _FEATURES))
-    return scored.select(*rides.columns, F.col("prediction").alias("casual_probability"))
+    probability = 1 / (1 + F.exp(-_MODEL.score(rides.sparkSession, path)))
+    return _described(rides).select(*rides.columns, probability.alias("casual_probability"))
+
 
+def evaluate(predicted: DataFrame) -> dict[str, float | None]:
+    """The area under the ROC curve over the rides of known type; None unless both types occur.
 
-def evaluate(predicted: DataFrame) -> dict[str, float]:
-    """The area under the ROC curve over the rides whose rider type is known."""
-    known = predicted.where("is_casual IS NOT NULL").selectExpr(
-        "casual_probability AS rawPrediction", "double(is_casual) AS label"
+    It is the chance that a casual rider's ride scores above a member's, with ties counting half.
+    """
+    scores = GlobalOrder(
+        predicted.groupBy("casual_probability").agg(
+            F.count_if("is_casual").alias("casuals"),
+            F.count_if(~F.col("is_casual")).alias("members"),
+        ),
+        "casual_probability",
+    )
+    outscored = scores.running_total("members") - F.col("members") / 2
+    area = scores.rows.withColumn("outscored", outscored).selectExpr(
+        "try_divide(sum(casuals * outscored), double(sum(casuals)) * sum(members))"
     )
-    evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
-    return {"area_under_roc": evaluator.evaluate(known.groupBy(*known.columns).count())}
+    return {"area_under_roc": area.first()[0]}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions.clock import microsecond_number
 from spokework.operators.lookup import Lookup
-from spokework.operators.ordering import GlobalOrder, expand_range
+from spokework.operators.ordering import GlobalOrder
 from spokework.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, record
 
 # A change in any of these starts a new version of a station.
@@ -80,30 +80,34 @@ def extend_versions(versions: DataFrame, readable: DataFrame, timeline: DataFram
 def attach_fetch_as_of(rows: DataFrame, time: str, readable: DataFrame) -> DataFrame:
     """Add `fetch_id`, the newest readable fetch at or before `time`; null if there is none.
 
-    Each fetch is in force until the next. Time is cut into as many buckets as there are fetches,
-    which turns the range condition into an equi-join that meets about two fetches per row.
+    Each fetch is in force until the next. That period is filed in a grid of time buckets whose
+    width is the next power of 16 above its length, and a row looks in its bucket of each grid in
+    use. So a row meets at most 17 periods per grid, however unevenly the fetches are spaced.
     """
     instants = readable.groupBy(microsecond_number("fetched_at").alias("_from")).agg(
         F.max("fetch_id").alias("fetch_id")
     )
     timeline = GlobalOrder(instants, "_from")
-    first, last, count = timeline.rows.agg(F.min("_from"), F.max("_from"), F.count("*")).first()
-    if not count:
-        return rows.withColumn("fetch_id", F.lit(None).cast("long"))
-    width = (last - first) // count + 1
-
-    def bucket(instant: str) -> str:
-        return f"(least({instant}, {last}L) - {first}L) div {width}L"
-
-    periods = timeline.rows.withColumn("_until", timeline.following("_from")).selectExpr(
-        "fetch_id", "_from", "_until", f"{bucket('_from')} AS first", f"{bucket('_until')} AS last"
-    )
-    buckets = Lookup.of(expand_range(periods, "first", "last", "_bucket").drop("first", "last"))
-    timed = rows.withColumn("_at", microsecond_number(time)).withColumn(
-        "_bucket", F.expr(bucket("_at"))
+    periods = timeline.rows.select(
+        "fetch_id", "_from", timeline.following("_from").alias("_until")
+    ).withColumn("_bits", F.expr("4 * length(hex(_until - _from))"))
+    first, last, grids = periods.agg(F.min("_from"), F.max("_from"), F.collect_set("_bits")).first()
+    grids = sorted(grids) or [0]
+
+    # The last period has no end, so it is filed where it starts and all later rows look there.
+    buckets = F.expr("sequence(_from >> _bits, coalesce(_until - 1, _from) >> _bits)")
+    filed = Lookup.of(periods.fillna(grids[0], "_bits").withColumn("_bucket", F.explode(buckets)))
+    probes = (
+        rows.withColumns({"_at": microsecond_number(time), "_last": F.lit(last)})
+        .withColumn("_bits", F.explode_outer(F.when(F.col("_at") >= first, F.lit(grids))))
+        .withColumn("_bucket", F.expr("least(_at, _last) >> _bits"))
     )
     in_force = F.expr("_from <= _at AND (_until IS NULL OR _at < _until)")
-    return buckets.attach_to(timed, ["_bucket"], where=in_force).select(*rows.columns, "fetch_id")
+    return (
+        filed.attach_to(probes, ["_bits", "_bucket"], where=in_force)
+        .where("fetch_id IS NOT NULL OR _bits IS NULL")
+        .select(*rows.columns, "fetch_id")
+    )
 
 
 def attach_station_as_of(rides: DataFrame, readable: DataFrame) -> DataFrame:

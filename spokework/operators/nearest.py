@@ -20,9 +20,9 @@ from spokework.operators.matching import station_events
 from spokework.storage.scratch import checkpoint
 
 # The finest cell is 1/1024 degree, about 100 m. A cell of level k spans 2^k of those each way, so
-# the first level is the whole globe.
+# the first level is the whole globe and the second has fewer than 300 cells.
 _CELLS_PER_DEGREE = 1024
-_LEVELS = (19, 9, 4, 0)
+_LEVELS = (19, 14, 9, 4, 0)
 _CELL = ["_cell_x", "_cell_y"]
 _ROUNDING_ALLOWANCE_M = 1.0
 
@@ -46,7 +46,8 @@ def _shortlists(cells: DataFrame, sites: DataFrame) -> DataFrame:
     site everywhere in the cell.
     """
     parent = ["_parent_x", "_parent_y"]
-    candidates = sites.withColumns({axis: F.lit(0).cast("long") for axis in _CELL})
+    placed = sites.withColumns(_cell("site.lon", "site.lat"))
+    candidates = placed.select("site", *_coarser(_LEVELS[0], _CELL))
     for above, level in zip(_LEVELS, _LEVELS[1:]):
         degrees = 2**level / _CELLS_PER_DEGREE
         centre = point(

@@ -25,9 +25,10 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -
     file_count = len(table.inputFiles())
     if file_count < MIN_BATCHES or not files.is_folder(spark, folder):
         table, folder = table.select(*wanted), fresh_folder(spark, f"{name}-replay")
-        rows_per_file = max(1, math.ceil(table.count() / MIN_BATCHES))
+        rows_per_file = max(1, math.ceil(table.count() / (2 * MIN_BATCHES)))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, file_count // MIN_BATCHES), MAX_FILES_PER_BATCH)
+    even_share, most = math.ceil(file_count / MIN_BATCHES), (file_count - 1) // (MIN_BATCHES - 1)
+    files_per_batch = max(1, min(even_share, most, MAX_FILES_PER_BATCH))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*wanted)
