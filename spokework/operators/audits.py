@@ -45,8 +45,8 @@ def zone_attribution(rides: DataFrame, stations: DataFrame, zones: DataFrame) ->
         .groupBy(F.col("short_name").alias("start_station_id"))
         .agg(F.collect_list("ntacode").alias("credited"))
     )
-    starts = rides.where(is_valid_point("start_lng", "start_lat"))
-    located = index.locate(starts, "start_lng", "start_lat", "inner")
+    starts = rides.selectExpr("start_station_id", "start_lng AS lon", "start_lat AS lat")
+    located = index.locate(starts.where(is_valid_point("lon", "lat")), how="inner")
     counts = located.groupBy("ntacode", "start_station_id").count()
     return (
         credited.attach_to(counts, ["start_station_id"])

@@ -14,7 +14,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.operators.graph import Network, relabel
+from spokework.operators.graph import Network, both_ways, relabel
 from spokework.operators.ranking import zone_members
 from spokework.storage.scratch import fresh_folder, materialize, save_and_measure
 
@@ -33,8 +33,7 @@ class Communities:
 
 def find_communities(edges: DataFrame, seed: int = 0) -> Communities:
     """Divide a network of (`source`, `target`, integer `weight`); direction is ignored."""
-    both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    ties = _summed(edges.selectExpr(both_ways, "weight"))
+    ties = _summed(both_ways(edges))
     total = ties.agg(F.sum("weight")).first()[0] or 1
     draws = (f"xxhash64({seed}L, {step}, node)" for step in count())
 
@@ -112,17 +111,13 @@ def describe_districts(found: Communities, edges: DataFrame, station_zones: Data
     that stay in its district. `main_ntacode` is the zone holding most of the district's stations,
     `main_zone_share` their part of it, and `district_zones` the number of zones it reaches into.
     """
-    members = found.members
-    partners = members.toDF("partner", "partner_community")
-    inside = F.when(F.col("community") == F.col("partner_community"), F.col("weight")).otherwise(0)
+    inside = F.expr("sum(if(community = other_community, weight, 0)) / sum(weight)")
     stations = materialize(
-        edges.selectExpr("stack(2, source, target, target, source) AS (node, partner)", "weight")
-        .join(members, "node")
-        .join(partners, "partner")
-        .groupBy(F.col("node").alias("short_name"), "community")
-        .agg(
-            F.sum("weight").alias("rides"), (F.sum(inside) / F.sum("weight")).alias("inside_share")
-        ),
+        both_ways(edges)
+        .join(found.members.toDF("source", "community"), "source")
+        .join(found.members.toDF("target", "other_community"), "target")
+        .groupBy(F.col("source").alias("short_name"), "community")
+        .agg(F.sum("weight").alias("rides"), inside.alias("inside_share")),
         "district-stations",
     )
     districts = stations.groupBy("community").agg(

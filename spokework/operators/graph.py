@@ -9,14 +9,13 @@ lineage and keeps a lost executor from costing more than that pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, count
+from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.operators.lookup import Lookup
-from spokework.storage.scratch import checkpoint, fresh_folder, save_and_measure
+from spokework.storage.scratch import fresh_folder, save_and_measure
 
 STEPS_PER_PASS = 8
 
@@ -54,73 +53,10 @@ class Network:
         return state.coalesce(tasks).join(F.broadcast(self.links.rows), leaves)
 
 
-def weighted_degrees(edges: DataFrame) -> DataFrame:
-    """Each `node` with the summed weight of the edges into it and out of it."""
-    ends = edges.selectExpr(
-        "stack(2, target, weight, 0 * weight, source, 0 * weight, weight) AS (node, into, out)"
-    )
-    return ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out"))
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The `score` of each `node` by weighted PageRank, with a summed error below `tolerance`.
-
-    The scores are proportional to the `visits` of walkers who start once at every node and stop
-    where they would otherwise jump, so dead ends need no special care. Each step moves on the
-    walkers still `pending`. After each pass, reduced rank extrapolation (Eddy 1979) estimates what
-    all further steps would add, which saves most of them.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("damping is at least 0 and below 1")
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    network = Network.of(edges.withColumn("share", share), "share")
-    state = network.nodes().selectExpr("node", "0D AS visits", "1D AS pending_0")
-    while True:
-        for step in range(STEPS_PER_PASS):
-            kept = [F.expr(f"sum(if(stay, {name}, 0)) AS {name}") for name in state.columns[1:]]
-            moved = F.expr(f"sum(share * pending_{step}) AS pending_{step + 1}")
-            state = network.follow(state).groupBy(F.col("target").alias("node")).agg(*kept, moved)
-        state, visits, pending = _extrapolate(checkpoint(state))
-        if 2 * pending / (1 - damping) <= tolerance * visits:
-            return state.select("node", (F.col("visits") / (visits or 1.0)).alias("score"))
-
-
-def _extrapolate(state: DataFrame) -> tuple[DataFrame, float, float]:
-    """The mix of a pass's steps that leaves least pending, with its total visits and pending.
-
-    Only sums over all nodes leave the executors. The plain last step competes with the mix, so a
-    pass never gains less than ordinary iteration would.
-    """
-    size = STEPS_PER_PASS + 1
-    pairs = list(combinations_with_replacement(range(size), 2))
-    sums = state.selectExpr(*[f"sum(pending_{i} * pending_{j})" for i, j in pairs]).first()
-    gram = np.zeros((size, size))
-    for (i, j), product in zip(pairs, sums):
-        gram[i, j] = gram[j, i] = product or 0.0
-
-    def blend(weights: np.ndarray) -> str:
-        return " + ".join(f"{weight:.17e}D * pending_{i}" for i, weight in enumerate(weights))
-
-    mixes = (np.eye(size)[-1], _least_pending_mix(gram))
-    options = [(f"visits + {blend(1 - np.cumsum(mix))}", blend(mix)) for mix in mixes]
-    totals = state.selectExpr(
-        *[
-            f"struct(coalesce(sum({visits}), 0), coalesce(sum(abs({pending})), 0))"
-            for visits, pending in options
-        ]
-    ).first()
-    (visits, pending), total = min(zip(options, totals), key=lambda option: option[1][1])
-    return state.selectExpr("node", f"{visits} AS visits", f"{pending} AS pending_0"), *total
-
-
-def _least_pending_mix(gram: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and minimise the norm of the mixed vectors with this Gram matrix."""
-    norms = np.sqrt(np.diag(gram))
-    if not norms.all():
-        return np.eye(len(gram))[-1]
-    balanced = gram / np.outer(norms, norms) + 1e-14 * np.eye(len(gram))
-    weights = np.linalg.solve(balanced, 1 / norms) / norms
-    return weights / weights.sum()
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge, and its reverse."""
+    others = [name for name in edges.columns if name not in _ENDS]
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 def shortest_paths(edges: DataFrame, origin: str) -> DataFrame:
@@ -154,8 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash. The network shrinks by a constant factor per step whatever its
     shape, so even a long chain takes a logarithmic number of steps.
     """
-    both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    remaining = edges.selectExpr(both_ways)
+    remaining = both_ways(edges.select(*_ENDS))
     merges = []
     for step in count():
         folder = fresh_folder(edges.sparkSession, "contracted")

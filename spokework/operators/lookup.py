@@ -55,18 +55,18 @@ class Lookup:
         """
         if self.is_small:
             return _join(facts, F.broadcast(self.rows), keys, how, where)
-        salts = _salts_per_key(facts, keys)
+        same_type = [F.col(key).cast(self.rows.schema[key].dataType) for key in keys]
+        salts = _salts_per_key(facts, F.xxhash64(*same_type))
         # Both ingredients are the same when a lost task is recomputed, unlike a random salt.
         scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
         salted = facts.withColumn(_SALT, F.pmod(scatter, salts).cast("int"))
         copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return _join(salted, copies, [*keys, _SALT], how, where).drop(_SALT)
+        return _join(salted, copies.hint("merge"), [*keys, _SALT], how, where).drop(_SALT)
 
 
-def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+def _salts_per_key(facts: DataFrame, key: Column) -> Column:
     if facts.isStreaming:
         return F.lit(STREAM_SALTS)
-    key = F.xxhash64(*keys)
     hot = facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return F.when(key.isin(hot), SALTS).otherwise(1)
 

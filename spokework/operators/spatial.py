@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokework.functions.geo import is_valid_point
 from spokework.operators.lookup import Lookup
 
+# The columns of the station zones table, in order.
 STATION_ZONE_COLUMNS = (
     "station_id",
     "short_name",

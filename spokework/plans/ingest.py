@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokework.operators.lookup import Lookup
 from spokework.schemas import INT, LONG, RIDE_COLUMNS, TEXT, WALL_CLOCK, record
@@ -13,15 +12,32 @@ from spokework.sources import archives
 from spokework.sources.monthly import PARTITIONS, with_partitions
 from spokework.sources.trip_csv import RECORD
 from spokework.sources.trip_folder import DEFAULT_PATTERN, scan_folder
-from spokework.storage.quarantine import VERDICT, Screened, by_verdict, save_screened, with_verdict
+from spokework.storage.quarantine import (
+    VERDICT,
+    Screened,
+    by_verdict,
+    counting,
+    save_screened,
+    with_verdict,
+)
 from spokework.storage.store import COMMIT, Change, Store
 
-log = logging.getLogger(__name__)
-
 _LEDGER = record(
     file_name=TEXT, landed_at=WALL_CLOCK, delivery_id=LONG, replaces=LONG, load_run=INT
 )
-_RECORDS = record(archives.MEMBER, RECORD, record(**{VERDICT: TEXT}), PARTITIONS)
+_FOLDERS = record(record(**{VERDICT: TEXT}), PARTITIONS)
+
+
+def write_records(change: Change, records: DataFrame, name_column: str = "file_name") -> None:
+    """Add good and bad trip records to a change, each kind in folders by feed and file month."""
+    with counting(records, "reason", "records") as counted:
+        routed = with_partitions(with_verdict(counted, "reason"), name_column)
+        change.write("records", routed, _FOLDERS.names)
+
+
+def stored_records(store: Store, origin: StructType) -> DataFrame:
+    """What `write_records` has committed; `origin` holds the columns that name a record's file."""
+    return store.read("records", record(origin, RECORD, _FOLDERS)).drop(COMMIT)
 
 
 def load_trip_folder(
@@ -55,7 +71,7 @@ class RideWarehouse:
 
     def draft_load(self, deliveries: DataFrame, run: int | None = None) -> Change | None:
         """Do all of `load` but its commit; nothing if there is nothing new."""
-        unloaded = deliveries.join(self._ledger().select("file_name"), "file_name", "left_anti")
+        unloaded = deliveries.join(self._ledger().select("file_name"), "file_name", "anti")
         candidates = unloaded.select("delivery_id", F.lit(None).cast(LONG).alias("replaces"))
         return self._draft("load", deliveries, candidates, run, newest=False)
 
@@ -126,37 +142,31 @@ class RideWarehouse:
         run: int | None,
         newest: bool,
     ) -> Change | None:
-        pending = Lookup.of(candidates.join(self.damaged_deliveries(), "delivery_id", "left_anti"))
+        pending = Lookup.of(candidates.join(self.damaged_deliveries(), "delivery_id", "anti"))
         if not pending.row_count:
             return None
+        # Unlike a join, a range of ids reaches the scan, which can then skip older deliveries.
+        span = pending.rows.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        nearby = deliveries.where(F.col("delivery_id").between(*span))
+
         change = self._store.begin(label)
-        examined = archives.check_deliveries(pending.attach_to(deliveries, ["delivery_id"], "semi"))
-        verdicts = Observation()
-        examined = examined.select(*archives.CHECKED.names).observe(
-            verdicts, F.count(F.lit(1)).alias("deliveries"), F.count("damage").alias("damaged")
-        )
-        checked = change.write("checked", examined)
+        examined = archives.check_deliveries(pending.attach_to(nearby, ["delivery_id"], "semi"))
+        with counting(examined, "damage", "deliveries") as counted:
+            checked = change.write("checked", counted.select(*archives.CHECKED.names))
         entries = (
             archives.one_per_name(checked, newest)
             .join(pending.rows, "delivery_id")
             .withColumn("load_run", F.lit(run or change.pending.number))
         )
         chosen = change.write("ledger", entries.select(*_LEDGER.names))
-
-        tally = Observation()
-        records = archives.read_records(deliveries.join(chosen, "delivery_id", "semi")).observe(
-            tally, F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad_records")
-        )
-        routed = with_partitions(with_verdict(records, "reason"), "file_name")
-        change.write("records", routed, [VERDICT, *PARTITIONS.names])
-        log.info("%s into %s: %s", label, self._store.root, verdicts.get | tally.get)
+        write_records(change, archives.read_records(nearby.join(chosen, "delivery_id", "semi")))
         return change
 
     def _ledger(self) -> DataFrame:
         return self._store.read("ledger", _LEDGER).drop(COMMIT)
 
     def _records(self) -> Screened:
-        return by_verdict(self._store.read("records", _RECORDS).drop(COMMIT))
+        return by_verdict(stored_records(self._store, archives.MEMBER))
 
     def _all_rides(self) -> DataFrame:
         return self._records().accepted.drop("line_number", "reason", "raw_line")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.operators import communities, graph, routes
+from spokework.operators import centrality, communities, graph, routes
 from spokework.operators.spatial import locate_stations
 from spokework.queries import terms
 from spokework.queries.profiles import BUSIEST_STATION
@@ -94,7 +94,7 @@ FROM best WHERE short_name <> '{BUSIEST_STATION}'"""
 def station_flow_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's importance in the whole network, by PageRank weighted with rides."""
     edges = _ride_network(*read_tables(spark, data_dir, "rides", "stations"))
-    scored = graph.pagerank(edges).join(graph.weighted_degrees(edges), "node")
+    scored = centrality.pagerank(edges).join(centrality.weighted_degrees(edges), "node")
     return scored.toDF("short_name", "score", "rides_in", "rides_out")
 
 

@@ -13,9 +13,10 @@ from spokework.sources.patterns import load_matching
 
 def _downloads(spark: SparkSession, pattern: str) -> DataFrame:
     utc = F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ))")
-    return load_matching(spark.read.format("binaryFile"), pattern).select(
+    return load_matching(spark, spark.read.format("binaryFile"), pattern).select(
         F.xxhash64("path", "modificationTime", "length").alias("download_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        # Filters on this column apply to the listing, so files of other months are not opened.
+        "_metadata.file_name",
         F.unix_millis("modificationTime").alias("modified_millis"),
         utc.alias("modified_at"),
         "content",

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import posixpath
+import re
+from urllib.parse import urlsplit
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spokework.storage import files
 
-def load_matching(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """Load the matching files; a stream needs their folder to exist, and a batch one file as well.
 
-    The last part of the pattern filters one listing of the folder. Handed to Spark as a path, it
-    would have each match listed on its own, and would also take in folders with matching names.
+def load_matching(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str
+) -> DataFrame:
+    """Load the matching files, where `*` never spans a slash. A batch fails if there are none.
+
+    The last part of the pattern filters one listing of its folder. Handed to Spark as a path, it
+    would have each match listed on its own, and would take in folders with matching names as well.
     """
-    folders, names = posixpath.split(str(pattern))
-    nothing = FileNotFoundError(f"no file matches {pattern}")
-    try:
-        loaded = reader.option("pathGlobFilter", names or "*").load(folders or ".")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise nothing from error
-        raise
-    if not loaded.isStreaming and not loaded._jdf.inputFiles():
-        raise nothing
-    return loaded
+    if isinstance(reader, DataFrameReader):
+        if not files.any_match(spark, pattern):
+            raise FileNotFoundError(f"no file matches {pattern}")
+        if not re.search(r"[*?\[{]", pattern):
+            return reader.load(pattern)
+    folders, names = posixpath.split(pattern)
+    # A recursive lookup keeps Spark from reading the names of subfolders as table partitions.
+    listed = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(folders or ".")
+    depth = urlsplit(files.qualified(spark, pattern)).path.count("/")
+    at_that_depth = f"^[^/]*(//[^/]*)?+(/[^/]++){{{depth}}}$"
+    return listed.where(F.col("_metadata.file_path").rlike(at_that_depth))

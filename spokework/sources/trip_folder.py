@@ -5,8 +5,6 @@ Files are read in splits like any text, so no task or row ever holds a whole fil
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,18 +15,15 @@ from spokework.storage import files
 
 DEFAULT_PATTERN = "csv/*.csv"
 
-_SPLIT = ["file_path", "split_start", "split_length"]
+_SPLIT = ["uri", "split_start", "split_length"]
 
 
 def _text_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, pattern: str
 ) -> DataFrame:
     text = reader.format("text").schema("value string").option("lineSep", "\n")
-    # `_metadata.file_path` is a URI, in which a plus sign stands for itself.
-    path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
-    root_length = len(unquote(urlsplit(files.qualified(spark, root)).path).rstrip("/") + "/")
-    return load_matching(text, files.join(root, pattern)).select(
-        F.substr(path, F.lit(root_length + 1)).alias("file_path"),
+    return load_matching(spark, text, files.join(root, pattern)).select(
+        F.substring_index("_metadata.file_path", "/", -len(pattern.split("/"))).alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_block_length").alias("split_length"),
         "value",
@@ -45,14 +40,16 @@ def parse_text_lines(text: DataFrame) -> DataFrame:
     summaries = marked.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"), F.min_by("value", "position").alias("opening")
     )
-    along_file = Window.partitionBy("file_path").orderBy("split_start")
+    along_file = Window.partitionBy("uri").orderBy("split_start")
     splits = summaries.select(
         *_SPLIT,
+        # In a file's URI, unlike in a form, a plus sign stands for itself.
+        F.expr("url_decode(replace(uri, '+', '%2B')) AS file_path"),
         (F.sum("lines").over(along_file) - F.col("lines")).alias("lines_before"),
         F.first("opening").over(along_file).alias("header"),
     )
     within_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
-    changed = F.raise_error(F.concat("file_path", F.lit(" was split differently by two scans")))
+    changed = F.raise_error(F.concat("uri", F.lit(" was split differently by two scans")))
     lines = marked.join(with_layout(splits), _SPLIT, "left").select(
         "file_path",
         "layout",

@@ -30,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists at `path`."""
     system, location = _resolve(spark, path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -36,10 +38,16 @@ def by_verdict(stored: DataFrame) -> Screened:
     )
 
 
+@contextmanager
+def counting(rows: DataFrame, problem: str, what: str) -> Iterator[DataFrame]:
+    """Log how many rows had a `problem`, counted while the block writes the given DataFrame."""
+    tally = Observation()
+    yield rows.observe(tally, F.count(problem).alias("bad"), F.count(F.lit(1)).alias("seen"))
+    log.info("%d of %d %s were set aside", tally.get["bad"], tally.get["seen"], what)
+
+
 def save_screened(rows: DataFrame, problem: str, path: str) -> Screened:
     """Write `<path>/verdict=accepted` and `<path>/verdict=quarantined` and return scans of them."""
-    tally = Observation()
-    routed = with_verdict(rows, problem).observe(tally, F.count(problem).alias("set_aside"))
-    routed.write.partitionBy(VERDICT).parquet(path)
-    log.info("%d rows were set aside in %s", tally.get["set_aside"], path)
+    with counting(with_verdict(rows, problem), problem, "rows") as routed:
+        routed.write.partitionBy(VERDICT).parquet(path)
     return by_verdict(rows.sparkSession.read.schema(routed.schema).parquet(path))

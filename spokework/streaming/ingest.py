@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokework.plans.ingest import stored_records, write_records
 from spokework.schemas import DOUBLE, RIDE, RIDE_COLUMNS, TEXT, record
-from spokework.sources.monthly import PARTITIONS, with_partitions
-from spokework.sources.trip_csv import RECORD
 from spokework.sources.trip_folder import parse_text_lines
-from spokework.storage.quarantine import VERDICT, Screened, by_verdict, with_verdict
+from spokework.storage.quarantine import Screened, by_verdict
 from spokework.storage.store import COMMIT, Store
 from spokework.streaming.live import LiveTable
 
@@ -27,12 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class LandedTrips(LiveTable):
     """The records of the trip files of a `stream_folder`, by feed and file month."""
 
-    _STORED = record(record(file_path=TEXT), RECORD, record(**{VERDICT: TEXT}), PARTITIONS)
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._store = Store(spark, self.table_path)
 
+    def settings(self) -> Mapping[str, str]:
+        """Spark would otherwise start one task per file just to list the files of a batch."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
     def tables(self) -> Screened:
         """The stored rides, and the quarantined records."""
         return by_verdict(self._records())
@@ -51,7 +53,7 @@ class LandedTrips(LiveTable):
         )
 
     def _records(self) -> DataFrame:
-        return self._store.read("records", self._STORED).drop(COMMIT)
+        return stored_records(self._store, record(file_path=TEXT))
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._append)
@@ -60,9 +62,8 @@ class LandedTrips(LiveTable):
         label = f"batch{batch_id}"
         if self._store.find(label):
             return
-        routed = with_partitions(with_verdict(parse_text_lines(lines), "reason"), "file_path")
         with self._store.transaction(label) as change:
-            change.write("records", routed, [VERDICT, *PARTITIONS.names])
+            write_records(change, parse_text_lines(lines), "file_path")
 
 
 class DistinctRides(LiveTable):

@@ -58,7 +58,7 @@ def test_lookup_is_broadcast_only_within_both_limits(spark, configure, monkeypat
 @pytest.mark.usefixtures("many_partitions", "without_broadcast")
 def test_hot_key_is_salted_in_a_shuffle_join(spark):
     facts = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
-    labels = spark.range(20_000).selectExpr("id AS key", "-id AS label")
+    labels = spark.range(20_000).selectExpr("int(id) AS key", "-id AS label")
     joined = Lookup.of(labels).attach_to(facts, ["key"])
     assert "Broadcast" not in plan_of(joined)
     assert _largest_partition_share(joined) < 0.2

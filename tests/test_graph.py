@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from spokework.operators import graph
+from spokework.operators.centrality import pagerank
 from spokework.operators.communities import find_communities
 from spokework.operators.hotspots import find_hotspots
 from spokework.queries import network, terms
@@ -60,7 +61,7 @@ def _groups(labelled) -> set[frozenset]:
     ],
 )
 def test_pagerank_equals_the_direct_solution(spark, edges):
-    assert_rows(graph.pagerank(frame(spark, EDGES, edges)), _solved_pagerank(edges).items())
+    assert_rows(pagerank(frame(spark, EDGES, edges)), _solved_pagerank(edges).items())
 
 
 def test_station_centrality(spark, awkward_dir):

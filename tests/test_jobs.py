@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 
 import pytest
@@ -68,6 +69,20 @@ def test_archive_is_replaced_wholly_or_not_at_all(spark, tmp_path):
     assert_rows(warehouse.damaged_deliveries().select("delivery_id", "damage"), [(4, "corrupt")])
 
 
+def test_damaged_delivery_is_reported_and_leaves_its_name_open(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "spokework")
+    sound = zipped({"a.csv": "ride_id\nonly"})
+    rows = [delivery(1, "202201-a.zip", "2022-02-01", sound, size=1)]
+    warehouse = RideWarehouse(spark, tmp_path)
+    warehouse.load(table(spark, "ride_archives", rows))
+    assert "1 of 1 deliveries were set aside" in caplog.text
+    assert_rows(warehouse.inventory(), [])
+
+    rows.append(delivery(2, "202201-a.zip", "2022-02-02", sound))
+    warehouse.load(table(spark, "ride_archives", rows))
+    assert_rows(warehouse.inventory().select("delivery_id", "load_run", "rides"), [(2, 2, 1)])
+
+
 def test_ranking_resumes_without_its_inputs_after_a_failed_write(spark, tmp_path, monkeypatch):
     rows = {"rides": town.RIDES, "stations": town.STATIONS, "zones": town.ZONES}
     inputs = {name: table(spark, name, rows[name]) for name in rows}

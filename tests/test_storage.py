@@ -28,7 +28,7 @@ def test_cluster_without_a_shared_folder_is_refused():
 
 
 def test_failed_transaction_shows_none_of_its_tables(spark, tmp_path):
-    store = Store(spark, tmp_path)
+    store = Store(spark, tmp_path / "odd, but a valid name")
     with store.transaction("first") as change:
         change.write("ids", spark.range(1))
     with pytest.raises(InterruptedError), store.transaction("second") as change:

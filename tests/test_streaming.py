@@ -124,9 +124,9 @@ def test_older_fetch_never_overwrites_newer_details(spark, tmp_path):
 @pytest.mark.parametrize("after", [False, True])
 def test_each_landed_file_is_loaded_once(spark, tmp_path, after):
     folder = tmp_path / "landing" / "csv"
-    (folder / "old").mkdir(parents=True)
+    (folder / "state=old").mkdir(parents=True)
     taken = ["202201-a.csv", "JC-202202-a copy.csv"]
-    for name in [*taken, "202201-a.csv.tmp", "old/202201-a.csv"]:
+    for name in [*taken, "202201-a.csv.tmp", "state=old/202201-a.csv"]:
         (folder / name).write_text("started_at\n2022-01-03 08:00:00\nsoon\n")
     arrivals = stream_folder(spark, str(folder.parent), files_per_batch=1)
     with stopped_at_commit(2, after):
