@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokework.functions.clock import HOUR, slot_number
+
 # 2^15 registers give a standard error of 0.6%; smaller counts are held almost exactly.
 _SKETCH_PRECISION = 15
 
@@ -14,32 +16,32 @@ _TRIP_ORDER = ("starttime", "stoptime", "start_station_id", "end_station_id")
 def relocations(legacy_rides: DataFrame) -> DataFrame:
     """Moves without a rider: a bike's next trip starts elsewhere than its last one ended.
 
-    Trips are ordered within each bike's day, and each day's first trip is then linked to the last
-    of the day before. A placeholder id on a large share of all trips thus spreads over many tasks.
+    Trips are ordered within each bike's clock hour, and the first of an hour is then linked to the
+    last before it. A placeholder id on a large share of all trips thus spreads over many tasks.
     """
     trips = (
         legacy_rides.where("starttime IS NOT NULL")
         .select("bikeid", *_TRIP_ORDER)
         .distinct()
-        .withColumn("day", F.to_date("starttime"))
+        .withColumn("hour", slot_number("starttime", HOUR))
     )
     order = [F.asc_nulls_last(name) for name in _TRIP_ORDER]
-    in_day = Window.partitionBy("bikeid", "day").orderBy(*order)
+    in_hour = Window.partitionBy("bikeid", "hour").orderBy(*order)
     placed = trips.withColumns(
         {
-            "left_at": F.lag("end_station_id").over(in_day),
-            "opens_day": F.lag("starttime").over(in_day).isNull(),
-            "closes_day": F.lead("starttime").over(in_day).isNull(),
+            "left_at": F.lag("end_station_id").over(in_hour),
+            "opens_hour": F.lag("starttime").over(in_hour).isNull(),
+            "closes_hour": F.lead("starttime").over(in_hour).isNull(),
         }
     )
-    across_days = Window.partitionBy("bikeid").orderBy(*order)
-    overnight = (
-        placed.where("opens_day OR closes_day")
-        .withColumn("left_at", F.lag("end_station_id").over(across_days))
-        .where("opens_day")
+    across_hours = Window.partitionBy("bikeid").orderBy(*order)
+    linked = (
+        placed.where("opens_hour OR closes_hour")
+        .withColumn("left_at", F.lag("end_station_id").over(across_hours))
+        .where("opens_hour")
     )
     return (
-        placed.unionByName(overnight)
+        placed.unionByName(linked)
         .where("left_at != start_station_id")
         .groupBy(
             F.col("left_at").alias("from_station_id"),

@@ -159,7 +159,8 @@ class RideWarehouse:
             .withColumn("load_run", F.lit(run or change.pending.number))
         )
         chosen = change.write("ledger", entries.select(*_LEDGER.names))
-        write_records(change, archives.read_records(nearby.join(chosen, "delivery_id", "semi")))
+        loading = nearby.join(chosen, "delivery_id", "semi")
+        write_records(change, archives.read_records(loading, known_intact=True))
         return change
 
     def _ledger(self) -> DataFrame:

@@ -13,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -72,8 +73,8 @@ def _count_trip_members(contents: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int32())
 
 
-def _blocks_of(content: bytes) -> Iterator[tuple[str, str, int, str]]:
-    archive = _open_if_complete(content)
+def _blocks_of(content: bytes, known_intact: bool) -> Iterator[tuple[str, str, int, str]]:
+    archive = zipfile.ZipFile(io.BytesIO(content)) if known_intact else _open_if_complete(content)
     for member in _trip_members(archive) if archive else ():
         with archive.open(member) as stream:
             header = stream.readline().removesuffix(b"\n").decode(errors="replace")
@@ -83,14 +84,14 @@ def _blocks_of(content: bytes) -> Iterator[tuple[str, str, int, str]]:
                 first_line += block.count(b"\n")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], known_intact: bool) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(column) for column in zip(*rows)], names=_BLOCK.names)
 
     pending, size = [], 0
     for batch in batches:
         for delivery_id, file_name, content in zip(*batch.columns):
-            for block in _blocks_of(content.as_py()):
+            for block in _blocks_of(content.as_py(), known_intact):
                 pending.append((delivery_id.as_py(), file_name.as_py(), *block))
                 size += len(block[-1])
                 if size >= _BATCH_BYTES:
@@ -123,10 +124,13 @@ def damaged_deliveries(deliveries: DataFrame) -> DataFrame:
     return check_deliveries(deliveries).select(*CHECKED.names).where("damage IS NOT NULL")
 
 
-def read_records(deliveries: DataFrame) -> DataFrame:
-    """The good and bad records of all intact deliveries, by `MEMBER`. Damaged ones give none."""
-    candidates = deliveries.where(_has_announced_size())
-    blocks = candidates.select("delivery_id", "file_name", "content").mapInArrow(_unpack, _BLOCK)
+def read_records(deliveries: DataFrame, known_intact: bool = False) -> DataFrame:
+    """The good and bad records of all intact deliveries, by `MEMBER`.
+
+    Damaged ones give none, which takes a pass over each archive first unless it is `known_intact`.
+    """
+    contents = deliveries.where(_has_announced_size()).select("delivery_id", "file_name", "content")
+    blocks = contents.mapInArrow(partial(_unpack, known_intact=known_intact), _BLOCK)
     return parse_blocks(blocks, MEMBER.names)
 
 

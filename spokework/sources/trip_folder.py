@@ -5,17 +5,17 @@ Files are read in splits like any text, so no task or row ever holds a whole fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokework.sources.patterns import load_matching
-from spokework.sources.trip_csv import parse_lines, with_layout
+from spokework.sources.trip_csv import LINES_PER_BLOCK, parse_lines, with_layout
 from spokework.storage import files
 
 DEFAULT_PATTERN = "csv/*.csv"
 
-_SPLIT = ["uri", "split_start", "split_length"]
+_SPLIT = ["uri", "split_start"]
 
 
 def _text_lines(
@@ -25,7 +25,6 @@ def _text_lines(
     return load_matching(spark, text, files.join(root, pattern)).select(
         F.substring_index("_metadata.file_path", "/", -len(pattern.split("/"))).alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
         "value",
     )
 
@@ -33,30 +32,49 @@ def _text_lines(
 def parse_text_lines(text: DataFrame) -> DataFrame:
     """The records in lines that come straight from a scan or from one batch of `stream_folder`.
 
-    One summary row per split gives each split its file's header and the number of lines before
-    it. Lines are then numbered within their split, whose size Spark bounds.
+    A scan numbers the lines of a split consecutively. They are shuffled in blocks, which evens out
+    the parsing, and each block is joined to its file's header and to the offset that turns those
+    numbers into line numbers.
     """
     marked = text.withColumn("position", F.monotonically_increasing_id())
-    summaries = marked.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.min_by("value", "position").alias("opening")
-    )
-    along_file = Window.partitionBy("uri").orderBy("split_start")
-    splits = summaries.select(
-        *_SPLIT,
-        # In a file's URI, unlike in a form, a plus sign stands for itself.
-        F.expr("url_decode(replace(uri, '+', '%2B')) AS file_path"),
-        (F.sum("lines").over(along_file) - F.col("lines")).alias("lines_before"),
-        F.first("opening").over(along_file).alias("header"),
-    )
-    within_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
-    changed = F.raise_error(F.concat("uri", F.lit(" was split differently by two scans")))
-    lines = marked.join(with_layout(splits), _SPLIT, "left").select(
+    blocks = marked.withColumn("block", _block_of("position")).repartition(*_SPLIT, "block")
+    in_step = F.col("position").between(F.col("first"), F.col("last"))
+    changed = F.raise_error(F.concat("uri", F.lit(" changed while it was being read")))
+    lines = blocks.join(_block_origins(blocks).hint("shuffle_hash"), [*_SPLIT, "block"], "left")
+    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    numbered = lines.select(
         "file_path",
         "layout",
-        (F.coalesce("lines_before", changed) + within_split).alias("line_number"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
+        F.when(in_step, F.expr("position + offset")).otherwise(changed).alias("line_number"),
+        # No filter gets below this, so both sides of the join share one scan and one shuffle.
+        computed_once(without_return).alias("raw_line"),
+    )
+    return parse_lines(numbered, ["file_path"])
+
+
+def _block_of(position: str) -> Column:
+    return F.expr(f"{position} div {LINES_PER_BLOCK}")
+
+
+def _block_origins(blocks: DataFrame) -> DataFrame:
+    """One row per block, worked out from one summary row per split."""
+    splits = blocks.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.min_by("value", "position").alias("opening"),
+    )
+    along_file = Window.partitionBy("uri").orderBy("split_start")
+    placed = splits.withColumns(
+        {
+            # In a file's URI, unlike in a web form, a plus sign stands for itself.
+            "file_path": F.expr("url_decode(replace(uri, '+', '%2B'))"),
+            "offset": F.sum("lines").over(along_file) - F.col("last"),
+            "header": F.first("opening").over(along_file),
+        }
     )
-    return parse_lines(lines, ["file_path"])
+    each_block = F.explode(F.sequence(_block_of("first"), _block_of("last")))
+    return with_layout(placed).withColumn("block", each_block)
 
 
 def scan_folder(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:

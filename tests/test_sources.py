@@ -98,7 +98,9 @@ def _matching_files() -> list[dict]:
 def test_folder_scan_numbers_lines_across_splits(spark, landing, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     expected = trip_csv.parse_files(table(spark, "ride_csvs", _matching_files()))
-    assert_rows(scan_folder(spark, str(landing)), expected)
+    records = scan_folder(spark, str(landing))
+    assert_rows(records, expected)
+    assert "ReusedExchange" in plan_of(records)
 
 
 def test_folder_load_separates_good_from_bad(spark, landing, tmp_path):
