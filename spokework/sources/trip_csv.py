@@ -23,6 +23,8 @@ from spokework.schemas import DOUBLE, LONG, RIDE, RIDE_COLUMNS, TEXT, WALL_CLOCK
 # A good record has its ride columns; a bad one has `reason` and `raw_line` instead.
 RECORD = record(record(line_number=LONG, reason=TEXT, raw_line=TEXT), RIDE)
 
+# A header's number of fields, whether two of its names clean to one, and where each ride column is.
+LAYOUT = ("header_width", "names_clash", "positions")
 LINES_PER_BLOCK = 2000
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -57,15 +59,11 @@ def _with_header_names(rows: DataFrame) -> DataFrame:
 
 
 def with_layout(rows: DataFrame) -> DataFrame:
-    """Turn `header` into `layout`: its width, whether names clash, and where each column is."""
+    """Turn `header` into the `LAYOUT` columns."""
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in RIDE_COLUMNS)
-    layout = F.struct(
-        F.array_size("names").alias("width"),
-        has_repeats(F.col("names")).alias("clashes"),
-        F.expr(f"array({positions})").alias("positions"),
-    )
+    layout = (F.array_size("names"), has_repeats(F.col("names")), F.expr(f"array({positions})"))
     named = _with_header_names(rows).withColumn("names", F.transform("names", cleaned))
-    return named.withColumn("layout", layout).drop("names")
+    return named.withColumns(dict(zip(LAYOUT, layout))).drop("names")
 
 
 def _typed(name: str, kind: DataType) -> str:
@@ -77,8 +75,8 @@ def _typed(name: str, kind: DataType) -> str:
 
 def _reason() -> Column:
     """The first reason for which a record is bad; null for a good one."""
-    reason = F.when(F.col("layout.clashes"), "header").when(
-        F.expr("NOT coalesce(array_size(fields) = layout.width, false)"), "field_count"
+    reason = F.when(F.col("names_clash"), "header").when(
+        F.expr("NOT coalesce(array_size(fields) = header_width, false)"), "field_count"
     )
     for kind, (_, fault) in _TYPED_FIELDS.items():
         names = [field.name for field in RIDE if field.dataType == kind]
@@ -88,9 +86,9 @@ def _reason() -> Column:
 
 
 def parse_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn (`keys`, `layout`, `line_number`, `raw_line`) into `keys` and a `RECORD`."""
+    """Turn (`keys`, `LAYOUT`, `line_number`, `raw_line`) into `keys` and a `RECORD`."""
     texts = {
-        f"{name}_text": F.expr(f"nullif({_unquoted(f'get(fields, layout.positions[{i}])')}, '')")
+        f"{name}_text": F.expr(f"nullif({_unquoted(f'get(fields, positions[{i}])')}, '')")
         for i, name in enumerate(RIDE_COLUMNS)
     }
     checked = (
@@ -118,7 +116,7 @@ def parse_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     spread = with_layout(blocks).repartition(*keys, "first_line")
     text_lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = spread.select(
-        *keys, "layout", "first_line", F.posexplode(text_lines).alias("offset", "raw_line")
+        *keys, *LAYOUT, "first_line", F.posexplode(text_lines).alias("offset", "raw_line")
     )
     return parse_lines(lines.withColumn("line_number", F.expr("first_line + offset")), keys)
 

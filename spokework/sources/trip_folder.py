@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spokework.functions.values import computed_once
 from spokework.sources.patterns import load_matching
-from spokework.sources.trip_csv import LINES_PER_BLOCK, parse_lines, with_layout
+from spokework.sources.trip_csv import LAYOUT, LINES_PER_BLOCK, parse_lines, with_layout
 from spokework.storage import files
 
 DEFAULT_PATTERN = "csv/*.csv"
@@ -45,7 +45,7 @@ def parse_text_lines(text: DataFrame) -> DataFrame:
     without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
     numbered = lines.select(
         "file_path",
-        "layout",
+        *LAYOUT,
         F.when(in_step, F.expr("position + offset")).otherwise(changed).alias("line_number"),
         # No filter gets below this, so both sides of the join share one scan and one shuffle.
         computed_once(without_return).alias("raw_line"),

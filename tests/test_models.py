@@ -100,6 +100,11 @@ def test_rider_type(spark, awkward_dir, tmp_path):
     assert_rows(again.drop("is_casual"), result.drop("is_casual"))
 
 
+def test_models_with_nothing_to_learn_from_still_answer(spark, data_dir):
+    scored = learning.rider_type_model(spark, data_dir, cutoff="1999-01-01")
+    assert_rows(scored.select("casual_probability").distinct(), [(0.5,)])
+
+
 def test_destinations(spark, awkward_dir, tmp_path):
     suggested = learning.destination_model(spark, awkward_dir, model_dir=str(tmp_path)).toPandas()
     rides = _table(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
 import pytest
 
 from spokework.functions.naming import clean_name
-from spokework.operators import matching, prepare
+from spokework.operators import history, matching, prepare
 from tests import town
 from tests.builders import at, frame, ride, station, table
 from tests.compare import assert_rows
@@ -51,3 +54,22 @@ def test_both_ends_are_matched_on_their_own_and_only_once(spark):
     assert_rows(
         enriched.select("start_short_name", "stop_short_name"), [("1.10", None), (None, "1.10")]
     )
+
+
+@pytest.mark.parametrize("fetch_count", [0, 1, 300])
+def test_as_of_join_with_gaps_from_microseconds_to_decades(spark, fetch_count):
+    chance = random.Random(10)
+
+    def instant():
+        offset = chance.choice([-1, 1]) * int(10 ** chance.uniform(0, 15))
+        return at("2022-01-01") + timedelta(microseconds=offset)
+
+    fetches = [(instant(), number) for number in range(fetch_count)]
+    times = [*(instant() for _ in range(300)), *(time for time, _ in fetches)]
+    found = history.attach_fetch_as_of(
+        frame(spark, "time timestamp_ntz", [(time,) for time in [None, *times]]),
+        "time",
+        frame(spark, "fetched_at timestamp_ntz, fetch_id long", fetches),
+    )
+    newest = [max((f for f in fetches if f[0] <= time), default=(None, None))[1] for time in times]
+    assert_rows(found, [(None, None), *zip(times, newest)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -81,6 +82,19 @@ def test_bad_records_name_the_first_reason_that_applies(spark):
     )
 
 
+def test_random_lines_are_read_as_plain_python_reads_them(spark):
+    # Deliberately garbled text, made up for the test.
+    pieces = [",", ",", ",", '"', '"', '""', "a", "é", " ", "\\", "-1", ".5", "2022-01-31 23:59:59"]
+    chance = random.Random(9)
+    lines = ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(20_000)]
+    body = "\n".join(["ended_at,ride_id,end_lng", *lines])
+    records = trip_csv.parse_files(frame(spark, "file_path string, body string", [("a", body)]))
+    assert_rows(
+        records.where("reason IS NULL").select("line_number", *RIDE_COLUMNS),
+        [(number, *record) for number, record in enumerate(plain.parse_trips(body), 2) if record],
+    )
+
+
 @pytest.fixture
 def landing(tmp_path):
     root = tmp_path / "landing folder"
