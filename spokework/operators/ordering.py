@@ -51,15 +51,15 @@ class GlobalOrder:
         return F.get(F.lit(per_range).cast("array<long>"), F.col(_RANGE))
 
 
-def expand_range(
-    rows: DataFrame, first: str, last: str, name: str, piece: int = 4096
-) -> DataFrame:
+def expand_range(rows: DataFrame, first: str, last: str, name: str, piece: int = 4096) -> DataFrame:
     """Repeat each row for every integer `name` from its column `first` through its column `last`.
 
     Ranges are cut into pieces that are shuffled before they are expanded, so one enormous range
     neither builds a huge array nor lands on a single task.
     """
-    starts = F.sequence(first, last, F.lit(piece).cast("long"))
-    pieces = rows.withColumn("_piece", F.explode(starts)).repartition(*rows.columns, "_piece")
+    # Pieces are tiny until they expand, so without a fixed number Spark would merge the tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.explode(F.sequence(first, last, F.lit(piece).cast("long")))
+    pieces = rows.withColumn("_piece", starts).repartition(tasks, *rows.columns, "_piece")
     numbers = F.sequence("_piece", F.least(last, F.col("_piece") + (piece - 1)))
     return pieces.select(*rows.columns, F.explode(numbers).alias(name))

@@ -38,7 +38,6 @@ def test_global_order_spans_its_ranges(spark, count):
     assert_rows(result, zip(keys, range(1, count + 1), accumulate(keys), [*keys[1:], None]))
 
 
-@pytest.mark.usefixtures("many_partitions")
 def test_one_long_range_is_shared_between_tasks(spark):
     numbers = expand_range(frame(spark, "a long, b long", [(-5, 9994)]), "a", "b", "n", piece=64)
     assert_rows(numbers.select("n"), [(n,) for n in range(-5, 9995)])

@@ -84,7 +84,8 @@ def test_bad_records_name_the_first_reason_that_applies(spark):
 
 def test_random_lines_are_read_as_plain_python_reads_them(spark):
     # Deliberately garbled text, made up for the test.
-    pieces = [",", ",", ",", '"', '"', '""', "a", "é", " ", "\\", "-1", ".5", "2022-01-31 23:59:59"]
+    punctuation = [",", ",", ",", '"', '"', '""']
+    pieces = [*punctuation, "a", "é", " ", "\\", "-1", ".5", "2022-01-31 23:59:59"]
     chance = random.Random(9)
     lines = ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(20_000)]
     body = "\n".join(["ended_at,ride_id,end_lng", *lines])
