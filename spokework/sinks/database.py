@@ -83,7 +83,6 @@ def _swap_in(spark: SparkSession, database: Database, staging: str) -> None:
     statements = [
         f"CREATE TABLE {TABLE} ({definitions})",
         f"INSERT INTO {TABLE} ({names}) SELECT DISTINCT {names} FROM {staging}",
-        f"DROP TABLE {staging}",
     ]
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, settings)
     with closing(connection), closing(connection.createStatement()) as runner:
@@ -94,9 +93,10 @@ def _swap_in(spark: SparkSession, database: Database, staging: str) -> None:
             for statement in statements:
                 runner.executeUpdate(statement)
             connection.commit()
-        except BaseException:
+        finally:
             connection.rollback()
-            raise
+            runner.executeUpdate(f"DROP TABLE {staging}")
+            connection.commit()
 
 
 def _table_exists(connection) -> bool:
