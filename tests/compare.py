@@ -11,8 +11,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from spokework.schemas import TABLES
-
 
 def _plain(value):
     if isinstance(value, dict):
@@ -53,10 +51,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(source)).create_view(name)
+        connection.read_parquet(str(source)).create_view(path.stem)
     return connection
 
 
