@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +66,8 @@ def flat_bytes(strings: pa.Array) -> np.ndarray:
     if not len(wide):
         return np.zeros(0, np.uint8)
     _, offsets, data = wide.buffers()
-    bounds = np.frombuffer(offsets, np.int64)
-    return np.frombuffer(data or b"", np.uint8)[bounds[wide.offset] : bounds[wide.offset + len(wide)]]
+    start, end = np.frombuffer(offsets, np.int64)[[wide.offset, wide.offset + len(wide)]]
+    return np.frombuffer(data or b"", np.uint8)[start:end]
 
 
 def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -78,3 +80,24 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices whose `sizes` pass `limit` by one item at most."""
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit)).tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For batches sorted by the integer column `key`, the slices that hold each of its values."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            starts = np.flatnonzero(changes(keys)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                yield keys[start], batch[start:end]
+
+    for _, group in groupby(slices(), itemgetter(0)):
+        yield map(itemgetter(1), group)
+
+
+def record_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch of `schema` in which the columns not given are null."""
+    rows = len(next(iter(columns.values())))
+    filled = [columns.get(field.name, pa.nulls(rows, field.type)) for field in schema]
+    return pa.record_batch(filled, schema=schema)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokework.session import default_settings
 from spokework.storage.scratch import materialize
 
 
@@ -48,14 +51,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def map_batches(
+    rows: DataFrame, schema: pa.Schema, step: Callable[..., Iterator[pa.RecordBatch]], *arguments
+) -> DataFrame:
+    """Run `step(batches, *arguments)` on every partition, giving rows of `schema`."""
+    return rows.mapInArrow(lambda batches: step(batches, *arguments), from_arrow_schema(schema))
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store `rows` in the shared folder, and let Spark free the shuffles behind them at once."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with default_settings(rows.sparkSession, cleanup):
+        return materialize(rows, purpose)
+
+
 def with_running_totals(
     rows: DataFrame, group: Column, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
     """Add the sum of each of `amounts` over a row's `group`, up to and including the row.
 
     A window would sort a whole group in one task. Here the table is cut into sorted ranges that are
-    windowed separately. Only a range's first group can have begun in an earlier range, so the totals
-    carried over take at most one row per range.
+    windowed separately. Only a range's first group can have begun in an earlier range, so the
+    totals carried over take at most one row per range.
     """
     ranged = rows.withColumn("_group", group).repartitionByRange("_group", *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
@@ -64,7 +81,8 @@ def with_running_totals(
     totals = ranged.groupBy("_range", "_group").agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy("_group").orderBy("_range")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         piece,
         F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carried"),

@@ -75,8 +75,8 @@ not limited to the warranties of merchantability, fitness for a particular purpo
 noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages
 or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
 connection with the Software or the use or other dealings in the Software.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/.""",
 }
 

@@ -46,7 +46,9 @@ EQUIVALENT_SPELLINGS = {
 
 _MARGIN = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 # A year or a copyright sign tells a copyright line from a clause that wraps before that word.
-_COPYRIGHT = r"(?:copyright:? *+(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
+_COPYRIGHT = (
+    r"(?:copyright:? *+(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
+)
 _LIST_NUMBER = r"\(?(?:\d{1,2}[.)]|[a-z]\))(?=[ \t]++\p{L})"
 
 
@@ -77,9 +79,10 @@ def canonical_lines(text: Column | str) -> Column:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For every document, the licences of `catalogue` (`license_id`, `text`) that it holds.
 
-    Returns `doc_id`, the `digest` of its whole canonical text, all `licenses` found in sorted order,
-    and the `license_id` and `scope` of the widest match, ties going to the smallest identifier.
-    Without a match the list is empty and those two are null. Only matches are shuffled, not texts.
+    Returns `doc_id`, the `digest` of its whole canonical text, all `licenses` found in sorted
+    order, and the `license_id` and `scope` of the widest match, ties going to the smallest
+    identifier. Without a match the list is empty and those two are null. Only matches are shuffled,
+    not texts.
 
     Null and empty texts match nothing, not even a blank catalogue entry; long ones are read whole.
     Rows with the same `doc_id`, null or not, and the same canonical text give one row. An empty
@@ -99,10 +102,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         _digests_between("\n").alias("lines"),
     )
     by_scope = F.posexplode(F.array(F.array("digest"), "paragraphs", "lines"))
-    parts = (
-        digests.select("doc_id", "digest", by_scope.alias("scope", "parts"))
-        .select("doc_id", "digest", "scope", F.explode("parts").alias("part"))
-    )
+    scoped = digests.select("doc_id", "digest", by_scope.alias("scope", "parts"))
+    parts = scoped.select("doc_id", "digest", "scope", F.explode("parts").alias("part"))
     matched = F.col("license_id").isNotNull()
     found = (
         known.attach_to(parts, ["part"], where=F.col("part") != _digest(F.lit("")))

@@ -153,7 +153,8 @@ def _with_rates(sources: DataFrame, sizes: DataFrame) -> Lookup:
 
     The most preferred documents reach probability 1 first, which is solved as in `_targets`.
     """
-    levels = sizes.where("preference > 0").groupBy("key", "preference").agg(F.sum("size").alias("size"))
+    preferred = sizes.where("preference > 0")
+    levels = preferred.groupBy("key", "preference").agg(F.sum("size").alias("size"))
     rising = Window.partitionBy("key").orderBy("preference")
     certain = F.sum("size").over(Window.partitionBy("key")) - F.sum("size").over(rising)
     uncertain = F.sum(F.col("size") * F.col("preference")).over(rising)

@@ -8,7 +8,7 @@ from spokework.sources.tables import table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per document: `doc_id`, `text`, `lang`, `source`, `n_chars` and any further columns."""
+    """One row per document: `doc_id`, `text`, `lang`, `source`, `n_chars` and any others."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

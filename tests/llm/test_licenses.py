@@ -41,12 +41,16 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
         "This is not released under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
     ]
-    assert verdicts(spark, texts) == [("MPL-2.0", "paragraph"), ("GPL-3.0", "line")] + [(None, None)] * 4
+    assert verdicts(spark, texts) == [
+        ("MPL-2.0", "paragraph"), ("GPL-3.0", "line")
+    ] + [(None, None)] * 4
 
 
 def test_every_catalogue_entry_finds_its_own_licence(spark):
     catalogue = builtin_catalogue(spark).collect()
-    assert verdicts(spark, [row.text for row in catalogue]) == [(row[0], "text") for row in catalogue]
+    assert verdicts(
+        spark, [row.text for row in catalogue]
+    ) == [(row[0], "text") for row in catalogue]
 
 
 def test_odd_rows_and_ties(spark):
@@ -62,16 +66,22 @@ def test_odd_rows_and_ties(spark):
 
 
 def test_catalogue_from_files_too_large_to_broadcast(spark, tmp_path, without_broadcast):
-    (tmp_path / "Pond-1.0.txt").write_text("Copyright <year> <owner>\nSwim at will.\n\nDo not dive.")
+    (tmp_path / "Pond-1.0.txt").write_text(
+        "Copyright <year> <owner>\nSwim at will.\n\nDo not dive."
+    )
     (tmp_path / "Blank").write_text("---")
-    docs = documents(spark, ["Copyright 2020 A Duck\nswim at will; do not dive", "", None, "a\n\n\nb"])
+    docs = documents(
+        spark, ["Copyright 2020 A Duck\nswim at will; do not dive", "", None, "a\n\n\nb"]
+    )
     found = by_id(scan_licenses(docs, read_catalogue(spark, str(tmp_path))))
     assert [found[n].licenses for n in range(4)] == [["Pond-1.0"], [], [], []]
 
 
 def test_query_finds_exactly_the_documents_with_a_notice(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    noticed = {row.doc_id for row in docs.where("text RLIKE '(?i) under |rights reserved'").collect()}
+    noticed = {
+        row.doc_id for row in docs.where("text RLIKE '(?i) under |rights reserved'").collect()
+    }
     found = by_id(queries.license_scan(spark, data_dir))
     assert len(found) == docs.count()
     assert noticed and {doc_id for doc_id, row in found.items() if row.licenses} == noticed

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokework.llm import queries
 from spokework.llm.frames import with_running_totals
-from spokework.llm.mixing import Mix, count_copies, cyclic_weights, mix_sources, named_weights
+from spokework.llm.mixing import Mix, count_copies, mix_sources, named_weights
 from spokework.llm.words import word_count
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing, words
 
@@ -35,7 +35,9 @@ def assert_meets_targets(rows):
         by_source[row.source].append(row)
     names = sorted(by_source, key=lambda name: (name is None, name))
     sizes = {name: sum(row.size for row in by_source[name]) for name in names}
-    targets = reshared_targets(sizes, {name: [3, 1, 2][n % 3] for n, name in enumerate(names)}, 1.5, 2)
+    targets = reshared_targets(
+        sizes, {name: [3, 1, 2][n % 3] for n, name in enumerate(names)}, 1.5, 2
+    )
     for name, own in by_source.items():
         assert {row.source_size for row in own} == {sizes[name]}
         assert all(row.target == pytest.approx(targets[name]) for row in own)
@@ -76,7 +78,9 @@ def test_odd_rows_are_copied_unchanged(spark):
     rows = [(n, "wanted", text) for n, text in enumerate(texts)] * 2 + [(99, None, "not wanted")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     docs = with_clashing(docs, "size", "copies", "key", "rate", "col")
-    mixed = mix_sources(docs, Mix(named_weights({"wanted": 1}), 9, max_copies=3), word_count("text"))
+    mixed = mix_sources(
+        docs, Mix(named_weights({"wanted": 1}), 9, max_copies=3), word_count("text")
+    )
     assert mixed.columns == docs.columns
     found = mixed.select("doc_id", word_count("text"), "copies").collect()
     assert Counter(found) == {(n, len(words(text)), "mine"): 6 for n, text in enumerate(texts)}

@@ -44,7 +44,9 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, monkey
 def test_result_does_not_depend_on_the_partitioning(spark):
     texts = [prose(n, n % 17) for n in range(2000)]
     first, again = (
-        sorted(assign_shards(documents(spark, texts, n), 2, F.length("text")).collect()) for n in (1, 7)
+        sorted(
+            assign_shards(documents(spark, texts, n), 2, F.length("text")).collect()
+        ) for n in (1, 7)
     )
     assert first == again
 
@@ -71,6 +73,8 @@ def test_empty_table_and_no_shards(spark):
 def test_query_fills_all_shards_evenly(spark, data_dir):
     rows = queries.balanced_shards(spark, data_dir).collect()
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
-    assert {row.doc_id: row.size for row in rows} == {t.doc_id: len(t.text.encode()) + 8 for t in texts}
+    assert {row.doc_id: row.size for row in rows} == {
+        t.doc_id: len(t.text.encode()) + 8 for t in texts
+    }
     sizes = shard_sizes(rows)
     assert len(sizes) == 24 and max(sizes) <= sum(sizes) / 24 + max(row.size for row in rows)
