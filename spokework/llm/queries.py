@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.llm.class_model import ClassModel
 from spokework.llm.licenses import builtin_catalogue, scan_licenses
 from spokework.llm.mixing import Mix, count_copies, cyclic_weights
+from spokework.llm.passages import find_repeats
+from spokework.llm.pieces import encode_documents, load_vocabulary
 from spokework.llm.quality import judge_repetition
 from spokework.llm.sharding import assign_shards
+from spokework.llm.simhash import near_duplicate_groups
 from spokework.llm.tables import read_documents
 from spokework.llm.words import word_count
 from spokework.storage.scratch import materialize
@@ -18,7 +22,7 @@ SHARDS = 24
 # A stored record starts with its length.
 RECORD_HEADER_BYTES = 8
 
-REPETITION_QUALITY_SQL = r"""
+REPETITION_MEASURES_SQL = r"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -44,6 +48,14 @@ FROM docs LEFT JOIN covered USING (doc_id)
 """
 
 
+def class_bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a class bigram model learnt from six sevenths of the corpus."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = ClassModel.train(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
     return judge_repetition(read_documents(spark, data_dir).select("doc_id", "text")).select(
@@ -61,6 +73,18 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text as SentencePiece ids with merge-dropout, and whether they decode to it again."""
+    encoded = encode_documents(read_documents(spark, data_dir), load_vocabulary())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, repeats counted."""
     docs = read_documents(spark, data_dir)
@@ -81,8 +105,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(text).alias("text_hash"),
     )
     assigned = assign_shards(materialize(records, "records"), SHARDS, F.col("size"), "text_hash")
-    return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return assigned.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and the digest of the rest."""
+    return find_repeats(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
     )
 
 

@@ -31,7 +31,9 @@ def all_maximal_repeats(tokens, least):
 
 
 def covered(repeats):
-    return {at + n for repeat, starts in repeats.items() for at in starts for n in range(len(repeat))}
+    return {
+        at + n for repeat, starts in repeats.items() for at in starts for n in range(len(repeat))
+    }
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -59,7 +61,9 @@ def test_measures_match_brute_force(spark):
         row, passages = found[doc_id], all_maximal_repeats(words(text), 5)
         assert (row.n_words, row.word_chars) == (len(words(text)), len("".join(words(text))))
         assert row.n_repeat_words == len(covered(all_maximal_repeats(words(text), 3)))
-        assert (row.n_maximal_repeats, row.n_covered_words) == (len(passages), len(covered(passages)))
+        assert (
+            row.n_maximal_repeats, row.n_covered_words
+        ) == (len(passages), len(covered(passages)))
         assert row.longest_repeat == max(map(len, passages), default=0)
     assert all(found[n].base_failed and not found[n].kept for n in range(len(ODD_TEXTS)))
     assert (found[7].n_dup_lines, found[8].n_symbols) == (2, 14)
@@ -81,7 +85,9 @@ def test_each_rule_rejects_just_beyond_its_limit(spark):
 def test_very_long_texts_are_measured_whole(spark):
     ending = prose(1, 70)
     found = by_id(
-        judge_repetition(documents(spark, ["a " * 300_000, f"{ending} {prose(2, 300_000)} {ending}"]))
+        judge_repetition(
+            documents(spark, ["a " * 300_000, f"{ending} {prose(2, 300_000)} {ending}"])
+        )
     )
     assert (found[0].longest_repeat, found[0].n_covered_words) == (299_999, 300_000)
     assert (found[1].longest_repeat, found[1].n_covered_words, found[1].kept) == (70, 140, True)
@@ -89,11 +95,15 @@ def test_very_long_texts_are_measured_whole(spark):
 
 def test_filter_keeps_rows_unchanged_without_a_shuffle(spark):
     good = prose(3, 80)
-    rows = spark.createDataFrame([(1, good), (1, good), (None, good), (2, None)], "doc_id long, text string")
+    rows = spark.createDataFrame(
+        [(1, good), (1, good), (None, good), (2, None)], "doc_id long, text string"
+    )
     docs = with_clashing(rows, "kept", "measures", "N_WORDS")
     kept = drop_repetitive(docs)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.kept) for row in kept.collect()] == [(1, "mine"), (1, "mine"), (None, "mine")]
+    assert [
+        (row.doc_id, row.kept) for row in kept.collect()
+    ] == [(1, "mine"), (1, "mine"), (None, "mine")]
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count(") ArrowEvalPython") == 1
     judged = judge_repetition(docs).select("kept", "n_words", "measures")
     assert judged.first() == (True, 80, "mine")
@@ -106,4 +116,4 @@ def test_empty_table(spark):
 def test_query_matches_its_statement(spark, data_dir):
     result = queries.repetition_quality(spark, data_dir)
     stated = result.select(result.columns[:7])
-    assert_matches_sql(stated, queries.REPETITION_QUALITY_SQL, data_dir)
+    assert_matches_sql(stated, queries.REPETITION_MEASURES_SQL, data_dir)
