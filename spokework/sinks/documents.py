@@ -1,4 +1,7 @@
-"""Joining the encoded entries of a report into one file, for clients that download it whole."""
+"""Publishing the encoded entries of a report, as part files or joined into one document.
+
+Either form replaces an earlier output of either form, and only once it has been written whole.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,6 @@ from pyspark.sql import functions as F
 from spokework.storage import files
 from spokework.storage.scratch import checkpoint
 
-# One file has one writer, so beyond this size a report can only be published as part files.
-MAX_DOCUMENT_BYTES = 1 << 30
-
 
 @dataclass(frozen=True)
 class Framing:
@@ -24,23 +24,25 @@ class Framing:
     closing: bytes = b""
 
 
+def write_parts(entries: DataFrame, path: str, file_format: str, *folders: str) -> None:
+    """Have the executors write the folder `path`, with subfolders by the columns `folders`."""
+    with files.replacing(entries.sparkSession, path) as draft:
+        entries.write.format(file_format).partitionBy(*folders).save(draft)
+
+
 def write_document(entries: DataFrame, path: str, framing: Framing) -> None:
     """Stream one ordered column of text or bytes into the file `path`.
 
     The executors encode and sort. What remains is concatenation, one partition at a time.
     """
     spark = entries.sparkSession
-    if files.is_folder(spark, path):
-        raise IsADirectoryError(f"{path} holds part files; write the document somewhere else")
     ready = checkpoint(entries.toDF("entry").select(F.col("entry").cast("binary")))
-    count, size = ready.agg(F.count("*"), F.sum(F.octet_length("entry"))).first()
-    if (size or 0) > MAX_DOCUMENT_BYTES:
-        raise ValueError(f"{path} would take {size} bytes; publish it as part files")
 
     def pieces() -> Iterator[bytes]:
-        yield framing.opening(count)
+        yield framing.opening(ready.count())
         for position, row in enumerate(ready.toLocalIterator()):
             yield framing.separator + row.entry if position else row.entry
         yield framing.closing
 
-    files.write_stream(spark, path, pieces())
+    with files.replacing(spark, path) as draft:
+        files.write_stream(spark, draft, pieces())

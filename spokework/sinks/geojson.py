@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from spokework.functions.values import as_json
 from spokework.schemas import DOUBLE, record
-from spokework.sinks.documents import Framing, write_document
+from spokework.sinks.documents import Framing, write_document, write_parts
 
 _COLLECTION = Framing(lambda _: b'{"type":"FeatureCollection","features":[', b",", b"]}")
 
@@ -28,7 +28,7 @@ def _write_features(
     if single_document:
         write_document(rows.orderBy(*properties).select(as_json(feature)), path, _COLLECTION)
     else:
-        rows.select(as_json(feature)).write.mode("overwrite").text(path)
+        write_parts(rows.select(as_json(feature)), path, "text")
 
 
 def write_points(rows: DataFrame, path: str, single_document: bool = False) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from spokework.functions.values import as_json
 from spokework.schemas import TEXT
-from spokework.sinks.documents import Framing, write_document
+from spokework.sinks.documents import Framing, write_document, write_parts
 
 _OBJECT = Framing(lambda _: b"{", b",", b"}")
 _ARRAY = Framing(lambda _: b"[", b",", b"]")
@@ -23,7 +23,7 @@ def write_keyed(nested: DataFrame, key: str, path: str, single_document: bool =
     if single_document:
         write_document(entries.selectExpr("substring(entry, 2, length(entry) - 2)"), path, _OBJECT)
     else:
-        entries.write.mode("overwrite").text(path)
+        write_parts(entries, path, "text")
 
 
 def write_records(
@@ -34,7 +34,7 @@ def write_records(
     if single_document:
         write_document(entries, path, _ARRAY)
     else:
-        entries.write.mode("overwrite").text(path)
+        write_parts(entries, path, "text")
 
 
 def read_keyed(spark: SparkSession, path: str, key: str, record: StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 from spokework import schemas
 from spokework.functions.msgpack import ARRAY, MAP, header_bytes, to_msgpack
 from spokework.schemas import TEXT
-from spokework.sinks.documents import Framing, write_document
+from spokework.sinks.documents import Framing, write_document, write_parts
 from spokework.sources.msgpack import from_msgpack
 from spokework.storage import files
 
@@ -26,7 +26,7 @@ def write_keyed(nested: DataFrame, key: str, path: str, single_document: bool =
         entries = nested.orderBy(key).select(F.concat(to_msgpack(F.col(key), TEXT), payload))
         write_document(entries, path, _MAP)
     else:
-        nested.select(key, payload.alias("payload")).write.mode("overwrite").parquet(path)
+        write_parts(nested.select(key, payload.alias("payload")), path, "parquet")
 
 
 def write_records(
@@ -42,7 +42,7 @@ def write_records(
     if single_document:
         write_document(ordered.select(payload), path, _ARRAY)
     else:
-        ordered.select(*keys, payload.alias("payload")).write.mode("overwrite").parquet(path)
+        write_parts(ordered.select(*keys, payload.alias("payload")), path, "parquet")
 
 
 def read_payloads(spark: SparkSession, path: str, *keys: str) -> DataFrame:

@@ -1,16 +1,26 @@
 """The few file operations Spark's readers and writers do not offer.
 
 They go through Hadoop's file system layer, so a path may be local, HDFS or an object store.
-Nothing here deletes anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folder, beside an output, that keeps the earlier outputs it could not simply overwrite.
+REPLACED = "_replaced"
+
 _WRITE_BUFFER_BYTES = 1 << 20
+# Hadoop's own local file system. The variant that comes with Hive will not rename onto a file.
+_RENAMING_ONTO_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def join(folder: str, *names: str) -> str:
@@ -18,9 +28,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (settings or {}).items():
+        configuration.set(name, value)
     return location.getFileSystem(configuration), location
 
 
@@ -31,9 +43,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    """Whether any file, as opposed to a folder, matches a glob pattern."""
+    folders, names = posixpath.split(pattern)
+    system, location = _resolve(spark, folders or ".")
+    # Hadoop cannot glob names that hold a colon, but it can filter a listing of them.
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(names)
+    return any(
+        entry.isFile()
+        for folder in system.globStatus(location) or ()
+        if folder.isDirectory()
+        for entry in system.listStatus(folder.getPath(), wanted)
+    )
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -66,9 +86,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def write_stream(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
-    """Write `pieces` to one file, holding about a megabyte in memory at a time."""
+    """Write `pieces` to a new file, holding about a megabyte in memory at a time."""
     system, location = _resolve(spark, path)
-    output = system.create(location, True)
+    output = system.create(location, False)
     try:
         pending = bytearray()
         for piece in pieces:
@@ -79,3 +99,39 @@ def write_stream(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> Non
         output.write(pending)
     finally:
         output.close()
+
+
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the caller itself named and wrote earlier in this run."""
+    system, location = _resolve(spark, own_path)
+    system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write a file or folder to, which takes the place of `path` once it is whole.
+
+    If the block fails, `path` stays as it was. One file replaces another in a single step where the
+    file system can do that. Any other earlier output is kept in `REPLACED`, and never deleted.
+    """
+    system, target = _resolve(spark, path, _RENAMING_ONTO_FILES)
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
+    draft_path = posixpath.join(folder, f"_draft-{version}")
+    draft = _resolve(spark, draft_path)[1]
+    kept = _resolve(spark, posixpath.join(folder, REPLACED, version))[1]
+    try:
+        yield draft_path
+        if system.isFile(draft) and system.isFile(target) and system.rename(draft, target):
+            return
+        occupied = system.exists(target)
+        if occupied and not (system.mkdirs(kept.getParent()) and system.rename(target, kept)):
+            raise OSError(f"the earlier {path} cannot be moved aside")
+        try:
+            if not system.rename(draft, target):
+                raise OSError(f"the new {path} cannot be put in place")
+        finally:
+            if occupied and not system.exists(target):
+                system.rename(kept, target)
+    finally:
+        discard(spark, draft_path)
