@@ -16,16 +16,19 @@ from spokework.operators.profiles import PROFILE
 
 TABLE = "summary_hourly"
 BATCH_ROWS = 5000
-URL_SETTING = "spark.spokework.jdbc.url"
+# Spark hides a setting with "secret" in its name from its event log and its listings of settings.
+URL_SETTING = "spark.spokework.jdbc.secretUrl"
 
-# The longest text that every supported database can still compare and index.
-_NAME_TYPE = "VARCHAR(32672)"
 _COLUMN_TYPES = {
     "index": "BIGINT NOT NULL PRIMARY KEY",
-    "short_name": _NAME_TYPE,
+    "short_name": "TEXT",
     "start_hour": "INTEGER",
     "counts": "BIGINT",
 }
+# Derby has no TEXT, and this is the longest string that it can compare.
+_DIALECT_TYPES = {"derby": {"short_name": "VARCHAR(32672)"}}
+# PostgreSQL's default kind of index refuses long values.
+_DIALECT_INDEXES = {"postgresql": "USING hash"}
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,13 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @property
+    def dialect(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
-        """The database named by the session setting `spark.spokework.jdbc.url`, if any."""
+        """The database named by the session setting `URL_SETTING`, if any."""
         url = spark.conf.get(URL_SETTING, None)
         return cls(url) if url else None
 
@@ -66,11 +73,10 @@ def replace_summary(profile: DataFrame, database: Database) -> None:
     ordered = GlobalOrder(profile, "short_name", "start_hour")
     numbered = ordered.rows.select((ordered.row_number() - 1).alias("index"), *PROFILE.names)
     staging = f"{TABLE}_{uuid.uuid4().hex[:12]}"
-    numbered.write.options(
-        batchsize=BATCH_ROWS,
-        numPartitions=database.max_connections,
-        createTableColumnTypes=f"short_name {_NAME_TYPE}",
-    ).jdbc(database.url, staging, properties=dict(database.properties))
+    writer = numbered.write.options(batchsize=BATCH_ROWS, numPartitions=database.max_connections)
+    if types := _DIALECT_TYPES.get(database.dialect):
+        writer = writer.option("createTableColumnTypes", ", ".join(map(" ".join, types.items())))
+    writer.jdbc(database.url, staging, properties=dict(database.properties))
     _swap_in(profile.sparkSession, database, staging)
 
 
@@ -79,10 +85,13 @@ def _swap_in(spark: SparkSession, database: Database, staging: str) -> None:
     for name, value in database.properties.items():
         settings.setProperty(name, value)
     names = ", ".join(f'"{name}"' for name in _COLUMN_TYPES)
-    definitions = ", ".join(f'"{name}" {kind}' for name, kind in _COLUMN_TYPES.items())
+    types = _COLUMN_TYPES | _DIALECT_TYPES.get(database.dialect, {})
+    definitions = ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+    index_kind = _DIALECT_INDEXES.get(database.dialect, "")
     statements = [
         f"CREATE TABLE {TABLE} ({definitions})",
         f"INSERT INTO {TABLE} ({names}) SELECT DISTINCT {names} FROM {staging}",
+        f'CREATE INDEX {TABLE}_by_name ON {TABLE} {index_kind} ("short_name")',
     ]
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, settings)
     with closing(connection), closing(connection.createStatement()) as runner:
