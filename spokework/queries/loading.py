@@ -11,7 +11,7 @@ from spokework.functions.clock import moment
 from spokework.plans.ingest import RideWarehouse
 from spokework.plans.publish import Publication
 from spokework.queries import terms
-from spokework.schemas import RIDE_COLUMNS
+from spokework.schemas import RIDE_COLUMNS, STATION
 from spokework.sources import archives, monthly, station_feed, trip_csv, zone_geojson
 from spokework.sources.monthly import MonthRange
 from spokework.sources.tables import on_all_cores, read_table
@@ -21,10 +21,11 @@ from spokework.storage.scratch import checkpoint, fresh_folder, save_and_measure
 log = logging.getLogger(__name__)
 
 
-def _list_aside(skipped: DataFrame, what: str) -> None:
+def _list_aside(skipped: DataFrame, what: str) -> DataFrame:
     folder = fresh_folder(skipped.sparkSession, what.replace(" ", "-"))
-    _, measured = save_and_measure(skipped, folder, listed=F.count(F.lit(1)))
+    saved, measured = save_and_measure(skipped, folder, listed=F.count(F.lit(1)))
     log.info("%d %s are listed in %s", measured["listed"], what, folder)
+    return saved
 
 
 def month_range_scan(
@@ -46,8 +47,8 @@ FROM rides WHERE source_file[:6] IN ('202201', '202202')"""
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rides in all intact ZIP deliveries. Damaged ones are listed and passed over."""
     deliveries = read_table(spark, data_dir, "ride_archives")
-    _list_aside(archives.damaged_deliveries(deliveries), "damaged deliveries")
-    good = archives.read_records(deliveries).where("reason IS NULL")
+    damaged = _list_aside(archives.damaged_deliveries(deliveries), "damaged deliveries")
+    good = archives.read_all_but(deliveries, damaged).where("reason IS NULL")
     return good.select("delivery_id", "member_name", *RIDE_COLUMNS)
 
 
@@ -55,7 +56,8 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery is damaged, new, a repeat or a revision, and what it holds."""
     deliveries = read_table(spark, data_dir, "ride_archives")
     described = checkpoint(archives.describe_deliveries(deliveries))
-    return archives.validation_report(described, archives.read_records(deliveries))
+    records = archives.read_all_but(deliveries, described.where("damage IS NOT NULL"))
+    return archives.validation_report(described, records)
 
 
 def incremental_ingest(
@@ -96,8 +98,13 @@ SELECT file_path, line_number, reason, raw_line FROM csv_records WHERE reason IS
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift in the trip files: every header spelling, unexpected columns and clashes."""
-    return trip_csv.header_drift(read_table(spark, data_dir, "ride_csvs"))
+    """Schema drift in the trip files: every header spelling, unexpected columns and clashes.
+
+    Headers whose quoting is broken have no names, and are listed instead.
+    """
+    headers = checkpoint(trip_csv.distinct_headers(read_table(spark, data_dir, "ride_csvs")))
+    _list_aside(trip_csv.broken_headers(headers), "broken headers")
+    return trip_csv.header_drift(headers)
 
 
 CLEAN_COLUMN_NAMES_SQL = f"""
@@ -114,8 +121,10 @@ GROUP BY raw_name, clean_name"""
 def station_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per station of every readable fetch. Unreadable fetches are listed."""
     fetches = on_all_cores(read_table(spark, data_dir, "station_feeds"))
-    _list_aside(station_feed.unreadable_fetches(fetches), "unreadable fetches")
-    return station_feed.feed_entries(fetches).drop("capacity")
+    fields = [name for name in STATION.names if name != "capacity"]
+    parsed = station_feed.store_parsed(station_feed.parse_fetches(fetches, fields))
+    _list_aside(station_feed.unreadable_fetches(parsed), "unreadable fetches")
+    return station_feed.entries_of(parsed)
 
 
 STATION_FEED_SCAN_SQL = f"""

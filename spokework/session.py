@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     # Every sort and aggregation zeroes a whole page, and most of them here hold a few stations.
     "spark.buffer.pageSize": "4m",
 }
+WIDE_ROWS_PER_BATCH = 8
+
+_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def build_session(
@@ -38,16 +41,38 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session has not set itself, for the length of a block."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply those of `settings` that the session has not set itself, for the length of a block."""
+    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return with_settings(spark, missing)
+
+
+def scan_wide_rows(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Open a Parquet table whose rows are whole documents, to be read a few rows at a time.
+
+    Spark's usual batch of 4,096 such rows does not fit in memory. A scan takes its batch size from
+    the session that opened it, whenever it runs. So a copy of the session opens this one, and all
+    other scans keep their speed.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_BATCH_SETTING, min(WIDE_ROWS_PER_BATCH, int(spark.conf.get(_BATCH_SETTING))))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan(copy)._jdf.logicalPlan()), spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.operators.lookup import Lookup
 from spokework.schemas import LONG, TEXT, WALL_CLOCK, record
 from spokework.sources.trip_csv import parse_blocks
 
@@ -134,6 +135,12 @@ def read_records(deliveries: DataFrame, known_intact: bool = False) -> DataFrame
     return parse_blocks(blocks, MEMBER.names)
 
 
+def read_all_but(deliveries: DataFrame, damaged: DataFrame) -> DataFrame:
+    """`read_records` for deliveries already checked, so that none is checked a second time."""
+    intact = Lookup.of(damaged.select("delivery_id")).attach_to(deliveries, ["delivery_id"], "anti")
+    return read_records(intact, known_intact=True)
+
+
 def arrival() -> Column:
     """What deliveries are ordered by, from first to newest."""
     return F.struct("landed_at", "delivery_id")

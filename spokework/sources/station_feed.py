@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from spokework.functions.values import computed_once
-from spokework.schemas import STATION, record
+from spokework.schemas import STATION, TEXT, record
+from spokework.session import scan_wide_rows
+from spokework.storage.scratch import fresh_folder
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # How many of the latest fetches `newest_stations` tries before it parses all of them.
@@ -24,36 +26,52 @@ def fetch_order() -> Column:
 def parse_fetches(fetches: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace `body` by `stations`, null unless the whole body is JSON with a non-empty list."""
     entry = StructType([STATION[name] for name in fields])
-    document = record(data=record(stations=ArrayType(entry)))
-    # `from_json` ignores whatever follows a document and may keep the start of a cut one. Inside
-    # an envelope, the closing member is only reached after exactly one complete document.
-    envelope = record(documents=ArrayType(document), complete=BooleanType())
-    text = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    parsed = fetches.select(
+    document = record(data=record(stations=ArrayType(entry)), seal=TEXT)
+    # `from_json` ignores whatever follows a document and may keep the start of a cut one. In this
+    # envelope the seal comes second only after exactly one complete document, and as it is the
+    # body's own hash, no body can bring it along.
+    envelope, seal = record(documents=ArrayType(document)), F.hex(F.xxhash64("body"))
+    text = F.concat(F.lit('{"documents":['), "body", F.lit(',{"seal":"'), "seal", F.lit('"}]}'))
+    parsed = fetches.withColumn("seal", seal).select(
         "fetch_id",
         "fetched_at",
+        "seal",
         computed_once(F.from_json(text, envelope, _STRICT_JSON)).alias("envelope"),
     )
     stations = F.get("envelope.documents", 0)["data"]["stations"]
-    whole = F.col("envelope.complete") & (F.size("envelope.documents") == 1)
+    whole = F.get("envelope.documents", 1)["seal"] == F.col("seal")
     return parsed.select(
         "fetch_id", "fetched_at", F.when(whole & (F.size(stations) > 0), stations).alias("stations")
     )
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Keep parsed fetches in the shared folder, so that several readers need one parse."""
+    folder = fresh_folder(parsed.sparkSession, "fetches")
+    parsed.write.parquet(folder)
+    return scan_wide_rows(
+        parsed.sparkSession, lambda session: session.read.schema(parsed.schema).parquet(folder)
+    )
+
+
 def readable_fetches(fetches: DataFrame, fields: Sequence[str] = tuple(STATION.names)) -> DataFrame:
     """One row per readable fetch, with its `stations` as an array of the wanted `fields`."""
     return parse_fetches(fetches, fields).where("stations IS NOT NULL")
 
 
-def unreadable_fetches(fetches: DataFrame) -> DataFrame:
-    """The fetches that brought nothing, a cut document, an error page or an empty list."""
-    return parse_fetches(fetches, ["station_id"]).where("stations IS NULL").drop("stations")
+def unreadable_fetches(parsed: DataFrame) -> DataFrame:
+    """The parsed fetches that brought nothing, a cut document, an error page or an empty list."""
+    return parsed.where("stations IS NULL").drop("stations")
+
+
+def entries_of(parsed: DataFrame) -> DataFrame:
+    """One row per station of each parsed fetch."""
+    return parsed.select("fetch_id", "fetched_at", F.inline("stations"))
 
 
 def feed_entries(fetches: DataFrame, fields: Sequence[str] = tuple(STATION.names)) -> DataFrame:
     """One row per station of each readable fetch. Works on streams as well."""
-    return parse_fetches(fetches, fields).select("fetch_id", "fetched_at", F.inline("stations"))
+    return entries_of(parse_fetches(fetches, fields))
 
 
 def newest_stations(fetches: DataFrame) -> DataFrame:

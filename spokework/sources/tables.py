@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokework.schemas import TABLES
+from spokework.session import scan_wide_rows
 from spokework.storage import files
 
+# The tables that hold a whole file in each row.
+_DOCUMENT_TABLES = ("ride_archives", "ride_csvs", "station_feeds", "zone_files")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder that holds a table."""
     return files.join(data_dir, f"{name}.parquet")
 
 
+def open_table(
+    spark: SparkSession, name: str, scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Make a batch or streaming `scan` of an input table read as many rows at once as suits it."""
+    return scan_wide_rows(spark, scan) if name in _DOCUMENT_TABLES else scan(spark)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return open_table(spark, name, lambda session: session.read.schema(TABLES[name]).parquet(path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -48,9 +48,13 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
+def _header_line() -> Column:
+    return F.regexp_replace("header", "^\ufeff|\r\\z", "")
+
+
 def _with_header_names(rows: DataFrame) -> DataFrame:
     """Turn `header`, a raw first line, into `names`; null if it is empty or unreadable."""
-    line = F.regexp_replace("header", "^\ufeff|\r\\z", "")
+    line = _header_line()
     return (
         rows.withColumn("names", F.when(line != "", _fields(line)))
         .withColumn("names", F.expr(f"transform(names, name -> {_unquoted('name')})"))
@@ -137,9 +141,18 @@ def _with_first_line(files: DataFrame) -> DataFrame:
     return files.withColumn("header", F.substring_index("body", "\n", 1))
 
 
-def header_drift(files: DataFrame) -> DataFrame:
-    """Each header spelling in use, what it cleans to, and in how many files it causes a clash."""
-    headers = _with_first_line(files).groupBy("header").agg(F.count("*").alias("files"))
+def distinct_headers(files: DataFrame) -> DataFrame:
+    """Each first line in use as `header`, with its number of `files`."""
+    return _with_first_line(files).groupBy("header").agg(F.count("*").alias("files"))
+
+
+def broken_headers(headers: DataFrame) -> DataFrame:
+    """The `distinct_headers` that cannot be split into names."""
+    return headers.where(_fields(_header_line()).isNull())
+
+
+def header_drift(headers: DataFrame) -> DataFrame:
+    """Each spelling in `distinct_headers`, what it cleans to, and in how many files it clashes."""
     spellings = (
         _with_header_names(headers)
         .withColumn("clean_names", F.transform("names", cleaned))

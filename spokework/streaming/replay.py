@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.sources.tables import read_table, table_path
+from spokework.sources.tables import open_table, read_table, table_path
 from spokework.storage import files
 from spokework.storage.scratch import fresh_folder
 
@@ -30,5 +30,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -
         file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     even_share, most = math.ceil(file_count / MIN_BATCHES), (file_count - 1) // (MIN_BATCHES - 1)
     files_per_batch = max(1, min(even_share, most, MAX_FILES_PER_BATCH))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*wanted)
+
+    def stream(session: SparkSession) -> DataFrame:
+        reader = session.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(table.schema).parquet(folder)
+
+    return open_table(spark, name, stream).select(*wanted)
