@@ -12,6 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spokework.storage import files
 
+_GLOB = re.compile(r"[*?\[{]")
+# Hadoop's usual local file system looks for a checksum file, and fails on a colon in the name.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def load_matching(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str
@@ -21,12 +28,16 @@ def load_matching(
     The last part of the pattern filters one listing of its folder. Handed to Spark as a path, it
     would have each match listed on its own, and would take in folders with matching names as well.
     """
+    reader, (folders, names) = reader.options(**_WITHOUT_CHECKSUM_FILES), posixpath.split(pattern)
     if isinstance(reader, DataFrameReader):
         if not files.any_match(spark, pattern):
             raise FileNotFoundError(f"no file matches {pattern}")
-        if not re.search(r"[*?\[{]", pattern):
+        if not _GLOB.search(pattern):
             return reader.load(pattern)
-    folders, names = posixpath.split(pattern)
+    elif not _GLOB.search(folders) and not files.is_folder(spark, folders or "."):
+        # A stream refuses a missing folder, but waits for a pattern to match.
+        parent, name = posixpath.split(folders)
+        folders = posixpath.join(parent, f"{{{name}}}")
     # A recursive lookup keeps Spark from reading the names of subfolders as table partitions.
     listed = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(folders or ".")
     depth = urlsplit(files.qualified(spark, pattern)).path.count("/")

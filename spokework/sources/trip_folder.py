@@ -16,7 +16,7 @@ from spokework.storage import files
 
 DEFAULT_PATTERN = "csv/*.csv"
 
-_SPLIT = ["uri", "split_start"]
+_SPLIT = ["uri", "file_size", "split_start"]
 
 
 def _text_lines(
@@ -26,6 +26,7 @@ def _text_lines(
     return load_matching(spark, text, files.join(root, pattern)).select(
         F.substring_index("_metadata.file_path", "/", -len(pattern.split("/"))).alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        "_metadata.file_size",
         "value",
     )
 
@@ -42,7 +43,9 @@ def parse_text_lines(text: DataFrame) -> DataFrame:
     in_step = F.col("position").between(F.col("first"), F.col("last"))
     changed = F.raise_error(F.concat("uri", F.lit(" changed while it was being read")))
     lines = blocks.join(_block_origins(blocks).hint("shuffle_hash"), [*_SPLIT, "block"], "left")
-    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    ends_in_return = F.col("value").endswith("\r") & F.expr("NOT position <=> unterminated")
+    shortened = F.expr("left(value, length(value) - 1)")
+    without_return = F.when(ends_in_return, shortened).otherwise(F.col("value"))
     numbered = lines.select(
         "file_path",
         *LAYOUT,
@@ -64,14 +67,19 @@ def _block_origins(blocks: DataFrame) -> DataFrame:
         F.min("position").alias("first"),
         F.max("position").alias("last"),
         F.min_by("value", "position").alias("opening"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
     along_file = Window.partitionBy("uri").orderBy("split_start")
+    # One byte too many is counted if the last line lacks its line feed, less any byte-order mark.
+    lacks_line_feed = (F.sum("bytes").over(along_file) - F.col("file_size")).isin(1, -2)
+    is_last = F.lead("split_start").over(along_file).isNull()
     placed = splits.withColumns(
         {
             # In a file's URI, unlike in a web form, a plus sign stands for itself.
             "file_path": F.expr("url_decode(replace(uri, '+', '%2B'))"),
             "offset": F.sum("lines").over(along_file) - F.col("last"),
             "header": F.first("opening").over(along_file),
+            "unterminated": F.when(is_last & lacks_line_feed, F.col("last")),
         }
     )
     each_block = F.explode(F.sequence(_block_of("first"), _block_of("last")))

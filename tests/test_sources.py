@@ -12,8 +12,10 @@ from pyspark.errors import PySparkException
 from spokework.plans.ingest import load_trip_folder
 from spokework.queries import loading
 from spokework.schemas import RIDE_COLUMNS
+from spokework.session import WIDE_ROWS_PER_BATCH
 from spokework.sources import archives, downloads, monthly, station_feed, trip_csv, zone_geojson
 from spokework.sources.monthly import MonthRange
+from spokework.sources.tables import read_table
 from spokework.sources.trip_folder import scan_folder
 from tests import awkward, plain, town
 from tests.builders import delivery, feature_collection, fetch, frame, ride, table, zipped
@@ -118,6 +120,22 @@ def test_folder_scan_numbers_lines_across_splits(spark, landing, configure):
     assert "ReusedExchange" in plan_of(records)
 
 
+@pytest.mark.parametrize("split_bytes", ["9", "1m"])
+def test_colons_in_names_and_a_final_bare_return(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    bodies = [
+        f"{mark}ride_id,end_lat\r\na,1\r\nb,1.5{end}"
+        for mark in ("", "\ufeff")
+        for end in ("", "\r", "\r\n")
+    ]
+    rows = [(f"202201-{number} 10:30.csv", body) for number, body in enumerate(bodies)]
+    for name, body in rows:
+        (tmp_path / name).write_bytes(body.encode())
+    records = scan_folder(spark, str(tmp_path), "*.csv")
+    assert_rows(records, trip_csv.parse_files(frame(spark, "file_path string, body string", rows)))
+    assert_rows(records.where("reason IS NOT NULL").select("raw_line"), [("b,1.5\r",)] * 2)
+
+
 def test_folder_load_separates_good_from_bad(spark, landing, tmp_path):
     loaded = load_trip_folder(spark, str(landing), str(tmp_path / "table"))
     records = [
@@ -130,7 +148,7 @@ def test_folder_load_separates_good_from_bad(spark, landing, tmp_path):
     assert loaded.quarantined.count() == sum(record is None for _, record in records)
 
 
-@pytest.mark.parametrize("pattern", ["csv/*.tsv", "missing/*.csv"])
+@pytest.mark.parametrize("pattern", ["csv/*.tsv", "missing/*.csv", "csv/*-b.csv"])
 def test_folder_scan_fails_if_nothing_matches(spark, landing, pattern):
     with pytest.raises(FileNotFoundError, match="no file matches"):
         scan_folder(spark, str(landing), pattern)
@@ -164,9 +182,22 @@ def test_senseless_ranges_are_refused(arguments):
 
 
 def test_unreadable_fetches_are_listed(spark):
-    fetches = table(spark, "station_feeds", awkward.tables()["station_feeds"])
-    listed = {row.fetch_id for row in station_feed.unreadable_fetches(fetches).collect()}
-    assert listed == {*range(9003, 9011), 9012}
+    # Deliberately corrupted bodies, made up for the test: a sound document with something after it.
+    endings = ['],"x":[1', '],"complete":true} junk', ',{"seal":"0"}', ',{"seal":null}]}']
+    sound = json.dumps({"data": {"stations": town.STATIONS}, "seal": [1]})
+    rows = [fetch(number, "2022-01-01", sound + end) for number, end in enumerate(["", *endings])]
+    fetches = table(spark, "station_feeds", rows + awkward.tables()["station_feeds"])
+    unreadable = station_feed.unreadable_fetches(station_feed.parse_fetches(fetches, ["name"]))
+    assert {row.fetch_id for row in unreadable.collect()} == {1, 2, 3, 4, *range(9003, 9011), 9012}
+
+
+@pytest.mark.parametrize("name", ["station_feeds", "ride_archives", "ride_csvs", "rides"])
+def test_only_tables_of_whole_documents_are_read_in_small_batches(spark, data_dir, name):
+    scan = read_table(spark, data_dir, name)
+    rows = len(scan.collect())
+    to_rows = scan._jdf.queryExecution().executedPlan().children().head()
+    per_batch = rows / to_rows.metrics().apply("numInputBatches").value()
+    assert (per_batch <= WIDE_ROWS_PER_BATCH) == (name != "rides")
 
 
 @pytest.mark.parametrize("failures", [0, 12])
