@@ -15,7 +15,7 @@ DEFAULT_SIZE = 40_000
 DEFAULT_SEED = 0
 
 _FINGERPRINT = ("_high", "_low")
-_COPIES_PER_TASK = 1 << 18
+_FEW_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -54,34 +54,39 @@ def draw(rows: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED) ->
 
     marked = rows.withColumns(_fingerprint(rows.columns))
     groups = marked.groupBy(*_FINGERPRINT).agg(F.count("*").alias("copies"))
-    winners = (
-        _tickets(groups, seed)
-        .where(F.col("ticket") <= _highest_possible_winner(size, population))
-        .orderBy("ticket", *_FINGERPRINT)
-        .limit(size)
-        .groupBy(*_FINGERPRINT)
-        .agg(F.count("*").alias("_drawn"))
-    )
-    fetched = Lookup.of(winners).attach_to(marked, _FINGERPRINT, "inner")
+    winners = _winners(_tickets(groups, seed), size, population)
+    fetched = winners.attach_to(marked, _FINGERPRINT, "inner")
     drawn = fetched.dropDuplicates(list(_FINGERPRINT))
     repeated = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
     return Sample(repeated.select(*rows.columns), size, population)
 
 
 def _tickets(groups: DataFrame, seed: int) -> DataFrame:
-    """One ticket per copy. Only very large groups of copies are worth dealing out first."""
+    """One ticket per copy. Groups of more than a few copies are dealt out to all tasks first."""
     numbered = groups.withColumn("first", F.lit(1).cast("long"))
-    is_large = F.col("copies") > _COPIES_PER_TASK
+    is_large = F.col("copies") > _FEW_COPIES
     small = numbered.where(~is_large).withColumn("copy", F.explode(F.sequence("first", "copies")))
-    large = expand_range(numbered.where(is_large), "first", "copies", "copy", _COPIES_PER_TASK)
+    large = expand_range(numbered.where(is_large), "first", "copies", "copy")
     ticket = F.xxhash64(F.lit(seed), *_FINGERPRINT, "copy")
     return small.unionByName(large).select(*_FINGERPRINT, ticket.alias("ticket"))
 
 
-def _highest_possible_winner(size: int, population: int) -> int:
-    """A cut that spares sorting all tickets.
+def _winners(tickets: DataFrame, size: int, population: int) -> Lookup:
+    """How many of the `size` lowest tickets each fingerprint has.
 
-    The number of tickets below it is expected to exceed `size` by over ten standard deviations.
+    Only tickets below a cut are sorted. Should too few lie below it, the cut is raised.
     """
-    share = min(1.0, (size + 10 * math.sqrt(size) + 100) / population)
-    return min(int(share * 2**64) - 2**63, 2**63 - 1)
+    expected = _tickets_to_expect(size)
+    while True:
+        cut = min(int(expected / population * 2**64) - 2**63, 2**63 - 1)
+        lowest = tickets.where(F.col("ticket") <= cut).orderBy("ticket", *_FINGERPRINT).limit(size)
+        winners = Lookup.of(lowest.groupBy(*_FINGERPRINT).agg(F.count("*").alias("_drawn")))
+        drawn = winners.rows.agg(F.sum("_drawn")).first()[0] or 0
+        if drawn == size or expected >= population:
+            return winners
+        expected *= 2
+
+
+def _tickets_to_expect(size: int) -> float:
+    """More than ten standard deviations above the number needed."""
+    return size + 10 * math.sqrt(size) + 100

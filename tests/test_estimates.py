@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokework.operators import fleet, routes, sampling
 from spokework.queries import estimates, terms
@@ -47,6 +48,19 @@ def test_copies_and_nulls_get_their_share(spark):
     _assert_proportional(drawn, Counter({(1, None): 300_000, (None, 1): 600_000}), 0.001)
 
 
+def test_tickets_of_mid_sized_groups_are_spread_over_the_tasks(spark):
+    rows = spark.range(650 * 3000).selectExpr("id % 650 AS _high", "0L AS _low")
+    tickets = sampling._tickets(rows.groupBy("_high", "_low").agg(F.count("*").alias("copies")), 0)
+    made = [row["count"] for row in tickets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 650 * 3000 and max(made) < sum(made) / 4
+
+
+def test_cut_that_leaves_too_few_tickets_is_raised(spark, monkeypatch):
+    drawn = rows_of(sampling.draw(spark.range(3000), 100).rows)
+    monkeypatch.setattr(sampling, "_tickets_to_expect", lambda size: size / 3)
+    assert rows_of(sampling.draw(spark.range(3000), 100).rows) == drawn
+
+
 def test_short_input_is_returned_whole(spark):
     sample = sampling.draw(spark.range(5), 5)
     assert (sample.rows.count(), sample.scale) == (5, 1.0)
