@@ -11,8 +11,7 @@ from spokework.operators.matching import only_known, station_events
 from spokework.operators.prepare import union_by_name
 from spokework.operators.profiles import fill_profile, tally_hours
 from spokework.schemas import INT, LONG, TABLES, TEXT, WALL_CLOCK, record
-from spokework.sources.station_feed import fetch_order, readable_fetches
-from spokework.storage.scratch import materialize
+from spokework.sources.station_feed import fetch_order, readable_fetches, store_parsed
 from spokework.storage.store import COMMIT, Store
 
 
@@ -86,8 +85,12 @@ class CurrentRides:
         if month in applied:
             return
         stored = self._every_version()
-        reissued = self._live(stored.select(*self._SUPERSEDED.names)).join(
-            rides.select("ride_id").distinct(), "ride_id", "semi"
+        # Of a ride's stored rows the last written is current, so no earlier list is needed here.
+        reissued = (
+            stored.join(rides.select("ride_id").distinct(), "ride_id", "semi")
+            .groupBy("ride_id")
+            .agg(F.max(F.struct("written_by", "times_seen")).alias("current"))
+            .select("ride_id", "current.*")
         )
         with self._store.transaction(month) as change:
             rivals = change.write("superseded", reissued)
@@ -101,15 +104,13 @@ class CurrentRides:
 
     def read(self) -> DataFrame:
         """The current row of every ride, with how many rows have carried its id."""
-        return self._live(self._every_version()).select(*self._RIDES.names)
+        superseded = self._store.read("superseded", self._SUPERSEDED)
+        current = self._every_version().join(superseded, self._ROW_KEY, "anti")
+        return current.select(*self._RIDES.names)
 
     def _every_version(self) -> DataFrame:
         return self._store.read("rides", self._RIDES).withColumnRenamed(COMMIT, "written_by")
 
-    def _live(self, versions: DataFrame) -> DataFrame:
-        superseded = self._store.read("superseded", self._SUPERSEDED)
-        return versions.join(superseded, self._ROW_KEY, "anti")
-
     def _winners(self, versions: DataFrame) -> DataFrame:
         others = [name for name in TABLES["rides"].names if name not in ("ride_id", "ended_at")]
         return (
@@ -136,7 +137,7 @@ class StationHistory:
         merged = self._store.read("fetches", self._TIMELINE)
         unseen = fetches.join(merged.select("fetch_id"), "fetch_id", "anti")
         fields = ["station_id", *history.TRACKED.names]
-        readable = materialize(readable_fetches(unseen, fields), "fetches")
+        readable = store_parsed(readable_fetches(unseen, fields))
         counted = merged.count()
         if counted:
             newest = merged.select(F.max(fetch_order())).scalar()

@@ -20,7 +20,8 @@ def monthly_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly profile after merging each file month in turn, and the newest a second time."""
     rides, stations = read_tables(spark, data_dir, "rides", "stations")
     profile = MonthlyProfile(spark, fresh_folder(spark, "monthly-profile"))
-    months = list(split_by_month(rides).items())
+    departures = rides.select("start_station_id", "started_at", "source_file")
+    months = list(split_by_month(departures).items())
     for month, filed in months + months[-1:]:
         profile.merge(month, filed, stations)
     return profile.read()

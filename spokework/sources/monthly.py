@@ -8,11 +8,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions.naming import FEED_PREFIXES, file_feed, file_month
 from spokework.schemas import TABLES, TEXT, record
+from spokework.storage.scratch import fresh_folder
 
 PARTITIONS = record(feed=TEXT, file_month=TEXT)
 
@@ -76,13 +77,19 @@ def read_months(spark: SparkSession, path: str, months: MonthRange) -> DataFrame
 
 
 def split_by_month(rides: DataFrame) -> dict[str, DataFrame]:
-    """The rides of each file month, both feeds together, oldest month first."""
-    months = [row[0] for row in rides.select(file_month("source_file")).distinct().collect()]
-    if None in months:
+    """The rides of each file month, both feeds together, oldest month first.
+
+    One scan stores them by month, so that each month then opens only its own files.
+    """
+    spark, seen = rides.sparkSession, Observation()
+    folder = fresh_folder(spark, "rides-by-month")
+    listed = F.concat_ws(" ", F.collect_set(F.coalesce(file_month("source_file"), F.lit("none"))))
+    write_by_month(rides.observe(seen, listed.alias("months")), folder)
+    months = seen.get["months"].split()
+    if "none" in months:
         raise ValueError("every source_file must start with its file month")
-    main, jc = FEED_PREFIXES["main"], FEED_PREFIXES["jc"]
-    name = F.col("source_file")
+    stored = spark.read.schema(record(rides.schema, PARTITIONS)).parquet(folder)
     return {
-        month: rides.where(name.startswith(main + month) | name.startswith(jc + month))
+        month: stored.where(F.col("file_month") == month).select(rides.columns)
         for month in sorted(months)
     }

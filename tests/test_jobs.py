@@ -113,6 +113,17 @@ def test_no_month_is_merged_twice(spark, tmp_path, after):
     assert_rows(profile.read().drop("last_file_month"), town.PROFILE)
 
 
+def test_each_month_is_read_from_files_of_its_own(spark):
+    months = split_by_month(table(spark, "rides", town.RIDES))
+    for month, rides in months.items():
+        assert all(
+            f"file_month={month}/" in row[0] for row in rides.select(F.input_file_name()).collect()
+        )
+    assert split_by_month(table(spark, "rides", [])) == {}
+    with pytest.raises(ValueError, match="file month"):
+        split_by_month(table(spark, "rides", [ride("a", None, source_file="trips.csv")]))
+
+
 @pytest.mark.parametrize("order", [["202201", "202202", "202203"], ["202203", "202201", "202202"]])
 def test_corrections_win_in_any_order(spark, tmp_path, order):
     rows = [
