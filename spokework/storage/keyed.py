@@ -18,7 +18,8 @@ class KeyedTable:
     """An upsert writes only its own rows; a reader takes each key's newest row.
 
     After `compact_every` upserts the whole table is written once, which bounds both the folders a
-    reader opens and the versions of any key.
+    reader opens and the versions of any key. Superseded folders last for at least as many upserts
+    again, for readers that are still at work.
     """
 
     def __init__(
@@ -29,7 +30,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        self._store = Store(spark, root)
+        self._store = Store(spark, root, keep=2 * compact_every)
         self._schema = schema
         self._keys = list(keys)
         self._compact_every = compact_every
@@ -50,9 +51,12 @@ class KeyedTable:
         return self._newest(self._versions(self._live_commits()))
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._store.commits()
-        full = [position for position, commit in enumerate(commits) if commit.label == _FULL]
-        return commits[max(full, default=0) :]
+        live = []
+        for commit in self._store.newest_first():
+            live.append(commit)
+            if commit.label == _FULL:
+                break
+        return live
 
     def _versions(self, commits: Sequence[Commit]) -> DataFrame:
         return self._store.read(_ROWS, self._schema, commits)

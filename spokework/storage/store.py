@@ -2,19 +2,22 @@
 
 A change writes its tables into folders of its own and then creates one empty marker file. Readers
 open only folders that have a marker, so a job that stops half-way leaves nothing visible and can
-simply be run again. No file is ever rewritten or removed. A store has one writer at a time.
+simply be run again. No file is ever rewritten. A store has one writer at a time. Markers are filed
+in pages, so finding the newest takes no longer after a million commits than after a hundred.
 
     <root>/<table>/commit=<number>-<label>-<random>/part-*.parquet
-    <root>/_commits/<number>-<label>-<random>
+    <root>/_commits/<page>/<number>-<label>-<random>
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +28,7 @@ from spokework.storage import files
 # The column that tells which commit wrote a row. Its values sort in commit order.
 COMMIT = "commit"
 _MARKERS = "_commits"
+_MARKERS_PER_PAGE = 128
 
 
 @dataclass(frozen=True)
@@ -46,20 +50,43 @@ class Commit:
 
 
 class Store:
-    """A folder of tables with a shared history of commits."""
+    """A folder of tables with a shared history of commits.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Where new commits supersede old ones, `keep` is how many of the newest a reader may still need.
+    Beyond that number, this object removes the ones it wrote itself. It never touches any others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = str(root)
+        self._keep = keep
+        self._own: deque[Change] = deque()
+        self._last_page: int | None = None
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished changes, listed only as far back as they are asked for."""
+        if self._last_page is None:
+            pages = files.list_names(self.spark, files.join(self.root, _MARKERS))
+            self._last_page = max(map(int, pages), default=0)
+        listed = self._page(self._last_page)
+        while listed and (listed[-1].number + 1) % _MARKERS_PER_PAGE == 0:
+            self._last_page += 1
+            listed = self._page(self._last_page)
+        yield from reversed(listed)
+        for page in reversed(range(self._last_page)):
+            yield from reversed(self._page(page))
 
     def commits(self) -> list[Commit]:
-        """The finished changes, oldest first."""
-        names = files.list_names(self.spark, files.join(self.root, _MARKERS))
-        return [Commit.parse(name) for name in names]
+        """All finished changes, oldest first."""
+        return list(self.newest_first())[::-1]
+
+    def latest(self) -> Commit | None:
+        """The newest finished change."""
+        return next(self.newest_first(), None)
 
     def find(self, label: str) -> Commit | None:
         """The newest finished change with this label."""
-        return next((each for each in reversed(self.commits()) if each.label == label), None)
+        return next((each for each in self.newest_first() if each.label == label), None)
 
     def begin(self, label: str) -> Change:
         """Start a change, which stays invisible until it is committed."""
@@ -69,7 +96,8 @@ class Store:
 
     def next_number(self) -> int:
         """The number the next finished change will have, counting from 1."""
-        return max((commit.number for commit in self.commits()), default=0) + 1
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
 
     @contextmanager
     def transaction(self, label: str) -> Iterator[Change]:
@@ -95,7 +123,7 @@ class Store:
 
     def read_latest(self, table: str, schema: StructType) -> DataFrame:
         """A table that every commit writes in full, as the newest one left it."""
-        return self.read(table, schema, self.commits()[-1:]).drop(COMMIT)
+        return self.read(table, schema, list(islice(self.newest_first(), 1))).drop(COMMIT)
 
     def read_saved(self, table: str, label: str) -> DataFrame:
         """A table as the newest change with `label` wrote it, with the types it was saved with."""
@@ -104,6 +132,25 @@ class Store:
             raise FileNotFoundError(f"{self.root} holds no finished {label!r}")
         return self.spark.read.parquet(self.folder(table, commit))
 
+    def publish(self, change: Change) -> None:
+        """Make a change visible, and let go of an own one that it pushes beyond `keep`."""
+        if self.next_number() != change.pending.number:
+            raise RuntimeError(f"another writer changed {self.root}; run this change again")
+        files.create_marker(self.spark, self._marker(change.pending))
+        if self._keep:
+            self._own.append(change)
+            if len(self._own) > self._keep:
+                expired = self._own.popleft()
+                for path in (self._marker(expired.pending), *expired.folders):
+                    files.discard(self.spark, path)
+
+    def _marker(self, commit: Commit) -> str:
+        return files.join(self.root, _MARKERS, str(commit.number // _MARKERS_PER_PAGE), commit.name)
+
+    def _page(self, page: int) -> list[Commit]:
+        names = files.list_names(self.spark, files.join(self.root, _MARKERS, str(page)))
+        return [Commit.parse(name) for name in names]
+
 
 @dataclass(frozen=True)
 class Change:
@@ -111,16 +158,15 @@ class Change:
 
     store: Store
     pending: Commit
+    folders: list[str] = field(default_factory=list)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write this change's rows of a table and return a scan of just those."""
         folder = self.store.folder(table, self.pending)
         rows.write.partitionBy(*partition_by).parquet(folder)
+        self.folders.append(folder)
         return self.store.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def commit(self) -> None:
         """Publish everything written so far."""
-        if self.store.next_number() != self.pending.number:
-            raise RuntimeError(f"another writer changed {self.store.root}; run this change again")
-        marker = files.join(self.store.root, _MARKERS, self.pending.name)
-        files.create_marker(self.store.spark, marker)
+        self.store.publish(self)

@@ -25,8 +25,14 @@ from spokework.streaming.live import LiveAggregate, LiveTable
 class _StationAggregate(LiveAggregate):
     """An aggregate per start id, of which the listed stations are stored."""
 
-    def __init__(self, spark: SparkSession, root: str, stations: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        stations: DataFrame,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, root, state_partitions)
         self._stations = stations
 
     def _rows(self, changed: DataFrame) -> DataFrame:
@@ -38,6 +44,7 @@ class HourlyCounts(_StationAggregate):
 
     schema = record(short_name=TEXT, hour_start=WALL_CLOCK, counts=LONG)
     keys = ("short_name", "hour_start")
+    state_grows = True
 
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         hour = slot_start(slot_number("time", HOUR), HOUR).alias("hour_start")
@@ -81,6 +88,7 @@ class BusySpells(_StationAggregate):
         short_name=TEXT, quarter=LONG, first_start=WALL_CLOCK, last_start=WALL_CLOCK, rides=LONG
     )
     keys = ("short_name", "quarter")
+    state_grows = True
 
     _GAP_SECONDS = 15 * MINUTE
 
@@ -121,9 +129,12 @@ class ZoneDemand(LiveAggregate):
 
     schema = record(ntacode=TEXT, period_start=WALL_CLOCK, rides=LONG)
     keys = ("ntacode", "period_start")
+    state_grows = True
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, zones: DataFrame, state_partitions: int | None = None
+    ):
+        super().__init__(spark, root, state_partitions)
         self._zones = zones
 
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
@@ -140,10 +151,18 @@ class ZoneDemand(LiveAggregate):
 class LiveRanking(LiveTable):
     """The ranking within zones. One ride can move many ranks, so each batch publishes it whole."""
 
-    def __init__(self, spark: SparkSession, root: str, station_zones: DataFrame):
-        super().__init__(spark, root)
+    _VERSIONS_KEPT = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        station_zones: DataFrame,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, root, state_partitions)
         self._station_zones = station_zones
-        self._store = Store(spark, self.table_path)
+        self._store = Store(spark, self.table_path, keep=self._VERSIONS_KEPT)
 
     def read(self) -> DataFrame:
         return self._store.read_latest("ranking", RANKING)

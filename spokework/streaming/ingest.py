@@ -59,8 +59,9 @@ class LandedTrips(LiveTable):
         return arrivals.writeStream.foreachBatch(self._append)
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if self._store.find(label):
+        # Spark only ever repeats the last batch.
+        label, latest = f"batch{batch_id}", self._store.latest()
+        if latest and latest.label == label:
             return
         with self._store.transaction(label) as change:
             write_records(change, parse_text_lines(lines), "file_path")
@@ -73,12 +74,7 @@ class DistinctRides(LiveTable):
     and lives on disk in RocksDB.
     """
 
-    def settings(self) -> Mapping[str, str]:
-        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        return {
-            "spark.sql.streaming.stateStore.providerClass": provider,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
+    state_grows = True
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(RIDE).parquet(self.table_path)

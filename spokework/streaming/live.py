@@ -10,18 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokework.session import default_settings
+from spokework.session import default_settings, with_settings
 from spokework.storage import files
 from spokework.storage.keyed import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_STATE_PARTITIONS = 8
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable(ABC):
-    """A result kept under `root`, beside the checkpoint of the stream that feeds it."""
+    """A result kept under `root`, beside the checkpoint of the stream that feeds it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The first start divides the state into `state_partitions` for good, so choose them for the size
+    it will reach. The default is the session's shuffle partitions if set, and else one per core.
+    """
+
+    # State that grows with time or with rides is kept on disk, in RocksDB, not on the heap.
+    state_grows: ClassVar[bool] = False
+
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.table_path = files.join(root, "table")
         self.checkpoint_path = files.join(root, "checkpoint")
 
@@ -29,7 +44,8 @@ class LiveTable(ABC):
         """Start or resume: `every` interval such as '1 minute', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(arrivals).option("checkpointLocation", self.checkpoint_path)
-        with default_settings(self.spark, self.settings()):
+        chosen = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with with_settings(self.spark, chosen), default_settings(self.spark, self.settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -41,10 +57,10 @@ class LiveTable(ABC):
         """Settings for the stream, where the session has none of its own.
 
         Every partition of the state writes files in every batch, and Spark cannot merge them as
-        it does in a batch job. State the size of the station list needs no more than the cores.
+        it does in a batch job, so there are no more than the cores.
         """
         partitions = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        return {"spark.sql.shuffle.partitions": str(partitions)}
+        return {_PARTITIONS: str(partitions), **(_ROCKSDB if self.state_grows else {})}
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,8 +80,8 @@ class LiveAggregate(LiveTable):
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
+        super().__init__(spark, root, state_partitions)
         self._table = KeyedTable(spark, self.table_path, self.schema, self.keys)
 
     def read(self) -> DataFrame:

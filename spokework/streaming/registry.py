@@ -26,8 +26,10 @@ class StationRegistry(LiveAggregate):
     )
     keys = ("station_id",)
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, zones: DataFrame, state_partitions: int | None = None
+    ):
+        super().__init__(spark, root, state_partitions)
         self._zone_index = ZoneIndex.of(zones.select("ntacode", "geometry"))
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from spokework.schemas import LONG, record
+from spokework.storage import files, store
 from spokework.storage.keyed import KeyedTable
 from spokework.storage.scratch import fresh_folder, shared_folder
 from spokework.storage.store import Store
@@ -28,16 +29,16 @@ def test_cluster_without_a_shared_folder_is_refused():
 
 
 def test_failed_transaction_shows_none_of_its_tables(spark, tmp_path):
-    store = Store(spark, tmp_path / "odd, but a valid name")
-    with store.transaction("first") as change:
+    tables = Store(spark, tmp_path / "odd, but a valid name")
+    with tables.transaction("first") as change:
         change.write("ids", spark.range(1))
-    with pytest.raises(InterruptedError), store.transaction("second") as change:
+    with pytest.raises(InterruptedError), tables.transaction("second") as change:
         change.write("ids", spark.range(5))
         raise InterruptedError
-    assert [commit.label for commit in store.commits()] == ["first"]
-    assert_rows(store.read_latest("ids", IDS), [(0,)])
+    assert [commit.label for commit in tables.commits()] == ["first"]
+    assert_rows(tables.read_latest("ids", IDS), [(0,)])
     with pytest.raises(FileNotFoundError):
-        store.read_saved("ids", "second")
+        tables.read_saved("ids", "second")
 
 
 def test_change_based_on_an_outdated_store_is_refused(spark, tmp_path):
@@ -55,3 +56,30 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
         expected |= batch
         assert_rows(table.read(), expected.items())
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+
+
+def test_a_commit_lists_only_the_last_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_MARKERS_PER_PAGE", 4)
+    writer, reader = Store(spark, tmp_path), Store(spark, tmp_path)
+    assert reader.latest() is None
+    for number in range(1, 23):
+        writer.begin(f"n{number}").commit()
+    assert [commit.number for commit in reader.commits()] == list(range(1, 23))
+    assert Store(spark, tmp_path).find("n2").number == 2
+
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at[1]) or list_names(*at))
+    writer.begin("last").commit()
+    assert {folder.rsplit("/", 1)[1] for folder in listed} == {"5"}
+
+
+def test_a_writer_expires_only_what_it_wrote_itself(spark, tmp_path):
+    for run, upserts in enumerate([2, 7]):
+        table = KeyedTable(spark, tmp_path, record(IDS, value=LONG), ["id"], compact_every=2)
+        for number in range(upserts):
+            table.upsert(frame(spark, "id long, value long", [(10 * run + number, run)]))
+    kept = sorted(int(path.name[len("commit=") :][:10]) for path in (tmp_path / "rows").iterdir())
+    assert kept == [
+        commit.number for commit in Store(spark, tmp_path).commits()
+    ] == [1, 2, 6, 7, 8, 9]
+    assert table.read().count() == 9

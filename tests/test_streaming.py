@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -56,6 +57,22 @@ def test_profile_survives_a_stop(spark, tmp_path, stations, town_rides, after):
     assert_rows(demand.LiveProfile(spark, tmp_path, stations).catch_up(town_rides), town.PROFILE)
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_hourly_counts_survive_a_stop_with_their_state_on_disk(
+    spark, tmp_path, stations, town_rides, after
+):
+    with stopped_at_commit(2, after):
+        demand.HourlyCounts(spark, tmp_path, stations, state_partitions=3).catch_up(town_rides)
+    counts = demand.HourlyCounts(spark, tmp_path, stations).catch_up(town_rides)
+    hours = Counter(
+        (row["start_station_id"], row["started_at"].replace(minute=0, second=0))
+        for row in town.RIDES
+        if row["start_station_id"] not in (None, "999.99")
+    )
+    assert_rows(counts, [(*hour, rides) for hour, rides in hours.items()])
+    assert len({log.parent for log in tmp_path.glob("checkpoint/state/0/*/*.changelog")}) == 3
+
+
 def test_ranking_survives_a_stop_and_keeps_no_old_rank(spark, tmp_path, stations, town_rides):
     station_zones = locate_stations(stations, table(spark, "zones", town.ZONES))
     with stopped_at_commit(2, after=True):
@@ -100,8 +117,7 @@ def test_repeats_are_dropped_across_a_replayed_batch(spark, tmp_path):
         record.unlink()
     result = DistinctRides(spark, tmp_path).catch_up(inbox.deliver([repeat, *variants]).stream)
     assert_rows(result, table(spark, "rides", [original, *variants]).drop("source_file"))
-    own_settings = DistinctRides(spark, tmp_path).settings()
-    assert all(spark.conf.get(key, None) is None for key in own_settings)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_older_fetch_never_overwrites_newer_details(spark, tmp_path):
@@ -125,7 +141,7 @@ def test_older_fetch_never_overwrites_newer_details(spark, tmp_path):
 def test_each_landed_file_is_loaded_once(spark, tmp_path, after):
     folder = tmp_path / "landing" / "csv"
     (folder / "state=old").mkdir(parents=True)
-    taken = ["202201-a.csv", "JC-202202-a copy.csv"]
+    taken = ["202201-a.csv", "JC-202202-a 10:30.csv"]
     for name in [*taken, "202201-a.csv.tmp", "state=old/202201-a.csv"]:
         (folder / name).write_text("started_at\n2022-01-03 08:00:00\nsoon\n")
     arrivals = stream_folder(spark, str(folder.parent), files_per_batch=1)
@@ -145,6 +161,17 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, after):
     )
 
 
+def test_stream_waits_for_a_folder_that_does_not_exist_yet(spark, tmp_path):
+    landing = tmp_path / "landing"
+    arrivals = stream_folder(spark, str(landing))
+    assert_rows(LandedTrips(spark, tmp_path).catch_up(arrivals), [])
+    (landing / "csv").mkdir(parents=True)
+    (landing / "csv" / "202201-a.csv").write_text("ride_id\nonly\n")
+    for stream in (arrivals, stream_folder(spark, str(landing))):
+        loaded = LandedTrips(spark, tmp_path).catch_up(stream)
+        assert_rows(loaded, [("csv/202201-a.csv", 1, 0, None, None)])
+
+
 @pytest.mark.parametrize("file_count", [1, 4])
 def test_replay_delivers_every_row_in_several_batches(spark, tmp_path, file_count):
     Inbox(spark, tmp_path).deliver(*[town.RIDES[n::file_count] for n in range(file_count)])
