@@ -1,7 +1,8 @@
 """Running balances of bikes: at each station, and out on the streets.
 
 A running sum is sequential, so it is taken in two steps. Short stretches of time are summarised in
-parallel by their net change and their extremes, and only those summaries are chained together.
+parallel by their net change and their extremes, and only those summaries are chained together. The
+events themselves are shuffled once, to their stretch.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import HOUR, MINUTE, slot_number, slot_start
+from spokework.operators.floods import merge_floods
 from spokework.operators.matching import only_known
 from spokework.operators.ordering import GlobalOrder, expand_range
 from spokework.operators.profiles import fill_day
@@ -46,10 +48,16 @@ def net_flow(rides: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _instants(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Simultaneous events applied together, as the shortest possible stretches."""
-    merged = events.groupBy(*keys, "time").agg(F.sum("change").alias("net"), *measures)
-    return merged.withColumns({"low": F.col("net"), "high": F.col("net")})
+def _weighted(events: DataFrame) -> DataFrame:
+    return merge_floods(events).withColumn("change", F.expr("change * copies"))
+
+
+def _stretches(events: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One stretch per `keys`. The window's frame applies simultaneous events together."""
+    level = F.sum("change").over(Window.partitionBy(*keys).orderBy("time"))
+    extremes = F.min("level").alias("low"), F.max("level").alias("high")
+    levels = events.withColumn("level", level).groupBy(*keys)
+    return levels.agg(F.sum("change").alias("net"), *extremes, *measures)
 
 
 def _chain(stretches: DataFrame, keys: Sequence[str], order: str, *measures: Column) -> DataFrame:
@@ -70,11 +78,10 @@ def _chain(stretches: DataFrame, keys: Sequence[str], order: str, *measures: Col
 
 def dock_swing(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """The extremes of each station's balance per day, from 0 at midnight, against its docks."""
-    instants = only_known(_instants(dock_events(rides), ["short_name"]), stations)
-    hours = _chain(
-        instants.withColumns({"ride_date": F.to_date("time"), "hour": F.hour("time")}),
+    events = _weighted(dock_events(rides))
+    hours = _stretches(
+        events.withColumns({"ride_date": F.to_date("time"), "hour": F.hour("time")}),
         ["short_name", "ride_date", "hour"],
-        "time",
     )
     docks = stations.groupBy("short_name").agg(F.sum("capacity").alias("capacity"))
     return (
@@ -98,17 +105,16 @@ def bikes_out(rides: DataFrame) -> DataFrame:
         "stack(2, started_at, 1, ended_at, -1) AS (time, change)"
     )
     hour = slot_number("time", HOUR)
-    instants = _instants(events, [], F.count_if(F.col("change") > 0).alias("starts")).withColumns(
-        {
-            "minute": slot_number("time", MINUTE),
-            "hour": hour,
-            "on_the_hour": F.col("time") == slot_start(hour, HOUR),
-        }
-    )
+    on_the_hour = F.col("time") == slot_start("hour", HOUR)
     # A ride that ends exactly on the hour is not out during that hour.
-    instants = instants.withColumn("joining", F.expr("if(on_the_hour, net, starts)"))
+    joining = F.when(on_the_hour | (F.col("change") > 0), F.col("change")).otherwise(0)
+    minutes = _stretches(
+        _weighted(events).withColumns({"hour": hour, "minute": slot_number("time", MINUTE)}),
+        ["hour", "minute"],
+        F.sum(joining).alias("joining"),
+        F.max(on_the_hour).alias("on_the_hour"),
+    )
     carried = (F.sum("joining").alias("joining"), F.max("on_the_hour").alias("on_the_hour"))
-    minutes = _chain(instants, ["hour", "minute"], "time", *carried)
     timeline = GlobalOrder(_chain(minutes, ["hour"], "minute", *carried), "hour")
 
     eventful = timeline.rows.withColumns(

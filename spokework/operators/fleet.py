@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import HOUR, slot_number
+from spokework.operators.floods import find_floods, merge_floods
 
 # 2^15 registers give a standard error of 0.6%; smaller counts are held almost exactly.
 _SKETCH_PRECISION = 15
@@ -16,33 +17,37 @@ _TRIP_ORDER = ("starttime", "stoptime", "start_station_id", "end_station_id")
 def relocations(legacy_rides: DataFrame) -> DataFrame:
     """Moves without a rider: a bike's next trip starts elsewhere than its last one ended.
 
-    Trips are ordered within each bike's clock hour, and the first of an hour is then linked to the
-    last before it. A placeholder id on a large share of all trips thus spreads over many tasks.
+    Each bike's trips are shuffled once. A placeholder id on a large share of all trips is divided
+    by clock hour, and the first trip of an hour is then linked to the last one before it.
     """
-    trips = (
-        legacy_rides.where("starttime IS NOT NULL")
-        .select("bikeid", *_TRIP_ORDER)
-        .distinct()
-        .withColumn("hour", slot_number("starttime", HOUR))
-    )
+    trips = legacy_rides.where("starttime IS NOT NULL").select("bikeid", *_TRIP_ORDER)
+    is_busy = find_floods(trips, "bikeid")
+    if is_busy is None:
+        trips = trips.withColumn("hour", F.lit(0))
+    else:
+        hour = F.when(is_busy, slot_number("starttime", HOUR))
+        trips = merge_floods(trips).select(*trips.columns, hour.alias("hour"))
+
     order = [F.asc_nulls_last(name) for name in _TRIP_ORDER]
     in_hour = Window.partitionBy("bikeid", "hour").orderBy(*order)
+    trip, previous = F.struct(*_TRIP_ORDER), F.col("previous")
     placed = trips.withColumns(
         {
-            "left_at": F.lag("end_station_id").over(in_hour),
-            "opens_hour": F.lag("starttime").over(in_hour).isNull(),
-            "closes_hour": F.lead("starttime").over(in_hour).isNull(),
+            "previous": F.lag(trip).over(in_hour),
+            "closes": F.isnull(F.lead("starttime").over(in_hour)),
         }
-    )
-    across_hours = Window.partitionBy("bikeid").orderBy(*order)
-    linked = (
-        placed.where("opens_hour OR closes_hour")
-        .withColumn("left_at", F.lag("end_station_id").over(across_hours))
-        .where("opens_hour")
-    )
+    ).withColumn("left_at", F.when(previous != trip, previous["end_station_id"]))
+    if is_busy is not None:
+        on_edge = previous.isNull() | F.col("closes")
+        # The first and last trips of all hours meet, while the moves within an hour stay apart.
+        meeting = Window.partitionBy("bikeid", F.when(~on_edge, F.struct("hour")))
+        last_stop = F.lag("end_station_id").over(meeting.orderBy(*order, "closes"))
+        linked = F.when(previous.isNull(), last_stop)
+        placed = placed.where(on_edge | F.expr("left_at != start_station_id")).withColumn(
+            "left_at", F.coalesce("left_at", linked)
+        )
     return (
-        placed.unionByName(linked)
-        .where("left_at != start_station_id")
+        placed.where("left_at != start_station_id")
         .groupBy(
             F.col("left_at").alias("from_station_id"),
             F.col("start_station_id").alias("to_station_id"),

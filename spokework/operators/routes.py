@@ -85,18 +85,19 @@ def zone_flows(rides: DataFrame, station_zones: DataFrame) -> DataFrame:
 
 def travel_times(rides: DataFrame, stations: DataFrame) -> DataFrame:
     """The fastest, median and 90th-percentile time of every one-way route, exactly."""
-    timed = only_known(one_way(trips(rides)).where("seconds > 0"), stations, *ROUTE)
+    timed = one_way(trips(rides)).where("seconds > 0")
     wanted = {"fastest_seconds": 0.0, "median_seconds": 0.5, "p90_seconds": 0.9}
     quantiles = exact_quantiles(timed, ROUTE, "seconds", wanted, bin_width=4)
-    return quantiles.withColumnRenamed("size", "rides")
+    return only_known(quantiles.withColumnRenamed("size", "rides"), stations, *ROUTE)
 
 
 def leg_times(rides: DataFrame, stations: DataFrame, min_seconds: int = 60) -> DataFrame:
     """The lower median, in whole `seconds`, of each one-way route's rides of plausible length."""
     timed = one_way(trips(rides)).where(F.col("seconds") >= min_seconds)
-    whole = only_known(timed.withColumn("whole", F.floor("seconds")), stations, *ROUTE)
+    whole = timed.withColumn("whole", F.floor("seconds"))
     lower_median = {"seconds": F.expr("(size - 1) div 2")}
-    return values_at(whole, ROUTE, "whole", lower_median, bin_width=256).drop("size")
+    medians = values_at(whole, ROUTE, "whole", lower_median, bin_width=256)
+    return only_known(medians.drop("size"), stations, *ROUTE)
 
 
 def duration_estimates(rides: DataFrame, stations: DataFrame) -> DataFrame:

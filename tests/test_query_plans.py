@@ -57,3 +57,10 @@ def test_rides_are_annotated_without_a_shuffle(spark, data_dir, query):
 def test_no_step_needs_a_single_task_all_pairs_or_python(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize("query", [activity.bike_relocations, activity.daily_dock_swing])
+def test_rides_are_shuffled_once_before_they_are_combined(spark, data_dir, query):
+    operators = _operators(plan_of(query(spark, data_dir)))
+    ride_sized = operators[: operators.index("HashAggregate")]
+    assert ride_sized.count("Exchange") == ride_sized.count("Window") == 1
