@@ -2,11 +2,14 @@
 
 The model is a smoothed count. Rides from that station in that hour are blended with the station's
 rides at any hour, and those with the popularity of destinations everywhere, so each level only
-takes over as it gathers evidence.
+takes over as it gathers evidence. How much it takes is decided on the last training rides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +19,26 @@ from spokework.operators.routes import ROUTE, trips
 from spokework.storage.scratch import materialize
 
 PLACES = 5
-# How many rides' worth of evidence the broader level counts for, per station and per hour.
-_STATION_PRIOR_RIDES = 20
-_HOUR_PRIOR_RIDES = 300
+VALIDATION_DAYS = 14
+# How many rides' worth of evidence the broader level may count for, per station and per hour.
+_PRIOR_RIDES = tuple(product((1, 10, 100), (10, 100, 1000)))
 
 _START, _STOP = ROUTE
 
 
 def hourly_routes(rides: DataFrame, stations: DataFrame, cutoff: str) -> DataFrame:
-    """`rides` per route and `start_hour`, apart for those before `cutoff` (`is_training`)."""
+    """`rides` per route and `start_hour`, apart for those before `cutoff` (`is_training`).
+
+    Among these, `is_early` marks the ones before the last `VALIDATION_DAYS`.
+    """
+    validation_starts = moment(cutoff) - F.expr(f"INTERVAL '{VALIDATION_DAYS}' DAY")
     counts = (
         trips(rides.where("started_at IS NOT NULL"), "started_at")
         .groupBy(
             *ROUTE,
             F.hour("started_at").alias("start_hour"),
             (F.col("started_at") < moment(cutoff)).alias("is_training"),
+            (F.col("started_at") < validation_starts).alias("is_early"),
         )
         .agg(F.count("*").alias("rides"))
     )
@@ -51,35 +59,56 @@ def _best(scored: DataFrame, score: str, *groups: str) -> DataFrame:
 def train(training: DataFrame, commonest: list[str]) -> DataFrame:
     """The best `PLACES` destinations for every start station and each of the 24 hours.
 
+    It uses the priors with which the early training rides best foretell the remaining ones.
+    """
+    early = training.where("is_early")
+    trials = _suggest(early, commonest_destinations(early), _PRIOR_RIDES)
+    hits = trials.join(training.where("NOT is_early"), [*ROUTE, "start_hour"])
+    best = hits.groupBy("priors").agg(
+        F.sum("rides").alias("n")
+    ).orderBy(F.desc("n"), "priors").first()
+    return _suggest(training, commonest, [best.priors if best else _PRIOR_RIDES[0]]).drop("priors")
+
+
+def _suggest(
+    training: DataFrame, commonest: list[str], priors: Sequence[Sequence[int]]
+) -> DataFrame:
+    """The suggestions under each pair of `priors`.
+
     A destination unseen at one level can only win if it leads the level above. Scoring just the
     seen ones and those leaders therefore gives the same answer as scoring every station.
     """
+    station_prior, hour_prior = F.col("priors")[0], F.col("priors")[1]
     everywhere = training.select(F.sum("rides")).scalar()
     popularity = training.groupBy(_STOP).agg((F.sum("rides") / everywhere).alias("popularity"))
     each_commonest = F.explode(F.lit(commonest).cast("array<string>")).alias(_STOP)
     starts = training.select(_START).distinct()
     fallbacks = starts.select(_START, each_commonest, F.lit(0).alias("rides"))
-    departures = F.sum("rides").over(Window.partitionBy(_START))
-    blended = F.col("rides") + _STATION_PRIOR_RIDES * F.col("popularity")
+    blended = F.col("rides") + station_prior * F.col("popularity")
     chances = materialize(
         training.select(*ROUTE, "rides")
         .unionByName(fallbacks)
         .groupBy(*ROUTE)
         .agg(F.sum("rides").alias("rides"))
         .join(popularity, _STOP)
-        .select(*ROUTE, (blended / (departures + _STATION_PRIOR_RIDES)).alias("chance")),
+        .withColumn("departures", F.sum("rides").over(Window.partitionBy(_START)))
+        .withColumn("priors", F.explode(F.lit([list(pair) for pair in priors])))
+        .withColumn("chance", blended / (F.col("departures") + station_prior))
+        .select(*ROUTE, "priors", "chance"),
         "route-chances",
     )
 
-    leaders = _best(chances, "chance", _START).withColumn("start_hour", every_hour())
+    leaders = _best(chances, "chance", "priors", _START).withColumn("start_hour", every_hour())
     seen = training.join(chances, list(ROUTE))
-    score = F.coalesce(F.sum("rides"), F.lit(0)) + _HOUR_PRIOR_RIDES * F.max("chance")
+    score = F.coalesce(F.sum("rides"), F.lit(0)) + hour_prior * F.max("chance")
+    lists = ("priors", _START, "start_hour")
     scored = (
         seen.unionByName(leaders, allowMissingColumns=True)
-        .groupBy(*ROUTE, "start_hour")
+        .repartition(_START)
+        .groupBy(*lists, _STOP)
         .agg(score.alias("score"))
     )
-    return _best(scored, "score", _START, "start_hour").select(_START, "start_hour", "place", _STOP)
+    return _best(scored, "score", *lists).select(*lists, "place", _STOP)
 
 
 def evaluate(

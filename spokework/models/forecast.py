@@ -2,7 +2,8 @@
 
 A station's forecast is its recent weekly volume spread over the hours of working days and
 weekends. The spread is its own history blended with that of the whole system, so busy stations
-follow their own pattern and quiet ones borrow the common one.
+follow their own pattern and quiet ones borrow the common one. How far to blend is decided on the
+last week before the cutoff, so nothing later has any say.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from spokework.functions.clock import (
 )
 
 RECENT_WEEKS = 4
-# The common pattern weighs as much as this many of a station's own rides.
-_PRIOR_RIDES = 30
+# The common pattern weighs as much as one of these numbers of a station's own rides.
+_PRIOR_RIDES = (1, 4, 16, 64, 256, 1024)
 # The hours of a working day followed by those of a weekend day.
 _SLOTS = 2 * HOURS_PER_DAY
 
@@ -39,7 +40,26 @@ def train(counts: DataFrame, cutoff: str) -> DataFrame:
 
     `baseline_rate` is the flat hourly mean of the recent weeks, which the model has to beat.
     """
-    age = slot_number(moment(cutoff), HOUR) - F.col("clock_hour")
+    first_hour = slot_number(moment(cutoff), HOUR)
+    earlier = first_hour - HOURS_PER_WEEK
+    trial = _week(_evidence(counts, earlier), counts, earlier)
+    errors = [F.avg(F.pow(F.col("actual_rides") - _rate(prior), 2)) for prior in _PRIOR_RIDES]
+    measured = [error or 0 for error in trial.agg(*errors).first()]
+    prior = _PRIOR_RIDES[measured.index(min(measured))]
+    return _evidence(counts, first_hour).select(
+        "short_name", "slot", _rate(prior).alias("rate"), "baseline_rate"
+    )
+
+
+def _rate(prior_rides: int) -> Column:
+    blended = F.coalesce("own", F.lit(0)) + prior_rides * F.coalesce("common_share", F.lit(0))
+    days_per_week = F.when(F.col("slot") < HOURS_PER_DAY, 5).otherwise(2)
+    return F.col("weekly") * blended / (F.col("total") + prior_rides) / days_per_week
+
+
+def _evidence(counts: DataFrame, first_hour: Column) -> DataFrame:
+    """What the rides before `first_hour` say about each station and slot."""
+    age = first_hour - F.col("clock_hour")
     recent_hours = RECENT_WEEKS * HOURS_PER_WEEK
     history = counts.where(age > 0).withColumns({"age": age, "slot": _slot()})
     own = history.groupBy("short_name", "slot").agg(F.sum("counts").alias("own"))
@@ -52,38 +72,33 @@ def train(counts: DataFrame, cutoff: str) -> DataFrame:
     )
 
     weekly = F.col("recent") / F.least(F.greatest("weeks_open", F.lit(1)), F.lit(RECENT_WEEKS))
-    blended = F.coalesce("own", F.lit(0)) + _PRIOR_RIDES * F.coalesce("common_share", F.lit(0))
-    days_per_week = F.when(F.col("slot") < HOURS_PER_DAY, 5).otherwise(2)
     return (
         volumes.withColumn("slot", every_hour(_SLOTS))
         .join(own, ["short_name", "slot"], "left")
         .join(common, "slot", "left")
-        .select(
-            "short_name",
-            "slot",
-            (weekly * blended / (F.col("total") + _PRIOR_RIDES) / days_per_week).alias("rate"),
-            (F.col("recent") / recent_hours).alias("baseline_rate"),
-        )
+        .withColumns({"weekly": weekly, "baseline_rate": F.col("recent") / recent_hours})
     )
 
 
-def predict_week(model: DataFrame, counts: DataFrame, cutoff: str) -> DataFrame:
-    """The 168 hours from `cutoff` for every station of the model, beside what really happened."""
+def _week(slots: DataFrame, counts: DataFrame, first_hour: Column) -> DataFrame:
+    """Each station's row of `slots` for the 168 hours from `first_hour`, with `actual_rides`."""
     return (
-        model.select("short_name")
-        .distinct()
-        .withColumn("ahead", every_hour(HOURS_PER_WEEK))
-        .withColumn("clock_hour", slot_number(moment(cutoff), HOUR) + F.col("ahead"))
-        .withColumn("slot", _slot())
-        .join(model, ["short_name", "slot"])
+        slots.withColumn("ahead", every_hour(HOURS_PER_WEEK))
+        .withColumn("clock_hour", first_hour + F.col("ahead"))
+        .where(_slot() == F.col("slot"))
         .join(counts, ["short_name", "clock_hour"], "left")
-        .select(
-            "short_name",
-            slot_start("clock_hour", HOUR).alias("hour_start"),
-            F.col("rate").alias("predicted_rides"),
-            F.coalesce("counts", F.lit(0)).alias("actual_rides"),
-            "baseline_rate",
-        )
+        .withColumn("actual_rides", F.coalesce("counts", F.lit(0)))
+    )
+
+
+def predict_week(model: DataFrame, counts: DataFrame, cutoff: str) -> DataFrame:
+    """The 168 hours from `cutoff` for every station of the model, beside what really happened."""
+    return _week(model, counts, slot_number(moment(cutoff), HOUR)).select(
+        "short_name",
+        slot_start("clock_hour", HOUR).alias("hour_start"),
+        F.col("rate").alias("predicted_rides"),
+        "actual_rides",
+        "baseline_rate",
     )
 
 

@@ -80,6 +80,19 @@ def test_ride_duration(spark, awkward_dir, tmp_path):
     assert error <= 0.7 * baseline
     assert _metrics(tmp_path)["mean_absolute_error"] == pytest.approx(error)
 
+    longer = "ended_at + INTERVAL 5 MINUTE"
+    altered = _with_later_rides_changed(
+        awkward_dir, tmp_path / "altered", learning.TRAINING_ENDS, "ended_at", longer
+    )
+    again = learning.ride_duration_model(spark, altered).toPandas()
+    key = ["ride_id", "started_at"]
+    both = predicted.drop_duplicates(key, keep=False).merge(
+        again.drop_duplicates(key, keep=False), on=key
+    )
+    both = both[np.isclose(both.actual_seconds_y - both.actual_seconds_x, 300)]
+    assert len(both) > 0.9 * len(predicted)
+    np.testing.assert_allclose(both.predicted_seconds_x, both.predicted_seconds_y)
+
 
 def test_rider_type(spark, awkward_dir, tmp_path):
     result = learning.rider_type_model(spark, awkward_dir, model_dir=str(tmp_path))
@@ -127,6 +140,11 @@ def test_destinations(spark, awkward_dir, tmp_path):
     assert hits >= 1.4 * later.stop_short_name.isin(commonest).sum()
     assert _metrics(tmp_path)["hit_rate"] == pytest.approx(hits / len(later))
 
+    altered = _with_later_rides_changed(
+        awkward_dir, tmp_path / "altered", learning.TRAINING_ENDS, "end_station_id", "'100.10'"
+    )
+    assert_rows(learning.destination_model(spark, altered), suggested.itertuples(index=False))
+
 
 def test_station_kinds(spark, awkward_dir, tmp_path):
     result = learning.station_profile_clusters(spark, awkward_dir, model_dir=str(tmp_path))
