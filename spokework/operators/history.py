@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.functions.clock import microsecond_number
-from spokework.operators.lookup import Lookup
 from spokework.operators.ordering import GlobalOrder
+from spokework.operators.timeline import Timeline
 from spokework.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, record
 
 # A change in any of these starts a new version of a station.
@@ -77,47 +76,12 @@ def extend_versions(versions: DataFrame, readable: DataFrame, timeline: DataFram
     )
 
 
-def attach_fetch_as_of(rows: DataFrame, time: str, readable: DataFrame) -> DataFrame:
-    """Add `fetch_id`, the newest readable fetch at or before `time`; null if there is none.
-
-    Each fetch is in force until the next. That period is filed in a grid of time buckets whose
-    width is the next power of 16 above its length, and a row looks in its bucket of each grid in
-    use. So a row meets at most 17 periods per grid, however unevenly the fetches are spaced.
-    """
-    instants = readable.groupBy(microsecond_number("fetched_at").alias("_from")).agg(
-        F.max("fetch_id").alias("fetch_id")
-    )
-    timeline = GlobalOrder(instants, "_from")
-    periods = timeline.rows.select(
-        "fetch_id", "_from", timeline.following("_from").alias("_until")
-    ).withColumn("_bits", F.expr("4 * length(hex(_until - _from))"))
-    first, last, grids = periods.agg(F.min("_from"), F.max("_from"), F.collect_set("_bits")).first()
-    grids = sorted(grids) or [0]
-
-    # The last period has no end, so it is filed where it starts and all later rows look there.
-    buckets = F.expr("sequence(_from >> _bits, coalesce(_until - 1, _from) >> _bits)")
-    filed = Lookup.of(periods.fillna(grids[0], "_bits").withColumn("_bucket", F.explode(buckets)))
-    probes = (
-        rows.withColumns({"_at": microsecond_number(time), "_last": F.lit(last)})
-        .withColumn("_bits", F.explode_outer(F.when(F.col("_at") >= first, F.lit(grids))))
-        .withColumn("_bucket", F.expr("least(_at, _last) >> _bits"))
-    )
-    in_force = F.expr("_from <= _at AND (_until IS NULL OR _at < _until)")
-    return (
-        filed.attach_to(probes, ["_bits", "_bucket"], where=in_force)
-        .where("fetch_id IS NOT NULL OR _bits IS NULL")
-        .select(*rows.columns, "fetch_id")
-    )
-
-
 def attach_station_as_of(rides: DataFrame, readable: DataFrame) -> DataFrame:
-    """Give each ride its start station as listed by the fetch in force when it began."""
-    listings = (
-        readable.select("fetch_id", F.inline("stations"))
-        .where("short_name IS NOT NULL")
-        .groupBy("fetch_id", F.col("short_name").alias("start_station_id"))
-        .agg(F.min(F.struct(*AS_OF_FIELDS)).alias("station"))
-        .select("fetch_id", "start_station_id", "station.*")
+    """Give each ride the `fetch_id` in force at its start, and its station as listed there."""
+    fetches = Timeline.of(readable, "fetched_at", "fetch_id")
+    listings = readable.select("fetch_id", F.inline("stations")).select(
+        "fetch_id", F.col("short_name").alias("start_station_id"), *AS_OF_FIELDS
     )
-    dated = attach_fetch_as_of(rides, "started_at", readable)
-    return Lookup.of(listings).attach_to(dated, ["fetch_id", "start_station_id"])
+    states = fetches.states(listings, "start_station_id", F.min(F.struct(*AS_OF_FIELDS)))
+    found = fetches.attach_state(rides, "started_at", states, "start_station_id")
+    return found.select(*rides.columns, "fetch_id", "state.*")

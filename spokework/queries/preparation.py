@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokework.operators import history, matching, prepare
+from spokework.operators import history, matching, prepare, repair
 from spokework.operators.validation import find_faults
 from spokework.queries import terms
 from spokework.schemas import RIDE_COLUMNS
-from spokework.sources.station_feed import readable_fetches
+from spokework.sources.station_feed import readable_fetches, store_parsed
 from spokework.sources.tables import on_all_cores, read_table, read_tables
 from spokework.storage.quarantine import save_screened
-from spokework.storage.scratch import fresh_folder, materialize
+from spokework.storage.scratch import fresh_folder, save_and_measure
+
+log = logging.getLogger(__name__)
 
 # The tag of a batch that was given none, which keeps the analysis table repeatable.
 DEFAULT_BATCH_ID = "00000000-0000-0000-0000-000000000000"
@@ -129,7 +134,7 @@ def rides_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, fetches = read_tables(spark, data_dir, "rides", "station_feeds")
     parsed = readable_fetches(on_all_cores(fetches), ["short_name", *history.AS_OF_FIELDS])
     starts = rides.select("ride_id", "started_at", "start_station_id")
-    return history.attach_station_as_of(starts, materialize(parsed, "fetches"))
+    return history.attach_station_as_of(starts, store_parsed(parsed))
 
 
 RIDES_STATION_AS_OF_SQL = f"""
@@ -141,3 +146,53 @@ listings AS (
 SELECT ride_id, started_at, start_station_id, i.fetch_id, station_id, name, lon, lat
 FROM rides ASOF LEFT JOIN instants i ON started_at >= i.fetched_at
 LEFT JOIN listings l ON l.fetch_id = i.fetch_id AND short_name = start_station_id"""
+
+
+def station_id_repair_job(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """Save all rides with damaged station ids repaired, and show how each end was resolved."""
+    repaired = repair.repair_station_ids(*read_tables(spark, data_dir, "rides", "stations"))
+    tallies = {
+        f"{side}_{rule}": F.count_if(F.col(f"{side}_rule") == rule)
+        for side in repair.SIDE_PREFIXES
+        for rule in (*repair.RULES, repair.UNRESOLVED)
+    }
+    path = table_path or fresh_folder(spark, "repaired-rides")
+    saved, counts = save_and_measure(repaired, path, **tallies)
+    log.info("saved the repaired rides in %s; rides per side and rule: %s", path, counts)
+    return saved.selectExpr(
+        "ride_id",
+        "started_at",
+        "original_start_station_id AS start_station_id",
+        "original_end_station_id AS end_station_id",
+        "start_short_name",
+        "start_rule",
+        "stop_short_name",
+        "stop_rule",
+    )
+
+
+_PLAIN_ID_SQL = r"regexp_replace(lower(trim({}, ' ')), '^(\d+\.\d*?)0+$', '\1')"
+_PLAIN_NAME_SQL = r"trim(regexp_replace(nfc_normalize(lower({})), '[ \t]+', ' ', 'g'), ' ')"
+
+
+def _found_sql(form: str, station_column: str, ride_column: str, rule: str) -> str:
+    return f"""(
+        SELECT [min(short_name), '{rule}'] FROM stations
+        WHERE {form.format(station_column)} = nullif({form.format(ride_column)}, '')
+        HAVING count(DISTINCT short_name) = 1)"""
+
+
+_RESOLVED_SQL = ", ".join(
+    f"""coalesce({_found_sql("{}", "short_name", f"{prefix}_station_id", "exact")},
+                 {_found_sql(_PLAIN_ID_SQL, "short_name", f"{prefix}_station_id", "id")},
+                 {_found_sql(_PLAIN_NAME_SQL, "name", f"{prefix}_station_name", "name")},
+                 [NULL, 'unresolved']) AS {side}_found"""
+    for side, prefix in repair.SIDE_PREFIXES.items()
+)
+STATION_ID_REPAIR_JOB_SQL = f"""
+SELECT ride_id, started_at, start_station_id, end_station_id,
+       start_found[1] AS start_short_name, start_found[2] AS start_rule,
+       stop_found[1] AS stop_short_name, stop_found[2] AS stop_rule
+FROM (SELECT *, {_RESOLVED_SQL} FROM rides)"""

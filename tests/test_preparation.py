@@ -6,12 +6,14 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokework.functions.naming import clean_name
-from spokework.operators import history, matching, prepare
+from spokework.operators import matching, prepare
+from spokework.operators.timeline import Timeline
 from tests import town
 from tests.builders import at, frame, ride, station, table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -66,10 +68,23 @@ def test_as_of_join_with_gaps_from_microseconds_to_decades(spark, fetch_count):
 
     fetches = [(instant(), number) for number in range(fetch_count)]
     times = [*(instant() for _ in range(300)), *(time for time, _ in fetches)]
-    found = history.attach_fetch_as_of(
-        frame(spark, "time timestamp_ntz", [(time,) for time in [None, *times]]),
-        "time",
-        frame(spark, "fetched_at timestamp_ntz, fetch_id long", fetches),
+    snapshots = frame(spark, "fetched_at timestamp_ntz, fetch_id long", fetches)
+    found = Timeline.of(snapshots, "fetched_at", "fetch_id").attach_to(
+        frame(spark, "time timestamp_ntz", [(time,) for time in [None, *times]]), "time"
     )
     newest = [max((f for f in fetches if f[0] <= time), default=(None, None))[1] for time in times]
     assert_rows(found, [(None, None), *zip(times, newest)])
+
+
+def test_states_grow_with_the_changes_not_with_the_snapshots(spark):
+    minutes = "TIMESTAMP_NTZ '2022-01-01' + id * INTERVAL 1 MINUTE AS time"
+    snapshots = spark.range(20_000).selectExpr("id", minutes)
+    entries = snapshots.selectExpr("id", "explode(sequence(1, 20)) AS key", "id >= 7000 AS moved")
+    timeline = Timeline.of(snapshots, "time", "id")
+    states = timeline.states(entries.where("id != 9000 OR key > 1"), "key", F.max("moved"))
+    assert states.row_count == 20 * 11 + 1
+
+    rows = spark.range(-1, 20_001).selectExpr(minutes, "1 AS key")
+    found = timeline.attach_state(rows, "time", states, "key")
+    assert ") Exchange" not in plan_of(found)
+    assert_rows(found.groupBy("state").count(), [(None, 2), (False, 7000), (True, 13_000)])

@@ -8,7 +8,8 @@ import pkgutil
 import pytest
 
 from spokework import queries
-from spokework.queries import geography, live, network, preparation, profiles
+from spokework.operators import floods
+from spokework.queries import activity, geography, live, network, preparation, profiles
 from tests.compare import assert_matches_sql
 
 
@@ -44,8 +45,20 @@ def test_query_matches_its_statement(spark, awkward_dir, query):
         network.fastest_relay_times,
         preparation.enrich_rides,
         preparation.rides_station_as_of,
+        preparation.station_id_repair_job,
         profiles.hourly_lookup,
     ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), _statement_of(query), awkward_dir)
+
+
+@pytest.mark.parametrize("flood_rows", [1, 3])
+@pytest.mark.parametrize(
+    "query", [activity.bike_relocations, activity.daily_dock_swing, activity.rides_in_progress]
+)
+def test_result_is_the_same_when_values_count_as_floods(
+    spark, awkward_dir, monkeypatch, query, flood_rows
+):
+    monkeypatch.setattr(floods, "FLOOD_ROWS", flood_rows)
+    assert_matches_sql(query(spark, awkward_dir), _statement_of(query), awkward_dir)
