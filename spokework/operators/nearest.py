@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,25 +109,29 @@ def match_stray_ends(rides: DataFrame, stations: DataFrame) -> DataFrame:
     return attach_nearest_station(strays, stations, "end_lng", "end_lat")
 
 
-def neighbours_within(places: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of rows at most `radius_m` apart by `lon` and `lat`, each row with itself included.
+def neighbours_within(
+    places: DataFrame, radius_m: float, around: DataFrame | None = None, same: Sequence[str] = ()
+) -> DataFrame:
+    """For each row of `around`, or else of `places`, the `places` at most `radius_m` from it.
 
-    Returns the structs `here` and `there` and their `distance_m`. Space is cut into cubes twice
-    the radius wide, and a row is only compared with those in the eight cubes its radius reaches.
+    Returns the structs `here` and `there`, which agree in the columns `same`, and the `distance_m`
+    between their `lon` and `lat`. Space is cut into cubes twice the radius wide, and a row is only
+    compared with those in the eight cubes its radius reaches.
     """
     side = 2.0 * radius_m
     axes = ["_cube_x", "_cube_y", "_cube_z"]
-    rows = places.select(F.struct(*places.columns).alias("here"))
-    position = dict(zip(axes, cartesian_metres(F.col("here"))))
-    homes = rows.select(
-        F.col("here").alias("there"), *[F.floor(position[axis] / side).alias(axis) for axis in axes]
+    rows, reach = (
+        each.select(*same, F.struct("*").alias("here"))
+        for each in (places, places if around is None else around)
     )
-    reach = rows
+    position = dict(zip(axes, cartesian_metres(F.col("here"))))
+    cubes = [F.floor(position[axis] / side).alias(axis) for axis in axes]
+    homes = rows.select(*same, F.col("here").alias("there"), *cubes)
     for axis in axes:
         lowest = F.floor((position[axis] - radius_m) / side)
         reach = reach.withColumn(axis, F.explode(F.array(lowest, lowest + 1)))
     distance = great_circle_metres(F.col("here"), F.col("there")).alias("distance_m")
-    pairs = reach.join(homes, axes).select("here", "there", distance)
+    pairs = reach.join(homes, [*same, *axes]).select("here", "there", distance)
     return pairs.where(F.col("distance_m") <= radius_m)
 
 

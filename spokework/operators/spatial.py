@@ -31,7 +31,7 @@ STATION_ZONE_COLUMNS = (
 _SMALLEST_TILE_DEGREES = 1e-9
 _TILE = ("_band", "_column")
 # Ring ids leave this much room per polygon: an outline's id is a multiple, and its holes follow.
-_RINGS_PER_POLYGON = 1 << 31
+RINGS_PER_POLYGON = 1 << 31
 _ON_AN_EDGE = -1
 
 
@@ -47,7 +47,7 @@ class ZoneIndex:
     def of(cls, zones: DataFrame) -> ZoneIndex:
         """Index `zones.geometry`. The other columns identify a zone and label its points."""
         labels = [name for name in zones.columns if name != "geometry"]
-        outlined = zones.select(*labels, _edges().alias("_edges"))
+        outlined = zones.select(*labels, zone_edges().alias("_edges"))
         band_height, column_width = _tile_size(outlined)
         tiles = _tiles(outlined, labels, band_height, column_width)
         return cls(Lookup.of(tiles), band_height, column_width)
@@ -81,14 +81,14 @@ class ZoneIndex:
         return located.drop(*_TILE, "_west", "_east", "_solid_west", "_solid_east", "_edges")
 
 
-def _edges() -> Column:
+def zone_edges() -> Column:
     """All edges of `geometry`, each from (x1, y1) to (x2, y2) and with the id of its `ring`."""
     return F.expr(
         f"""flatten(flatten(transform(geometry, (rings, p) -> transform(rings, (vertices, r) ->
             zip_with(slice(vertices, 1, greatest(size(vertices) - 1, 0)),
                      slice(vertices, 2, size(vertices)),
                      (a, b) -> named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1],
-                                            'ring', p * {_RINGS_PER_POLYGON}L + r))))))"""
+                                            'ring', p * {RINGS_PER_POLYGON}L + r))))))"""
     )
 
 
@@ -167,8 +167,8 @@ def _covers(x: str, y: str) -> str:
                 THEN array_append(crossed, e.ring)
             ELSE crossed END,
         crossed -> exists(crossed, ring -> ring = {_ON_AN_EDGE} OR (
-            ring % {_RINGS_PER_POLYGON} = 0 AND {encloses("ring")} AND NOT exists(crossed, hole ->
-                ring < hole AND hole < ring + {_RINGS_PER_POLYGON} AND {encloses("hole")}))))"""
+            ring % {RINGS_PER_POLYGON} = 0 AND {encloses("ring")} AND NOT exists(crossed, hole ->
+                ring < hole AND hole < ring + {RINGS_PER_POLYGON} AND {encloses("hole")}))))"""
 
 
 def locate_stations(stations: DataFrame, zones: DataFrame) -> DataFrame:

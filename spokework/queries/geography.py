@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.operators import hotspots, nearest, spatial
+from spokework.operators import hotspots, nearest, spatial, tiles
 from spokework.operators.matching import attach_start_zones
 from spokework.plans.publish import Publication
 from spokework.queries import terms
+from spokework.sinks.documents import write_parts
 from spokework.sources.tables import read_table, read_tables
 from spokework.storage import files
-from spokework.storage.scratch import save_table
+from spokework.storage.scratch import fresh_folder, save_table
 
 
 def spatial_join_zones(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
@@ -110,3 +111,22 @@ SELECT corner[1] AS cell_x, corner[2] AS cell_y, count(*) AS cells, sum(n)::BIGI
        sum(lons) / sum(n) AS lon, sum(lats) / sum(n) AS lat
 FROM (SELECT x, y, min([from_x, from_y]) AS corner FROM reached GROUP BY x, y)
 JOIN dense USING (x, y) GROUP BY corner"""
+
+
+def ride_map_tiles(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Publish ride starts and stops per web map tile, as a table with one folder per zoom level."""
+    path = table_path or fresh_folder(spark, "map-tiles")
+    counts = tiles.tile_counts(read_table(spark, data_dir, "rides"))
+    write_parts(counts, path, "parquet", "zoom")
+    return spark.read.schema(counts.schema).parquet(path).select(counts.columns)
+
+
+RIDE_MAP_TILES_SQL = f"""
+WITH points AS (
+    SELECT start_lng AS lon, start_lat AS lat, true AS is_start FROM rides
+    UNION ALL SELECT end_lng, end_lat, false FROM rides)
+SELECT zoom::INT AS zoom, least(floor(n * (lon + 180) / 360), n - 1)::INT AS tile_x,
+       floor(n * (1 - asinh(tan(radians(lat))) / pi()) / 2)::INT AS tile_y,
+       count(*) FILTER (is_start) AS starts, count(*) FILTER (NOT is_start) AS stops
+FROM points, (SELECT range AS zoom, pow(2, range) AS n FROM range(19))
+WHERE {terms.valid_point("lon", "lat")} AND abs(lat) <= 85.0511 GROUP BY 1, 2, 3"""
