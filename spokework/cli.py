@@ -19,6 +19,7 @@ from spokework.sinks.database import URL_SETTING, Database, read_summary
 from spokework.sources import downloads
 from spokework.sources.monthly import MonthRange
 from spokework.sources.tables import read_table
+from spokework.sources.trip_folder import DEFAULT_PATTERN
 
 _FILE_READERS = {
     "ride_archives": downloads.read_archive_files,
@@ -37,9 +38,13 @@ def _source(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFra
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    months = MonthRange(args.start, args.end, args.feed)
-    sources = Downloads(**{name: _source(spark, args, name) for name in _FILE_READERS})
-    ReportJob(spark, args.work).fetch(sources, months, args.batch_id)
+    job = ReportJob(spark, args.work)
+    feeds, editions = (_source(spark, args, name) for name in ("station_feeds", "zone_files"))
+    if args.trip_folder:
+        job.fetch_folder(args.trip_folder, feeds, editions, args.pattern, args.batch_id)
+    else:
+        sources = Downloads(_source(spark, args, "ride_archives"), feeds, editions)
+        job.fetch(sources, MonthRange(args.start, args.end, args.feed), args.batch_id)
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,11 +55,11 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ReportJob(spark, args.work)
-    fetched, publication = job.last_fetched(), Publication(spark, args.out, args.single_documents)
-    export(job.last_summary(), fetched.station_zones, publication, Database.configured(spark))
+    summary, publication = job.last_summary(), Publication(spark, args.out, args.single_documents)
+    export(summary, publication, Database.configured(spark))
     if args.with_zones:
-        publication.write_zones(fetched.zones)
-        publication.write_station_zones(fetched.station_zones)
+        publication.write_zones(job.last_fetched().zones)
+        publication.write_station_zones(summary.station_zones)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", help="folder of input tables, for sources not given as files")
     inputs.add_argument("--ride-archives", metavar="GLOB", help="ZIP files of trips")
+    inputs.add_argument("--trip-folder", help="folder of unpacked trip files, instead of ZIP files")
+    inputs.add_argument("--pattern", default=DEFAULT_PATTERN, help="which files in the trip folder")
     inputs.add_argument("--station-feeds", metavar="GLOB", help="JSON files of the station feed")
     inputs.add_argument("--zone-files", metavar="GLOB", help="GeoJSON files of the zone map")
     inputs.add_argument("--start", default=MonthRange.start, help="first month, YYYY-MM[-DD]")
@@ -139,5 +146,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         for step in args.steps:
             step(spark, args)
-    except (ValueError, FileNotFoundError, IsADirectoryError) as error:
+    except (ValueError, OSError) as error:
         parser.exit(1, f"spokework: {error}\n")

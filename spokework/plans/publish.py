@@ -106,30 +106,30 @@ class Publication:
         nested = json_report.read_keyed(self.spark, self.path(MEANS_JSON), "station", _MEAN)
         return nested.select(F.inline("records"))
 
-    def account(self) -> DataFrame:
-        """Read the five main outputs back: their `records`, and the `total` of counts or ranks."""
+    def read_outputs(self) -> dict[str, DataFrame]:
+        """The five main outputs, each as one row per innermost record or feature."""
         spark, path = self.spark, self.path
         packed = msgpack_report.read_keyed(spark, path(PROFILE_MSGPACK), "short_name", PROFILE)
-        counts, rank = F.explode("records.counts"), F.col("station_rank")
-        contents = {
-            PROFILE_JSON: self.read_profile_json().select(counts),
-            PROFILE_MSGPACK: packed.select(counts),
-            RANKING_JSON: json_report.read_records(spark, path(RANKING_JSON), _RANK).select(rank),
-            RANKING_MSGPACK: msgpack_report.read_records(
-                spark, path(RANKING_MSGPACK), _RANK
-            ).select(rank),
-            STATION_MAP: self.read_station_map().select(rank),
+        return {
+            PROFILE_JSON: self.read_profile_json().select(F.inline("records")),
+            PROFILE_MSGPACK: packed.select(F.inline("records")),
+            RANKING_JSON: json_report.read_records(spark, path(RANKING_JSON), _RANK),
+            RANKING_MSGPACK: msgpack_report.read_records(spark, path(RANKING_MSGPACK), _RANK),
+            STATION_MAP: self.read_station_map(),
         }
-        return union_by_name(
-            *[
-                values.toDF("value").select(
-                    F.lit(output).alias("output_name"),
-                    F.count("*").alias("records"),
-                    F.coalesce(F.sum("value"), F.lit(0)).alias("total"),
-                )
-                for output, values in contents.items()
-            ]
-        )
+
+    def account(self) -> DataFrame:
+        """Read the five main outputs back: their `records`, and the `total` of counts or ranks."""
+
+        def measured(output: str, records: DataFrame) -> DataFrame:
+            total = F.sum("counts" if "counts" in records.columns else "station_rank")
+            return records.select(
+                F.lit(output).alias("output_name"),
+                F.count("*").alias("records"),
+                F.coalesce(total, F.lit(0)).alias("total"),
+            )
+
+        return union_by_name(*[measured(*each) for each in self.read_outputs().items()])
 
     def _target(self, output: str) -> tuple[str, bool]:
         return self.path(output), self.single_documents

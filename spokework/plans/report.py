@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -13,17 +14,18 @@ from spokework.operators.prepare import prepare_rides, rename_ride_columns
 from spokework.operators.profiles import fill_profile, nest_by_station, tally_hours
 from spokework.operators.ranking import attach_ranks, rank_in_zones
 from spokework.operators.spatial import locate_stations
-from spokework.plans.ingest import RideWarehouse
+from spokework.plans.ingest import RideWarehouse, load_trip_folder
 from spokework.plans.publish import Publication
 from spokework.schemas import RIDE_COLUMNS
 from spokework.session import run_together
 from spokework.sinks.database import Database, replace_summary
 from spokework.sources.monthly import MonthRange
 from spokework.sources.station_feed import newest_stations
+from spokework.sources.trip_folder import DEFAULT_PATTERN
 from spokework.sources.zone_geojson import newest_zones
 from spokework.storage import files
 from spokework.storage.scratch import checkpoint
-from spokework.storage.store import Store
+from spokework.storage.store import Change, Store
 
 _FETCHED, _SUMMARIZED = "fetched", "summarized"
 
@@ -48,10 +50,11 @@ class Fetched:
 
 @dataclass(frozen=True)
 class Summary:
-    """What the summary stage saves."""
+    """What the summary stage saves, which is all that the export needs."""
 
     profile: DataFrame
     ranking: DataFrame
+    station_zones: DataFrame
 
 
 class ReportJob:
@@ -71,7 +74,7 @@ class ReportJob:
         """Run all stages and return each station with its zone, rank and `hourly` profile."""
         fetched = self.fetch(downloads, months)
         summary = self.summarize(fetched.rides, fetched.station_zones)
-        export(summary, fetched.station_zones, publication, database)
+        export(summary, publication, database)
         hourly = nest_by_station(summary.profile, "short_name", ["start_hour", "counts"])
         ranked = attach_ranks(fetched.station_zones, summary.ranking)
         return ranked.join(hourly, "short_name", "left").select(
@@ -89,20 +92,31 @@ class ReportJob:
         in_range = downloads.ride_archives.where(months.selects_name("file_name"))
         if in_range.isEmpty():
             raise FileNotFoundError(f"no trip archive falls in {months}")
-        with self._stages.transaction(_FETCHED) as change:
 
-            def save_rides() -> DataFrame:
-                self.warehouse.load(in_range)
-                rides = self.warehouse.rides().where(months.selects_partition())
-                return change.write("rides", prepare_rides(rides.select(*RIDE_COLUMNS), batch_id))
+        def load_rides(_: Change) -> DataFrame:
+            self.warehouse.load(in_range)
+            return self.warehouse.rides().where(months.selects_partition())
 
-            def save_geography() -> tuple[DataFrame, DataFrame]:
-                zones = change.write("zones", newest_zones(downloads.zone_files))
-                located = locate_stations(newest_stations(downloads.station_feeds), zones)
-                return zones, change.write("station_zones", located)
+        return self._fetch(load_rides, downloads.station_feeds, downloads.zone_files, batch_id)
 
-            rides, geography = run_together(in_range.sparkSession, save_rides, save_geography)
-        return Fetched(rides, *geography)
+    def fetch_folder(
+        self,
+        trip_folder: str,
+        station_feeds: DataFrame,
+        zone_files: DataFrame,
+        pattern: str = DEFAULT_PATTERN,
+        batch_id: str | None = None,
+    ) -> Fetched:
+        """`fetch` from the unpacked trip files below `trip_folder` that match `pattern`.
+
+        Bad records are set aside, with their file, line and reason, in `stages/records`.
+        """
+
+        def load_rides(change: Change) -> DataFrame:
+            folder = self._stages.folder("records", change.pending)
+            return load_trip_folder(self._stages.spark, trip_folder, folder, pattern).accepted
+
+        return self._fetch(load_rides, station_feeds, zone_files, batch_id)
 
     def summarize(self, rides: DataFrame, station_zones: DataFrame) -> Summary:
         """Save the hourly profile and the ranking, both from a single scan of the rides."""
@@ -113,11 +127,14 @@ class ReportJob:
         tallies = checkpoint(only_known(tally_hours(starts), station_zones))
         profile = fill_profile(tallies.where("hour IS NOT NULL"))
         counts = tallies.groupBy("short_name").agg(F.sum("counts").alias("rides"))
+        tables = {
+            "profile": profile.withColumnRenamed("hour", "start_hour"),
+            "ranking": rank_in_zones(counts, station_zones),
+            "station_zones": station_zones,
+        }
         with self._stages.transaction(_SUMMARIZED) as change:
-            return Summary(
-                profile=change.write("profile", profile.withColumnRenamed("hour", "start_hour")),
-                ranking=change.write("ranking", rank_in_zones(counts, station_zones)),
-            )
+            writes = [partial(change.write, *each) for each in tables.items()]
+            return Summary(*run_together(rides.sparkSession, *writes))
 
     def last_fetched(self) -> Fetched:
         """The tables saved by the last finished `fetch`."""
@@ -127,17 +144,34 @@ class ReportJob:
         """The tables saved by the last finished `summarize`."""
         return Summary(*[self._stages.read_saved(t.name, _SUMMARIZED) for t in fields(Summary)])
 
+    def _fetch(
+        self,
+        load_rides: Callable[[Change], DataFrame],
+        station_feeds: DataFrame,
+        zone_files: DataFrame,
+        batch_id: str | None,
+    ) -> Fetched:
+        with self._stages.transaction(_FETCHED) as change:
+
+            def save_rides() -> DataFrame:
+                rides = load_rides(change).select(*RIDE_COLUMNS)
+                return change.write("rides", prepare_rides(rides, batch_id))
+
+            def save_geography() -> tuple[DataFrame, DataFrame]:
+                zones = change.write("zones", newest_zones(zone_files))
+                located = locate_stations(newest_stations(station_feeds), zones)
+                return zones, change.write("station_zones", located)
+
+            rides, geography = run_together(self._stages.spark, save_rides, save_geography)
+        return Fetched(rides, *geography)
+
 
-def export(
-    summary: Summary,
-    station_zones: DataFrame,
-    publication: Publication,
-    database: Database | None = None,
-) -> None:
+def export(summary: Summary, publication: Publication, database: Database | None = None) -> None:
     """Publish all five outputs, and replace the serving table if a database is given."""
+    ranked_stations = attach_ranks(summary.station_zones, summary.ranking)
     run_together(
         publication.spark,
-        partial(publication.write_station_map, attach_ranks(station_zones, summary.ranking)),
+        partial(publication.write_station_map, ranked_stations),
         partial(publication.write_profile_json, summary.profile),
         partial(publication.write_profile_msgpack, summary.profile),
         partial(publication.write_ranking_json, summary.ranking),

@@ -9,13 +9,14 @@ import pytest
 
 from spokework import cli
 from spokework.plans import publish
+from spokework.plans.report import ReportJob
 from spokework.queries import publishing, terms
 from spokework.schemas import RIDE_COLUMNS
 from spokework.sinks.database import URL_SETTING, Database
 from spokework.sources.monthly import MonthRange
 from tests import plain, town
 from tests.builders import arrow_table, feature_collection, zipped
-from tests.compare import assert_rows, connect
+from tests.compare import assert_matches_sql, assert_rows, connect
 
 
 def _rides_in_default_range(data_dir: str) -> list[tuple]:
@@ -38,25 +39,79 @@ def test_fetch_stage_saves_the_prepared_rides_of_its_range(spark, awkward_dir):
     )
 
 
-def test_whole_job_matches_sql_over_plainly_unpacked_rides(spark, awkward_dir, tmp_path):
-    rides = [dict(zip(RIDE_COLUMNS, record)) for record in _rides_in_default_range(awkward_dir)]
-    with connect(awkward_dir) as connection:
-        connection.from_arrow(arrow_table("rides", rides)).create_view("rides")
+def _rows_over(rides: list[tuple], data_dir: str, sql: str) -> list[tuple]:
+    """A statement over the `profile` and `ranking` of `rides`, the newest feed and map."""
+    with connect(data_dir) as connection:
+        named = [dict(zip(RIDE_COLUMNS, record)) for record in rides]
+        connection.from_arrow(arrow_table("rides", named)).create_view("rides")
         connection.sql(
             f"WITH {terms.FEED_ENTRIES} FROM entries QUALIFY position = max(position) OVER ()"
         ).create_view("stations")
         connection.sql(
             f"WITH {terms.EDITION_ZONES} FROM edition_zones QUALIFY edition = max(edition) OVER ()"
         ).create_view("zones")
-        expected = connection.sql(
-            f"""WITH {terms.PROFILE}, {terms.RANKING}
-                SELECT s.*, station_rank, stations_count,
-                       coalesce((SELECT list((start_hour, counts) ORDER BY start_hour)
-                                 FROM profile p WHERE p.short_name = s.short_name), [])
-                FROM station_zones s LEFT JOIN ranking USING (short_name, ntacode)"""
-        ).fetchall()
-    assert_rows(publishing.station_report_job(spark, awkward_dir, out_dir=str(tmp_path)), expected)
-    assert len(list(tmp_path.iterdir())) == 5
+        return connection.sql(f"WITH {terms.PROFILE}, {terms.RANKING} {sql}").fetchall()
+
+
+def test_whole_job_matches_sql_over_plainly_unpacked_rides(spark, awkward_dir, tmp_path):
+    expected = _rows_over(
+        _rides_in_default_range(awkward_dir),
+        awkward_dir,
+        """SELECT s.*, station_rank, stations_count,
+                  coalesce((SELECT list((start_hour, counts) ORDER BY start_hour)
+                            FROM profile p WHERE p.short_name = s.short_name), [])
+           FROM station_zones s LEFT JOIN ranking USING (short_name, ntacode)""",
+    )
+    outputs = {"out_dir": str(tmp_path), "single_documents": True}
+    assert_rows(publishing.station_report_job(spark, awkward_dir, **outputs), expected)
+    assert [path.is_file() for path in tmp_path.glob("[!.]*")] == [True] * 5
+
+
+def test_stages_hand_every_ride_on_through_the_work_folder(spark, awkward_dir):
+    expected = _rows_over(
+        _rides_in_default_range(awkward_dir),
+        awkward_dir,
+        """SELECT start_station_id, loaded, coalesce(profiled, 0), coalesce(profiled, 0),
+                  coalesce((SELECT list((ntacode, station_rank) ORDER BY ntacode) FROM ranking
+                            WHERE ranking.short_name = start_station_id), [])
+           FROM (SELECT start_station_id, count(*) AS loaded FROM rides GROUP BY ALL)
+           LEFT JOIN (SELECT short_name, sum(counts) AS profiled FROM profile GROUP BY ALL)
+           ON short_name = start_station_id""",
+    )
+    assert_rows(publishing.staged_report_job(spark, awkward_dir), expected)
+
+
+def test_export_needs_only_the_saved_summary(spark, data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no finished 'summarized'"):
+        publishing.export_stage_job(spark, data_dir, work_dir=str(tmp_path))
+    publishing.summarize_stage_job(spark, data_dir, work_dir=str(tmp_path))
+    account = publishing.export_stage_job(spark, "no such folder", work_dir=str(tmp_path))
+    assert_matches_sql(account, publishing.EXPORT_STAGE_JOB_SQL, data_dir)
+
+
+def test_report_from_a_folder_of_trip_files(spark, data_dir, tmp_path):
+    rides = []
+    for row in plain.read_rows(data_dir, "ride_csvs"):
+        path = tmp_path / row["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["body"].encode())
+        if path.parent == tmp_path / "csv" and path.suffix == ".csv":
+            rides += filter(None, plain.parse_trips(row["body"]))
+    expected = _rows_over(
+        rides,
+        data_dir,
+        f"""SELECT unnest(outputs), short_name, start_hour, counts, station_id, ntacode,
+                   station_rank, stations_count
+            FROM (SELECT {[publish.PROFILE_JSON, publish.PROFILE_MSGPACK]} AS outputs, *
+                  FROM profile
+                  UNION ALL BY NAME
+                  SELECT {[publish.RANKING_JSON, publish.RANKING_MSGPACK]} AS outputs, *
+                  FROM ranking
+                  UNION ALL BY NAME
+                  SELECT {[publish.STATION_MAP]} AS outputs, *
+                  FROM station_zones LEFT JOIN ranking USING (short_name, ntacode))""",
+    )
+    assert_rows(publishing.report_from_folder(spark, data_dir, str(tmp_path)), expected)
 
 
 def test_range_without_files_fails(spark, data_dir):
@@ -75,6 +130,7 @@ def downloaded(tmp_path) -> list[str]:
         ]
         body = "\n".join(["Start Station ID,Started At", *lines])
         (tmp_path / f"{name}.zip").write_bytes(zipped({name: body}))
+        (tmp_path / name).write_text(body)
     (tmp_path / "feed.json").write_text(json.dumps({"data": {"stations": town.STATIONS}}))
     features = [({"NTACode": z["ntacode"]}, "MultiPolygon", z["geometry"]) for z in town.ZONES]
     (tmp_path / "map.geojson").write_text(feature_collection(*features))
@@ -108,6 +164,12 @@ def test_command_line_runs_by_stages_and_then_extends_the_range(
         assert json.loads(capsys.readouterr().out) == {"data": [{"start_hour": 2, "counts": 1}]}
 
 
+def test_command_line_loads_unpacked_trip_files(spark, downloaded, tmp_path):
+    folder = [f"--trip-folder={tmp_path}", "--pattern=*.csv"]
+    cli.main(["fetch", f"--work={tmp_path}/_work", *folder, *downloaded[1:]])
+    assert ReportJob(spark, f"{tmp_path}/_work").last_fetched().rides.count() == len(town.RIDES)
+
+
 def test_command_line_runs_a_query_and_explains_mistakes(spark, data_dir, tmp_path, capsys):
     name = "profiles.filter_station_profile"
     cli.main(["query", name, "--data", data_dir, f"--out={tmp_path}/a"])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -15,10 +17,11 @@ from spokework.operators.spatial import locate_stations
 from spokework.plans import publish, report
 from spokework.plans.publish import Publication
 from spokework.queries import geography, publishing, terms
-from spokework.sinks import database, documents, json_report
+from spokework.sinks import database, json_report
 from spokework.sinks.database import Database, read_summary, replace_summary
 from spokework.sources.msgpack import from_msgpack
 from spokework.sources.zone_geojson import newest_zones
+from spokework.storage import files
 from tests import awkward, plain, town
 from tests.builders import frame, table
 from tests.compare import assert_rows, plan_of, sql_rows
@@ -50,15 +53,15 @@ def _lines(folder: Path) -> list:
 @pytest.fixture(scope="module")
 def exported(spark):
     unsorted_ranking = frame(spark, RANKING, town.RANKING[::-1])
-    summary = report.Summary(frame(spark, PROFILE, town.PROFILE), unsorted_ranking)
     stations, zones = table(spark, "stations", town.STATIONS), table(spark, "zones", town.ZONES)
-    return summary, locate_stations(stations, zones)
+    located = locate_stations(stations, zones)
+    return report.Summary(frame(spark, PROFILE, town.PROFILE), unsorted_ranking, located)
 
 
 def test_single_documents(spark, exported, tmp_path):
     publication = Publication(spark, str(tmp_path), single_documents=True)
     (tmp_path / publish.PROFILE_JSON).write_text("earlier output " * 1000)
-    report.export(*exported, publication)
+    report.export(exported, publication)
     written = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
     profile, ranking = _profile_document(town.PROFILE), _ranking_document(town.RANKING)
 
@@ -83,7 +86,7 @@ def test_part_files_keep_the_order_and_replace_earlier_ones(spark, exported, tmp
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     publication = Publication(spark, str(tmp_path / "new folder"))
     publication.write_ranking_json(frame(spark, RANKING, [("old", "old", 1, 1, 1)]))
-    publication.write_ranking_json(exported[0].ranking)
+    publication.write_ranking_json(exported.ranking)
     assert _lines(Path(publication.path(publish.RANKING_JSON))) == _ranking_document(town.RANKING)
 
 
@@ -95,13 +98,40 @@ def test_empty_reports_are_valid_documents(spark, tmp_path):
     assert (tmp_path / publish.RANKING_MSGPACK).read_bytes() == plain.pack([])
 
 
-def test_document_never_replaces_a_folder_or_outgrows_its_limit(spark, tmp_path, monkeypatch):
-    rows, order = spark.range(10), [F.asc("id")]
-    with pytest.raises(IsADirectoryError):
-        json_report.write_records(rows, order, str(tmp_path), single_document=True)
-    monkeypatch.setattr(documents, "MAX_DOCUMENT_BYTES", 20)
-    with pytest.raises(ValueError, match="part files"):
-        json_report.write_records(rows, order, str(tmp_path / "a.json"), single_document=True)
+def test_either_form_replaces_either_form(spark, tmp_path):
+    output = tmp_path / "ids.json"
+    for count, single in enumerate([False, True, True, False, False], 1):
+        json_report.write_records(spark.range(count), [F.asc("id")], str(output), single)
+        written = json.loads(output.read_text()) if single else _lines(output)
+        assert written == [{"id": n} for n in range(count)]
+    assert {path.name for path in tmp_path.iterdir()} == {output.name, files.REPLACED}
+
+
+def test_folder_in_the_way_is_kept_aside(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("precious")
+    json_report.write_records(spark.range(1), [F.asc("id")], str(tmp_path / "out"), True)
+    assert [path.read_text() for path in tmp_path.rglob("notes.txt")] == ["precious"]
+
+
+@pytest.mark.parametrize("single", [False, True])
+def test_failed_write_leaves_the_earlier_output_whole(spark, tmp_path, monkeypatch, single):
+    def contents():
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    def cut_off(session, path, pieces, write=files.write_stream):
+        write(session, path, [next(pieces)])
+        raise InterruptedError("stopped on purpose")
+
+    output, rows = str(tmp_path / "ids.json"), spark.range(5)
+    json_report.write_records(spark.range(3), [F.asc("id")], output, single)
+    before = contents()
+    monkeypatch.setattr(files, "write_stream", cut_off)
+    if not single:
+        rows = rows.coalesce(1).where("assert_true(id < 4, 'stopped on purpose') IS NULL")
+    with pytest.raises(Exception, match="on purpose"):
+        json_report.write_records(rows, [F.asc("id")], output, single)
+    assert contents() == before
 
 
 def test_zones_survive_being_written_and_read_again(spark, tmp_path):
@@ -176,3 +206,36 @@ def test_failed_replacement_leaves_the_serving_table_as_it_was(spark, monkeypatc
     with pytest.raises(Py4JJavaError):
         replace_summary(frame(spark, PROFILE, [("new", 1, 2**20)]), target)
     assert_rows(read_summary(spark, target), [(0, "old", 1, 1)])
+
+
+def test_lookup_column_is_indexed(spark):
+    target = Database.in_process(spark)
+    replace_summary(frame(spark, PROFILE, [("long " * 1000, 1, 1)]), target)
+    catalogue = spark._jvm.java.sql.DriverManager.getConnection(target.url).getMetaData()
+    indexes = catalogue.getIndexInfo(None, None, database.TABLE.upper(), False, True)
+    assert "short_name" in [indexes.getString("COLUMN_NAME") for _ in iter(indexes.next, False)]
+
+
+LOGGED_JOB = """
+import sys
+from spokework.session import build_session
+from spokework.sinks import database
+
+settings = {"enabled": "true", "compress": "false", "dir": sys.argv[1]}
+logged = {f"spark.eventLog.{name}": value for name, value in settings.items()}
+spark = build_session("local[1]", {**logged, database.URL_SETTING: sys.argv[2]})
+spark.conf.set(database.URL_SETTING, sys.argv[2] + ";create=true")
+target = database.Database.configured(spark)
+database.replace_summary(spark.sql("SELECT 'a' short_name, 1 start_hour, 1L counts"), target)
+assert database.read_summary(spark, target, "a").count() == 1
+spark.stop()
+"""
+
+
+def test_connection_string_reaches_neither_the_event_log_nor_the_console(tmp_path):
+    # The password is made up for the test.
+    command = [sys.executable, "-c", LOGGED_JOB, tmp_path, "jdbc:derby:memory:db;pw=made-up-word"]
+    job = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    events = b"".join(path.read_bytes() for path in tmp_path.rglob("events_*"))
+    assert database.URL_SETTING.encode() in events
+    assert b"made-up-word" not in events + job.stdout + job.stderr
