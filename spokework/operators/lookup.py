@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -58,7 +59,8 @@ class Lookup:
         same_type = [F.col(key).cast(self.rows.schema[key].dataType) for key in keys]
         salts = _salts_per_key(facts, F.xxhash64(*same_type))
         # Both ingredients are the same when a lost task is recomputed, unlike a random salt.
-        scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        hashable = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+        scatter = F.xxhash64(F.spark_partition_id(), *hashable)
         salted = facts.withColumn(_SALT, F.pmod(scatter, salts).cast("int"))
         copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return _join(salted, copies.hint("merge"), [*keys, _SALT], how, where).drop(_SALT)
