@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. `run` stores each result in the shared folder, so
 a lost executor costs no more than the stage at hand.
+
+Every stage also works alone. All of them process long texts whole, turn an empty table into an
+empty table, and pass further columns on, whatever their names and nulls; only the three columns
+that the last stage adds replace any of the same name.
 """
 
 from __future__ import annotations
@@ -22,27 +26,40 @@ from spokework.llm.words import word_count
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, or repeat themselves."""
+    """Drop null, empty, short and repetitive texts. Repeated rows stay or go together."""
     return drop_repetitive(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near copies or repeated rows."""
+    """Keep the row with the smallest id from each group of near copies.
+
+    Repeated rows stay once, null ids come last, and all texts without words form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that a document with a smaller id holds too, and count what is left."""
+    """Cut out the passages that a document with a smaller id holds too, and count what is left.
+
+    A document cut to nothing goes. Null and empty texts stay, as do rows without an id, and rows
+    that share an id take nothing from each other.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, the null one too, has its share of words."""
+    """Leave out or repeat documents until each source, the null one too, has its share of words.
+
+    Null and empty texts get their source's whole copies only. Repeated rows are drawn together.
+    """
     return mix_sources(docs, TRAINING_MIX, word_count("text"))
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, null for a null, and check that they decode to it."""
+    """Replace each text by its token ids, and check that they decode to it.
+
+    A null text has null ids and an empty one none. Repeated rows get equal ids.
+    """
     return encode_documents(docs, load_vocabulary()).drop("text")
 
 

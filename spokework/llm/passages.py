@@ -25,7 +25,8 @@ BUCKET_SUFFIXES = 1 << 19
 MAX_BUCKET_SUFFIXES = 3 << 19
 MAX_FAN = 2048
 
-_BUCKETS_PER_TASK = 32
+# A task sorts its buckets one after the other, so beyond this many tasks each just gets more.
+_BUCKETS_PER_TASK, _MAX_TASKS = 32, 200_000
 _ANCHOR_BYTES = 10
 _PIECE_BYTES = 1 << 17
 
@@ -64,9 +65,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    data = F.coalesce("text", F.lit("")).cast("binary")
     size, shared_ids = docs.agg(
-        F.sum(F.length(data)), F.count("doc_id") > F.count_distinct("doc_id")
+        F.sum(F.octet_length("text")), F.count("doc_id") > F.count_distinct("doc_id")
     ).first()
     # Different texts under one id are told apart by a hash, which unique ids need not carry along.
     variant = F.xxhash64("text") if shared_ids else F.lit(0).cast("long")
@@ -81,17 +81,19 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .select(*radix.PLACE, piece.alias("data"))
     )
-    spans = _merged(_sorted_out(pieces, window, size or 0))
+    if shared_ids:
+        pieces = settle(pieces.dropDuplicates(list(radix.PLACE)), "pieces")
+    spans = _merged(_repeated_spans(pieces, window, size or 0))
     none = F.array().cast(spans.schema["spans"].dataType)
     joined = rows.join(spans, ["doc_id", "variant"], "left")
     return joined.select("row", data, F.coalesce("spans", none).alias("spans"))
 
 
-def _sorted_out(pieces: DataFrame, window: int, size: int) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, window: int, size: int) -> DataFrame:
     """The repeated spans in `pieces`, which may overlap, after as many passes as it takes."""
-    least_tasks = shuffle_partitions(pieces.sparkSession)
-    fan = min(MAX_FAN, max(4 * least_tasks, math.ceil(size / BUCKET_SUFFIXES)))
-    digit, expected = radix.Digit(window, min(_ANCHOR_BYTES, window), fan), size / fan
+    least_buckets = 4 * shuffle_partitions(pieces.sparkSession)
+    fan = min(MAX_FAN, max(least_buckets, math.ceil(size / BUCKET_SUFFIXES)))
+    digit, typical = radix.Digit(window, min(_ANCHOR_BYTES, window), fan), size / fan
     counts = map_batches(pieces, radix.COUNTS, radix.count_suffixes, digit)
     blocks = map_batches(pieces, radix.BLOCKS, radix.deal_suffixes, digit)
     found = []
@@ -100,25 +102,30 @@ def _sorted_out(pieces: DataFrame, window: int, size: int) -> DataFrame:
         overfull = Lookup.of(sizes.where(F.col("size") > MAX_BUCKET_SUFFIXES))
         left, largest = overfull.rows.agg(F.sum("size"), F.max("size")).first()
         # What not even the whole window divides is the same run many times, and is sorted once.
-        if not left or (digit.anchor == window and left == size and found):
-            left, sized = 0, blocks.withColumn("size", F.lit(None).cast("long"))
-        else:
-            # Once the typical bucket is small, a full one is due to an anchor that is too common.
-            anchor = digit.anchor if expected > BUCKET_SUFFIXES else min(3 * digit.anchor, window)
-            digit = radix.Digit(window, anchor, min(MAX_FAN, math.ceil(largest / BUCKET_SUFFIXES)))
-            sized, expected = overfull.attach_to(blocks, ["bucket"]), expected / digit.fan
-
-        share = F.pmod(F.xxhash64("places"), F.ceil(F.col("size") / MAX_BUCKET_SUFFIXES))
-        lanes = {"lane": F.xxhash64("bucket", share), "overfull": share.isNotNull()}
-        tasks = max(least_tasks, size // (BUCKET_SUFFIXES * _BUCKETS_PER_TASK))
-        dealt = sized.withColumns(lanes).repartition(tasks, "lane").sortWithinPartitions("lane")
-        passed = map_batches(dealt, radix.SPANS_AND_BLOCKS, radix.sort_buckets, digit)
-        passed = settle(passed, "suffixes")
-        found.append(passed.where("bucket IS NULL").select(*radix.PLACE, "end"))
-        if not left:
-            return reduce(DataFrame.union, found)
-        counts = blocks = passed.where("bucket IS NOT NULL").select(radix.BLOCKS.names)
-        size = left
+        indivisible = bool(found) and digit.anchor == window and left == size
+        if not left or indivisible:
+            last = _one_pass(blocks.withColumn("size", F.lit(None).cast("long")), size, digit)
+            spans = reduce(DataFrame.union, found, last).where("bucket IS NULL")
+            return spans.select(*radix.PLACE, "end")
+
+        # Once the typical bucket is small, a full one is due to an anchor that is too common.
+        anchor = digit.anchor if typical > BUCKET_SUFFIXES else min(3 * digit.anchor, window)
+        digit = radix.Digit(window, anchor, min(MAX_FAN, math.ceil(largest / BUCKET_SUFFIXES)))
+        found.append(_one_pass(overfull.attach_to(blocks, ["bucket"]), size, digit))
+        counts = blocks = found[-1].where("bucket IS NOT NULL").select(radix.BLOCKS.names)
+        size, typical = left, typical / digit.fan
+
+
+def _one_pass(blocks: DataFrame, suffixes: int, next_digit: radix.Digit) -> DataFrame:
+    """Sort each bucket, except that those with a `size` are shared among lanes and dealt on."""
+    share = F.pmod(F.xxhash64("places"), F.ceil(F.col("size") / MAX_BUCKET_SUFFIXES))
+    lanes = {"lane": F.xxhash64("bucket", share), "overfull": share.isNotNull()}
+    wanted = suffixes // (BUCKET_SUFFIXES * _BUCKETS_PER_TASK)
+    tasks = max(shuffle_partitions(blocks.sparkSession), min(wanted, _MAX_TASKS))
+    dealt = blocks.withColumns(lanes).repartition(tasks, "lane").sortWithinPartitions("lane")
+    return settle(
+        map_batches(dealt, radix.SPANS_AND_BLOCKS, radix.sort_buckets, next_digit), "pass"
+    )
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def test_sample_has_a_fixed_size_and_the_promised_unequal_probabilities(spark):
     assert grades[2].n == 20_000
 
 
-def test_odd_rows_are_copied_unchanged(spark):
+def test_odd_rows_are_copied_unchanged(spark, without_broadcast):
     texts = [*ODD_TEXTS, prose(0, 200_000)]
     rows = [(n, "wanted", text) for n, text in enumerate(texts)] * 2 + [(99, None, "not wanted")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")

@@ -49,6 +49,21 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
     ) == {(n, len(text)) for n, text in cleaned}
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.quality_rules, {3: 2, None: 1}),
+        (corpus_pipeline.simhash_near_dedup, {1: 1, 3: 1}),
+        (corpus_pipeline.suffix_array_dedup, {1: 1, 2: 1, 3: 2, None: 1}),
+        (corpus_pipeline.sentencepiece_encoding, {1: 1, 2: 1, 3: 2, None: 1}),
+    ],
+)
+def test_a_stage_alone_takes_nulls_and_repeated_rows(spark, stage, expected):
+    rows = [(1, None), (2, ""), (3, CLEAN[3]), (3, CLEAN[3]), (None, CLEAN[3])]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], SCHEMA)
+    assert Counter(row.doc_id for row in stage(spark, docs, "").collect()) == expected
+
+
 @pytest.mark.parametrize("texts", [[], [CLEAN[0], CLEAN[0], None]])
 def test_run_reads_the_documents_of_a_folder(spark, tmp_path, texts):
     rows = [(n, text, "en", "web", 0) for n, text in enumerate(texts)]
