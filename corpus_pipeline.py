@@ -23,6 +23,7 @@ from spokework.llm.queries import TRAINING_MIX
 from spokework.llm.simhash import drop_near_duplicates
 from spokework.llm.tables import read_documents
 from spokework.llm.words import word_count
+from spokework.sources.tables import on_all_cores
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded training mix of the documents in a data folder; no rows if none is kept."""
-    docs = read_documents(spark, sf_dir)
+    docs = on_all_cores(read_documents(spark, sf_dir))
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
         docs = settle(stage(spark, docs, sf_dir), name)

@@ -15,6 +15,7 @@ from spokework.llm.sharding import assign_shards
 from spokework.llm.simhash import near_duplicate_groups
 from spokework.llm.tables import read_documents
 from spokework.llm.words import word_count
+from spokework.sources.tables import on_all_cores
 from spokework.storage.scratch import materialize
 
 TRAINING_MIX = Mix(cyclic_weights([3, 1, 2]), volume=1.5, max_copies=2)
@@ -48,9 +49,13 @@ FROM docs LEFT JOIN covered USING (doc_id)
 """
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def class_bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is under a class bigram model learnt from six sevenths of the corpus."""
-    docs = read_documents(spark, data_dir)
+    docs = _texts(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     scores = ClassModel.train(docs.where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
@@ -58,7 +63,7 @@ def class_bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
-    return judge_repetition(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    return judge_repetition(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -75,13 +80,13 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text as SentencePiece ids with merge-dropout, and whether they decode to it again."""
-    encoded = encode_documents(read_documents(spark, data_dir), load_vocabulary())
+    encoded = encode_documents(_texts(spark, data_dir), load_vocabulary())
     return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -111,7 +116,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and the digest of the rest."""
-    return find_repeats(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+    return find_repeats(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -122,4 +127,4 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and licence notices in each document."""
-    return scan_licenses(read_documents(spark, data_dir), builtin_catalogue(spark))
+    return scan_licenses(_texts(spark, data_dir), builtin_catalogue(spark))
