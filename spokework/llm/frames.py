@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,10 +59,15 @@ def map_batches(
     return rows.mapInArrow(lambda batches: step(batches, *arguments), from_arrow_schema(schema))
 
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store `rows` in the shared folder, and let Spark free the shuffles behind them at once."""
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark frees each write's shuffle files as soon as the write has ended."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(rows.sparkSession, cleanup):
+    return default_settings(spark, cleanup)
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store `rows` in the shared folder, and free the shuffles behind them."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
 
 

@@ -10,14 +10,26 @@ Bytes are compared, never hashes of them, so the result is exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.llm import radix
-from spokework.llm.frames import boxed, let, map_batches, settle, shuffle_partitions, unboxed
+from spokework.llm.frames import (
+    boxed,
+    freeing_shuffles,
+    let,
+    map_batches,
+    settle,
+    shuffle_partitions,
+    unboxed,
+)
 from spokework.operators.lookup import Lookup
+from spokework.session import default_settings, scan_wide_rows
+from spokework.storage import files
+from spokework.storage.scratch import fresh_folder
 
 WINDOW_BYTES = 50
 # The suffixes intended for one bucket, and the most that one task sorts at once.
@@ -27,8 +39,11 @@ MAX_FAN = 2048
 
 # A task sorts its buckets one after the other, so beyond this many tasks each just gets more.
 _BUCKETS_PER_TASK, _MAX_TASKS = 32, 200_000
+_BUCKETS_PER_LANE = 12
 _ANCHOR_BYTES = 10
 _PIECE_BYTES = 1 << 17
+# Spares each task sorting its output into spans and blocks before writing them.
+_BOTH_KINDS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -90,42 +105,74 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_spans(pieces: DataFrame, window: int, size: int) -> DataFrame:
-    """The repeated spans in `pieces`, which may overlap, after as many passes as it takes."""
+    """The repeated spans in `pieces` of `size` bytes, which may overlap."""
     least_buckets = 4 * shuffle_partitions(pieces.sparkSession)
     fan = min(MAX_FAN, max(least_buckets, math.ceil(size / BUCKET_SUFFIXES)))
-    digit, typical = radix.Digit(window, min(_ANCHOR_BYTES, window), fan), size / fan
+    # Between two passes the suffixes are both stored and shuffled, so then half go at a time.
+    waves = 2 if size > fan * MAX_BUCKET_SUFFIXES else 1
+    found = []
+    for wave in range(waves):
+        digit = radix.Digit(window, min(_ANCHOR_BYTES, window), fan, wave, waves)
+        found += _passes(pieces, digit, size // waves)
+    return reduce(DataFrame.union, found)
+
+
+def _passes(pieces: DataFrame, digit: radix.Digit, size: int) -> Iterator[DataFrame]:
+    """The spans that each pass finds, until no bucket is left."""
+    spark, typical, earlier = pieces.sparkSession, size * digit.waves / digit.fan, None
     counts = map_batches(pieces, radix.COUNTS, radix.count_suffixes, digit)
     blocks = map_batches(pieces, radix.BLOCKS, radix.deal_suffixes, digit)
-    found = []
     while True:
         sizes = counts.groupBy("bucket").agg(F.sum("suffixes").alias("size"))
         overfull = Lookup.of(sizes.where(F.col("size") > MAX_BUCKET_SUFFIXES))
         left, largest = overfull.rows.agg(F.sum("size"), F.max("size")).first()
         # What not even the whole window divides is the same run many times, and is sorted once.
-        indivisible = bool(found) and digit.anchor == window and left == size
-        if not left or indivisible:
-            last = _one_pass(blocks.withColumn("size", F.lit(None).cast("long")), size, digit)
-            spans = reduce(DataFrame.union, found, last).where("bucket IS NULL")
-            return spans.select(*radix.PLACE, "end")
-
-        # Once the typical bucket is small, a full one is due to an anchor that is too common.
-        anchor = digit.anchor if typical > BUCKET_SUFFIXES else min(3 * digit.anchor, window)
-        digit = radix.Digit(window, anchor, min(MAX_FAN, math.ceil(largest / BUCKET_SUFFIXES)))
-        found.append(_one_pass(overfull.attach_to(blocks, ["bucket"]), size, digit))
-        counts = blocks = found[-1].where("bucket IS NOT NULL").select(radix.BLOCKS.names)
-        size, typical = left, typical / digit.fan
-
-
-def _one_pass(blocks: DataFrame, suffixes: int, next_digit: radix.Digit) -> DataFrame:
-    """Sort each bucket, except that those with a `size` are shared among lanes and dealt on."""
-    share = F.pmod(F.xxhash64("places"), F.ceil(F.col("size") / MAX_BUCKET_SUFFIXES))
-    lanes = {"lane": F.xxhash64("bucket", share), "overfull": share.isNotNull()}
-    wanted = suffixes // (BUCKET_SUFFIXES * _BUCKETS_PER_TASK)
-    tasks = max(shuffle_partitions(blocks.sparkSession), min(wanted, _MAX_TASKS))
-    dealt = blocks.withColumns(lanes).repartition(tasks, "lane").sortWithinPartitions("lane")
-    return settle(
-        map_batches(dealt, radix.SPANS_AND_BLOCKS, radix.sort_buckets, next_digit), "pass"
+        is_last = not left or (earlier and digit.anchor == digit.window and left == size)
+        if is_last:
+            blocks = blocks.withColumn("size", F.lit(None).cast("long"))
+        else:
+            # Once the typical bucket is small, a full one is due to an anchor that is too common.
+            anchor = digit.anchor if typical > BUCKET_SUFFIXES else 3 * digit.anchor
+            fan = min(MAX_FAN, math.ceil(largest / BUCKET_SUFFIXES))
+            digit = radix.Digit(digit.window, min(anchor, digit.window), fan)
+            blocks = overfull.attach_to(blocks, ["bucket"])
+
+        folder = fresh_folder(spark, "suffixes")
+        spans, blocks = _one_pass(blocks, size, digit, folder)
+        if earlier:
+            files.discard(spark, files.join(earlier, "kind=block"))
+        yield spans
+        if is_last:
+            return
+        counts, size, typical, earlier = blocks, left, typical / digit.fan, folder
+
+
+def _one_pass(
+    blocks: DataFrame, suffixes: int, next_digit: radix.Digit, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Sort each bucket, except that those with a `size` are shared among lanes and dealt on.
+
+    Stores and returns the spans found and the blocks for the next pass.
+    """
+    spark = blocks.sparkSession
+    lanes = F.ceil(F.col("size") / (BUCKET_SUFFIXES * _BUCKETS_PER_LANE))
+    share = F.pmod(F.xxhash64("places"), lanes)
+    routed = blocks.withColumns(
+        {"lane": F.xxhash64("bucket", share), "overfull": share.isNotNull()}
     )
+    wanted = suffixes // (BUCKET_SUFFIXES * _BUCKETS_PER_TASK)
+    tasks = max(shuffle_partitions(spark), min(wanted, _MAX_TASKS))
+    dealt = routed.repartition(tasks, "lane").sortWithinPartitions("lane")
+    rows = map_batches(dealt, radix.SPANS_AND_BLOCKS, radix.sort_buckets, next_digit)
+    rows = rows.withColumn("kind", F.expr("if(bucket IS NULL, 'span', 'block')"))
+    with freeing_shuffles(spark), default_settings(spark, _BOTH_KINDS_AT_ONCE):
+        rows.write.partitionBy("kind").parquet(folder)
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(rows.schema).parquet(folder)
+
+    spans = scan(spark).where("kind = 'span'").select(*radix.PLACE, "end")
+    return spans, scan_wide_rows(spark, scan).where("kind = 'block'").select(radix.BLOCKS.names)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ travel together as one run of text. Inside a bucket the digits are the bytes of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -45,11 +46,16 @@ _ODD = 0x9E3779B97F4A7C15
 
 
 class Digit(NamedTuple):
-    """How one distributed pass divides a bucket: into `fan` parts, by anchors of `anchor` bytes."""
+    """How one distributed pass divides a bucket: into `fan` parts, by anchors of `anchor` bytes.
+
+    Of every `waves` parts it takes only the one numbered `wave`.
+    """
 
     window: int
     anchor: int
     fan: int
+    wave: int = 0
+    waves: int = 1
 
 
 class Runs(NamedTuple):
@@ -83,17 +89,22 @@ def sort_buckets(batches: Iterable[pa.RecordBatch], digit: Digit) -> Iterator[pa
     A lane is a whole bucket, or a share of an `overfull` one, which is dealt on by `digit`.
     """
     for lane in whole_groups(batches, "lane"):
-        held: list[Runs] = []
-        for blocks in lane:
-            bucket, overfull = blocks["bucket"][0].as_py(), blocks["overfull"][0].as_py()
-            for part in portions(blocks["suffixes"].to_numpy(), _UNPACKED_SUFFIXES):
-                earliest, copies = _without_copies(_joined([*held, _unpack(blocks[part])]))
-                yield copies
-                if overfull:
-                    yield from _deal([earliest], digit, bucket, SPANS_AND_BLOCKS)
-                else:
-                    held = [earliest]
-        yield from (_repeated_spans(runs, digit.window) for runs in held)
+        first = next(lane)
+        stream = (
+            _unpack(blocks[part])
+            for blocks in chain([first], lane)
+            for part in portions(blocks["suffixes"].to_numpy(), _UNPACKED_SUFFIXES)
+        )
+        spans: list[pa.RecordBatch] = []
+        if first["overfull"][0].as_py():
+            thinned = (_without_copies(runs, spans) for runs in stream)
+            yield from _deal(thinned, digit, first["bucket"][0].as_py(), SPANS_AND_BLOCKS)
+        else:
+            held: list[Runs] = []
+            for runs in stream:
+                held = [_without_copies(_joined([*held, runs]), spans)]
+            spans.append(_repeated_spans(held[0], digit.window))
+        yield from spans
 
 
 def equal_windows(
@@ -168,7 +179,9 @@ def _anchored(runs: Runs, digit: Digit, parent: int) -> tuple[np.ndarray, np.nda
     pieces = -((starts - ends) // _RUN_SUFFIXES)
     starts = np.repeat(starts, pieces) + _RUN_SUFFIXES * joined_ranges(0, pieces)
     suffixes = np.minimum(np.repeat(ends, pieces) - starts, _RUN_SUFFIXES)
-    return starts, suffixes, (mix64(least[starts] ^ parent) % digit.fan).astype(np.uint16)
+    parts = (mix64(least[starts] ^ parent) % digit.fan).astype(np.uint16)
+    taken = parts % digit.waves == digit.wave
+    return starts[taken], suffixes[taken], parts[taken]
 
 
 def _deal(
@@ -238,12 +251,12 @@ def _spans(places: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> pa.R
     )
 
 
-def _without_copies(runs: Runs) -> tuple[Runs, pa.RecordBatch]:
-    """Set aside, as spans, the runs that equal a run of an earlier document as a whole."""
+def _without_copies(runs: Runs, spans: list[pa.RecordBatch]) -> Runs:
+    """Move to `spans` the runs that equal a run of an earlier document as a whole."""
     doc_id = runs.places[:, 0]
     later = doc_id > _least_per(runs.data.dictionary_encode().indices.to_numpy(), doc_id)
-    copies = _spans(runs.places[later], 0, byte_lengths(runs.data)[later])
-    return runs.take(np.flatnonzero(~later)), copies
+    spans.append(_spans(runs.places[later], 0, byte_lengths(runs.data)[later]))
+    return runs.take(np.flatnonzero(~later))
 
 
 def _repeated_spans(runs: Runs, window: int) -> pa.RecordBatch:

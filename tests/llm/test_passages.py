@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -73,13 +74,13 @@ def test_spans_match_brute_force(spark, window):
 
 
 def test_overfull_buckets_are_dealt_on_until_they_fit(spark, monkeypatch):
-    passes, settle = [], passages.settle
-    monkeypatch.setattr(passages, "settle", lambda *given: passes.append(1) or settle(*given))
+    passes, one_pass = [], passages._one_pass
+    monkeypatch.setattr(passages, "_one_pass", lambda *of: passes.append(of[-1]) or one_pass(*of))
     for name, value in {"BUCKET_SUFFIXES": 400, "MAX_BUCKET_SUFFIXES": 900, "MAX_FAN": 16}.items():
         monkeypatch.setattr(passages, name, value)
     texts = ["=" * 5000, *patchwork(1, 100), *[prose(9, 30)] * 50, "=" * 3000]
     assert_matches_brute_force(spark, list(enumerate(texts)), 50)
-    assert len(passes) > 3
+    assert len(passes) > 6 and not any(Path(folder, "kind=block").exists() for folder in passes)
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):
