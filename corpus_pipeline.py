@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. `run` stores each result in the shared folder, so
-a lost executor costs no more than the stage at hand.
+but the last return the columns of the documents. `run` keeps each result in the shared folder until
+the next is stored, so a lost executor costs no more than the stage at hand.
 
 Every stage also works alone. All of them process long texts whole, turn an empty table into an
 empty table, and pass further columns on, whatever their names and nulls; only the three columns
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.llm.frames import settle
+from spokework.llm.frames import freeing_shuffles
 from spokework.llm.mixing import mix_sources
 from spokework.llm.passages import remove_repeats
 from spokework.llm.pieces import encode_documents, load_vocabulary
@@ -24,6 +24,8 @@ from spokework.llm.simhash import drop_near_duplicates
 from spokework.llm.tables import read_documents
 from spokework.llm.words import word_count
 from spokework.sources.tables import on_all_cores
+from spokework.storage import files
+from spokework.storage.scratch import fresh_folder, save_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,6 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded training mix of the documents in a data folder; no rows if none is kept."""
     docs = on_all_cores(read_documents(spark, sf_dir))
     *earlier, (_, last) = STAGES
+    previous = None
     for name, stage in earlier:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), fresh_folder(spark, name)
+        with freeing_shuffles(spark):
+            docs = save_table(result, folder)
+        if previous:
+            files.discard(spark, previous)
+        previous = folder
     return last(spark, docs, sf_dir)

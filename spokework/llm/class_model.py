@@ -40,6 +40,7 @@ _RESIDENT_WORD_BYTES = 64
 _PORTION_BYTES = 1 << 22
 
 _WORDS = pa.schema({"word": pa.string(), "n": pa.int64()})
+_CLASSIFIED = pa.schema([*_WORDS, ("word_class", pa.int64())])
 _NUMBERS = pa.schema({"number": pa.int64(), "n": pa.int64()})
 _TERMS = pa.schema(
     {
@@ -127,6 +128,11 @@ class ClassModel:
         words_per_class = np.bincount(classes, kinds["n"].to_numpy(), shape.classes)
         return cls(vocabulary, lexicon, clustering, words_per_class, shape.smoothing)
 
+    def word_classes(self) -> DataFrame:
+        """Every training `word` with its count `n` and its `word_class`."""
+        tables = self.lexicon.only_clustered(), self.clustering.class_of
+        return map_batches(self.vocabulary, _CLASSIFIED, _classify, *tables)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, its `doc_id` and how likely its `text` is.
 
@@ -221,6 +227,14 @@ def _count_units(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterato
         yield record_batch(_NUMBERS, number=units, n=counts)
 
 
+def _classify(
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, class_of: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        classes = class_of[lexicon.look_up(batch["word"])[0]]
+        yield record_batch(_CLASSIFIED, word=batch["word"], n=batch["n"], word_class=classes)
+
+
 def _count_bigrams(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     narrow = np.min_scalar_type(lexicon.units**2)
     for batch in batches:

@@ -162,7 +162,7 @@ def _in_sequence(exchanges: DataFrame) -> DataFrame:
         role=F.lit(RESULT),
         tool_call_id=F.col("node.call_id"),
         name=call["name"],
-        content=F.parse_json(result["message"]),
+        content=F.try_parse_json(result["message"]),
     )
     parts = {
         CALL: (call["message"], F.concat(call["faults"], call_faults)),

@@ -86,9 +86,8 @@ def test_gain_of_a_move_is_the_change_in_likelihood():
 
 
 def test_exchange_separates_the_parts_of_speech(model):
-    classes = [
-        set(model.clustering.class_of[model.lexicon.look_up(pa.array(own))[0]]) for own in GRAMMAR
-    ]
+    class_of = dict(model.word_classes().select("word", "word_class").collect())
+    classes = [{class_of[word] for word in own} for own in GRAMMAR]
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
