@@ -24,6 +24,7 @@ from spokework.sources.station_feed import newest_stations
 from spokework.sources.trip_folder import DEFAULT_PATTERN
 from spokework.sources.zone_geojson import newest_zones
 from spokework.storage import files
+from spokework.storage.quarantine import by_verdict
 from spokework.storage.scratch import checkpoint
 from spokework.storage.store import Change, Store
 
@@ -109,7 +110,7 @@ class ReportJob:
     ) -> Fetched:
         """`fetch` from the unpacked trip files below `trip_folder` that match `pattern`.
 
-        Bad records are set aside, with their file, line and reason, in `stages/records`.
+        Bad records are set aside, with their file, line and reason, in `last_bad_records`.
         """
 
         def load_rides(change: Change) -> DataFrame:
@@ -140,6 +141,11 @@ class ReportJob:
         """The tables saved by the last finished `fetch`."""
         return Fetched(*[self._stages.read_saved(t.name, _FETCHED) for t in fields(Fetched)])
 
+    def last_bad_records(self) -> DataFrame:
+        """The records that the last finished `fetch_folder` could not read."""
+        records = self._stages.read_saved("records", _FETCHED)
+        return by_verdict(records).quarantined.drop(*RIDE_COLUMNS)
+
     def last_summary(self) -> Summary:
         """The tables saved by the last finished `summarize`."""
         return Summary(*[self._stages.read_saved(t.name, _SUMMARIZED) for t in fields(Summary)])

@@ -48,6 +48,6 @@ def counting(rows: DataFrame, problem: str, what: str) -> Iterator[DataFrame]:
 
 def save_screened(rows: DataFrame, problem: str, path: str) -> Screened:
     """Write `<path>/verdict=accepted` and `<path>/verdict=quarantined` and return scans of them."""
-    with counting(with_verdict(rows, problem), problem, "rows") as routed:
+    with counting(with_verdict(rows, problem), problem, f"rows in {path}") as routed:
         routed.write.partitionBy(VERDICT).parquet(path)
     return by_verdict(rows.sparkSession.read.schema(routed.schema).parquet(path))

@@ -165,9 +165,12 @@ def test_command_line_runs_by_stages_and_then_extends_the_range(
 
 
 def test_command_line_loads_unpacked_trip_files(spark, downloaded, tmp_path):
+    (tmp_path / "202203-cut.csv").write_text("started_at\nsoon")
     folder = [f"--trip-folder={tmp_path}", "--pattern=*.csv"]
     cli.main(["fetch", f"--work={tmp_path}/_work", *folder, *downloaded[1:]])
-    assert ReportJob(spark, f"{tmp_path}/_work").last_fetched().rides.count() == len(town.RIDES)
+    job = ReportJob(spark, f"{tmp_path}/_work")
+    assert job.last_fetched().rides.count() == len(town.RIDES)
+    assert_rows(job.last_bad_records(), [("202203-cut.csv", 2, "time", "soon")])
 
 
 def test_command_line_runs_a_query_and_explains_mistakes(spark, data_dir, tmp_path, capsys):
