@@ -37,9 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = settle(map_batches(shares, _STARS, _join_up, step), "stars")
         lowest = joined.groupBy("node").agg(F.min_by("other", "draw").alias("component"))
         merges.append(settle(lowest, "merges"))
-        for _ in LINKS:
+        # Each turn relabels one end of the links and swaps it with the other.
+        for _ in range(2):
             turned = joined.join(merges[-1], "node").select("other", "component")
-            joined = turned.toDF(*LINKS.names).distinct()
+            joined = turned.toDF("node", "other").distinct()
         links = settle(joined.where("node != other"), "links")
 
     labels = merges.pop()
