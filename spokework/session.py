@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from copy import copy
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,10 +70,11 @@ def scan_wide_rows(spark: SparkSession, scan: Callable[[SparkSession], DataFrame
     the session that opened it, whenever it runs. So a copy of the session opens this one, and all
     other scans keep their speed.
     """
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set(_BATCH_SETTING, min(WIDE_ROWS_PER_BATCH, int(spark.conf.get(_BATCH_SETTING))))
+    twin, batch = copy(spark), min(WIDE_ROWS_PER_BATCH, int(spark.conf.get(_BATCH_SETTING)))
+    twin._jsparkSession = spark._jsparkSession.cloneSession()
+    twin._jsparkSession.conf().set(_BATCH_SETTING, str(batch))
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, scan(copy)._jdf.logicalPlan()), spark)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan(twin)._jdf.logicalPlan()), spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
