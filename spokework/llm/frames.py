@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -31,6 +31,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def labels(tests: Mapping[str, Column]) -> Column:
+    """The names of those `tests` that hold, in order."""
+    found = F.array(*[F.when(test, name) for name, test in tests.items()])
+    return F.array_compact(found.cast("array<string>"))
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A literal array of any length, sent to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

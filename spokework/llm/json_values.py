@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokework.llm.frames import let
+from spokework.llm.frames import labels, let
 
 Schema = Mapping[str, Any]
 
-# How Spark names the type of a variant, for each JSON type.
-_TYPES = {
-    "null": "^VOID",
-    "boolean": "^BOOLEAN",
-    "number": "^(BIGINT|DECIMAL|DOUBLE)",
-    "string": "^STRING",
-    "array": "^ARRAY",
-    "object": "^OBJECT",
+# The characters with which a value of each JSON type can begin.
+_OPENINGS = {
+    "null": "n",
+    "boolean": "tf",
+    "number": "-0123456789",
+    "string": '"',
+    "array": "[",
+    "object": "{",
 }
 # The keywords that bound a number, a string's length and an array's length.
 _BOUNDS = (("minimum", "maximum"), ("minLength", "maxLength"), ("minItems", "maxItems"))
@@ -63,41 +65,55 @@ def violations(value: Column, schema: Schema, path: str) -> Column:
             f"unsupported in the schema of {path}: {unknown or 'additionalProperties'}"
         )
 
+    return let(
+        value, lambda own: let(F.to_json(own), lambda text: _checked(own, text, schema, path))
+    )
+
+
+def _checked(value: Column, text: Column, schema: Schema, path: str) -> Column:
+    def is_a(json_type: str) -> Column:
+        if json_type == "integer":
+            return is_a("number") & (F.rint(number) == number)
+        return F.left(text, F.lit(1)).isin(*_OPENINGS[json_type])
+
     def as_a(json_type: str, sql_type: str) -> Column:
-        return F.when(F.schema_of_variant(value).rlike(_TYPES[json_type]), value.try_cast(sql_type))
+        return F.when(is_a(json_type), value.try_cast(sql_type))
 
     number, string = as_a("number", "double"), as_a("string", "string")
-    items, members = as_a("array", "array<variant>"), as_a("object", "map<string,variant>")
+    items = as_a("array", "array<variant>")
     broken: dict[str, Column] = {}
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        casts = [
-            F.when(number == F.rint(number), value) if name == "integer" else as_a(name, "variant")
-            for name in allowed
-        ]
-        broken[f"{path}:type"] = F.coalesce(*casts).isNull()
+        broken["type"] = ~reduce(or_, map(is_a, allowed))
     if "enum" in schema:
         choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        broken[f"{path}:enum"] = ~F.to_json(value).isin(choices)
+        broken["enum"] = ~text.isin(choices)
     if "pattern" in schema:
-        broken[f"{path}:pattern"] = ~string.rlike(schema["pattern"])
+        broken["pattern"] = ~string.rlike(schema["pattern"])
     for (least, most), measure in zip(_BOUNDS, (number, F.length(string), F.array_size(items))):
         if least in schema:
-            broken[f"{path}:{least}"] = measure < schema[least]
+            broken[least] = measure < schema[least]
         if most in schema:
-            broken[f"{path}:{most}"] = measure > schema[most]
-    for name in schema.get("required", ()):
-        broken[f"{path}.{name}:required"] = ~F.map_contains_key(members, name)
+            broken[most] = measure > schema[most]
+
+    found = [labels({f"{path}:{keyword}": test for keyword, test in broken.items()})]
+    if schema.keys() & {"properties", "required", "additionalProperties"}:
+        members = as_a("object", "map<string,variant>")
+        found.append(let(members, lambda own: _checked_members(own, schema, path)))
+    if "items" in schema:
+        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+        found.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
+    return F.concat(*found)
+
+
+def _checked_members(members: Column, schema: Schema, path: str) -> Column:
     properties = schema.get("properties", {})
+    broken = {
+        f"{path}.{name}:required": ~F.map_contains_key(members, name)
+        for name in schema.get("required", ())
+    }
     if not schema.get("additionalProperties", True):
         extra = F.exists(F.map_keys(members), lambda name: ~name.isin(list(properties)))
         broken[f"{path}:additionalProperties"] = extra
-
-    found = [F.array(*[F.when(value.isNotNull() & test, label) for label, test in broken.items()])]
-    found += [
-        violations(members[name], inner, f"{path}.{name}") for name, inner in properties.items()
-    ]
-    if "items" in schema:
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.coalesce(F.flatten(each), F.array()))
-    return F.array_distinct(F.array_compact(F.concat(*found).cast("array<string>")))
+    inner = [violations(members[name], own, f"{path}.{name}") for name, own in properties.items()]
+    return F.concat(labels(broken), *inner)

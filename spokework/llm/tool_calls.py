@@ -16,9 +16,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.llm.frames import settle, with_running_totals
+from spokework.llm.frames import freeing_shuffles, labels, with_running_totals
 from spokework.llm.json_values import Schema, canonical_object, parse, violations
 from spokework.llm.topological import NEVER, place_after_needs
+from spokework.operators.lookup import Lookup
+from spokework.storage.scratch import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
 
@@ -44,7 +46,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     - `malformed`: not a call or result in the format above; it is kept as plain content.
     - `unknown_tool`, or `arguments.<path>:<keyword>` for each broken rule of the schema.
     - `unanswered`, `orphan`: a call without a result, a result without a call.
-    - `reused_id`: further calls, or results, have this id. Only the earliest is kept.
+    - `reused_id`: several calls, or results, have this id. Only the earliest is linked.
     - `missing_dependency`: it depends on an id that its conversation lacks.
     - `circular`: it depends on a cycle of calls. Such calls go last.
 
@@ -53,22 +55,19 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     digest. Texts are never shortened. An empty table gives no rows; other columns are ignored.
     """
     log = messages.select("conv_id", F.col("turn").cast("long"), "role", "text").distinct()
-    parsed = settle(_parsed(log, tools), "messages")
-    calls, results = (_earliest(parsed, role) for role in (CALL, RESULT))
-    exchanges = settle(calls.hint("shuffle_hash").join(results, "node", "full"), "exchanges")
-
-    plain = parsed.where("call_id IS NULL").selectExpr("*", "0L AS depth", "0 AS part")
-    linked = _in_sequence(exchanges.join(_places(exchanges), "node", "left"))
-    everything = linked.unionByName(plain.select(linked.columns))
     order = ["turn", "depth", "call_id", "part", F.xxhash64("message")]
-    placed = with_running_totals(everything, F.col("conv_id"), order, so_far=F.lit(1))
-    return placed.selectExpr(
-        "conv_id", "so_far - 1 AS position", "role", "call_id", "message", "faults"
-    )
-
+    with freeing_shuffles(messages.sparkSession):
+        parsed = materialize(_parsed(log, tools), "messages")
+        calls, results = (_earliest(parsed, role) for role in (CALL, RESULT))
+        joined = calls.hint("shuffle_hash").join(results, "node", "full")
+        exchanges = materialize(joined, "exchanges")
 
-def _labels(**tests: Column) -> Column:
-    return F.array_compact(F.array(*[F.when(test, label) for label, test in tests.items()]))
+        unlinked = parsed.where("call_id IS NULL").unionByName(_reusing_ids(parsed, exchanges))
+        linked = _in_sequence(exchanges.join(_places(exchanges), "node", "left"))
+        everything = linked.unionByName(unlinked.drop("name", "needs"), allowMissingColumns=True)
+        placed = with_running_totals(everything, F.col("conv_id"), order, so_far=F.lit(1))
+    position = (F.col("so_far") - 1).alias("position")
+    return placed.select("conv_id", position, "role", "call_id", "message", "faults")
 
 
 def _parsed(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -81,18 +80,15 @@ def _parsed(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     role, call_id, name, arguments = map(F.col, ("role", "call_id", "name", "arguments"))
     given = F.coalesce(member("arguments", "variant"), F.parse_json(F.lit("{}")))
     quoted = F.when(F.schema_of_variant(given) == "STRING", parse(given.cast("string")))
-    rows = log.withColumn(
-        "body", F.when(role.isin(CALL, RESULT), parse(F.col("text")))
-    ).withColumns(
+    needs = F.coalesce(member("depends_on", "array<string>"), F.array())
+    own_id = F.when(fits(CALL, _CALL_FORMAT), member("id"))
+    bodies = log.withColumn("body", F.when(role.isin(CALL, RESULT), parse(F.col("text"))))
+    rows = bodies.withColumns(
         {
-            "call_id": F.when(fits(CALL, _CALL_FORMAT), member("id")).when(
-                fits(RESULT, _RESULT_FORMAT), member("tool_call_id")
-            ),
+            "call_id": own_id.when(fits(RESULT, _RESULT_FORMAT), member("tool_call_id")),
             "name": member("name"),
             "arguments": F.coalesce(quoted, given),
-            "needs": F.sort_array(
-                F.array_distinct(F.coalesce(member("depends_on", "array<string>"), F.array()))
-            ),
+            "needs": F.sort_array(F.array_distinct(needs)),
         }
     )
     checks = [
@@ -114,7 +110,7 @@ def _parsed(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         .when(role == CALL, call)
         .otherwise(F.to_json(member("content", "variant")))
         .alias("message"),
-        F.when(call_id.isNull(), _labels(malformed=role.isin(CALL, RESULT)))
+        F.when(call_id.isNull(), labels({"malformed": role.isin(CALL, RESULT)}))
         .when(role == CALL, F.coalesce(*checks, F.array(F.lit("unknown_tool"))))
         .alias("faults"),
     )
@@ -130,6 +126,27 @@ def _earliest(parsed: DataFrame, role: str) -> DataFrame:
     )
 
 
+def _answer(call_id: Column, tool: Column, content: Column) -> Column:
+    value = F.try_parse_json(content)
+    return canonical_object(role=F.lit(RESULT), tool_call_id=call_id, name=tool, content=value)
+
+
+def _reusing_ids(parsed: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The calls and results that are not the earliest with their id."""
+    key = F.struct("conv_id", "call_id", "role").alias("key")
+    sides = exchanges.select("node.*", CALL, RESULT)
+    earliest = sides.unpivot(["conv_id", "call_id"], [CALL, RESULT], "role", "first")
+    reused = Lookup.of(earliest.where("first.reused").select(key, "first"))
+    unnamed = _answer(F.col("call_id"), F.lit(None), F.col("message"))
+    return (
+        reused.attach_to(parsed.where("call_id IS NOT NULL").select("*", key), ["key"], "inner")
+        .where("NOT (turn = first.turn AND message <=> first.message)")
+        .withColumn("message", F.when(F.col("role") == CALL, F.col("message")).otherwise(unnamed))
+        .withColumn("faults", F.array(F.lit("reused_id")))
+        .select(parsed.columns)
+    )
+
+
 def _places(exchanges: DataFrame) -> DataFrame:
     """The place of each call that may have to wait, and whether it lacks a dependency."""
     calls = exchanges.where(F.col(CALL).isNotNull()).select("node", f"{CALL}.turn", f"{CALL}.needs")
@@ -137,13 +154,13 @@ def _places(exchanges: DataFrame) -> DataFrame:
         "node", "turn", F.struct("node.conv_id", "call_id").alias("needs")
     )
     offered = calls.select("node", "turn").toDF("needs", "needed_turn")
-    links = settle(wanted.join(offered, "needs", "left"), "dependencies")
+    links = materialize(wanted.join(offered, "needs", "left"), "dependencies")
 
     # A conversation in which every call comes after those it needs is in order already.
     conversation = F.struct("node.conv_id").alias("conversation")
     tangled = links.where("needed_turn >= turn").select(conversation).distinct()
     found = links.where("needed_turn IS NOT NULL").select("*", conversation)
-    found = settle(found.join(tangled, "conversation", "semi"), "tangled")
+    found = materialize(found.join(tangled, "conversation", "semi"), "tangled")
     nodes = found.selectExpr("stack(2, node, turn, needs, needed_turn) AS (node, turn)").distinct()
     lacking = links.where("needed_turn IS NULL").selectExpr("node", "true AS lacking").distinct()
     return place_after_needs(nodes, found.select("node", "needs")).join(lacking, "node", "full")
@@ -152,21 +169,16 @@ def _places(exchanges: DataFrame) -> DataFrame:
 def _in_sequence(exchanges: DataFrame) -> DataFrame:
     """The call and the result of each exchange as two rows in the same place."""
     call, result = F.col(CALL), F.col(RESULT)
-    call_faults = _labels(
-        unanswered=result.isNull(),
-        reused_id=call["reused"],
-        missing_dependency=F.col("lacking"),
-        circular=F.col("turn") == NEVER,
-    )
-    answer = canonical_object(
-        role=F.lit(RESULT),
-        tool_call_id=F.col("node.call_id"),
-        name=call["name"],
-        content=F.try_parse_json(result["message"]),
-    )
+    call_faults = {
+        "unanswered": result.isNull(),
+        "reused_id": call["reused"],
+        "missing_dependency": F.col("lacking"),
+        "circular": F.col("turn") == NEVER,
+    }
+    answer = _answer(F.col("node.call_id"), call["name"], result["message"])
     parts = {
-        CALL: (call["message"], F.concat(call["faults"], call_faults)),
-        RESULT: (answer, _labels(orphan=call.isNull(), reused_id=result["reused"])),
+        CALL: (call["message"], F.concat(call["faults"], labels(call_faults))),
+        RESULT: (answer, labels({"orphan": call.isNull(), "reused_id": result["reused"]})),
     }
     rows = [
         F.when(

@@ -120,6 +120,8 @@ def test_every_fault_is_named(formatted):
             ],
         ),
         (RESULT, "a", ["reused_id"]),
+        (CALL, "a", ["reused_id"]),
+        (RESULT, "a", ["reused_id"]),
         (RESULT, "b", ["orphan"]),
         (CALL, "d", ["unknown_tool", "unanswered"]),
         (CALL, None, ["malformed"]),
@@ -127,7 +129,10 @@ def test_every_fault_is_named(formatted):
         (RESULT, None, ["malformed"]),
         *[(CALL, call_id, ["unanswered", "circular"]) for call_id in ("self", "x", "y", "z")],
     ]
-    assert json.loads(formatted[2][1].message)["content"] == "first"
+    answers = [json.loads(formatted[2][n].message) for n in (1, 3)]
+    assert [
+        (each["name"], each["content"]) for each in answers
+    ] == [("weather", "first"), (None, "second")]
 
 
 def test_nulls_ties_and_long_texts(formatted):
