@@ -64,9 +64,8 @@ def train(training: DataFrame, commonest: list[str]) -> DataFrame:
     early = training.where("is_early")
     trials = _suggest(early, commonest_destinations(early), _PRIOR_RIDES)
     hits = trials.join(training.where("NOT is_early"), [*ROUTE, "start_hour"])
-    best = hits.groupBy("priors").agg(
-        F.sum("rides").alias("n")
-    ).orderBy(F.desc("n"), "priors").first()
+    totals = hits.groupBy("priors").agg(F.sum("rides").alias("rides"))
+    best = totals.orderBy(F.desc("rides"), "priors").first()
     return _suggest(training, commonest, [best.priors if best else _PRIOR_RIDES[0]]).drop("priors")
 
 

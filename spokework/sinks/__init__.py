@@ -1,5 +1,5 @@
 """Writers of the published reports, each with a reader for checking what was written.
 
 A report is a folder of part files written in parallel, unless a single document is asked for.
-Writing a report replaces the earlier one of the same form.
+Writing a report replaces the earlier one, of either form, once the new one is whole.
 """
