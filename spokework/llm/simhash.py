@@ -95,10 +95,17 @@ def drop_near_duplicates(
     Of rows that tie in that id, the one whose text has the lowest hash stays, once.
     """
     grouped = _grouped(docs, shingle_words, radius)
-    leaders = grouped.where("member = leader").select("member")
-    # A whole group of repeated rows shrinks to one in each task before it is shuffled.
-    distinct = boxed(docs, member=_member()).dropDuplicates(["member"])
-    return unboxed(distinct.join(leaders, "member", "semi"))
+    surplus = settle(
+        grouped.groupBy("member", F.expr("member = leader AS leads"))
+        .count()
+        .where("NOT leads OR count > 1"),
+        "surplus",
+    )
+    rows = boxed(docs, member=_member())
+    kept, repeated = rows.join(surplus, "member", "anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "member", "semi").dropDuplicates(["member"]))
+    return unboxed(kept)
 
 
 def links_within(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
