@@ -62,7 +62,13 @@ def map_batches(
     rows: DataFrame, schema: pa.Schema, step: Callable[..., Iterator[pa.RecordBatch]], *arguments
 ) -> DataFrame:
     """Run `step(batches, *arguments)` on every partition, giving rows of `schema`."""
-    return rows.mapInArrow(lambda batches: step(batches, *arguments), from_arrow_schema(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches, *arguments)
+        # The worker goes on to other tasks, and Arrow would hold on to all that this one used.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:

@@ -42,8 +42,11 @@ _BUCKETS_PER_TASK, _MAX_TASKS = 32, 200_000
 _BUCKETS_PER_LANE = 12
 _ANCHOR_BYTES = 10
 _PIECE_BYTES = 1 << 17
-# Spares each task sorting its output into spans and blocks before writing them.
-_BOTH_KINDS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Spares each task sorting its output into spans and blocks before writing them.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+}
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -106,14 +109,15 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
 
 def _repeated_spans(pieces: DataFrame, window: int, size: int) -> DataFrame:
     """The repeated spans in `pieces` of `size` bytes, which may overlap."""
-    least_buckets = 4 * shuffle_partitions(pieces.sparkSession)
-    fan = min(MAX_FAN, max(least_buckets, math.ceil(size / BUCKET_SUFFIXES)))
+    spark = pieces.sparkSession
+    fan = min(MAX_FAN, max(4 * shuffle_partitions(spark), math.ceil(size / BUCKET_SUFFIXES)))
     # Between two passes the suffixes are both stored and shuffled, so then half go at a time.
     waves = 2 if size > fan * MAX_BUCKET_SUFFIXES else 1
     found = []
-    for wave in range(waves):
-        digit = radix.Digit(window, min(_ANCHOR_BYTES, window), fan, wave, waves)
-        found += _passes(pieces, digit, size // waves)
+    with freeing_shuffles(spark), default_settings(spark, _SETTINGS):
+        for wave in range(waves):
+            digit = radix.Digit(window, min(_ANCHOR_BYTES, window), fan, wave, waves)
+            found += _passes(pieces, digit, size // waves)
     return reduce(DataFrame.union, found)
 
 
@@ -165,8 +169,7 @@ def _one_pass(
     dealt = routed.repartition(tasks, "lane").sortWithinPartitions("lane")
     rows = map_batches(dealt, radix.SPANS_AND_BLOCKS, radix.sort_buckets, next_digit)
     rows = rows.withColumn("kind", F.expr("if(bucket IS NULL, 'span', 'block')"))
-    with freeing_shuffles(spark), default_settings(spark, _BOTH_KINDS_AT_ONCE):
-        rows.write.partitionBy("kind").parquet(folder)
+    rows.write.partitionBy("kind").parquet(folder)
 
     def scan(session: SparkSession) -> DataFrame:
         return session.read.schema(rows.schema).parquet(folder)

@@ -202,16 +202,17 @@ def _deal(
         size += data.nbytes
         if size >= _HELD_BYTES:
             yield record_batch(schema, **_pack(held, digits, parent, digit.window))
-            held, digits, size = [], [], 0
+            size = 0
     if held:
         yield record_batch(schema, **_pack(held, digits, parent, digit.window))
 
 
 def _pack(held: list[Runs], digits: list[np.ndarray], parent: int, window: int) -> dict:
-    """The columns of one block per digit."""
-    parts = np.concatenate(digits)
+    """Empty `held` and `digits` into the columns of one block per digit."""
+    runs, parts = _joined(held), np.concatenate(digits)
+    del held[:], digits[:]
     order = np.argsort(parts, kind="stable")
-    runs, parts = _joined(held).take(order), parts[order].astype(np.int64)
+    runs, parts = runs.take(order), parts[order].astype(np.int64)
     lengths, data = byte_lengths(runs.data), flat_bytes(runs.data)
     offsets, firsts = offsets_of(lengths), np.flatnonzero(changes(parts))
     blocks = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(parts)]))
