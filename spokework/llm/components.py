@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         remaining = links.count()
         if merges and not remaining:
             break
-        shares = links.repartition(remaining // LINKS_PER_TASK + 1, "node", "other")
+        shares = links.coalesce(remaining // LINKS_PER_TASK + 1)
         joined = settle(map_batches(shares, _STARS, _join_up, step), "stars")
         lowest = joined.groupBy("node").agg(F.min_by("other", "draw").alias("component"))
         merges.append(settle(lowest, "merges"))
