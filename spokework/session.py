@@ -63,14 +63,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return with_settings(spark, missing)
 
 
-def scan_wide_rows(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+def scan_wide_rows(
+    spark: SparkSession,
+    scan: Callable[[SparkSession], DataFrame],
+    rows_per_batch: int = WIDE_ROWS_PER_BATCH,
+) -> DataFrame:
     """Open a Parquet table whose rows are whole documents, to be read a few rows at a time.
 
     Spark's usual batch of 4,096 such rows does not fit in memory. A scan takes its batch size from
     the session that opened it, whenever it runs. So a copy of the session opens this one, and all
     other scans keep their speed.
     """
-    twin, batch = copy(spark), min(WIDE_ROWS_PER_BATCH, int(spark.conf.get(_BATCH_SETTING)))
+    twin, batch = copy(spark), min(rows_per_batch, int(spark.conf.get(_BATCH_SETTING)))
     twin._jsparkSession = spark._jsparkSession.cloneSession()
     twin._jsparkSession.conf().set(_BATCH_SETTING, str(batch))
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
