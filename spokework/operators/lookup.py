@@ -32,10 +32,13 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        """Compute `rows` once and compare them with `spark.sql.autoBroadcastJoinThreshold`."""
+    def of(cls, rows: DataFrame, path: str | None = None) -> Lookup:
+        """Compute `rows` once and compare them with `spark.sql.autoBroadcastJoinThreshold`.
+
+        They are stored in the new folder `path`, or else in the shared folder.
+        """
         spark = rows.sparkSession
-        path = fresh_folder(spark, "lookup")
+        path = path or fresh_folder(spark, "lookup")
         stored, measured = save_and_measure(rows, path, rows_written=F.count(F.lit(1)))
         byte_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         count = measured["rows_written"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions.clock import moment
+from spokework.operators.lookup import Lookup
 from spokework.plans.ingest import RideWarehouse
 from spokework.plans.publish import Publication
 from spokework.queries import terms
@@ -21,11 +22,11 @@ from spokework.storage.scratch import checkpoint, fresh_folder, save_and_measure
 log = logging.getLogger(__name__)
 
 
-def _list_aside(skipped: DataFrame, what: str) -> DataFrame:
+def _list_aside(skipped: DataFrame, what: str) -> Lookup:
     folder = fresh_folder(skipped.sparkSession, what.replace(" ", "-"))
-    saved, measured = save_and_measure(skipped, folder, listed=F.count(F.lit(1)))
-    log.info("%d %s are listed in %s", measured["listed"], what, folder)
-    return saved
+    listed = Lookup.of(skipped, folder)
+    log.info("%d %s are listed in %s", listed.row_count, what, folder)
+    return listed
 
 
 def month_range_scan(
@@ -56,8 +57,8 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery is damaged, new, a repeat or a revision, and what it holds."""
     deliveries = read_table(spark, data_dir, "ride_archives")
     described = checkpoint(archives.describe_deliveries(deliveries))
-    records = archives.read_all_but(deliveries, described.where("damage IS NOT NULL"))
-    return archives.validation_report(described, records)
+    damaged = Lookup.of(described.where("damage IS NOT NULL").select("delivery_id"))
+    return archives.validation_report(described, archives.read_all_but(deliveries, damaged))
 
 
 def incremental_ingest(
@@ -102,8 +103,13 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Headers whose quoting is broken have no names, and are listed instead.
     """
-    headers = checkpoint(trip_csv.distinct_headers(read_table(spark, data_dir, "ride_csvs")))
-    _list_aside(trip_csv.broken_headers(headers), "broken headers")
+    headers, measured = save_and_measure(
+        trip_csv.distinct_headers(read_table(spark, data_dir, "ride_csvs")),
+        fresh_folder(spark, "headers"),
+        broken=F.count_if(trip_csv.header_is_broken()),
+    )
+    if measured["broken"]:
+        _list_aside(headers.where(trip_csv.header_is_broken()), "broken headers")
     return trip_csv.header_drift(headers)
 
 

@@ -135,9 +135,9 @@ def read_records(deliveries: DataFrame, known_intact: bool = False) -> DataFrame
     return parse_blocks(blocks, MEMBER.names)
 
 
-def read_all_but(deliveries: DataFrame, damaged: DataFrame) -> DataFrame:
+def read_all_but(deliveries: DataFrame, damaged: Lookup) -> DataFrame:
     """`read_records` for deliveries already checked, so that none is checked a second time."""
-    intact = Lookup.of(damaged.select("delivery_id")).attach_to(deliveries, ["delivery_id"], "anti")
+    intact = damaged.select("delivery_id").attach_to(deliveries, ["delivery_id"], "anti")
     return read_records(intact, known_intact=True)
 
 

@@ -146,9 +146,9 @@ def distinct_headers(files: DataFrame) -> DataFrame:
     return _with_first_line(files).groupBy("header").agg(F.count("*").alias("files"))
 
 
-def broken_headers(headers: DataFrame) -> DataFrame:
-    """The `distinct_headers` that cannot be split into names."""
-    return headers.where(_fields(_header_line()).isNull())
+def header_is_broken() -> Column:
+    """Whether one of the `distinct_headers` cannot be split into names."""
+    return _fields(_header_line()).isNull()
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
