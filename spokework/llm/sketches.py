@@ -1,8 +1,11 @@
 """Document fingerprints as threshold-scaled sketches (FracMinHash, Irber et al. 2022).
 
 A sketch keeps every shingle hash that falls below a fixed fraction of the hash range. It grows with
-its text, and all texts keep the same shingles. So a paragraph can be found inside a book, and the
-union of two sketches is exactly the sketch of both texts. Everything here is a column expression.
+its text, and all texts keep the same shingles. So a paragraph can be found inside a book, and two
+sketches merge into exactly the sketch of both texts. Everything here is a column expression.
+
+A short text may have no hash below the threshold. It then keeps its lowest one, so that it is not
+mistaken for every other short text.
 """
 
 from __future__ import annotations
@@ -29,11 +32,16 @@ class Sketcher:
         if not 0 < self.fraction <= 1 or self.shingle_words < 1:
             raise ValueError("a sketch needs a fraction in (0, 1] and shingles of a word or more")
 
+    @property
+    def threshold(self) -> int:
+        """The highest hash that is always retained."""
+        return int(self.fraction * _HASH_RANGE) - 1
+
     def sketch(self, text: Column | str) -> Column:
         """The retained hashes of a whole text, sorted and distinct.
 
-        Case and spacing do not matter. Too few words for a shingle form one shorter shingle. Null
-        and empty texts give the empty sketch, as may a text with few shingles.
+        Case and spacing do not matter. Too few words for a shingle form one shorter shingle. Only
+        null texts and those without a word give the empty sketch.
         """
 
         def retained(words: Column) -> Column:
@@ -53,7 +61,16 @@ class Sketcher:
 
     def rescale(self, sketch: Column | str) -> Column:
         """Turn a sketch made with a larger fraction into the one this sketcher would have made."""
-        return F.filter(sketch, lambda value: value <= int(self.fraction * _HASH_RANGE) - 1)
+
+        def retained(hashes: Column) -> Column:
+            highest = F.greatest(F.array_min(hashes), F.lit(self.threshold))
+            return let(highest, lambda cut: F.filter(hashes, lambda value: value <= cut))
+
+        return let(sketch, retained)
+
+    def merge(self, sketch: Column | str, other: Column | str) -> Column:
+        """The sketch of two texts together."""
+        return self.rescale(F.sort_array(F.array_union(sketch, other)))
 
     def fingerprint_documents(self, docs: DataFrame) -> DataFrame:
         """Add each text's `sketch`, and the `estimated_shingles` that it has without repeats.
@@ -62,11 +79,12 @@ class Sketcher:
         not, pass through, unless an added column has their name.
         """
         rows = boxed(docs, sketch=self.sketch("text"))
-        rows = rows.withColumn("estimated_shingles", F.size("sketch") / self.fraction)
+        sampled = F.filter("sketch", lambda value: value <= self.threshold)
+        rows = rows.withColumn("estimated_shingles", F.size(sampled) / self.fraction)
         return unboxed(rows, "sketch", "estimated_shingles")
 
     def merge_all(self, docs: DataFrame) -> DataFrame:
-        """The sketch of all texts together, one `hash` per row since it grows with the corpus."""
+        """The hashes that any text retains, one `hash` per row since they grow with the corpus."""
         return docs.select(F.explode(self.sketch("text")).alias("hash")).distinct()
 
     def containment_in(self, docs: DataFrame, merged: DataFrame) -> DataFrame:
@@ -82,11 +100,6 @@ class Sketcher:
         return found.groupBy("doc_id").agg(share.alias("containment"))
 
 
-def merge(sketch: Column | str, other: Column | str) -> Column:
-    """The sketch of two texts together."""
-    return F.sort_array(F.array_union(sketch, other))
-
-
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that another has too; 0 for an empty sketch."""
     return F.size(F.array_intersect(part, whole)) / F.greatest(F.size(part), F.lit(1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from spokework.llm.sketches import Sketcher, containment, from_text, merge, resemblance, to_text
+from spokework.llm.sketches import Sketcher, containment, from_text, resemblance, to_text
 from tests.compare import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing, with_ids, words
 
@@ -24,7 +24,7 @@ def sketches(spark, sketcher, **texts):
     return rows.select(*[sketcher.sketch(name).alias(name) for name in texts])
 
 
-def test_sketch_keeps_exactly_the_hashes_below_the_threshold(spark):
+def test_sketch_keeps_exactly_the_hashes_below_the_threshold_or_else_the_lowest(spark):
     texts = [*ODD_TEXTS, "a b c d e " * 9, prose(1, 150_000)]
     rows = documents(spark, texts).select(
         "doc_id", EXACT.sketch("text").alias("all"), SKETCHER.sketch("text").alias("kept")
@@ -35,7 +35,15 @@ def test_sketch_keeps_exactly_the_hashes_below_the_threshold(spark):
     assert "Python" not in plan_of(rows)
     for doc_id, row in by_id(rows).items():
         assert len(row.all) == len(shingles(texts[doc_id]))
-        assert row.kept == row.rescaled == row.reread == sorted(n for n in row.all if n < 2**60)
+        below = sorted(n for n in row.all if n < 2**60)
+        assert row.kept == row.rescaled == row.reread == (below or sorted(row.all)[:1])
+
+
+def test_short_texts_resemble_only_their_own_copies(spark):
+    rows = documents(spark, [prose(n // 2, 1 + n // 2 % 8) for n in range(200)])
+    found = by_id(rows.select("doc_id", to_text(SKETCHER.sketch("text")).alias("fingerprint")))
+    assert all(found[n].fingerprint == found[n + 1].fingerprint for n in range(0, 200, 2))
+    assert len({row.fingerprint for row in found.values()}) == 100
 
 
 def test_a_short_passage_is_found_inside_a_long_text(spark):
@@ -55,11 +63,12 @@ def test_a_short_passage_is_found_inside_a_long_text(spark):
     assert estimated[0] == 1 and estimated == pytest.approx(expected, rel=0.25)
 
 
-def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
-    tokens = prose(4, 2000).split()
-    parts = {"head": tokens[:704], "tail": tokens[700:], "whole": tokens}
+@pytest.mark.parametrize(("length", "cut"), [(2000, 700), (2000, 1), (7, 1), (6, 1)])
+def test_merged_sketches_equal_the_sketch_of_the_whole(spark, length, cut):
+    tokens = prose(4, length).split()
+    parts = {"head": tokens[: cut + 4], "tail": tokens[cut:], "whole": tokens}
     rows = sketches(spark, SKETCHER, **{name: " ".join(own) for name, own in parts.items()})
-    assert rows.select(merge("head", "tail") == F.col("whole")).first()[0]
+    assert rows.select(SKETCHER.merge("head", "tail") == F.col("whole")).first()[0]
 
 
 def test_empty_sketches(spark):
