@@ -26,7 +26,7 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in own], *added)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if `body` uses it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
@@ -115,3 +115,18 @@ def with_running_totals(
     ]
     joined = ranged.select("*", piece).join(F.broadcast(carried), "_piece", "left")
     return joined.select(*rows.columns, *sums)
+
+
+def told_apart(rows: DataFrame, tie: Column) -> DataFrame:
+    """Add a `repeat` number from 1 to the boxed `rows` that are equal in `tie`, however many.
+
+    Their contents decide the order, so only rows that are alike in everything go by arrival, and
+    the result does not depend on the partitioning. Arrivals are stored first, because a task that
+    is run again may see its rows in another order.
+    """
+    order = {
+        "_content": F.xxhash64(F.col("row").cast("string")),
+        "_arrival": F.monotonically_increasing_id(),
+    }
+    arrived = materialize(rows.withColumns(order), "ties")
+    return with_running_totals(arrived, tie, list(order), repeat=F.lit(1)).drop(*order)

@@ -6,7 +6,8 @@ of one more copy. The others are ranked by their random odds divided by their in
 the sample is the head of that order that has the remainder's size.
 
 Only sizes are shuffled. They yield one row of settings per source, from which any document's number
-of copies follows without moving its text.
+of copies follows without moving its text. The exception is rows that repeat an id, which are moved
+once to be numbered.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.llm.frames import boxed, constant_array, unboxed, with_running_totals
+from spokework.llm.frames import boxed, constant_array, told_apart, unboxed, with_running_totals
 from spokework.operators.lookup import Lookup
 from spokework.storage.scratch import materialize
 
@@ -75,9 +76,9 @@ def count_copies(
     draws a fixed number of documents. The draw depends only on the seed and the rows' contents.
 
     A null source is a source of its own. Null and negative sizes count as 0, and rows without a
-    positive preference get whole copies only. Rows that tie in the order, as repeated rows do, are
-    drawn together or not at all. A null `doc_id` is an id like any other. An empty table gives no
-    rows. Other columns pass through, unless an added column has their name.
+    positive preference get whole copies only. Every row is drawn on its own, also if it is repeated
+    or its `doc_id` is null or shared. An empty table gives no rows. Other columns pass through,
+    unless an added column has their name.
     """
     counted = _counted(docs, mix, size, preference)
     return unboxed(counted, "size", "source_size", "target", "inclusion", "copies")
@@ -103,7 +104,7 @@ def _counted(
         preference=F.pow(2.0, steps / _PREFERENCE_STEPS),
         draw=F.xxhash64(F.lit(mix.seed), "doc_id", size),
     )
-    sizes = materialize(rows.drop("row"), "sizes")
+    rows, sizes = _with_own_draws(rows)
     sources = _with_rates(_targets(sizes, mix), sizes)
     settings = Lookup.of(sources.rows.join(_last_ranks(sources, sizes), "key", "left"))
     drawn = F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
@@ -112,6 +113,21 @@ def _counted(
     )
 
 
+def _with_own_draws(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` with a new `draw` wherever several had the same, and a stored copy without `row`."""
+    tie, sizes = ["size", "draw"], materialize(rows.drop("row"), "sizes")
+    ties = Lookup.of(sizes.groupBy(tie).count().where("count > 1").select(tie))
+    if not ties.row_count:
+        return rows, sizes
+    tied = told_apart(ties.attach_to(rows, tie, "semi"), F.struct(tie))
+    redrawn = tied.withColumn("draw", F.xxhash64("draw", "repeat"))
+
+    def rejoined(table: DataFrame) -> DataFrame:
+        return ties.attach_to(table, tie, "anti").unionByName(redrawn.select(table.columns))
+
+    return rejoined(rows), materialize(rejoined(sizes), "sizes")
+
+
 def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     """Each source's target, split into whole copies and a remainder.
 

@@ -15,7 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from spokework.llm.frames import boxed, constant_array, range_number, shuffle_partitions, unboxed
+from spokework.llm.frames import (
+    boxed,
+    constant_array,
+    range_number,
+    shuffle_partitions,
+    told_apart,
+    unboxed,
+)
 from spokework.storage.scratch import materialize
 
 RANGES_PER_SHARD = 32
@@ -24,6 +31,7 @@ SAMPLES_PER_RANGE = 24
 OVERFULL = 2
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_KEY_TYPE = "struct<group:long,member:long>"
 
 
 class _Key(NamedTuple):
@@ -45,15 +53,21 @@ def assign_shards(
     such a group is divided by `identity`. The result does not depend on how `rows` is partitioned.
 
     Null is a group and an identity like any other. Sizes that are null or below 1 count as 1. Rows
-    that tie in group and identity get adjacent slots. A row is never cut, so a very large one makes
-    its shard larger, and with too few rows the last shards stay empty. Other columns pass through,
-    unless an added column has their name.
+    that tie in group and identity get adjacent slots, unless they too exceed that share and are
+    divided. A row is never cut, so a very large one makes its shard larger, and with too few rows
+    the last shards stay empty. An empty table gives no rows. Other columns pass through, unless an
+    added column has their name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     key = F.struct(F.xxhash64(group).alias("group"), F.xxhash64(identity).alias("member"))
     keyed = boxed(rows, key=key, size=F.greatest(size.cast("long"), F.lit(1)))
-    bounds, ranges = _even_ranges(materialize(keyed.drop("row"), "keys"), shards, max_group_share)
+    bounds, ranges = _even_ranges(keyed, shards, max_group_share)
+    limit = max_group_share * sum(each.size for each in ranges) / shards
+    floods = [e.low for e in ranges if e.low == e.high and e.rows > 1 and e.size > limit]
+    if floods:
+        keyed = _spread(keyed, floods)
+        bounds, ranges = _even_ranges(keyed, shards, max_group_share)
 
     places = constant_array(_pack(ranges, shards, len(bounds) + 1), "struct<shard:int,slot:long>")
     place = F.get(places, F.col("range"))
@@ -72,16 +86,26 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 def _range_of(bounds: Sequence[_Key]) -> Column:
     fields = [bound._asdict() for bound in bounds]
-    return range_number(F.col("key"), fields, "struct<group:long,member:long>")
+    return range_number(F.col("key"), fields, _KEY_TYPE)
+
+
+def _spread(keyed: DataFrame, floods: Sequence[Row]) -> DataFrame:
+    """Give a key of its own, in the same group, to each row that has one of the keys `floods`."""
+    key = F.col("key")
+    flooding = F.array_contains(constant_array([each.asDict() for each in floods], _KEY_TYPE), key)
+    own = key.withField("member", F.xxhash64("key.member", "repeat"))
+    spread = told_apart(keyed.where(flooding), key).withColumn("key", own)
+    return keyed.where(~flooding).unionByName(spread.drop("repeat"))
 
 
 def _even_ranges(
-    keys: DataFrame, shards: int, max_group_share: float
+    keyed: DataFrame, shards: int, max_group_share: float
 ) -> tuple[list[_Key], list[Row]]:
     """Boundaries that leave no divisible range overfull, and the measures of their ranges.
 
     What is collected follows the number of ranges wanted, not the number of rows.
     """
+    keys = materialize(keyed.drop("row"), "keys")
     wanted = max(shards * RANGES_PER_SHARD, 4 * shuffle_partitions(keys.sparkSession))
     measures = ["count(*) AS rows", "sum(size) AS size", "min(key) AS low", "max(key) AS high"]
     bounds: list[_Key] = []

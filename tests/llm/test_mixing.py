@@ -60,6 +60,18 @@ def test_every_source_comes_near_its_reshared_target(spark):
     assert_meets_targets(first)
 
 
+def test_repeated_rows_and_rows_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(7, "a", 10, "same")] * 1000 + [(None, "b", 10, f"own {n}") for n in range(1000)]
+    rows += [(n, "abc"[n % 3], 1 + n % 19, "other") for n in range(10, 1010)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, text string")
+    first, again = (
+        count_copies(table, queries.TRAINING_MIX, F.col("amount")).collect()
+        for table in (docs, docs.repartition(5))
+    )
+    assert Counter(row[:4] for row in first) == Counter(rows) and Counter(first) == Counter(again)
+    assert_meets_targets(first)
+
+
 def test_sample_has_a_fixed_size_and_the_promised_unequal_probabilities(spark):
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id", "'web' AS source", "element_at(array(1, 4, 64), int(id % 3) + 1) AS grade"

@@ -41,6 +41,19 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, monkey
     assert "Python" not in plan_of(assigned)
 
 
+def test_shards_are_even_although_a_third_of_the_rows_are_one_row(spark):
+    rows = [(n, prose(n, 12)) for n in range(4000)] + [(None, prose(-1, 12) + " flood")] * 2000
+    assigned, again = (
+        assign_shards(with_ids(spark, rows, n), 6, F.octet_length("text")) for n in (2, 5)
+    )
+    found = assigned.collect()
+    sizes = shard_sizes(found)
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    assert len(sizes) == 6 and max(sizes) < 1.05 * min(sizes)
+    assert set(found) == set(again.collect())
+    assert "Python" not in plan_of(assigned)
+
+
 def test_result_does_not_depend_on_the_partitioning(spark):
     texts = [prose(n, n % 17) for n in range(2000)]
     first, again = (
