@@ -2,8 +2,8 @@
 
 Documents and known licences are normalised alike, so that copies which differ only in case,
 punctuation, layout, copyright lines or spelling get the same SHA-256. The digests are then joined.
-A match is always of something entire: the text, one of its paragraphs, or one of its lines. A
-licence with one word changed, or a sentence that merely mentions a licence, matches nothing.
+A match is always of something entire: the text, one or more of its paragraphs in a row, or one of
+its lines. A licence with one word changed, or a sentence that merely mentions one, matches nothing.
 """
 
 from __future__ import annotations
@@ -82,47 +82,73 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Returns `doc_id`, the `digest` of its whole canonical text, all `licenses` found in sorted
     order, and the `license_id` and `scope` of the widest match, ties going to the smallest
     identifier. Without a match the list is empty and those two are null. Only matches are shuffled,
-    not texts.
+    not texts. Inside a longer text, such as a source file, a licence is found if it is either one
+    paragraph or divided into paragraphs as in the catalogue.
 
     Null and empty texts match nothing, not even a blank catalogue entry; long ones are read whole.
     Rows with the same `doc_id`, null or not, and the same canonical text give one row. An empty
     table gives none. Other columns are ignored.
     """
-    known = Lookup.of(
-        catalogue.select("license_id", canonical_lines("text").alias("lines"))
-        .where(F.col("license_id").isNotNull())
-        .select("license_id", _digest(F.col("lines")).alias("part"))
+    in_paragraphs = F.col("scope") == SCOPES.index("paragraph")
+    candidates = Lookup.of(_known_parts(catalogue)).attach_to(
+        _own_parts(docs), ["part"], where=in_paragraphs | (F.col("parts") == 1)
+    )
+    # The paragraphs of one copy of a wording agree on where in the document that copy begins.
+    begin = (F.col("position") - F.col("place")).alias("begin")
+    whole = F.size(F.collect_set("place")) == F.col("parts")
+    copies = (
+        candidates.where("license_id IS NOT NULL OR scope = 0")
+        .groupBy("doc_id", "digest", "scope", "license_id", "wording", "parts", begin)
+        .agg(F.when(whole, F.struct("scope", "license_id")).alias("match"))
+    )
+    found = copies.groupBy("doc_id", "digest").agg(
+        F.sort_array(F.collect_set("match.license_id")).alias("licenses"),
+        F.min("match").alias("widest"),
+    )
+    scope = F.get(F.lit(list(SCOPES)), F.col("widest.scope"))
+    return found.select("doc_id", "digest", "licenses", "widest.license_id", scope.alias("scope"))
+
+
+def _known_parts(catalogue: DataFrame) -> DataFrame:
+    """Each `wording`, whole and by paragraphs: every `part` with its `place` among the `parts`."""
+    canonical = catalogue.select("license_id", canonical_lines("text").alias("lines"))
+    divisions = F.array(_digests(F.array("lines")), _digests(_split("\n\n")))
+    return (
+        canonical.where(F.col("license_id").isNotNull())
+        .select("license_id", F.explode(divisions).alias("division"))
         .distinct()
+        .select(
+            "license_id",
+            F.xxhash64("division").alias("wording"),
+            F.size("division").alias("parts"),
+            F.posexplode("division").alias("place", "part"),
+        )
     )
-    canonical = docs.select("doc_id", canonical_lines("text").alias("lines"))
-    digests = canonical.select(
+
+
+def _own_parts(docs: DataFrame) -> DataFrame:
+    """Each document's `digest`, and by `scope` the digest of every `part` with its `position`."""
+    digests = docs.select("doc_id", canonical_lines("text").alias("lines")).select(
         "doc_id",
         _digest(F.col("lines")).alias("digest"),
-        _digests_between("\n\n").alias("paragraphs"),
-        _digests_between("\n").alias("lines"),
+        _digests(_split("\n\n")).alias("paragraphs"),
+        _digests(F.array_distinct(_split("\n"))).alias("lines"),
     )
     by_scope = F.posexplode(F.array(F.array("digest"), "paragraphs", "lines"))
-    scoped = digests.select("doc_id", "digest", by_scope.alias("scope", "parts"))
-    parts = scoped.select("doc_id", "digest", "scope", F.explode("parts").alias("part"))
-    matched = F.col("license_id").isNotNull()
-    found = (
-        known.attach_to(parts, ["part"], where=F.col("part") != _digest(F.lit("")))
-        .where(matched | (F.col("scope") == 0))
-        .groupBy("doc_id", "digest")
-        .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.min(F.when(matched, F.struct("scope", "license_id"))).alias("widest"),
-        )
+    return digests.select("doc_id", "digest", by_scope.alias("scope", "own")).select(
+        "doc_id", "digest", "scope", F.posexplode("own").alias("position", "part")
     )
-    scope = F.get(F.lit(list(SCOPES)), F.col("widest.scope"))
-    return found.select("doc_id", "digest", "licenses", "widest.license_id", scope.alias("scope"))
+
+
+def _split(separator: str) -> Column:
+    """The parts of `lines`; null if the only part is the whole text."""
+    return F.when(F.col("lines").contains(separator), F.split("lines", separator))
 
 
 def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256)
 
 
-def _digests_between(separator: str) -> Column:
-    """The distinct digests of the parts of `lines`; null if the only part is the whole text."""
-    parts = F.array_distinct(F.split("lines", separator))
-    return F.when(F.col("lines").contains(separator), F.transform(parts, _digest))
+def _digests(parts: Column) -> Column:
+    """The digests of those `parts` that are not blank, in order."""
+    return F.array_remove(F.transform(parts, _digest), _digest(F.lit("")))

@@ -46,6 +46,25 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     ] + [(None, None)] * 4
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    def source_file(*paragraphs):
+        header = "\n\n".join(["Copyright 2021 Example Org", *paragraphs])
+        return f"#!/bin/sh\n\n{textwrap.indent(header, '# ', bool)}\n\n\n\n{prose(1, 50)}"
+
+    grant, condition, disclaimer = MIT.split("\n\n")
+    tight = TEXTS["BSD-3-Clause"].replace("\n\n2.", "\n2.").replace("\n\n3.", "\n3.")
+    texts = [*map(source_file, TEXTS.values()), source_file(tight), source_file(grant, MIT, MIT)]
+    spoilt = [
+        source_file(grant, condition),
+        source_file(grant, disclaimer, condition),
+        source_file(grant, condition, "Not for use on Sundays.", disclaimer),
+        source_file(grant, condition.replace("shall", "may"), disclaimer),
+    ]
+    assert verdicts(spark, texts + spoilt) == [
+        (license_id, "paragraph") for license_id in (*TEXTS, "BSD-3-Clause", "MIT")
+    ] + [(None, None)] * len(spoilt)
+
+
 def test_every_catalogue_entry_finds_its_own_licence(spark):
     catalogue = builtin_catalogue(spark).collect()
     assert verdicts(
