@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.llm.arrays import (
@@ -33,6 +33,7 @@ from spokework.llm.arrays import (
 from spokework.llm.exchange import BOUNDARY, Clustering, cluster
 from spokework.llm.frames import map_batches, settle
 from spokework.llm.words import split_words
+from spokework.storage import files
 
 _ENDING_BYTES = 3
 # Longer words are never sent to the tasks, which bounds the size of what is.
@@ -53,6 +54,19 @@ _TERMS = pa.schema(
         "score": pa.float64(),
     }
 )
+# All of a stored model but its vocabulary, as one row whose size `ModelShape` bounds.
+_TABLES = pa.schema(
+    {
+        "words": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int64()),
+        "clustered": pa.int64(),
+        "ending_groups": pa.int64(),
+        "class_of": pa.list_(pa.int64()),
+        "transitions": pa.list_(pa.float64()),
+        "words_per_class": pa.list_(pa.float64()),
+        "smoothing": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -128,6 +142,34 @@ class ClassModel:
         words_per_class = np.bincount(classes, kinds["n"].to_numpy(), shape.classes)
         return cls(vocabulary, lexicon, clustering, words_per_class, shape.smoothing)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, to score other corpora with it later."""
+        tables = {
+            **self.lexicon._asdict(),
+            "class_of": self.clustering.class_of,
+            "transitions": self.clustering.transitions.ravel(),
+            "words_per_class": self.words_per_class,
+            "smoothing": self.smoothing,
+        }
+        row = pa.table({name: [value] for name, value in tables.items()}, schema=_TABLES)
+        self.vocabulary.write.parquet(files.join(folder, "vocabulary"))
+        spark = self.vocabulary.sparkSession
+        spark.createDataFrame(row).write.parquet(files.join(folder, "tables"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClassModel:
+        """The model that `save` wrote. Its vocabulary is read from the folder when it is used."""
+        row = spark.read.parquet(files.join(folder, "tables")).first()
+        words, counts = pa.array(row.words, pa.string()), np.array(row.counts, np.int64)
+        transitions = np.reshape(row.transitions, (len(row.words_per_class), -1))
+        return cls(
+            spark.read.parquet(files.join(folder, "vocabulary")),
+            Lexicon(words, counts, row.clustered, row.ending_groups),
+            Clustering(np.array(row.class_of), transitions),
+            np.array(row.words_per_class),
+            row.smoothing,
+        )
+
     def word_classes(self) -> DataFrame:
         """Every training `word` with its count `n` and its `word_class`."""
         tables = self.lexicon.only_clustered(), self.clustering.class_of
@@ -156,12 +198,12 @@ class ClassModel:
         )
         tables = self.lexicon, self.clustering.class_of, steps, texts, extra
         terms = settle(map_batches(rows, _TERMS, _score_texts, *tables), "terms")
-        rare = terms.select("doc_id", "checksum", "word").join(self.vocabulary, "word").select(
+        rare = terms.join(self.vocabulary, "word").select(
             "doc_id",
             "checksum",
-            F.lit(1).alias("n_known"),
-            F.log10(F.col("n") + 1).alias("base_score"),
-            F.log10(F.col("n") / extra + 1).alias("score"),
+            "n_known",
+            (F.col("n_known") * F.log10(F.col("n") + 1)).alias("base_score"),
+            (F.col("n_known") * F.log10(F.col("n") / extra + 1)).alias("score"),
         )
         sums = [(F.sum(name) / F.count("n_tokens")).alias(name) for name in _TERMS.names[3:]]
         totals = (
@@ -254,15 +296,23 @@ def _score_texts(
     training_texts: int,
     smoothing: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Score each text as if the words outside the lexicon were unseen, and list those words."""
+    """Score each text as if the words outside the lexicon were unseen, and list those words.
+
+    A text lists each such `word` once, with the `n_known` that it adds if it was seen after all.
+    """
     for batch in batches:
         for rows, distinct, words, counts in _tokenized(batch):
             units, seen = (column[words] for column in lexicon.look_up(distinct))
             unlisted = np.flatnonzero(seen == 0)
-            owners = rows.select(["doc_id", "checksum"]).take(segment_numbers(counts)[unlisted])
-            rare = distinct.take(words[unlisted])
+            pairs = segment_numbers(counts)[unlisted] * len(distinct) + words[unlisted]
+            pairs, uses = np.unique(pairs, return_counts=True)
+            owner, rare = np.divmod(pairs, len(distinct))
             yield record_batch(
-                _TERMS, doc_id=owners["doc_id"], checksum=owners["checksum"], word=rare
+                _TERMS,
+                doc_id=rows["doc_id"].take(owner),
+                checksum=rows["checksum"].take(owner),
+                word=distinct.take(rare),
+                n_known=uses,
             )
 
             ends, text = np.cumsum(counts), segment_numbers(counts + 1)

@@ -128,9 +128,17 @@ def test_word_order_matters_and_every_row_is_scored(spark, model):
     assert {(row.n_tokens, row.n_known) for row in found} == {(42, 42)}
 
 
-def test_empty_tables(spark, model):
+def test_a_saved_model_scores_like_the_trained_one(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    docs = documents(spark, [*ODD_TEXTS, sentences(7, 3), prose(2, 50, 30)])
+    found = by_id(ClassModel.load(spark, str(tmp_path)).score(docs))
+    assert found == {n: pytest.approx(row) for n, row in by_id(model.score(docs)).items()}
+
+
+def test_empty_tables(spark, model, tmp_path):
     assert model.score(with_ids(spark, [])).collect() == []
-    row = ClassModel.train(with_ids(spark, [])).score(documents(spark, ["new words"])).first()
+    ClassModel.train(with_ids(spark, [])).save(str(tmp_path))
+    row = ClassModel.load(spark, str(tmp_path)).score(documents(spark, ["new words"])).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert row.perplexity == pytest.approx(ModelShape().classes)
 
