@@ -21,11 +21,11 @@ from spokework.llm.pieces import encode_documents, load_vocabulary
 from spokework.llm.quality import drop_repetitive
 from spokework.llm.queries import TRAINING_MIX
 from spokework.llm.simhash import drop_near_duplicates
-from spokework.llm.tables import read_documents
+from spokework.llm.tables import read_documents, scan_texts
 from spokework.llm.words import word_count
 from spokework.sources.tables import on_all_cores
 from spokework.storage import files
-from spokework.storage.scratch import fresh_folder, save_table
+from spokework.storage.scratch import fresh_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source, the null one too, has its share of words.
 
-    Null and empty texts get their source's whole copies only. Repeated rows are drawn together.
+    Null and empty texts get their source's whole copies only. Repeated rows are drawn one by one.
     """
     return mix_sources(docs, TRAINING_MIX, word_count("text"))
 
@@ -83,8 +83,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         result, folder = stage(spark, docs, sf_dir), fresh_folder(spark, name)
         with freeing_shuffles(spark):
-            docs = save_table(result, folder)
+            result.write.parquet(folder)
         if previous:
             files.discard(spark, previous)
-        previous = folder
+        docs, previous = scan_texts(spark, folder), folder
     return last(spark, docs, sf_dir)

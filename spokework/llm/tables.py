@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokework.session import scan_wide_rows
 from spokework.sources.tables import table_path
 
+# Few enough that a run of whole books fits in a task, and enough to read short texts at full speed.
+TEXTS_PER_BATCH = 64
+
+
+def scan_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose rows may be long texts, to be read a few of them at a time."""
+    return scan_wide_rows(spark, lambda session: session.read.parquet(path), TEXTS_PER_BATCH)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document: `doc_id`, `text`, `lang`, `source`, `n_chars` and any others."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return scan_texts(spark, table_path(data_dir, "documents"))
 
 
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

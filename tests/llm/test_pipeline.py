@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from spokework.llm.pieces import decode, load_vocabulary
+from spokework.llm.tables import TEXTS_PER_BATCH, read_documents
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,3 +71,10 @@ def test_run_reads_the_documents_of_a_folder(spark, tmp_path, texts):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {(row.doc_id, row.lossless) for row in found} == ({(0, True)} if texts else set())
+
+
+def test_documents_are_read_in_small_batches(spark, data_dir):
+    scan = read_documents(spark, data_dir)
+    rows = len(scan.collect())
+    to_rows = scan._jdf.queryExecution().executedPlan().children().head()
+    assert rows / to_rows.metrics().apply("numInputBatches").value() <= TEXTS_PER_BATCH
