@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokework.llm.license_texts import known_texts
 from spokework.operators.lookup import Lookup
+from spokework.storage.scratch import materialize
 
 # What can match a known licence, widest first.
 SCOPES = ("text", "paragraph", "line")
@@ -81,7 +82,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Returns `doc_id`, the `digest` of its whole canonical text, all `licenses` found in sorted
     order, and the `license_id` and `scope` of the widest match, ties going to the smallest
-    identifier. Without a match the list is empty and those two are null. Only matches are shuffled,
+    identifier. Without a match the list is empty and those two are null. Only digests are shuffled,
     not texts. Inside a longer text, such as a source file, a licence is found if it is either one
     paragraph or divided into paragraphs as in the catalogue.
 
@@ -89,10 +90,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Rows with the same `doc_id`, null or not, and the same canonical text give one row. An empty
     table gives none. Other columns are ignored.
     """
+    known, own = Lookup.of(_known_parts(catalogue)), _own_parts(docs)
+    if not known.is_small:
+        # A join by shuffle first looks for hot digests, which must not normalise all texts again.
+        own = materialize(own, "digests")
     in_paragraphs = F.col("scope") == SCOPES.index("paragraph")
-    candidates = Lookup.of(_known_parts(catalogue)).attach_to(
-        _own_parts(docs), ["part"], where=in_paragraphs | (F.col("parts") == 1)
-    )
+    candidates = known.attach_to(own, ["part"], where=in_paragraphs | (F.col("parts") == 1))
     # The paragraphs of one copy of a wording agree on where in the document that copy begins.
     begin = (F.col("position") - F.col("place")).alias("begin")
     whole = F.size(F.collect_set("place")) == F.col("parts")
@@ -105,8 +108,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("match.license_id")).alias("licenses"),
         F.min("match").alias("widest"),
     )
-    scope = F.get(F.lit(list(SCOPES)), F.col("widest.scope"))
-    return found.select("doc_id", "digest", "licenses", "widest.license_id", scope.alias("scope"))
+    digest = F.lower(F.hex("digest")).alias("digest")
+    scope = F.get(F.lit(list(SCOPES)), F.col("widest.scope")).alias("scope")
+    return found.select("doc_id", digest, "licenses", "widest.license_id", scope)
 
 
 def _known_parts(catalogue: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def _split(separator: str) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    return F.unhex(F.sha2(F.replace(lines, F.lit("\n")), 256))
 
 
 def _digests(parts: Column) -> Column:
