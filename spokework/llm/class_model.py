@@ -3,10 +3,11 @@
     p(word | previous word) = p(class of word | class of previous word) * p(word | class of word)
 
 Tokens are a text's words, with A to Z in lower case, and then one end token. Exchange clustering
-finds the classes. Frequent words are clustered one by one. The others have too few contexts for
-that and are clustered in groups by their ending, which also gives unseen words a class. Every word
-keeps its own count for the second factor, however rare it is: the most frequent are looked up
-inside the tasks, and all others by a join with the whole vocabulary.
+finds the classes. Every word that reaches a minimum count is clustered on its own, however many do.
+The others have too few contexts for that and are clustered in groups by their ending, which also
+gives unseen words a class. Every word keeps its own count for the second factor, however rare it
+is. The units and counts of the most frequent words are looked up inside the tasks, and those of all
+others by joins.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.llm import tallies
 from spokework.llm.arrays import (
     byte_lengths,
     flat_bytes,
@@ -30,8 +32,8 @@ from spokework.llm.arrays import (
     record_batch,
     segment_numbers,
 )
-from spokework.llm.exchange import BOUNDARY, Clustering, cluster
-from spokework.llm.frames import map_batches, settle
+from spokework.llm.exchange import BOUNDARY, Clustering, bigram_blocks, cluster
+from spokework.llm.frames import map_batches, settle, shuffle_partitions, with_running_totals
 from spokework.llm.words import split_words
 from spokework.storage import files
 
@@ -39,10 +41,13 @@ _ENDING_BYTES = 3
 # Longer words are never sent to the tasks, which bounds the size of what is.
 _RESIDENT_WORD_BYTES = 64
 _PORTION_BYTES = 1 << 22
+_BUCKET_TOKENS = 1 << 19
+_BUCKETS_PER_TASK = 4
 
 _WORDS = pa.schema({"word": pa.string(), "n": pa.int64()})
 _CLASSIFIED = pa.schema([*_WORDS, ("word_class", pa.int64())])
 _NUMBERS = pa.schema({"number": pa.int64(), "n": pa.int64()})
+_WANTED = pa.schema({"key": pa.int64(), "word": pa.string()})
 _TERMS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -54,13 +59,14 @@ _TERMS = pa.schema(
         "score": pa.float64(),
     }
 )
-# All of a stored model but its vocabulary, as one row whose size `ModelShape` bounds.
+# All of a stored model but its tables of words, as one row.
 _TABLES = pa.schema(
     {
         "words": pa.list_(pa.string()),
         "counts": pa.list_(pa.int64()),
         "clustered": pa.int64(),
         "ending_groups": pa.int64(),
+        "joined": pa.int64(),
         "class_of": pa.list_(pa.int64()),
         "transitions": pa.list_(pa.float64()),
         "words_per_class": pa.list_(pa.float64()),
@@ -73,12 +79,11 @@ _TABLES = pa.schema(
 class ModelShape:
     """The size of a model. `smoothing` is added to every transition count and every word count.
 
-    Up to `clustered_words` words with `min_count` occurrences are clustered on their own. The
-    counts of up to `resident_words` are sent to the tasks, which affects speed only.
+    Every word with at least `min_count` occurrences is clustered on its own. The units and counts
+    of up to `resident_words` are sent to the tasks, which affects speed only.
     """
 
     classes: int = 64
-    clustered_words: int = 12_288
     min_count: int = 10
     ending_groups: int = 4096
     sweeps: int = 10
@@ -87,38 +92,56 @@ class ModelShape:
 
 
 class Lexicon(NamedTuple):
-    """The most frequent `words` and their `counts`. The first `clustered` are units."""
+    """The most frequent `words` and their `counts`. The first `clustered` are units.
+
+    The next `joined` units are words that are not listed here, and the ending groups come last.
+    """
 
     words: pa.Array
     counts: np.ndarray
     clustered: int
     ending_groups: int
+    joined: int = 0
 
     @property
     def units(self) -> int:
-        return 1 + self.clustered + self.ending_groups
+        return 1 + self.clustered + self.joined + self.ending_groups
 
     def only_clustered(self) -> Lexicon:
         """A shorter lexicon that gives every word the same unit."""
         kept = np.arange(self.clustered)
         return self._replace(words=self.words.take(kept), counts=self.counts[kept])
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is listed or else 0."""
+    def look_up(
+        self, words: pa.Array, joined: pa.Array | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each word, and its count if it is listed or else 0.
+
+        The lists in `joined` must hold the `word` and `unit` of the unlisted units among `words`.
+        """
         place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         lengths, data = byte_lengths(words), flat_bytes(words)
         ends, ending = np.cumsum(lengths), np.zeros(len(words), np.uint64)
         for back in range(1, _ENDING_BYTES + 1):
             ending = ending << 8 | data[ends - np.minimum(back, lengths)]
-        group = self.clustered + (mix64(ending) % self.ending_groups).astype(np.int64)
-        return 1 + np.where(place < self.clustered, place, group), np.append(self.counts, 0)[place]
+        group = self.clustered + self.joined + (mix64(ending) % self.ending_groups).astype(np.int64)
+        units = 1 + np.where(place < self.clustered, place, group)
+        if self.joined:
+            entries = joined.flatten()
+            entry = pc.index_in(words, entries.field("word")).fill_null(-1).to_numpy()
+            units[entry >= 0] = entries.field("unit").to_numpy()[entry[entry >= 0]]
+        return units, np.append(self.counts, 0)[place]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` stores every training `word` with its count `n`."""
+    """A trained model. `vocabulary` stores every training `word` with its count `n`.
+
+    `joined_units` stores the `unit` of every `word` that has its own but is not in the lexicon.
+    """
 
     vocabulary: DataFrame
+    joined_units: DataFrame | None
     lexicon: Lexicon
     clustering: Clustering
     words_per_class: np.ndarray
@@ -131,41 +154,50 @@ class ClassModel:
         words = map_batches(texts, _WORDS, _count_words)
         vocabulary = settle(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
         lexicon = _lexicon(vocabulary, shape)
-        core, units = lexicon.only_clustered(), lexicon.units
+        core, joined = lexicon.only_clustered(), _joined_units(vocabulary, lexicon, shape)
 
-        pairs = _summed(map_batches(texts, _NUMBERS, _count_bigrams, core))
-        bigrams = pairs.selectExpr(f"number DIV {units} AS left", f"number % {units} AS right", "n")
-        clustering = cluster(bigrams, units, shape.classes, shape.sweeps)
+        tokens = vocabulary.agg(F.sum("n")).first()[0] or 0
+        tasks = shuffle_partitions(docs.sparkSession)
+        buckets = max(_BUCKETS_PER_TASK * tasks, tokens // _BUCKET_TOKENS)
+        texts = _texts_with_units(texts, lexicon, joined)
+        bigrams = map_batches(texts, tallies.BLOCKS, _count_bigrams, core, buckets)
+        clustering = cluster(bigrams, lexicon.units, buckets, shape.classes, shape.sweeps)
 
-        kinds = _summed(map_batches(vocabulary, _NUMBERS, _count_units, core)).toArrow()
-        classes = clustering.class_of[kinds["number"].to_numpy()]
-        words_per_class = np.bincount(classes, kinds["n"].to_numpy(), shape.classes)
-        return cls(vocabulary, lexicon, clustering, words_per_class, shape.smoothing)
+        entries = _words_with_units(vocabulary, joined)
+        kinds = _summed(map_batches(entries, _NUMBERS, _count_kinds, core, clustering.class_of))
+        classes, counts = (column.to_numpy() for column in kinds.toArrow().columns)
+        words_per_class = np.bincount(classes, counts, shape.classes)
+        return cls(vocabulary, joined, lexicon, clustering, words_per_class, shape.smoothing)
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, to score other corpora with it later."""
         tables = {
             **self.lexicon._asdict(),
-            "class_of": self.clustering.class_of,
+            "class_of": self.clustering.class_of.astype(np.int64),
             "transitions": self.clustering.transitions.ravel(),
             "words_per_class": self.words_per_class,
             "smoothing": self.smoothing,
         }
         row = pa.table({name: [value] for name, value in tables.items()}, schema=_TABLES)
         self.vocabulary.write.parquet(files.join(folder, "vocabulary"))
+        if self.joined_units is not None:
+            self.joined_units.write.parquet(files.join(folder, "units"))
         spark = self.vocabulary.sparkSession
         spark.createDataFrame(row).write.parquet(files.join(folder, "tables"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClassModel:
-        """The model that `save` wrote. Its vocabulary is read from the folder when it is used."""
+        """The model that `save` wrote. Its tables of words are read from the folder when used."""
         row = spark.read.parquet(files.join(folder, "tables")).first()
         words, counts = pa.array(row.words, pa.string()), np.array(row.counts, np.int64)
         transitions = np.reshape(row.transitions, (len(row.words_per_class), -1))
+        class_of = np.array(row.class_of, np.min_scalar_type(len(transitions) - 1))
+        joined = row.asDict().get("joined", 0)
         return cls(
             spark.read.parquet(files.join(folder, "vocabulary")),
-            Lexicon(words, counts, row.clustered, row.ending_groups),
-            Clustering(np.array(row.class_of), transitions),
+            spark.read.parquet(files.join(folder, "units")) if joined else None,
+            Lexicon(words, counts, row.clustered, row.ending_groups, joined),
+            Clustering(class_of, transitions),
             np.array(row.words_per_class),
             row.smoothing,
         )
@@ -173,7 +205,8 @@ class ClassModel:
     def word_classes(self) -> DataFrame:
         """Every training `word` with its count `n` and its `word_class`."""
         tables = self.lexicon.only_clustered(), self.clustering.class_of
-        return map_batches(self.vocabulary, _CLASSIFIED, _classify, *tables)
+        entries = _words_with_units(self.vocabulary, self.joined_units)
+        return map_batches(entries, _CLASSIFIED, _classify, *tables)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, its `doc_id` and how likely its `text` is.
@@ -196,6 +229,7 @@ class ClassModel:
         rows = docs.select(
             F.col("doc_id").cast("long"), F.xxhash64("text").alias("checksum"), "text"
         )
+        rows = _texts_with_units(rows, self.lexicon, self.joined_units)
         tables = self.lexicon, self.clustering.class_of, steps, texts, extra
         terms = settle(map_batches(rows, _TERMS, _score_texts, *tables), "terms")
         rare = terms.join(self.vocabulary, "word").select(
@@ -232,19 +266,52 @@ def _summed(numbers: DataFrame) -> DataFrame:
 def _lexicon(vocabulary: DataFrame, shape: ModelShape) -> Lexicon:
     """Collect the most frequent words, after finding from which count on they fit the limit."""
     short = vocabulary.where(F.octet_length("word") <= _RESIDENT_WORD_BYTES)
-    limit = max(shape.resident_words, shape.clustered_words)
+    limit = shape.resident_words
     levels = short.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
     counts, so_far = levels["n"].to_numpy(), np.cumsum(levels["count"].to_numpy())
     least = counts[so_far <= limit].min(initial=np.iinfo(np.int64).max)
-    clustered = so_far[(so_far <= shape.clustered_words) & (counts >= shape.min_count)]
     frequent = short.where(F.col("n") >= int(least)).toArrow()
     words, counts = frequent.sort_by([("n", "descending"), ("word", "ascending")]).columns
-    return Lexicon(
-        words.combine_chunks(),
-        counts.to_numpy(),
-        int(clustered.max(initial=0)),
-        shape.ending_groups,
-    )
+    counts = counts.to_numpy()
+    clustered = int(np.count_nonzero(counts >= shape.min_count))
+    joined = vocabulary.where(F.col("n") >= shape.min_count).count() - clustered
+    return Lexicon(words.combine_chunks(), counts, clustered, shape.ending_groups, joined)
+
+
+def _joined_units(vocabulary: DataFrame, lexicon: Lexicon, shape: ModelShape) -> DataFrame | None:
+    """Number the units that the lexicon has no room for, just as a longer lexicon would."""
+    if not lexicon.joined:
+        return None
+    long = F.octet_length("word") > _RESIDENT_WORD_BYTES
+    least = int(lexicon.counts.min(initial=np.iinfo(np.int64).max))
+    rest = vocabulary.where((F.col("n") >= shape.min_count) & (long | (F.col("n") < least)))
+    ranked = with_running_totals(rest, F.lit(0), [long, F.desc("n"), "word"], rank=F.lit(1))
+    return settle(ranked.select("word", (F.col("rank") + lexicon.clustered).alias("unit")), "units")
+
+
+def _without_units(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("joined", F.lit(None).cast("array<struct<word:string,unit:long>>"))
+
+
+def _words_with_units(vocabulary: DataFrame, units: DataFrame | None) -> DataFrame:
+    """Add to each word, as the list `joined`, its row of `units` if it has one."""
+    if units is None:
+        return _without_units(vocabulary)
+    entries = units.select("word", F.array(F.struct("word", "unit")).alias("joined"))
+    return vocabulary.join(entries, "word", "left")
+
+
+def _texts_with_units(texts: DataFrame, lexicon: Lexicon, units: DataFrame | None) -> DataFrame:
+    """Add to each text, as the list `joined`, the rows of `units` for its words.
+
+    Texts whose keys collide share a longer list, which changes no word's unit.
+    """
+    if units is None:
+        return _without_units(texts)
+    keyed = texts.withColumn("key", F.xxhash64(*texts.columns))
+    wanted = map_batches(keyed.select("key", "text"), _WANTED, _unlisted_words, lexicon.words)
+    entries = F.collect_set(F.struct("word", "unit")).alias("joined")
+    return keyed.join(wanted.join(units, "word").groupBy("key").agg(entries), "key", "left")
 
 
 def _tokenized(
@@ -263,29 +330,43 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield record_batch(_WORDS, word=distinct, n=np.bincount(words))
 
 
-def _count_units(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def _unlisted_words(
+    batches: Iterable[pa.RecordBatch], listed: pa.Array
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units, counts = np.unique(lexicon.look_up(batch["word"])[0], return_counts=True)
-        yield record_batch(_NUMBERS, number=units, n=counts)
+        for rows, distinct, words, counts in _tokenized(batch):
+            known = pc.is_in(distinct, listed).to_numpy(zero_copy_only=False)
+            unlisted = np.flatnonzero(~known[words])
+            pairs = np.unique(segment_numbers(counts)[unlisted] * len(distinct) + words[unlisted])
+            owner, word = np.divmod(pairs, len(distinct))
+            yield record_batch(_WANTED, key=rows["key"].take(owner), word=distinct.take(word))
+
+
+def _count_kinds(
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, class_of: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in _classify(batches, lexicon, class_of):
+        classes, counts = np.unique(batch["word_class"].to_numpy(), return_counts=True)
+        yield record_batch(_NUMBERS, number=classes, n=counts)
 
 
 def _classify(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, class_of: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        classes = class_of[lexicon.look_up(batch["word"])[0]]
+        classes = class_of[lexicon.look_up(batch["word"], batch["joined"])[0]].astype(np.int64)
         yield record_batch(_CLASSIFIED, word=batch["word"], n=batch["n"], word_class=classes)
 
 
-def _count_bigrams(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    narrow = np.min_scalar_type(lexicon.units**2)
-    for batch in batches:
-        pairs = []
-        for _, distinct, words, counts in _tokenized(batch):
-            units = np.insert(lexicon.look_up(distinct)[0][words], np.cumsum(counts), BOUNDARY)
-            pairs.append((np.roll(units, 1) * lexicon.units + units).astype(narrow))
-        numbers, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        yield record_batch(_NUMBERS, number=numbers.astype(np.int64), n=counts)
+def _count_bigrams(
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    sequences = (
+        np.insert(lexicon.look_up(distinct, rows["joined"])[0][words], np.cumsum(counts), BOUNDARY)
+        for batch in batches
+        for rows, distinct, words, counts in _tokenized(batch)
+    )
+    return bigram_blocks(sequences, lexicon.units, buckets)
 
 
 def _score_texts(
@@ -302,7 +383,7 @@ def _score_texts(
     """
     for batch in batches:
         for rows, distinct, words, counts in _tokenized(batch):
-            units, seen = (column[words] for column in lexicon.look_up(distinct))
+            units, seen = (column[words] for column in lexicon.look_up(distinct, rows["joined"]))
             unlisted = np.flatnonzero(seen == 0)
             pairs = segment_numbers(counts)[unlisted] * len(distinct) + words[unlisted]
             pairs, uses = np.unique(pairs, return_counts=True)

@@ -1,8 +1,9 @@
 """Exchange clustering (Kneser and Ney 1993), distributed as by Uszkoreit and Brants (2008).
 
 Units, which are words or groups of rare words, are moved to the class that most raises the
-likelihood of a class bigram model. The bigram counts stay on the executors, one row per unit. Only
-the class of each unit and the counts between classes pass through the session.
+likelihood of a class bigram model. The bigram counts stay on the executors, in blocks of whole
+units. Only the class of each unit, a byte for up to 256 classes, and the counts between classes
+pass through the session.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokework.llm.arrays import mix64, record_batch, whole_groups
-from spokework.llm.frames import map_batches, settle
+from spokework.llm import tallies
+from spokework.llm.arrays import changes, mix64, offsets_of, portions, record_batch, segment_numbers
+from spokework.llm.frames import briefly_settled, map_batches
 
 # The unit that ends one text and begins the next. It has a class of its own, with the same number.
 BOUNDARY = 0
 
-_CONTEXTS = pa.schema({"unit": pa.int64(), "neighbours": pa.binary(), "counts": pa.binary()})
+_BLOCK_ENTRIES = 1 << 17
+# A unit weighs this much besides its neighbours, which bounds the units in a block.
+_UNIT_ENTRIES = 128
+
+_CONTEXTS = pa.schema(dict.fromkeys(["units", "lengths", "neighbours", "counts"], pa.binary()))
 _CELLS = pa.schema({"cell": pa.int64(), "n": pa.float64()})
 _MOVES = pa.schema({"unit": pa.int64(), "to": pa.int64()})
 
@@ -36,24 +42,54 @@ class Clustering(NamedTuple):
         return _n_log_n(self.transitions).sum() - 2 * _n_log_n(self.transitions.sum(axis=0)).sum()
 
 
-def cluster(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
-    """Sort `units` into `classes`, given how often (`n`) each unit `left` precedes a unit `right`.
+class Contexts(NamedTuple):
+    """The `neighbours` of some `units` with their `counts`, one unit after the other.
+
+    A neighbour that precedes its unit is given as its own number plus the number of all units.
+    """
+
+    units: np.ndarray
+    lengths: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> Contexts:
+        kept = np.repeat(chosen, self.lengths)
+        return Contexts(
+            self.units[chosen], self.lengths[chosen], self.neighbours[kept], self.counts[kept]
+        )
+
+
+def bigram_blocks(
+    sequences: Iterable[np.ndarray], units: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: count the bigrams of `sequences` of units that each end in `BOUNDARY`."""
+    parts = (np.unique(np.roll(each, 1) * units + each, return_counts=True) for each in sequences)
+    for pairs, counts in tallies.gathered(parts):
+        yield tallies.packed(pairs, counts, mix64(pairs.view(np.uint64)) % buckets)
+
+
+def cluster(bigrams: DataFrame, units: int, buckets: int, classes: int, sweeps: int) -> Clustering:
+    """Sort `units` into `classes`, given their `bigram_blocks`, which are summed in `buckets`.
 
     Units that move in the same sweep do not see each other's moves. So they take turns, a sweep
     that does not raise the likelihood is undone, and fewer units move in the following ones.
     """
-    sides = bigrams.selectExpr(
-        f"stack(2, left, right, right, left + {units}) AS (unit, other)", "n"
-    )
-    by_unit = sides.repartition("unit").sortWithinPartitions("unit")
-    contexts = settle(map_batches(by_unit, _CONTEXTS, _pack_contexts, units), "contexts")
+    both_sides = map_batches(tallies.by_bucket(bigrams), tallies.BLOCKS, _sides, units, buckets)
+    with briefly_settled(both_sides, "bigrams") as sides:
+        packed = map_batches(tallies.by_bucket(sides), _CONTEXTS, _pack_contexts, units)
+        with briefly_settled(packed, "contexts") as contexts:
+            return _exchange(contexts, units, classes, sweeps)
+
 
+def _exchange(contexts: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
     def counted(class_of: np.ndarray) -> Clustering:
         cells = map_batches(contexts, _CELLS, _count_transitions, class_of, classes).toArrow()
         sums = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes * classes)
         return Clustering(class_of, sums.reshape(classes, classes).astype(float))
 
-    best = counted(np.append(BOUNDARY, 1 + np.arange(units - 1) % (classes - 1)))
+    dealt = np.resize(np.arange(1, classes, dtype=np.min_scalar_type(classes - 1)), units - 1)
+    best = counted(np.insert(dealt, 0, BOUNDARY))
     turns, idle = 2, 0
     for sweep in range(sweeps):
         moves = map_batches(contexts, _MOVES, _best_moves, best, sweep, turns).toArrow()
@@ -75,68 +111,128 @@ def move_gains(
     clustering: Clustering, unit: int, neighbours: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """How much the likelihood would rise if `unit` alone moved to each class."""
-    class_of, others = clustering.class_of, clustering.transitions.copy()
-    home, repeats = class_of[unit], float(counts[neighbours == unit].sum())
-    after, before = _by_class(class_of, len(others), neighbours, counts)
-    total = after.sum()
+    contexts = Contexts(np.array([unit]), np.array([len(neighbours)]), neighbours, counts)
+    return all_move_gains(clustering, contexts)[0]
+
+
+def all_move_gains(clustering: Clustering, contexts: Contexts) -> np.ndarray:
+    """The `move_gains` of many units at once, one row for each."""
+    (class_of, transitions), (units, lengths, neighbours, counts) = clustering, contexts
+    homes, owner = class_of[units], segment_numbers(lengths)
+    home, doubled = (np.arange(len(units)), homes), neighbours == units[owner]
+    repeats = np.bincount(owner[doubled], counts[doubled], len(units))
+    after, before = _by_class(class_of, len(transitions), contexts)
+    total = after.sum(axis=1)
     after[home] -= repeats
     before[home] -= repeats
-    others[home] -= after
-    others[:, home] -= before
-    others[home, home] -= repeats
 
-    base, inner, sizes = _n_log_n(others), others.diagonal(), clustering.transitions.sum(axis=0)
+    # Taking a unit out of its class changes only that class's row and column.
+    row, column = transitions[homes] - after, transitions.T[homes] - before
+    inner = np.tile(transitions.diagonal(), (len(units), 1))
+    row[home] = column[home] = inner[home] = row[home] - before[home] - repeats
+    sizes = np.tile(transitions.sum(axis=0), (len(units), 1))
     sizes[home] -= total
-    gains = (_n_log_n(others + after) - base).sum(axis=1)
-    gains += (_n_log_n(others + before[:, None]) - base).sum(axis=0)
+
+    gains = _side_gains(transitions, home, after, row, column)
+    gains += _side_gains(transitions.T, home, before, column, row)
     # The new class's count with itself gets both sides at once, not one after the other.
-    gains += _n_log_n(inner + after + before + repeats) + _n_log_n(inner)
-    gains -= _n_log_n(inner + after) + _n_log_n(inner + before)
-    gains -= 2 * (_n_log_n(sizes + total) - _n_log_n(sizes))
-    return gains - gains[home]
+    gains += _rise(inner + after, before + repeats[:, None]) - _rise(inner, before)
+    gains -= 2 * _rise(sizes, total[:, None])
+    return gains - gains[home][:, None]
+
+
+def _side_gains(
+    transitions: np.ndarray, home: tuple, added: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """What each row of `transitions` gains from each unit's `added` counts.
+
+    `row` and `column` are those of the unit's `home` class without it. Most units add the same
+    small counts to a few columns, so each distinct pair of a count and a column is worked out once.
+    """
+    gains, away = _rise(column, added[home][:, None]), added.astype(np.int64)
+    away[home] = 0
+    owner, cell = np.nonzero(away)
+    kinds, kind = np.unique(away[owner, cell] * len(transitions) + cell, return_inverse=True)
+    amounts, cells = np.divmod(kinds, len(transitions))
+    rises = _n_log_n(transitions.T[cells] + amounts[:, None]) - _n_log_n(transitions).T[cells]
+    starts = np.flatnonzero(changes(owner))
+    gains[owner[starts]] += np.add.reduceat(rises[kind], starts)
+    gains[home] = _rise(row, added).sum(axis=1)
+    return gains
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _by_class(
-    class_of: np.ndarray, classes: int, neighbours: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """How often each class follows a unit, and how often it precedes it."""
-    precedes = neighbours >= len(class_of)
-    cells = class_of.take(neighbours, mode="wrap") + classes * precedes
-    return np.bincount(cells, counts, 2 * classes).reshape(2, classes)
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
-def _pack_contexts(batches: Iterable[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
-    """One row per unit, in the narrowest integers that fit, since every sweep reads it again."""
-    for group in whole_groups(batches, "unit"):
-        rows = pa.concat_batches(list(group))
-        neighbours, counts = rows["other"].to_numpy(), rows["n"].to_numpy()
-        yield record_batch(
-            _CONTEXTS,
-            unit=rows["unit"][:1],
-            neighbours=[neighbours.astype(np.min_scalar_type(2 * units)).tobytes()],
-            counts=[counts.astype(np.min_scalar_type(counts.max())).tobytes()],
-        )
+def _by_class(class_of: np.ndarray, classes: int, contexts: Contexts) -> np.ndarray:
+    """How often each class follows each unit, and how often it precedes it."""
+    units, lengths, neighbours, counts = contexts
+    size, precedes = len(units) * classes, neighbours >= len(class_of)
+    cells = np.repeat(np.arange(0, size, classes), lengths)
+    cells += class_of.take(neighbours - precedes * len(class_of))
+    cells += precedes * size
+    return np.bincount(cells, counts, 2 * size).reshape(2, len(units), classes)
+
+
+def _sides(batches: Iterable[pa.RecordBatch], units: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send the total of every bigram to the buckets of both its units."""
 
+    def sides() -> Iterator[tallies.Tally]:
+        for pairs, counts in tallies.totals(batches):
+            left, right = np.divmod(pairs, units)
+            yield left * 2 * units + right, counts
+            yield right * 2 * units + units + left, counts
 
-def _contexts(
-    batches: Iterable[pa.RecordBatch], units: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for keys, counts in tallies.gathered(sides()):
+        yield tallies.packed(keys, counts, keys // (2 * units) % buckets)
+
+
+def _pack_contexts(batches: Iterable[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole units, in the narrowest integers that fit, since every sweep reads them."""
+    for keys, counts in tallies.totals(batches):
+        owners, neighbours = np.divmod(keys, 2 * units)
+        starts = np.flatnonzero(changes(owners))
+        lengths = np.diff(starts, append=len(owners))
+        offsets = offsets_of(lengths)
+        for block in portions(lengths + _UNIT_ENTRIES, _BLOCK_ENTRIES):
+            own = slice(offsets[block.start], offsets[block.stop])
+            yield record_batch(
+                _CONTEXTS,
+                units=[owners[starts[block]].tobytes()],
+                lengths=[lengths[block].tobytes()],
+                neighbours=[neighbours[own].astype(_neighbour_type(units)).tobytes()],
+                counts=[counts[own].astype(np.min_scalar_type(counts[own].max())).tobytes()],
+            )
+
+
+def _neighbour_type(units: int) -> np.dtype:
+    return np.min_scalar_type(-2 * units)
+
+
+def _contexts(batches: Iterable[pa.RecordBatch], units: int) -> Iterator[Contexts]:
     for batch in batches:
-        for unit, packed, counts in zip(*batch.to_pydict().values()):
-            neighbours = np.frombuffer(packed, np.min_scalar_type(2 * units))
-            yield unit, neighbours, np.frombuffer(counts, f"u{len(counts) // len(neighbours)}")
+        for block in zip(*batch.columns):
+            own, lengths, packed, counts = (value.as_buffer() for value in block)
+            neighbours = np.frombuffer(packed, _neighbour_type(units))
+            yield Contexts(
+                np.frombuffer(own, np.int64),
+                np.frombuffer(lengths, np.int64),
+                neighbours,
+                np.frombuffer(counts, f"u{len(counts) // len(neighbours)}"),
+            )
 
 
 def _count_transitions(
     batches: Iterable[pa.RecordBatch], class_of: np.ndarray, classes: int
 ) -> Iterator[pa.RecordBatch]:
     transitions = np.zeros((classes, classes))
-    for unit, neighbours, counts in _contexts(batches, len(class_of)):
-        transitions[class_of[unit]] += _by_class(class_of, classes, neighbours, counts)[0]
+    for contexts in _contexts(batches, len(class_of)):
+        np.add.at(transitions, class_of[contexts.units], _by_class(class_of, classes, contexts)[0])
     cells = np.flatnonzero(transitions)
     yield record_batch(_CELLS, cell=cells, n=transitions.ravel()[cells])
 
@@ -144,11 +240,11 @@ def _count_transitions(
 def _best_moves(
     batches: Iterable[pa.RecordBatch], clustering: Clustering, sweep: int, turns: int
 ) -> Iterator[pa.RecordBatch]:
-    moves = {}
-    for unit, neighbours, counts in _contexts(batches, len(clustering.class_of)):
-        if unit != BOUNDARY and (mix64(unit) + sweep) % turns == 0:
-            gains = move_gains(clustering, unit, neighbours, counts)
-            gains[BOUNDARY] = 0
-            if gains.max() > 1e-6:
-                moves[unit] = gains.argmax()
-    yield record_batch(_MOVES, unit=list(moves), to=list(moves.values()))
+    for contexts in _contexts(batches, len(clustering.class_of)):
+        units = contexts.units
+        due = (units != BOUNDARY) & ((mix64(units.astype(np.uint64)) + sweep) % turns == 0)
+        if due.any():
+            gains = all_move_gains(clustering, contexts.only(due))
+            gains[:, BOUNDARY] = 0
+            moving = gains.max(axis=1) > 1e-6
+            yield record_batch(_MOVES, unit=units[due][moving], to=gains.argmax(axis=1)[moving])

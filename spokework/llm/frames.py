@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokework.session import default_settings
-from spokework.storage.scratch import materialize
+from spokework.session import default_settings, scan_wide_rows
+from spokework.storage import files
+from spokework.storage.scratch import fresh_folder, materialize
 
 
 def boxed(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -83,6 +84,19 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def briefly_settled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `settle`, for wide rows that nothing reads after the block: their folder then goes."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, purpose)
+    with freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    try:
+        yield scan_wide_rows(spark, lambda own: own.read.schema(rows.schema).parquet(folder))
+    finally:
+        files.discard(spark, folder)
+
+
 def with_running_totals(
     rows: DataFrame, group: Column, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 
 from spokework.llm import queries
 from spokework.llm.class_model import ClassModel, ModelShape
-from spokework.llm.exchange import Clustering, move_gains
+from spokework.llm.exchange import Clustering, Contexts, all_move_gains, move_gains
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -50,9 +50,7 @@ TRAINING = [*(sentences(n, 6) for n in range(150)), *ODD_TEXTS, *ODD_TEXTS, pros
 
 @pytest.fixture(scope="module")
 def model(spark):
-    shape = ModelShape(
-        7, clustered_words=16, ending_groups=8, sweeps=14, smoothing=0.5, resident_words=20
-    )
+    shape = ModelShape(7, ending_groups=8, sweeps=14, smoothing=0.5, resident_words=20)
     return ClassModel.train(documents(spark, TRAINING), shape)
 
 
@@ -83,6 +81,9 @@ def test_gain_of_a_move_is_the_change_in_likelihood():
         assert move_gains(
             clustering(class_of), unit, np.arange(18), counts
         ) == pytest.approx(expected)
+        sides = np.hstack([bigrams, bigrams.T]).ravel()
+        contexts = Contexts(np.arange(9), np.full(9, 18), np.tile(np.arange(18), 9), sides)
+        assert all_move_gains(clustering(class_of), contexts)[unit] == pytest.approx(expected)
 
 
 def test_exchange_separates_the_parts_of_speech(model):
@@ -91,6 +92,36 @@ def test_exchange_separates_the_parts_of_speech(model):
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
+def test_every_word_that_reaches_the_minimum_count_is_a_unit(spark):
+    shape, text = ModelShape(sweeps=1), " ".join(f"w{n}" for n in range(13_000))
+    texts = [*[text] * shape.min_count, "rare " * (shape.min_count - 1)]
+    model = ClassModel.train(documents(spark, texts), shape)
+    assert model.lexicon.units == 1 + 13_000 + shape.ending_groups
+    class_of = dict(model.word_classes().select("word", "word_class").collect()) | {END: 0}
+    steps = Counter(
+        pair for text in texts for pair in pairwise(map(class_of.get, [END, *tokens(text)]))
+    )
+    assert {pair: n for pair, n in np.ndenumerate(model.clustering.transitions) if n} == steps
+
+
+def test_words_outside_the_lexicon_are_clustered_like_those_in_it(spark, tmp_path):
+    # A made-up noun and verb that end alike, and are too long to be sent to the tasks.
+    noun, verb = "hen" + "x" * 70, "eats" + "x" * 70
+    texts = [sentences(n, 6).replace("hen", noun).replace("eats", verb) for n in range(150)]
+    docs = documents(spark, [*texts, *ODD_TEXTS])
+    small, large = (
+        ClassModel.train(docs, ModelShape(7, ending_groups=8, sweeps=6, resident_words=resident))
+        for resident in (5, 1000)
+    )
+    assert small.lexicon.joined > large.lexicon.joined >= 2
+    class_of = dict(small.word_classes().select("word", "word_class").collect())
+    assert class_of[noun] != class_of[verb]
+    assert class_of == dict(large.word_classes().select("word", "word_class").collect())
+    small.save(str(tmp_path))
+    found = by_id(ClassModel.load(spark, str(tmp_path)).score(docs))
+    assert found == {n: pytest.approx(row) for n, row in by_id(large.score(docs)).items()}
+
+
 def test_scores_match_plain_counting(spark, model):
     texts = [*ODD_TEXTS, sentences(999, 3).upper(), prose(2, 50, 30), sentences(998, 60_000)]
     spelled = sorted({word for text in TRAINING + texts for word in tokens(text)} - {END})
