@@ -1,12 +1,14 @@
-"""The built-in catalogue: short licences in full, standard file headers, and one-line notices.
+"""The built-in catalogue: licences in full, standard file headers, and one-line notices.
 
 Licences go by their SPDX identifiers. The wording is that of the public licences themselves.
+Long ones are kept verbatim in the folder `long_licenses`, one file `<id>.txt` each.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 RIGHTS_RESERVED = "All rights reserved."
@@ -74,6 +76,19 @@ more details.
 
 You should have received a copy of the {name} along with this program. If not, see
 <https://www.gnu.org/licenses/>."""
+# Version 2 of the GPL and its header give the foundation's postal address, which has changed.
+_FSF_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+_GPL_2_HEADER = _GNU_HEADER.format(name="GNU General Public License", version=2).replace(
+    "see\n<https://www.gnu.org/licenses/>",
+    f"write to the Free Software Foundation, Inc.,\n{_FSF_ADDRESSES[0]}",
+)
+# Copies often stop here, before the advice on how to apply the licence.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # Whole licences, or the header that a long licence asks authors to put in their files.
 TEXTS = {
@@ -166,10 +181,28 @@ ARTICLES = ("", "a", "the", "the terms of the")
 _LIST_GAPS = (r"\n(?=\n[2-9]\. )", r"\n(?=\n[1-9]\. )")
 
 
+def long_texts() -> dict[str, str]:
+    """The entire text of each long licence, by its identifier."""
+    folder = resources.files(__package__) / "long_licenses"
+    names = sorted(file.name for file in folder.iterdir() if file.name.endswith(".txt"))
+    return {name.removesuffix(".txt"): (folder / name).read_text("utf-8") for name in names}
+
+
+def _at_each_address(text: str) -> list[str]:
+    return sorted({text.replace(_FSF_ADDRESSES[0], address) for address in _FSF_ADDRESSES})
+
+
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every wording in the catalogue, after the identifier of its licence."""
     yield "LicenseRef-all-rights-reserved", RIGHTS_RESERVED
-    for license_id, body in TEXTS.items():
+    for license_id, text in long_texts().items():
+        for body in _at_each_address(text):
+            yield license_id, body
+            terms, end, _ = body.partition(_END_OF_TERMS)
+            if end:
+                yield license_id, terms + end
+    postal = [("GPL-2.0", header) for header in _at_each_address(_GPL_2_HEADER)]
+    for license_id, body in [*TEXTS.items(), *postal]:
         for title, reservation in product(("", *NAMES[license_id]), ("", RIGHTS_RESERVED)):
             yield license_id, f"{title}\n{reservation}\n{body}"
         for gaps in _LIST_GAPS:

@@ -54,7 +54,7 @@ _LIST_NUMBER = r"\(?(?:\d{1,2}[.)]|[a-z]\))(?=[ \t]++\p{L})"
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The `license_id` and `text` of common short licences, file headers and one-line notices."""
+    """The `license_id` and `text` of common licences, file headers and one-line notices."""
     return spark.createDataFrame(pa.table(list(zip(*known_texts())), ["license_id", "text"]))
 
 

@@ -6,7 +6,7 @@ import hashlib
 import textwrap
 
 from spokework.llm import queries
-from spokework.llm.license_texts import TEXTS
+from spokework.llm.license_texts import TEXTS, long_texts
 from spokework.llm.licenses import builtin_catalogue, read_catalogue, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing, with_ids
 
@@ -65,6 +65,38 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     ] + [(None, None)] * len(spoilt)
 
 
+def test_long_licences_are_found_entire(spark):
+    known, texts, expected = long_texts(), [], []
+    for license_id in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"):
+        text = known[license_id]
+        texts += [text, textwrap.indent(text.upper(), "# "), f"{prose(1, 30)}\n\n{text}"]
+        texts.append(text[: len(text) // 2])
+        expected += [*[(license_id, "text")] * 2, (license_id, "paragraph"), (None, None)]
+    texts.append(known["Apache-2.0"].partition("APPENDIX")[0])
+    assert verdicts(spark, texts) == [*expected, ("Apache-2.0", "text")]
+
+
+def test_the_gpl_2_header_is_found_with_its_postal_address(spark):
+    header = """This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+
+    You should have received a copy of the GNU General Public License along
+    with this program; if not, write to the Free Software Foundation, Inc.,
+    """
+    texts = [
+        f"{header}51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+        f"{header}59 Temple Place - Suite 330, Boston, MA 02111-1307, USA.\n\nimport os",
+    ]
+    assert verdicts(spark, texts) == [("GPL-2.0", "text"), ("GPL-2.0", "paragraph")]
+
+
 def test_every_catalogue_entry_finds_its_own_licence(spark):
     catalogue = builtin_catalogue(spark).collect()
     assert verdicts(
