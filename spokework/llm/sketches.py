@@ -5,7 +5,7 @@ its text, and all texts keep the same shingles. So a paragraph can be found insi
 sketches merge into exactly the sketch of both texts. Everything here is a column expression.
 
 A short text may have no hash below the threshold. It then keeps its lowest one, so that it is not
-mistaken for every other short text.
+mistaken for every other short text. That hash is no sample, so it gives no estimate of containment.
 """
 
 from __future__ import annotations
@@ -72,15 +72,19 @@ class Sketcher:
         """The sketch of two texts together."""
         return self.rescale(F.sort_array(F.array_union(sketch, other)))
 
+    def estimated_shingles(self, sketch: Column | str) -> Column:
+        """The estimated number of a text's distinct shingles; 0 if none of them was sampled."""
+        return F.size(F.filter(sketch, lambda value: value <= self.threshold)) / self.fraction
+
     def fingerprint_documents(self, docs: DataFrame) -> DataFrame:
         """Add each text's `sketch`, and the `estimated_shingles` that it has without repeats.
 
+        The latter is 0 if no hash is below the threshold: the text's `containment` is then unknown.
         Repeated rows get equal sketches and an empty table gives no rows. Other columns, null or
         not, pass through, unless an added column has their name.
         """
         rows = boxed(docs, sketch=self.sketch("text"))
-        sampled = F.filter("sketch", lambda value: value <= self.threshold)
-        rows = rows.withColumn("estimated_shingles", F.size(sampled) / self.fraction)
+        rows = rows.withColumn("estimated_shingles", self.estimated_shingles("sketch"))
         return unboxed(rows, "sketch", "estimated_shingles")
 
     def merge_all(self, docs: DataFrame) -> DataFrame:
@@ -90,7 +94,8 @@ class Sketcher:
     def containment_in(self, docs: DataFrame, merged: DataFrame) -> DataFrame:
         """For each `doc_id`, the estimated `containment` of its text in a result of `merge_all`.
 
-        Rows that share an id, null or not, count as one document. An empty sketch gives 0.
+        Rows that share an id, null or not, count as one document. An empty sketch gives 0. As with
+        `containment`, a sketch with no hash below the threshold gives no estimate.
         """
         hashes = docs.select("doc_id", F.explode_outer(self.sketch("text")).alias("own"))
         # No hash is negative. This spreads the documents with empty sketches over all tasks.
@@ -101,7 +106,12 @@ class Sketcher:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of one text's shingles that another has too; 0 for an empty sketch."""
+    """The estimated share of one text's shingles that another has too; 0 for an empty sketch.
+
+    A `part` with no hash below the threshold gives no estimate. Longer texts do not retain the one
+    hash it has, so the result is 0 even if they hold all of its text. Tell such a 0 from a measured
+    one by the part's `Sketcher.estimated_shingles`, which is then 0.
+    """
     return F.size(F.array_intersect(part, whole)) / F.greatest(F.size(part), F.lit(1))
 
 
