@@ -1,12 +1,12 @@
 """Deliveries of zipped trip files: checking them and reading their records.
 
 Spark has no ZIP reader, so unpacking is the one step done in Python. It streams each member in
-blocks of whole lines and leaves all parsing to the JVM.
+blocks of whole lines and leaves all parsing to the JVM. A task reads the archives in the Arrow batch
+that brought them, and holds about a megabyte of what they unpack to.
 """
 
 from __future__ import annotations
 
-import io
 import lzma
 import struct
 import sys
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokework.operators.lookup import Lookup
 from spokework.schemas import LONG, TEXT, WALL_CLOCK, record
@@ -31,8 +32,11 @@ CHECKED = record(delivery_id=LONG, file_name=TEXT, landed_at=WALL_CLOCK, damage=
 MEMBER = record(delivery_id=LONG, file_name=TEXT, member_name=TEXT)
 
 _BLOCK = record(MEMBER, header=TEXT, first_line=LONG, text=TEXT)
+_ARROW_BLOCK = to_arrow_schema(_BLOCK)
 _BLOCK_BYTES = 1 << 19
-_BATCH_BYTES = 1 << 24
+# A batch exists several times over on its way to the JVM, and a worker keeps what it once used.
+_BATCH_BYTES = 1 << 19
+_BATCH_ROWS = 1 << 10
 # Everything `zipfile` raises for cut, altered, encrypted or otherwise unusable input.
 _UNPACK_ERRORS = (
     zipfile.BadZipFile,
@@ -47,10 +51,14 @@ _UNPACK_ERRORS = (
 )
 
 
-def _open_if_complete(content: bytes | None) -> zipfile.ZipFile | None:
+def _open(content: pa.BinaryScalar) -> zipfile.ZipFile:
+    return zipfile.ZipFile(pa.BufferReader(content.as_buffer() or b""))
+
+
+def _open_if_complete(content: pa.BinaryScalar) -> zipfile.ZipFile | None:
     """The archive, if every one of its members unpacks with the right checksum."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = _open(content)
         for member in archive.infolist():
             with archive.open(member) as stream:
                 while stream.read(_BLOCK_BYTES):
@@ -69,13 +77,13 @@ def _trip_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
 
 
 def _count_trip_members(contents: pa.Array) -> pa.Array:
-    archives = (_open_if_complete(content.as_py()) for content in contents)
+    archives = (_open_if_complete(content) for content in contents)
     counts = [None if archive is None else len(_trip_members(archive)) for archive in archives]
     return pa.array(counts, pa.int32())
 
 
-def _blocks_of(content: bytes, known_intact: bool) -> Iterator[tuple[str, str, int, str]]:
-    archive = zipfile.ZipFile(io.BytesIO(content)) if known_intact else _open_if_complete(content)
+def _blocks_of(content: pa.BinaryScalar, known_intact: bool) -> Iterator[tuple[str, str, int, str]]:
+    archive = _open(content) if known_intact else _open_if_complete(content)
     for member in _trip_members(archive) if archive else ():
         with archive.open(member) as stream:
             header = stream.readline().removesuffix(b"\n").decode(errors="replace")
@@ -87,15 +95,15 @@ def _blocks_of(content: bytes, known_intact: bool) -> Iterator[tuple[str, str, i
 
 def _unpack(batches: Iterator[pa.RecordBatch], known_intact: bool) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(column) for column in zip(*rows)], names=_BLOCK.names)
+        return pa.record_batch(list(zip(*rows)), schema=_ARROW_BLOCK)
 
     pending, size = [], 0
     for batch in batches:
         for delivery_id, file_name, content in zip(*batch.columns):
-            for block in _blocks_of(content.as_py(), known_intact):
+            for block in _blocks_of(content, known_intact):
                 pending.append((delivery_id.as_py(), file_name.as_py(), *block))
-                size += len(block[-1])
-                if size >= _BATCH_BYTES:
+                size += sum(len(value) for value in pending[-1] if isinstance(value, str))
+                if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
                     yield as_batch(pending)
                     pending, size = [], 0
     if pending:
@@ -108,7 +116,8 @@ def _has_announced_size() -> Column:
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add `trip_members` and `damage`: 'size_mismatch', 'corrupt', or null if intact."""
-    count_members = F.arrow_udf(_count_trip_members, "int")
+    # Otherwise a filter on `damage` gets its own copy of the check, and a second worker per task.
+    count_members = F.arrow_udf(_count_trip_members, "int").asNondeterministic()
     right_size = _has_announced_size()
     counted = deliveries.withColumns(
         {

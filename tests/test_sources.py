@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -70,6 +72,32 @@ def test_long_member_keeps_its_line_numbers_across_blocks(spark):
     assert_rows(records.select("line_number", "ride_id"), [(n, str(n)) for n in range(2, 20_000)])
 
 
+@pytest.mark.parametrize(
+    ("members", "header_bytes", "lines"), [(1, 10, 200_000), (2000, 10_000, 1)]
+)
+def test_unpacking_holds_little_of_a_large_archive_at_once(members, header_bytes, lines):
+    # Random digits, made up for the test, keep the archive itself large.
+    text = random.Random(4).randbytes(50 * lines).hex("\n", 50)
+    content = zipped({f"{n}.csv": f"{'h' * header_bytes}\n{text}" for n in range(members)})
+    batch = pa.record_batch({"delivery_id": [1], "file_name": ["a.zip"], "content": [content]})
+    tracemalloc.start()
+    try:
+        counts = archives._count_trip_members(batch["content"])
+        blocks = archives._unpack([batch], known_intact=False)
+        unpacked = sum(len(each.as_py()) for block in blocks for each in block["text"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (counts.to_pylist(), unpacked) == ([members], members * len(text))
+    assert peak < 6 << 20
+
+
+def test_listing_damaged_deliveries_takes_one_python_step(spark):
+    archive = delivery(1, "202201-a.zip", "2022-02-01", zipped({"a.csv": "ride_id\nonly\n"}))
+    damaged = archives.damaged_deliveries(table(spark, "ride_archives", [archive]))
+    assert damaged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_bad_records_name_the_first_reason_that_applies(spark):
     body = 'Started At,end_lat\n\nsoon,north\n,north\n"open,1\n2022-01-01 00:00:00,-1.5\n'
     records = trip_csv.parse_files(frame(spark, "file_path string, body string", [("a", body)]))
