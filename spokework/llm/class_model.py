@@ -7,13 +7,14 @@ finds the classes. Every word that reaches a minimum count is clustered on its o
 The others have too few contexts for that and are clustered in groups by their ending, which also
 gives unseen words a class. Every word keeps its own count for the second factor, however rare it
 is. The units and counts of the most frequent words are looked up inside the tasks, and those of all
-others by joins.
+others by joins, for which only these words and their neighbours are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.llm import tallies
+from spokework.llm import excerpts, tallies
 from spokework.llm.arrays import (
     byte_lengths,
     flat_bytes,
@@ -31,9 +32,18 @@ from spokework.llm.arrays import (
     portions,
     record_batch,
     segment_numbers,
+    segment_sums,
 )
 from spokework.llm.exchange import BOUNDARY, Clustering, bigram_blocks, cluster
-from spokework.llm.frames import map_batches, settle, shuffle_partitions, with_running_totals
+from spokework.llm.frames import (
+    briefly_settled,
+    map_batches,
+    settle,
+    settle_wide,
+    shuffle_partitions,
+    with_running_totals,
+)
+from spokework.llm.word_filter import WordFilter
 from spokework.llm.words import split_words
 from spokework.storage import files
 
@@ -47,18 +57,20 @@ _BUCKETS_PER_TASK = 4
 _WORDS = pa.schema({"word": pa.string(), "n": pa.int64()})
 _CLASSIFIED = pa.schema([*_WORDS, ("word_class", pa.int64())])
 _NUMBERS = pa.schema({"number": pa.int64(), "n": pa.int64()})
-_WANTED = pa.schema({"key": pa.int64(), "word": pa.string()})
-_TERMS = pa.schema(
+# A row holds either a block of counted bigrams or an excerpt with those still open.
+_BIGRAMS = pa.schema([*tallies.BLOCKS, *excerpts.ROWS])
+_SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
-        "checksum": pa.int64(),
-        "word": pa.string(),
         "n_tokens": pa.int64(),
         "n_known": pa.int64(),
         "base_score": pa.float64(),
         "score": pa.float64(),
     }
 )
+# The scores of a text apart from its gaps, and how many of its tokens are in the excerpt.
+_BEGUN = pa.schema([*_SCORES, ("n_excerpted", pa.int64())])
+_TERMS = pa.schema([*excerpts.ROWS, ("texts", pa.list_(pa.struct(list(_BEGUN))))])
 # All of a stored model but its tables of words, as one row.
 _TABLES = pa.schema(
     {
@@ -112,25 +124,28 @@ class Lexicon(NamedTuple):
         kept = np.arange(self.clustered)
         return self._replace(words=self.words.take(kept), counts=self.counts[kept])
 
-    def look_up(
-        self, words: pa.Array, joined: pa.Array | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is listed or else 0.
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The unit and count of each word; for an unlisted one, its ending group and 0."""
+        coded = words.dictionary_encode()
+        units, counts = self.look_up_distinct(coded.dictionary)
+        return units[coded.indices.to_numpy()], counts[coded.indices.to_numpy()]
+
+    def look_up_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`look_up` for words that all differ. They make a smaller hash table than the lexicon."""
+        among = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        place, listed = np.full(len(words), len(self.words)), np.flatnonzero(among >= 0)
+        place[among[listed]] = listed
+        units = np.where(place < self.clustered, 1 + place, self.by_ending(words))
+        return units, np.append(self.counts, 0)[place]
 
-        The lists in `joined` must hold the `word` and `unit` of the unlisted units among `words`.
-        """
-        place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+    def by_ending(self, words: pa.Array) -> np.ndarray:
+        """The unit that each word has unless it is a unit itself."""
         lengths, data = byte_lengths(words), flat_bytes(words)
         ends, ending = np.cumsum(lengths), np.zeros(len(words), np.uint64)
         for back in range(1, _ENDING_BYTES + 1):
             ending = ending << 8 | data[ends - np.minimum(back, lengths)]
-        group = self.clustered + self.joined + (mix64(ending) % self.ending_groups).astype(np.int64)
-        units = 1 + np.where(place < self.clustered, place, group)
-        if self.joined:
-            entries = joined.flatten()
-            entry = pc.index_in(words, entries.field("word")).fill_null(-1).to_numpy()
-            units[entry >= 0] = entries.field("unit").to_numpy()[entry[entry >= 0]]
-        return units, np.append(self.counts, 0)[place]
+        group = (mix64(ending) % self.ending_groups).astype(np.int64)
+        return 1 + self.clustered + self.joined + group
 
 
 @dataclass(frozen=True)
@@ -159,14 +174,14 @@ class ClassModel:
         tokens = vocabulary.agg(F.sum("n")).first()[0] or 0
         tasks = shuffle_partitions(docs.sparkSession)
         buckets = max(_BUCKETS_PER_TASK * tasks, tokens // _BUCKET_TOKENS)
-        texts = _texts_with_units(texts, lexicon, joined)
-        bigrams = map_batches(texts, tallies.BLOCKS, _count_bigrams, core, buckets)
-        clustering = cluster(bigrams, lexicon.units, buckets, shape.classes, shape.sweeps)
+        with _bigrams(texts, core, joined, buckets) as bigrams:
+            clustering = cluster(bigrams, lexicon.units, buckets, shape.classes, shape.sweeps)
 
-        entries = _words_with_units(vocabulary, joined)
-        kinds = _summed(map_batches(entries, _NUMBERS, _count_kinds, core, clustering.class_of))
+        rare, class_of = vocabulary.where(F.col("n") < shape.min_count), clustering.class_of
+        kinds = _summed(map_batches(rare.select("word"), _NUMBERS, _count_kinds, core, class_of))
         classes, counts = (column.to_numpy() for column in kinds.toArrow().columns)
-        words_per_class = np.bincount(classes, counts, shape.classes)
+        own = np.bincount(class_of[1 : 1 + core.clustered + core.joined], minlength=shape.classes)
+        words_per_class = own + np.bincount(classes, counts, shape.classes)
         return cls(vocabulary, joined, lexicon, clustering, words_per_class, shape.smoothing)
 
     def save(self, folder: str) -> None:
@@ -226,32 +241,18 @@ class ClassModel:
         # All of a token's probability but its own smoothed count, by the two classes involved.
         steps = np.log10((transitions + extra) / (sizes[:, None] + extra * len(sizes)) / room)
 
-        rows = docs.select(
-            F.col("doc_id").cast("long"), F.xxhash64("text").alias("checksum"), "text"
-        )
-        rows = _texts_with_units(rows, self.lexicon, self.joined_units)
-        tables = self.lexicon, self.clustering.class_of, steps, texts, extra
-        terms = settle(map_batches(rows, _TERMS, _score_texts, *tables), "terms")
-        rare = terms.join(self.vocabulary, "word").select(
-            "doc_id",
-            "checksum",
-            "n_known",
-            (F.col("n_known") * F.log10(F.col("n") + 1)).alias("base_score"),
-            (F.col("n_known") * F.log10(F.col("n") / extra + 1)).alias("score"),
-        )
-        sums = [(F.sum(name) / F.count("n_tokens")).alias(name) for name in _TERMS.names[3:]]
-        totals = (
-            terms.where("word IS NULL")
-            .unionByName(rare, allowMissingColumns=True)
-            .groupBy("doc_id", "checksum")
-            .agg(*sums, F.count("n_tokens").cast("int").alias("rows"))
-        )
+        rows = docs.select(F.col("doc_id").cast("long"), "text")
+        tables = self.clustering.class_of, steps, extra
+        begun = map_batches(rows, _TERMS, _begin_scores, self.lexicon, texts, *tables)
+        entries = _words_with_units(self.vocabulary, self.joined_units)
+        terms = excerpts.with_entries(settle_wide(begun, "terms"), entries)
+        totals = map_batches(terms, _SCORES, _finish_scores, *tables)
         distinct = self.words_per_class.sum() + (texts > 0)
         base_score = F.col("base_score") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
-        return totals.withColumn("row", F.explode(F.array_repeat(F.lit(0), "rows"))).select(
+        return totals.select(
             "doc_id",
-            F.col("n_tokens").cast("long"),
-            F.col("n_known").cast("long"),
+            "n_tokens",
+            "n_known",
             F.lit(tokens).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             "score",
@@ -289,123 +290,162 @@ def _joined_units(vocabulary: DataFrame, lexicon: Lexicon, shape: ModelShape) ->
     return settle(ranked.select("word", (F.col("rank") + lexicon.clustered).alias("unit")), "units")
 
 
-def _without_units(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("joined", F.lit(None).cast("array<struct<word:string,unit:long>>"))
-
-
 def _words_with_units(vocabulary: DataFrame, units: DataFrame | None) -> DataFrame:
-    """Add to each word, as the list `joined`, its row of `units` if it has one."""
+    """Add to each word its `unit` in `units`, or -1 if it has none there."""
     if units is None:
-        return _without_units(vocabulary)
-    entries = units.select("word", F.array(F.struct("word", "unit")).alias("joined"))
-    return vocabulary.join(entries, "word", "left")
+        return vocabulary.withColumn("unit", F.lit(-1))
+    return vocabulary.join(units, "word", "left").fillna(-1, "unit")
 
 
-def _texts_with_units(texts: DataFrame, lexicon: Lexicon, units: DataFrame | None) -> DataFrame:
-    """Add to each text, as the list `joined`, the rows of `units` for its words.
-
-    Texts whose keys collide share a longer list, which changes no word's unit.
-    """
+@contextmanager
+def _bigrams(
+    texts: DataFrame, lexicon: Lexicon, units: DataFrame | None, buckets: int
+) -> Iterator[DataFrame]:
+    """All bigrams, in blocks. Those that may hold a word of `units` are counted after a join."""
+    joined = None if units is None else WordFilter.of(units, lexicon.joined)
+    counted = map_batches(texts, _BIGRAMS, _count_bigrams, lexicon, joined, buckets)
     if units is None:
-        return _without_units(texts)
-    keyed = texts.withColumn("key", F.xxhash64(*texts.columns))
-    wanted = map_batches(keyed.select("key", "text"), _WANTED, _unlisted_words, lexicon.words)
-    entries = F.collect_set(F.struct("word", "unit")).alias("joined")
-    return keyed.join(wanted.join(units, "word").groupBy("key").agg(entries), "key", "left")
+        yield counted.select(*tallies.BLOCKS.names)
+        return
+    with briefly_settled(counted, "excerpts") as stored:
+        cut = stored.where("excerpt IS NOT NULL").select(*excerpts.ROWS.names)
+        found = excerpts.with_entries(cut, units)
+        rest = map_batches(found, tallies.BLOCKS, _count_open_bigrams, lexicon.units, buckets)
+        yield stored.where("bucket IS NOT NULL").select(*tallies.BLOCKS.names).union(rest)
 
 
 def _tokenized(
-    batch: pa.RecordBatch
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
-    """Portions of a batch, with their distinct words, all words as places in those, and counts."""
-    for part in portions(byte_lengths(batch["text"]), _PORTION_BYTES):
-        words, counts = split_words(pc.ascii_lower(batch["text"][part]))
-        coded = words.cast(pa.string()).dictionary_encode()
-        yield batch[part], coded.dictionary, coded.indices.to_numpy(), counts
+    """Portions of batches, with their distinct words, all words as places in those, and counts."""
+    for batch in batches:
+        for part in portions(byte_lengths(batch["text"]), _PORTION_BYTES):
+            words, counts = split_words(pc.ascii_lower(batch["text"][part]))
+            coded = words.cast(pa.string()).dictionary_encode()
+            yield batch[part], coded.dictionary, coded.indices.to_numpy(), counts
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, distinct, words, _ in _tokenized(batch):
-            yield record_batch(_WORDS, word=distinct, n=np.bincount(words))
+def _by_token(
+    values: np.ndarray, words: np.ndarray, counts: np.ndarray, end: int = BOUNDARY
+) -> np.ndarray:
+    """The `values` of the distinct words in the order of the texts, with `end` after each text."""
+    return np.insert(values.take(words), np.cumsum(counts), end)
 
 
-def _unlisted_words(
-    batches: Iterable[pa.RecordBatch], listed: pa.Array
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, distinct, words, counts in _tokenized(batch):
-            known = pc.is_in(distinct, listed).to_numpy(zero_copy_only=False)
-            unlisted = np.flatnonzero(~known[words])
-            pairs = np.unique(segment_numbers(counts)[unlisted] * len(distinct) + words[unlisted])
-            owner, word = np.divmod(pairs, len(distinct))
-            yield record_batch(_WANTED, key=rows["key"].take(owner), word=distinct.take(word))
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, distinct, words, _ in _tokenized(batches):
+        yield record_batch(_WORDS, word=distinct, n=np.bincount(words))
 
 
 def _count_kinds(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, class_of: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    for batch in _classify(batches, lexicon, class_of):
-        classes, counts = np.unique(batch["word_class"].to_numpy(), return_counts=True)
-        yield record_batch(_NUMBERS, number=classes, n=counts)
+    for batch in batches:
+        counts = np.bincount(class_of[lexicon.by_ending(batch["word"])])
+        yield record_batch(_NUMBERS, number=np.arange(len(counts)), n=counts)
 
 
 def _classify(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, class_of: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        classes = class_of[lexicon.look_up(batch["word"], batch["joined"])[0]].astype(np.int64)
+        joined = batch["unit"].to_numpy()
+        units = np.where(joined < 0, lexicon.look_up(batch["word"])[0], joined)
+        classes = class_of[units].astype(np.int64)
         yield record_batch(_CLASSIFIED, word=batch["word"], n=batch["n"], word_class=classes)
 
 
 def _count_bigrams(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, buckets: int
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, joined: WordFilter | None, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    sequences = (
-        np.insert(lexicon.look_up(distinct, rows["joined"])[0][words], np.cumsum(counts), BOUNDARY)
-        for batch in batches
-        for rows, distinct, words, counts in _tokenized(batch)
-    )
-    return bigram_blocks(sequences, lexicon.units, buckets)
+    """Cut excerpts around the words that may be `joined`, and count all other bigrams."""
+    cut = []
+
+    def sequences() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for number, (_, distinct, words, counts) in excerpts.numbered(_tokenized(batches)):
+            units, seen = lexicon.look_up_distinct(distinct)
+            missing = np.zeros(len(distinct), bool)
+            if joined is not None:
+                missing[seen == 0] = joined.may_hold(distinct.filter(seen == 0))
+            tokens = _by_token(excerpts.with_gaps(units, missing), words, counts)
+            if missing.any():
+                kept, unlisted = tokens[excerpts.around_gaps(tokens)], distinct.filter(missing)
+                cut.append(excerpts.as_row(_BIGRAMS, number, kept, unlisted, units[missing]))
+            yield tokens, ~excerpts.open_bigrams(tokens)
+
+    for blocks in bigram_blocks(sequences(), lexicon.units, buckets):
+        yield record_batch(_BIGRAMS, **dict(zip(blocks.column_names, blocks.columns)))
+        yield from cut
+        cut.clear()
+
+
+def _count_open_bigrams(
+    batches: Iterable[pa.RecordBatch], units: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    def sequences() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, excerpt in excerpts.unpacked(batches):
+            tokens, found, entries = excerpt
+            found[entries["place"].to_numpy()] = entries["unit"].to_numpy()
+            yield excerpt.filled(found), excerpts.open_bigrams(tokens)
+
+    return bigram_blocks(sequences(), units, buckets)
 
 
-def _score_texts(
+def _begin_scores(
     batches: Iterable[pa.RecordBatch],
     lexicon: Lexicon,
+    training_texts: int,
     class_of: np.ndarray,
     steps: np.ndarray,
-    training_texts: int,
     smoothing: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Score each text as if the words outside the lexicon were unseen, and list those words.
+    """Score the texts as far as the lexicon goes, and cut excerpts around all other words."""
+    for number, (rows, distinct, words, counts) in excerpts.numbered(_tokenized(batches)):
+        units, seen = lexicon.look_up_distinct(distinct)
+        missing = seen == 0
+        tokens = _by_token(excerpts.with_gaps(class_of[units], missing), words, counts)
+        classes, seen = np.maximum(tokens, 0), _by_token(seen, words, counts, training_texts)
+        scores = np.where(excerpts.open_bigrams(tokens), 0, steps[np.roll(classes, 1), classes])
+        scores += np.log10(np.where(tokens < 0, 1, seen + smoothing))
+
+        kept = excerpts.around_gaps(tokens)
+        begun = record_batch(
+            _BEGUN,
+            doc_id=rows["doc_id"],
+            n_tokens=counts + 1,
+            n_excerpted=segment_sums(kept, counts + 1),
+            **_by_text(counts + 1, seen, scores),
+        )
+        texts = pa.ListArray.from_arrays([0, len(begun)], begun.to_struct_array())
+        unlisted = distinct.filter(missing), class_of[units[missing]]
+        yield excerpts.as_row(_TERMS, number, tokens[kept], *unlisted, texts=texts)
 
-    A text lists each such `word` once, with the `n_known` that it adds if it was seen after all.
-    """
-    for batch in batches:
-        for rows, distinct, words, counts in _tokenized(batch):
-            units, seen = (column[words] for column in lexicon.look_up(distinct, rows["joined"]))
-            unlisted = np.flatnonzero(seen == 0)
-            pairs = segment_numbers(counts)[unlisted] * len(distinct) + words[unlisted]
-            pairs, uses = np.unique(pairs, return_counts=True)
-            owner, rare = np.divmod(pairs, len(distinct))
-            yield record_batch(
-                _TERMS,
-                doc_id=rows["doc_id"].take(owner),
-                checksum=rows["checksum"].take(owner),
-                word=distinct.take(rare),
-                n_known=uses,
-            )
-
-            ends, text = np.cumsum(counts), segment_numbers(counts + 1)
-            classes = np.insert(class_of[units], ends, BOUNDARY)
-            seen = np.insert(seen, ends, training_texts)
-            scores = steps[np.roll(classes, 1), classes] + np.log10(seen + smoothing)
-            yield record_batch(
-                _TERMS,
-                doc_id=rows["doc_id"],
-                checksum=rows["checksum"],
-                n_tokens=counts + 1,
-                n_known=np.bincount(text[seen > 0], minlength=len(rows)),
-                base_score=np.bincount(text, np.log10(seen + 1)),
-                score=np.bincount(text, scores),
-            )
+
+def _finish_scores(
+    batches: Iterable[pa.RecordBatch], class_of: np.ndarray, steps: np.ndarray, smoothing: float
+) -> Iterator[pa.RecordBatch]:
+    """Add to the scores of each text the words in its gaps, and the steps into and out of them."""
+    for row, excerpt in excerpts.unpacked(batches):
+        tokens, found, entries = excerpt
+        place, n, unit = (entries[name].to_numpy() for name in ("place", "n", "unit"))
+        found[place[unit >= 0]] = class_of[unit[unit >= 0]]
+        counts = np.zeros_like(found)
+        counts[place] = n
+        classes, seen = excerpt.filled(found), np.where(tokens < 0, excerpt.filled(counts), 0)
+        scores = np.where(excerpts.open_bigrams(tokens), steps[np.roll(classes, 1), classes], 0)
+        scores += np.log10(np.where(tokens < 0, seen + smoothing, 1))
+
+        begun = pa.RecordBatch.from_struct_array(row["texts"].flatten())
+        added = _by_text(begun["n_excerpted"].to_numpy(), seen, scores)
+        totals = {name: begun[name].to_numpy() + amounts for name, amounts in added.items()}
+        yield record_batch(_SCORES, doc_id=begun["doc_id"], n_tokens=begun["n_tokens"], **totals)
+
+
+def _by_text(lengths: np.ndarray, seen: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
+    """What tokens with the counts `seen` and these `scores` add up to in each text."""
+    text = segment_numbers(lengths)
+    return {
+        "n_known": segment_sums(seen > 0, lengths),
+        "base_score": np.bincount(text, np.log10(seen + 1), len(lengths)),
+        "score": np.bincount(text, scores, len(lengths)),
+    }

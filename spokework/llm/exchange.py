@@ -16,17 +16,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokework.llm import tallies
-from spokework.llm.arrays import changes, mix64, offsets_of, portions, record_batch, segment_numbers
+from spokework.llm.arrays import (
+    changes,
+    mix64,
+    offsets_of,
+    portions,
+    record_batch,
+    segment_numbers,
+    segment_sums,
+)
 from spokework.llm.frames import briefly_settled, map_batches
 
 # The unit that ends one text and begins the next. It has a class of its own, with the same number.
 BOUNDARY = 0
 
+_FIBONACCI = 0x9E3779B97F4A7C15
+_BUFFERED_TOKENS = 1 << 21
 _BLOCK_ENTRIES = 1 << 17
 # A unit weighs this much besides its neighbours, which bounds the units in a block.
 _UNIT_ENTRIES = 128
 
-_CONTEXTS = pa.schema(dict.fromkeys(["units", "lengths", "neighbours", "counts"], pa.binary()))
+# The two sides are stored apart, because counting the transitions reads only the first.
+_FOLLOWING = ["units", "lengths_after", "neighbours_after", "counts_after"]
+_PRECEDING = ["units", "lengths_before", "neighbours_before", "counts_before"]
+_CONTEXTS = pa.schema(dict.fromkeys([*_FOLLOWING, *_PRECEDING], pa.binary()))
 _CELLS = pa.schema({"cell": pa.int64(), "n": pa.float64()})
 _MOVES = pa.schema({"unit": pa.int64(), "to": pa.int64()})
 
@@ -45,7 +58,8 @@ class Clustering(NamedTuple):
 class Contexts(NamedTuple):
     """The `neighbours` of some `units` with their `counts`, one unit after the other.
 
-    A neighbour that precedes its unit is given as its own number plus the number of all units.
+    Where both sides are held together, a neighbour that precedes its unit is given as its own
+    number plus the number of all units.
     """
 
     units: np.ndarray
@@ -59,14 +73,39 @@ class Contexts(NamedTuple):
             self.units[chosen], self.lengths[chosen], self.neighbours[kept], self.counts[kept]
         )
 
+    def sides(self, units: int) -> Iterator[Contexts]:
+        """The neighbours that follow, and then those that precede, among so many `units`."""
+        precedes = self.neighbours >= units
+        for kept, first in ((~precedes, 0), (precedes, units)):
+            lengths = segment_sums(kept, self.lengths)
+            yield Contexts(self.units, lengths, self.neighbours[kept] - first, self.counts[kept])
+
 
 def bigram_blocks(
-    sequences: Iterable[np.ndarray], units: int, buckets: int
+    sequences: Iterable[tuple[np.ndarray, np.ndarray]], units: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Inside a task: count the bigrams of `sequences` of units that each end in `BOUNDARY`."""
-    parts = (np.unique(np.roll(each, 1) * units + each, return_counts=True) for each in sequences)
-    for pairs, counts in tallies.gathered(parts):
-        yield tallies.packed(pairs, counts, mix64(pairs.view(np.uint64)) % buckets)
+    """Inside a task: count the bigrams of `sequences` of units, whose last precedes their first.
+
+    Each sequence comes with a flag per unit: whether the bigram that ends there is to be counted.
+    A batch, which may be empty, follows every few million units and the last sequence.
+    """
+
+    def blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
+        if not len(pairs):
+            return pa.RecordBatch.from_pylist([], tallies.BLOCKS)
+        scattered = pairs.view(np.uint64) * _FIBONACCI >> 32
+        return tallies.packed(pairs, counts, scattered.astype(np.uint32) % buckets)
+
+    waiting, size = [], 0
+    for each, counted in sequences:
+        waiting.append((np.roll(each, 1) * np.int64(units) + each)[counted])
+        size += len(each)
+        if size >= _BUFFERED_TOKENS:
+            yield blocks(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield blocks(waiting)
 
 
 def cluster(bigrams: DataFrame, units: int, buckets: int, classes: int, sweeps: int) -> Clustering:
@@ -83,8 +122,10 @@ def cluster(bigrams: DataFrame, units: int, buckets: int, classes: int, sweeps:
 
 
 def _exchange(contexts: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
+    following = contexts.select(*_FOLLOWING)
+
     def counted(class_of: np.ndarray) -> Clustering:
-        cells = map_batches(contexts, _CELLS, _count_transitions, class_of, classes).toArrow()
+        cells = map_batches(following, _CELLS, _count_transitions, class_of, classes).toArrow()
         sums = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes * classes)
         return Clustering(class_of, sums.reshape(classes, classes).astype(float))
 
@@ -117,11 +158,15 @@ def move_gains(
 
 def all_move_gains(clustering: Clustering, contexts: Contexts) -> np.ndarray:
     """The `move_gains` of many units at once, one row for each."""
-    (class_of, transitions), (units, lengths, neighbours, counts) = clustering, contexts
+    return _gains(clustering, *contexts.sides(len(clustering.class_of)))
+
+
+def _gains(clustering: Clustering, following: Contexts, preceding: Contexts) -> np.ndarray:
+    (class_of, transitions), (units, lengths, neighbours, counts) = clustering, following
     homes, owner = class_of[units], segment_numbers(lengths)
     home, doubled = (np.arange(len(units)), homes), neighbours == units[owner]
     repeats = np.bincount(owner[doubled], counts[doubled], len(units))
-    after, before = _by_class(class_of, len(transitions), contexts)
+    after, before = (_by_class(class_of, len(transitions), side) for side in (following, preceding))
     total = after.sum(axis=1)
     after[home] -= repeats
     before[home] -= repeats
@@ -156,7 +201,8 @@ def _side_gains(
     amounts, cells = np.divmod(kinds, len(transitions))
     rises = _n_log_n(transitions.T[cells] + amounts[:, None]) - _n_log_n(transitions).T[cells]
     starts = np.flatnonzero(changes(owner))
-    gains[owner[starts]] += np.add.reduceat(rises[kind], starts)
+    # NumPy sums segments several times faster along the rows of an array than across them.
+    gains[owner[starts]] += np.add.reduceat(rises.T.take(kind, axis=1), starts, axis=1).T
     gains[home] = _rise(row, added).sum(axis=1)
     return gains
 
@@ -169,14 +215,13 @@ def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 
 
-def _by_class(class_of: np.ndarray, classes: int, contexts: Contexts) -> np.ndarray:
-    """How often each class follows each unit, and how often it precedes it."""
-    units, lengths, neighbours, counts = contexts
-    size, precedes = len(units) * classes, neighbours >= len(class_of)
+def _by_class(class_of: np.ndarray, classes: int, side: Contexts) -> np.ndarray:
+    """How often each class stands on one `side` of each unit."""
+    units, lengths, neighbours, counts = side
+    size = len(units) * classes
     cells = np.repeat(np.arange(0, size, classes), lengths)
-    cells += class_of.take(neighbours - precedes * len(class_of))
-    cells += precedes * size
-    return np.bincount(cells, counts, 2 * size).reshape(2, len(units), classes)
+    cells += class_of.take(neighbours)
+    return np.bincount(cells, counts, size).astype(float, copy=False).reshape(-1, classes)
 
 
 def _sides(batches: Iterable[pa.RecordBatch], units: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -201,38 +246,40 @@ def _pack_contexts(batches: Iterable[pa.RecordBatch], units: int) -> Iterator[pa
         offsets = offsets_of(lengths)
         for block in portions(lengths + _UNIT_ENTRIES, _BLOCK_ENTRIES):
             own = slice(offsets[block.start], offsets[block.stop])
-            yield record_batch(
-                _CONTEXTS,
-                units=[owners[starts[block]].tobytes()],
-                lengths=[lengths[block].tobytes()],
-                neighbours=[neighbours[own].astype(_neighbour_type(units)).tobytes()],
-                counts=[counts[own].astype(np.min_scalar_type(counts[own].max())).tobytes()],
-            )
+            contexts = Contexts(owners[starts[block]], lengths[block], neighbours[own], counts[own])
+            columns = {}
+            for names, side in zip((_FOLLOWING, _PRECEDING), contexts.sides(units)):
+                narrow = side._replace(
+                    neighbours=side.neighbours.astype(_neighbour_type(units)),
+                    counts=side.counts.astype(np.min_scalar_type(side.counts.max())),
+                )
+                columns |= {name: [values.tobytes()] for name, values in zip(names, narrow)}
+            yield record_batch(_CONTEXTS, **columns)
 
 
 def _neighbour_type(units: int) -> np.dtype:
-    return np.min_scalar_type(-2 * units)
-
-
-def _contexts(batches: Iterable[pa.RecordBatch], units: int) -> Iterator[Contexts]:
-    for batch in batches:
-        for block in zip(*batch.columns):
-            own, lengths, packed, counts = (value.as_buffer() for value in block)
-            neighbours = np.frombuffer(packed, _neighbour_type(units))
-            yield Contexts(
-                np.frombuffer(own, np.int64),
-                np.frombuffer(lengths, np.int64),
-                neighbours,
-                np.frombuffer(counts, f"u{len(counts) // len(neighbours)}"),
-            )
+    return np.min_scalar_type(units)
+
+
+def _contexts(batch: pa.RecordBatch, side: list[str], units: int) -> Iterator[Contexts]:
+    for block in zip(*batch.select(side).columns):
+        own, lengths, packed, counts = (value.as_buffer() for value in block)
+        neighbours = np.frombuffer(packed, _neighbour_type(units))
+        yield Contexts(
+            np.frombuffer(own, np.int64),
+            np.frombuffer(lengths, np.int64),
+            neighbours,
+            np.frombuffer(counts, f"u{len(counts) // len(neighbours)}"),
+        )
 
 
 def _count_transitions(
     batches: Iterable[pa.RecordBatch], class_of: np.ndarray, classes: int
 ) -> Iterator[pa.RecordBatch]:
     transitions = np.zeros((classes, classes))
-    for contexts in _contexts(batches, len(class_of)):
-        np.add.at(transitions, class_of[contexts.units], _by_class(class_of, classes, contexts)[0])
+    for batch in batches:
+        for side in _contexts(batch, _FOLLOWING, len(class_of)):
+            np.add.at(transitions, class_of[side.units], _by_class(class_of, classes, side))
     cells = np.flatnonzero(transitions)
     yield record_batch(_CELLS, cell=cells, n=transitions.ravel()[cells])
 
@@ -240,11 +287,17 @@ def _count_transitions(
 def _best_moves(
     batches: Iterable[pa.RecordBatch], clustering: Clustering, sweep: int, turns: int
 ) -> Iterator[pa.RecordBatch]:
-    for contexts in _contexts(batches, len(clustering.class_of)):
-        units = contexts.units
+    size = len(clustering.class_of)
+    blocks = (
+        sides
+        for batch in batches
+        for sides in zip(_contexts(batch, _FOLLOWING, size), _contexts(batch, _PRECEDING, size))
+    )
+    for following, preceding in blocks:
+        units = following.units
         due = (units != BOUNDARY) & ((mix64(units.astype(np.uint64)) + sweep) % turns == 0)
         if due.any():
-            gains = all_move_gains(clustering, contexts.only(due))
+            gains = _gains(clustering, following.only(due), preceding.only(due))
             gains[:, BOUNDARY] = 0
             moving = gains.max(axis=1) > 1e-6
             yield record_batch(_MOVES, unit=units[due][moving], to=gains.argmax(axis=1)[moving])

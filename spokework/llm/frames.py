@@ -84,19 +84,30 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def settle_wide(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `settle`, for wide rows, which are then read a few at a time."""
+    return _save_wide(rows, fresh_folder(rows.sparkSession, purpose))
+
+
 @contextmanager
 def briefly_settled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `settle`, for wide rows that nothing reads after the block: their folder then goes."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
-    with freeing_shuffles(spark):
-        rows.write.parquet(folder)
+    stored = _save_wide(rows, folder)
     try:
-        yield scan_wide_rows(spark, lambda own: own.read.schema(rows.schema).parquet(folder))
+        yield stored
     finally:
         files.discard(spark, folder)
 
 
+def _save_wide(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    return scan_wide_rows(spark, lambda own: own.read.schema(rows.schema).parquet(folder))
+
+
 def with_running_totals(
     rows: DataFrame, group: Column, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

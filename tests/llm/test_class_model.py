@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokework.llm import queries
+from spokework.llm import queries, word_filter
 from spokework.llm.class_model import ClassModel, ModelShape
 from spokework.llm.exchange import Clustering, Contexts, all_move_gains, move_gains
 from tests.llm.corpora import (
@@ -122,6 +122,39 @@ def test_words_outside_the_lexicon_are_clustered_like_those_in_it(spark, tmp_pat
     assert found == {n: pytest.approx(row) for n, row in by_id(large.score(docs)).items()}
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_word_outside_the_lexicon_does_not_shuffle_the_texts(spark, without_broadcast, tmp_path):
+    # Made-up words that do not compress, and one that is too long to be sent to the tasks.
+    draw = random.Random(5)
+    common = " ".join(draw.randbytes(30).hex() for _ in range(1200))
+    texts = [f"{common} {'x' * 70} w{n}" for n in range(100)]
+    documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs, before = spark.read.parquet(str(tmp_path / "docs")), shuffled_bytes(spark)
+    model = ClassModel.train(docs, ModelShape(sweeps=0))
+    assert model.lexicon.joined == 1
+    assert [row.n_known for row in model.score(docs).collect()] == [1203] * 100
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts)) / 5
+
+
+def test_a_full_filter_and_an_empty_lexicon_change_no_result(spark, monkeypatch):
+    texts = [*[" ".join(f"w{n}" for n in range(200))] * 10, "rare w1 w2 seldom scarce", *ODD_TEXTS]
+    docs = documents(spark, texts)
+    monkeypatch.setattr(word_filter, "_MAX_CELLS", 1)
+    joined, resident = (
+        ClassModel.train(docs, ModelShape(7, ending_groups=8, sweeps=1, resident_words=limit))
+        for limit in (0, 1000)
+    )
+    assert len(joined.lexicon.words) == 0
+    assert np.array_equal(joined.clustering.transitions, resident.clustering.transitions)
+    found = by_id(joined.score(docs))
+    assert found == {n: pytest.approx(row) for n, row in by_id(resident.score(docs)).items()}
+
+
 def test_scores_match_plain_counting(spark, model):
     texts = [*ODD_TEXTS, sentences(999, 3).upper(), prose(2, 50, 30), sentences(998, 60_000)]
     spelled = sorted({word for text in TRAINING + texts for word in tokens(text)} - {END})
