simhash_groups: shuffle five rows per fingerprint as the corpus grows

Symptom: Grouping near copies shuffled 24 MB for 0.1 GB of documents but 229 MB for 0.5 GB, which is growth to the power 1.40.
Evidence: The exchange of variants wrote 210 of those 229 MB. A fingerprint took a row for every way to flip two of its leading bits, and a larger corpus needs more leading bits: 15.8 million rows, 67 per fingerprint.
Fix: Five blocks of bits take turns to lead, unflipped, so equal variants still meet but a fingerprint takes five rows, up to 29 million fingerprints. Tasks spell variants out a few bits at a time and leave branches that nobody shares. Crowded cells are still divided, and the groups are the same.
Effect: at 0.6 GB of input CPU 481 -> 397 s, shuffle 0.42 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 76 -> 68 MB; at 6 GB of input CPU 3109 -> 1853 s, shuffle 6.07 -> 0.46 GB, spill 5.70 -> 0.00 GB, read 6.38 -> 6.35 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1208 -> 72 MB; with hot keys, at 0.6 GB of input CPU 407 -> 329 s, shuffle 0.34 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 76 -> 68 MB.

@@ -1,17 +1,21 @@
 """Near-duplicate detection with SimHash (Charikar 2002) and meet-in-the-middle ball hashing.
 
 Two fingerprints differ in at most `radius` bits exactly if some value lies within half that radius
-of both. So every distinct fingerprint emits all its variants within half the radius, and equal
+of both. So every distinct fingerprint emits its variants within half the radius, and equal
 variants are brought together. They are shuffled on their leading bits, and the variants of one
 fingerprint that agree in those bits travel as a single row, which the receiving task spells out. A
 cell of leading bits that would get too many variants is divided by further bits first.
+
+Every flip among the leading bits would take a row of its own. So `radius + 1` blocks of bits take
+turns to lead, and a variant travels in those turns where its flips come late (see `_reach`). That
+makes one row per fingerprint and turn.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -47,13 +51,17 @@ from spokework.operators.lookup import Lookup
 SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
-# The variants intended for one cell, and the most that one task spells out at once.
+# The variants that a task is meant to spell out at once, and the most that one cell may give it.
 CELL_VARIANTS = 1 << 18
 MAX_CELL_VARIANTS = 1 << 21
 
 _BITS = 64
+# A large cell with this many times its even share of all variants would hold up its task.
+_CROWDING = 4
 _FURTHER_BITS = 12
-_CELLS_PER_TASK = 128
+# A task spells variants out this many bits at a time.
+_STEP_BITS = 8
+_ROWS_PER_TASK = 1 << 19
 _PORTION_BYTES = 1 << 18
 
 
@@ -110,17 +118,25 @@ def drop_near_duplicates(
 
 def links_within(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Enough links (`node`, `other`) to connect the distinct `fingerprint`s within `radius`."""
-    reach = (radius + 1) // 2
-    cells = fingerprints.count() * _ball_size(_BITS, reach) / CELL_VARIANTS
-    tasks = max(shuffle_partitions(fingerprints.sparkSession), int(cells / _CELLS_PER_TASK))
-    pending = fingerprints.select("fingerprint", F.col("fingerprint").alias("variant"))
-    ready, free, fixing = [], _BITS, math.ceil(math.log2(max(cells, 4 * tasks)))
+    count, reach, block = fingerprints.count(), _reach(0, radius), _block_bits(radius)
+    turns, free = [n * block for n in range(radius + 1)], _BITS - block
+    # Further bits are fixed from the start only if a block has too few values for so many cells.
+    cells = max(count / _rows_at_once(radius), 1 << block)
+    fixing = math.ceil(math.log2(cells)) - block
+    rows = count * len(turns) * _ball_size(fixing, _reach(free - fixing, radius))
+    tasks = max(shuffle_partitions(fingerprints.sparkSession), rows // _ROWS_PER_TASK)
+    most = max(MAX_CELL_VARIANTS, _CROWDING * count * _ball_size(_BITS, reach) / cells)
+
+    pending, ready = _in_turns(fingerprints, turns), []
     while True:
-        pending = _fix_bits(pending, range(max(free - fixing, 0), free), reach)
+        pending = _fix_bits(pending, range(max(free - fixing, 0), free), radius)
         free, fixing = max(free - fixing, 0), _FURTHER_BITS
-        stands_for = constant_array([_ball_size(free, spare) for spare in range(reach + 1)], "long")
-        loads = pending.groupBy("cell").agg(F.sum(stands_for[F.col("spare")]).alias("load"))
-        overfull = Lookup.of(loads.where(F.col("load") > MAX_CELL_VARIANTS))
+        loads = pending.groupBy("cell").agg(
+            F.sum(_branches(free, reach)).alias("load"),
+            F.sum(_branches(min(free, _STEP_BITS), reach)).alias("at_once"),
+        )
+        too_many = (F.col("load") > most) | (F.col("at_once") > MAX_CELL_VARIANTS)
+        overfull = Lookup.of(loads.where(too_many).drop("at_once"))
         # With no bit free, a cell is one variant, which only its own ball can reach.
         if not (free and overfull.row_count):
             break
@@ -129,7 +145,8 @@ def links_within(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
         pending = settle(marked.where("load IS NOT NULL").drop("load"), "crowded")
 
     dealt = reduce(DataFrame.unionByName, ready, pending).repartition(tasks, "cell")
-    return map_batches(dealt.sortWithinPartitions("cell"), LINKS, _collide, radius).distinct()
+    ordered = dealt.sortWithinPartitions("turn", "free", "cell")
+    return map_batches(ordered, LINKS, _collide, radius).distinct()
 
 
 def _member() -> Column:
@@ -165,22 +182,69 @@ def _ball_size(bits: int, flips: int) -> int:
     return sum(math.comb(bits, n) for n in range(flips + 1))
 
 
-def _flips(bits: range, most: int) -> list[int]:
+def _choices(bits: int, reach: int) -> list[int]:
+    """The ways to flip `bits` more bits within `reach`, by the number of flips made so far."""
+    return [_ball_size(bits, reach - flipped) for flipped in range(reach + 1)]
+
+
+def _block_bits(radius: int) -> int:
+    return _BITS // (radius + 1)
+
+
+def _reach(free: int, radius: int) -> int:
+    """The most flips that a variant needs above its last `free` bits; half the radius in all.
+
+    Near fingerprints differ in fewer bits than there are blocks. So in some turn they differ in no
+    bit of the first block, in one at most of the first two, and so on (the cycle lemma). They meet
+    in that turn by flipping those bits alternately, so that each makes half of the flips.
+    """
+    blocks = math.ceil((_BITS - free) / _block_bits(radius))
+    return min(blocks, radius + 1) // 2
+
+
+def _rows_at_once(radius: int) -> int:
+    """The rows that branch into `CELL_VARIANTS` at most in one step."""
+    return max(CELL_VARIANTS // _ball_size(_STEP_BITS, _reach(0, radius)), 1)
+
+
+@cache
+def _flips(bits: range, most: int) -> tuple[int, ...]:
     """Every way to flip up to `most` of `bits`, as signed masks, those with fewer flips first."""
     values = [1 << bit if bit < _BITS - 1 else -(1 << bit) for bit in bits]
-    return [sum(chosen) for n in range(most + 1) for chosen in combinations(values, n)]
+    return tuple(sum(chosen) for n in range(most + 1) for chosen in combinations(values, n))
+
+
+def _in_turns(fingerprints: DataFrame, turns: list[int]) -> DataFrame:
+    """Each fingerprint rotated left by each `turn`, which keeps distances, as its own `variant`."""
+    turned = f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {_BITS} - turn)"
+    return (
+        fingerprints.select("fingerprint", F.explode(constant_array(turns, "int")).alias("turn"))
+        .withColumn("fingerprint", F.expr(turned))
+        .withColumn("variant", F.col("fingerprint"))
+    )
+
 
+def _turned_back(fingerprints: np.ndarray, turn: int) -> np.ndarray:
+    bits = fingerprints.view(np.uint64)
+    return (bits >> turn | bits << (_BITS - turn)).view(np.int64)
 
-def _fix_bits(variants: DataFrame, bits: range, reach: int) -> DataFrame:
-    """Branch on all flips in `bits`. The `free` bits below can still take `spare` flips."""
-    spare = reach - F.bit_count(F.col("variant").bitwiseXOR(F.col("fingerprint")))
-    choices = constant_array([_ball_size(len(bits), n) for n in range(reach + 1)], "int")
-    masks = F.slice(constant_array(_flips(bits, reach), "long"), 1, choices[spare])
+
+def _branches(bits: int, reach: int) -> Column:
+    """How many variants a row's `variant` becomes by flips in `bits` more bits."""
+    flipped = F.bit_count(F.col("variant").bitwiseXOR(F.col("fingerprint")))
+    return constant_array(_choices(bits, reach), "long")[flipped]
+
+
+def _fix_bits(variants: DataFrame, bits: range, radius: int) -> DataFrame:
+    """Branch on all flips in `bits` that are within reach. The bits below them stay `free`."""
+    reach = _reach(bits.start, radius)
+    choices = _branches(len(bits), reach).cast("int")
+    masks = F.slice(constant_array(_flips(bits, reach), "long"), 1, choices)
     leading = F.shiftrightunsigned("variant", bits.start)
     return (
         variants.withColumn("mask", F.explode(masks))
-        .selectExpr("fingerprint", "variant ^ mask AS variant", f"{bits.start} AS free")
-        .withColumns({"spare": spare, "cell": F.xxhash64("free", leading)})
+        .selectExpr("turn", "fingerprint", "variant ^ mask AS variant", f"{bits.start} AS free")
+        .withColumn("cell", F.xxhash64("turn", "free", leading))
     )
 
 
@@ -212,34 +276,74 @@ def _collide(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
     """Spell out each cell's variants, and link the fingerprints that share one.
 
     They are linked to the one nearest the variant rather than in all pairs, which connects the same
-    fingerprints. The verified links of a cell are then thinned to one per fingerprint.
+    fingerprints. The verified links of a bundle of cells are thinned to one per fingerprint.
     """
-    masks: dict[int, np.ndarray] = {}
-    for group in whole_groups(batches, "cell"):
-        cell = pa.concat_batches(list(group))
-        own, stem, free, spare = (
-            cell[n].to_numpy() for n in ("fingerprint", "variant", "free", "spare")
-        )
-        variants, owners, kinds = [], [], spare * _BITS + free
-        for kind in np.unique(kinds).tolist():
-            if kind not in masks:
-                masks[kind] = np.array(_flips(range(kind % _BITS), kind // _BITS))
-            variants.append((stem[kinds == kind, None] ^ masks[kind]).ravel())
-            owners.append(np.repeat(own[kinds == kind], len(masks[kind])))
-        variant, owner = np.concatenate(variants), np.concatenate(owners)
-
-        order = np.argsort(variant)
-        first = changes(variant[order])
-        tied = in_company(first)
-        variant, owner, meeting = variant[order[tied]], owner[order[tied]], np.cumsum(first[tied])
-        distance, nearest = _distance(variant, owner), np.zeros(len(tied) + 1, np.int64)
-        for flips in np.unique(distance)[::-1]:
-            nearest[meeting[distance == flips]] = owner[distance == flips]
-        other = nearest[meeting]
-        verified = (owner != other) & (_distance(owner, other) <= radius)
-        thinned = stars(owner[verified], other[verified])
-        leaf = thinned["node"] != thinned["other"]
-        yield record_batch(LINKS, node=thinned["node"][leaf], other=thinned["other"][leaf])
+    for cells in _bundles(batches, _rows_at_once(radius)):
+        own, stem = (cells[n].to_numpy() for n in ("fingerprint", "variant"))
+        turn, free = (cells[n][0].as_py() for n in ("turn", "free"))
+        links = stars(own[:0], own[:0])
+        for owner, variant in _shared_variants(own, stem, free, radius):
+            meeting = np.cumsum(changes(variant))
+            distance, nearest = _distance(variant, owner), np.zeros(len(owner) + 1, np.int64)
+            for flips in np.unique(distance)[::-1]:
+                nearest[meeting[distance == flips]] = owner[distance == flips]
+            other = nearest[meeting]
+            verified = (owner != other) & (_distance(owner, other) <= radius)
+            links = stars(
+                np.append(links["node"], _turned_back(owner[verified], turn)),
+                np.append(links["other"], _turned_back(other[verified], turn)),
+            )
+        leaf = links["node"] != links["other"]
+        yield record_batch(LINKS, node=links["node"][leaf], other=links["other"][leaf])
+
+
+def _bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Whole cells that agree in `turn` and `free`, gathered until they hold so many `rows`."""
+    for turned in whole_groups(batches, "turn"):
+        for alike in whole_groups(turned, "free"):
+            held, size = [], 0
+            for cell in whole_groups(alike, "cell"):
+                held.append(pa.concat_batches(list(cell)))
+                size += len(held[-1])
+                if size >= rows:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+            if held:
+                yield pa.concat_batches(held)
+
+
+def _shared_variants(
+    owner: np.ndarray, stem: np.ndarray, free: int, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The owners and variants, sorted by variant, where flips in the `free` bits make stems meet.
+
+    The bits are fixed a few at a time. A stem that is then alone with its leading bits can meet no
+    other and is left behind. The rest go on in portions, which keeps the arrays small.
+    """
+    left = max(free - _STEP_BITS, 0)
+    owner, stem = _branch(owner, stem, range(left, free), radius)
+    if not len(stem):
+        return
+    if not left:
+        yield owner, stem
+        return
+    bounds = np.append(np.flatnonzero(changes(stem >> left)), len(stem))
+    for groups in portions(np.diff(bounds), _rows_at_once(radius)):
+        part = slice(bounds[groups.start], bounds[groups.stop])
+        yield from _shared_variants(owner[part], stem[part], left, radius)
+
+
+def _branch(
+    owner: np.ndarray, stem: np.ndarray, bits: range, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_fix_bits` inside a task, keeping the stems that share their leading bits, in order."""
+    reach = _reach(bits.start, radius)
+    choices = np.array(_choices(len(bits), reach))[_distance(owner, stem)]
+    masks = np.array(_flips(bits, reach))[joined_ranges(np.zeros_like(choices), choices)]
+    stem = np.repeat(stem, choices) ^ masks
+    order = np.argsort(stem)
+    shared = order[in_company(changes(stem[order] >> bits.start))]
+    return np.repeat(owner, choices)[shared], stem[shared]
 
 
 def _distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from spokework.llm import components, queries, simhash
 from spokework.llm.components import connected_components
+from spokework.llm.frames import map_batches
 from spokework.llm.simhash import drop_near_duplicates, links_within, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, prose, with_clashing, with_ids, words
 
@@ -68,6 +70,48 @@ def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, radius,
     assert smallest_reachable(values, links) == smallest_reachable(values, pairs)
 
 
+@pytest.mark.parametrize(("radius", "at_once"), [(3, 2**18), (4, 2**18), (4, 150), (5, 2**18)])
+def test_near_fingerprints_meet_wherever_they_differ(spark, monkeypatch, radius, at_once):
+    monkeypatch.setattr(simhash, "CELL_VARIANTS", at_once)
+    draw, block = random.Random(5), 64 // (radius + 1)
+    edges = {0, *(63 - n * block - bit for n in range(radius + 1) for bit in (0, block - 1))}
+    places = [*combinations(edges, radius), *(draw.sample(range(64), radius) for _ in range(9000))]
+    pairs = []
+    for bits in places:
+        value = draw.getrandbits(64)
+        pairs.append((value - 2**63, (value ^ sum(1 << bit for bit in bits)) - 2**63))
+    values = spark.createDataFrame([(v,) for pair in pairs for v in pair], "fingerprint long")
+    assert set(map(frozenset, links_within(values, radius).collect())) == set(map(frozenset, pairs))
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The tables that `links_within` deals out to its tasks."""
+    tables = []
+
+    def noting(rows, *arguments):
+        tables.append(rows)
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(simhash, "map_batches", noting)
+    return tables
+
+
+@pytest.mark.parametrize("count", [500, 50_000])
+def test_rows_shuffled_per_fingerprint_do_not_grow_with_the_corpus(spark, shuffled, count):
+    links_within(spark.range(count).selectExpr("xxhash64(id) AS fingerprint"))
+    assert [rows.count() for rows in shuffled] == [5 * count]
+
+
+def test_cells_stay_small_however_large_their_even_share(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(simhash, "MAX_CELL_VARIANTS", 3000)
+    monkeypatch.setattr(simhash, "_CROWDING", 10**6)
+    links_within(spark.createDataFrame(zip(scattered_fingerprints()), "fingerprint long"))
+    sizes = shuffled[0].where("variant = fingerprint").groupBy("cell").count().collect()
+    # There are 37 ways to flip up to two of the next eight bits.
+    assert 37 * max(size for _, size in sizes) <= 3000
+
+
 def test_components_of_links_that_no_one_task_holds(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 150)
     links = [(n, n + 1) for n in range(600) if n % 200] + [(-1, n) for n in range(1000, 1300)]
@@ -98,6 +142,20 @@ def test_groups_of_odd_texts_match_brute_force(spark, without_broadcast):
     assert {row.doc_id for row in found if row.doc_id != row.component_id} == {1, 2, 11, 14}
 
 
+def test_null_and_repeated_rows_each_get_their_group(spark, without_broadcast):
+    one, two, three = (prose(n, 3000) for n in range(3))
+    groups = {
+        2: [(5, one), (2, f"{one} end"), (2, f"{one} end"), (None, one)],
+        5: [(5, two)],
+        7: [(7, None), (8, ""), (None, " ")],
+        None: [(None, three), (None, three)],
+    }
+    found = near_duplicate_groups(with_ids(spark, [r for rows in groups.values() for r in rows]))
+    assert Counter((n, value % UNSIGNED, least) for n, value, least in found.collect()) == Counter(
+        (n, fingerprint(text), least) for least, rows in groups.items() for n, text in rows
+    )
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, two, three = (prose(n, 3000) for n in range(3))
     rows = [(5, one), (2, f"{one} end"), (2, f"{one} end"), (None, one), (2, two), (None, three)]
